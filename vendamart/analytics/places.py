@@ -1,4 +1,4 @@
-"""Better coordinates than a zip prefix's lowest point, or than none at all."""
+"""Where zip prefixes lie, and how far goods travel between them."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vendamart.operators.geometric_median import geometric_medians
 from vendamart.operators.joins import skew_join
 from vendamart.reconcile.geolocation import LAT, LNG, ZIP
+from vendamart.star.views import Star
 
 # Zip prefixes that differ only in their last two digits lie in the same postal sector.
 SECTOR_SIZE = 100
@@ -56,3 +57,10 @@ def zip_central_points(geolocation: DataFrame) -> DataFrame:
     return geometric_medians(points).withColumnsRenamed(
         {"group": "zip_code_prefix", "x": "latitude", "y": "longitude"}
     )
+
+
+def customer_seller_distance(star: Star) -> DataFrame:
+    """The haversine distance that each sold item travels; null where a zip prefix is unknown."""
+    return star.items("customer", "seller").select(
+        "order_id", "order_item_id", "customer_id", "seller_id", "customer_seller_distance_km"
+    )

@@ -45,11 +45,8 @@ def approx_customers_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_seller_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The haversine distance that each sold item travels; null where a zip prefix is unknown."""
-    items = DerivedStar.from_folder(spark, data_dir, "geolocation").items("customer", "seller")
-    return items.select(
-        "order_id", "order_item_id", "customer_id", "seller_id", "customer_seller_distance_km"
-    )
+    """The distance from seller to customer of each sold item."""
+    return places.customer_seller_distance(DerivedStar.from_folder(spark, data_dir, "geolocation"))
 
 
 def seller_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +54,11 @@ def seller_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return sellers.seller_metrics(reconcile_folder(spark, data_dir))
 
 
+def seller_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each seller is new, active or inactive, judged by the last 90 days of orders."""
+    return sellers.seller_activity(reconcile_folder(spark, data_dir))
+
+
 def approx_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sellers and products that dominate the raw order lines."""
     return sellers.best_sellers(read_exports(spark, data_dir)["order_items"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,28 @@ def seller_metrics(layer: Tables) -> DataFrame:
     )
 
 
+def seller_activity(layer: Tables, as_of: date | None = None, recent_days: int = 90) -> DataFrame:
+    """Class each seller by its orders in the `recent_days` up to `as_of`.
+
+    A seller is `new` if its first order falls in that period, `active` if a later one does, and
+    else `inactive`. Without `as_of`, the period ends on the last purchase day of any order.
+    """
+    days = layer["orders"].select("order_id", F.to_date("order_purchase_timestamp").alias("day"))
+    last_day = F.lit(as_of or days.agg(F.max("day")).first()[0]).cast("date")
+    spans = (
+        skew_join(layer["order_items"], days.where(F.col("day") <= last_day), "order_id")
+        .groupBy("seller_id")
+        .agg(F.min("day").alias("first_order_date"), F.max("day").alias("last_order_date"))
+    )
+    status = (
+        F.when(F.datediff(last_day, "first_order_date") < recent_days, "new")
+        .when(F.datediff(last_day, "last_order_date") < recent_days, "active")
+        .otherwise("inactive")
+    )
+    sellers = layer["sellers"].select("seller_id").join(spans, "seller_id", "left")
+    return sellers.withColumn("rdl_active_status", status)
+
+
 def best_sellers(raw_items: DataFrame, share: float = 0.005, error: float = 0.001) -> DataFrame:
     """The sellers and products on at least `share` of all order lines, in one pass.
 

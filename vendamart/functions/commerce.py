@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vendamart.functions.numbers import from_units
+
 # A free item's freight is measured against one cent.
 FREE_ITEM_PRICE = 0.01
 
@@ -15,10 +17,11 @@ def freight_percentage(price: Column, freight: Column, cap: float | None = None)
     Values above `cap` become `cap`; a value that still does not fit decimal(8,2) is null.
     """
     base = F.when(price == 0, FREE_ITEM_PRICE).otherwise(price.cast("double"))
-    share = F.rint(freight.cast("double") / base * 100 * 100) / 100
+    hundredths = F.rint(freight.cast("double") / base * 100 * 100)
     if cap is not None:
-        share = F.when(share > cap, cap).otherwise(share)
-    return share.try_cast("decimal(8,2)")
+        most = round(cap * 100)
+        hundredths = F.when(hundredths > most, most).otherwise(hundredths)
+    return from_units(hundredths, 8, 2)
 
 
 def installment_category(installments: Column) -> Column:

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from vendamart.functions.classes import group_of
+from vendamart.functions.numbers import from_units
 
 # The five macro-regions of Brazil with the codes of their states.
 REGIONS = {
@@ -31,8 +30,7 @@ def map_region(state: Column) -> Column:
 
 def rounded_degrees(degrees: Column, decimal_type: str) -> Column:
     """A floating-point coordinate at 8 places, halves to even."""
-    units = F.rint(degrees * 1e8).try_cast("bigint").try_cast("decimal(11,0)")
-    return (units * F.lit(Decimal("0.00000001"))).try_cast(decimal_type)
+    return from_units(F.rint(degrees * 1e8), 11, 8).try_cast(decimal_type)
 
 
 def haversine_km(lat_a: Column, lng_a: Column, lat_b: Column, lng_b: Column) -> Column:

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY_TOTAL = "decimal(20,2)"
 
 
+def from_units(units: Column, precision: int, scale: int) -> Column:
+    """The decimal with this whole number of its smallest units; null if that does not fit."""
+    whole = units.try_cast("bigint").try_cast(f"decimal({precision},0)")
+    return (whole * F.lit(Decimal(1).scaleb(-scale))).cast(f"decimal({precision},{scale})")
+
+
 def rounded_ratio(numerator: Column, denominator: Column) -> Column:
     """The exact quotient of integers or decimals, rounded once to 2 places, half away from zero.
 
@@ -16,7 +24,7 @@ def rounded_ratio(numerator: Column, denominator: Column) -> Column:
     size = F.nullif(F.abs(denominator), F.lit(0))
     hundredths = F.call_function("div", F.abs(numerator) * 200 + size, size * 2)
     signed = F.when((numerator < 0) != (denominator < 0), -hundredths).otherwise(hundredths)
-    return (signed.cast("decimal(20,0)") / 100).cast("decimal(20,2)")
+    return from_units(signed, 20, 2)
 
 
 def percentage(part: Column, whole: Column) -> Column:

@@ -2,7 +2,7 @@
 
 Groups are cut into shards of bounded size, which tasks solve by Weiszfeld's iteration with the
 correction of Vardi and Zhang (2000) for a centre that lies on a point. A group of one shard is then
-done. A larger one starts from the mean of its shards' medians and takes the same steps as
+done. A larger one starts from the mean of its shards' medians and improves on it by
 aggregations over all its points, so no task ever holds a whole hot group.
 
 Both stop on the same proof. The unit vectors from the centre to the n points add up to a pull;
@@ -31,7 +31,8 @@ NEARNESS = 5e-5
 MAX_SHARD_STEPS = 1_000_000
 MAX_PASSES = 200
 # A pass over all points is costly, so it tries several step lengths at once.
-STEP_LENGTHS = (1.0, 2.0, 4.0, 16.0, 64.0, 256.0, 1024.0)
+WEISZFELD_LENGTHS = (1, 4, 16, 64, 256)
+NEWTON_LENGTHS = (1, 0.25)
 
 # Executors then need no installed copy of this package to run the shard solver.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -114,28 +115,47 @@ def _refined(points: DataFrame, shards: DataFrame) -> list[DataFrame]:
         medians.append(best.where(proven).select(*_RESULT))
         if not found["open"]:
             return medians
-        trials = (
-            best.where(~proven)
-            .withColumn("length", F.explode(F.lit(list(STEP_LENGTHS))))
-            .withColumn("scale", F.expr("length * excess / weight / hypot(pull_x, pull_y)"))
-            .selectExpr("group", "x + scale * pull_x AS trial_x", "y + scale * pull_y AS trial_y", "near")
-        )
+        trials = _next_trials(best.where(~proven))
     raise ArithmeticError("A group's geometric median did not converge")
 
 
+def _next_trials(centres: DataFrame) -> DataFrame:
+    """Weiszfeld's step always descends; Newton's is far quicker along a narrow valley."""
+    determinant = "(bend_x * bend_y - twist * twist)"
+    scale = "excess / weight / hypot(pull_x, pull_y)"
+    steps = [
+        *[f"{n}D * {scale} * pull_x, {n}D * {scale} * pull_y" for n in WEISZFELD_LENGTHS],
+        *[
+            f"try_divide({n}D * (bend_y * pull_x + twist * pull_y), {determinant}),"
+            f" try_divide({n}D * (bend_x * pull_y + twist * pull_x), {determinant})"
+            for n in NEWTON_LENGTHS
+        ],
+    ]
+    return (
+        centres.selectExpr("*", f"stack({len(steps)}, {', '.join(steps)}) AS (step_x, step_y)")
+        .selectExpr("group", "x + step_x AS trial_x", "y + step_y AS trial_y", "near")
+        .dropna()
+        .distinct()
+    )
+
+
 def _best_trials(points: DataFrame, trials: DataFrame) -> DataFrame:
     """Each group's trial centre with the least summed distance, and the pull that is left there."""
     measured = (
         skew_join(points, trials, "group")
-        .withColumn("distance", F.expr("sqrt(pow(x - trial_x, 2) + pow(y - trial_y, 2))"))
+        .withColumns({"dx": F.expr("x - trial_x"), "dy": F.expr("y - trial_y")})
+        .withColumn("distance", F.expr("sqrt(dx * dx + dy * dy)"))
         .withColumn("weight", F.expr("if(distance > near, 1 / distance, 0D)"))
         .groupBy("group", "trial_x", "trial_y", "near")
         .agg(
             F.count("*").alias("points"),
             F.sum("distance").alias("total_distance"),
             F.sum("weight").alias("weight"),
-            F.expr("sum(weight * (x - trial_x)) AS pull_x"),
-            F.expr("sum(weight * (y - trial_y)) AS pull_y"),
+            F.expr("sum(weight * dx) AS pull_x"),
+            F.expr("sum(weight * dy) AS pull_y"),
+            F.expr("sum(pow(weight, 3) * dy * dy) AS bend_x"),
+            F.expr("sum(pow(weight, 3) * dx * dx) AS bend_y"),
+            F.expr("sum(pow(weight, 3) * dx * dy) AS twist"),
             F.expr("count_if(distance <= near) AS at_centre"),
         )
         .withColumnsRenamed({"trial_x": "x", "trial_y": "y"})

@@ -63,7 +63,8 @@ def promote_orders(warehouse: Warehouse) -> Promoted:
     fact = warehouse.table(FACT_SALES)
     layer = warehouse.reconciled()
     waiting = delivered_orders(new_rows(layer["orders"]))
-    if fact.is_written():
+    is_increment = fact.is_written()
+    if is_increment:
         # Once written down, a small increment is known to be small, and the stored history is
         # filtered by it instead of being shuffled.
         waiting = materialize(waiting)
@@ -71,7 +72,7 @@ def promote_orders(warehouse: Warehouse) -> Promoted:
     sales = keyed_sales({**layer, "orders": fact.unseen(waiting, ["order_id"])}, warehouse.star())
     added = fact.append(ready_to_store(sales, highest_sales_key(fact)))["rows"]
 
-    loaded = present_in(fact.read(), waiting, "order_id")
+    loaded = present_in(fact.read(), waiting, "order_id") if is_increment else fact.read()
     statuses = mark_keys_processed(warehouse.table(RECONCILED["orders"]), loaded, "order_id")
     return Promoted(**statuses, rows_added=added)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from vendamart.functions.times import utc_now
 from vendamart.model.logs import QUALITY_LOG
 from vendamart.model.reconciled import RECONCILED
+from vendamart.operators.joins import stacked
 from vendamart.reconcile.keys import identity
 from vendamart.reconcile.layer import reconcile
 from vendamart.runtime import run_together
@@ -71,3 +72,9 @@ def replace_layer(warehouse: Warehouse, layer: Tables) -> None:
 
     with ProcessLog(warehouse) as log:
         run_together(warehouse.spark, store, layer)
+
+
+def last_source_row(warehouse: Warehouse) -> int:
+    """The highest `source_row` of any stored table, after which a plain export is numbered."""
+    positions = stacked(rows.select("source_row") for rows in warehouse.reconciled().values())
+    return positions.agg(F.max("source_row")).first()[0] or 0

@@ -1,10 +1,12 @@
 -- uses: keyed_source_rows
 -- The attempts of a strict load, without their error messages.
 WITH sources AS (
-    SELECT 'Load to rdl.' || table_name AS process_name, count(*) AS offered,
+    SELECT 'Load to rdl.' || table_name AS process_name, count(source_row) AS offered,
         count(DISTINCT key) AS kept
-    FROM keyed_source_rows
-    WHERE table_name <> 'geolocation'
+    FROM unnest(
+        ['orders', 'customers', 'products', 'sellers', 'reviews', 'order_items', 'payments']
+    ) AS targets (table_name)
+    LEFT JOIN keyed_source_rows USING (table_name)
     GROUP BY table_name
 )
 SELECT process_name, if(offered = kept, 1, 2) AS attempt, 'load' AS process_type,

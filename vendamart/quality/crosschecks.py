@@ -13,8 +13,9 @@ from vendamart.operators.joins import skew_join, stacked
 from vendamart.tables import Tables
 
 
-def payment_reconciliation(items: DataFrame, payments: DataFrame) -> DataFrame:
+def payment_reconciliation(layer: Tables) -> DataFrame:
     """The orders whose payments differ, by a cent or more, from their prices and freight."""
+    items, payments = layer["order_items"], layer["payments"]
     owed = items.selectExpr("order_id", "coalesce(price, 0) + coalesce(freight_value, 0) AS owed")
     paid = payments.selectExpr("order_id", "coalesce(payment_value, 0) AS paid")
     balances = (

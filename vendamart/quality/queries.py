@@ -89,6 +89,13 @@ def layer_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.layer_funnel(sources, star.layer, star)
 
 
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that a validated load would store in each table, found without storing any."""
+    star = DerivedStar.from_folder(spark, data_dir, "geolocation")
+    tables = {"dim_geography": star.geography, **star.dimensions, "fact_sales": star.sales()}
+    return layers.table_row_counts({"rdl": star.layer, "dw": tables})
+
+
 def geography_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the geography dimension holds every reconciled zip prefix exactly once."""
     star = DerivedStar.from_folder(spark, data_dir, "geolocation")
@@ -107,8 +114,7 @@ def fact_load_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose payments do not match their items and freight."""
-    layer = reconcile_folder(spark, data_dir)
-    return crosschecks.payment_reconciliation(layer["order_items"], layer["payments"])
+    return crosschecks.payment_reconciliation(reconcile_folder(spark, data_dir))
 
 
 def arrival_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:

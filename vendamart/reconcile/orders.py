@@ -56,11 +56,15 @@ def reconcile_orders(raw: DataFrame) -> DataFrame:
 
 
 def reconcile_order_items(raw: DataFrame) -> DataFrame:
-    """The first row of each order line, with its total value and freight share."""
+    """The first row of each order line, always valid, with its measures."""
+    return item_measures(_accepted(raw, "order_items"))
+
+
+def item_measures(items: DataFrame) -> DataFrame:
+    """Add each line's total value and freight share."""
     price, freight = F.col("price"), F.col("freight_value")
-    return first_rows(raw, "order_items").withColumns(
+    return items.withColumns(
         {
-            "rdl_is_valid": F.lit(True),
             "rdl_total_item_value": price + freight,
             "rdl_freight_percentage": freight_percentage(price, freight),
         }
@@ -77,18 +81,22 @@ def payment_order_totals(payments: DataFrame) -> DataFrame:
 
 
 def reconcile_payments(raw: DataFrame) -> DataFrame:
-    """The first row of each payment, with the totals of its order."""
-    payments = first_rows(raw, "payments").withColumn("rdl_is_valid", F.lit(True))
+    """The first row of each payment, always valid, with the totals of its order."""
+    payments = _accepted(raw, "payments")
     # Every payment has a match; as a left join the optimizer drops it when no total is read.
     return skew_join(payments, payment_order_totals(payments), "order_id", "left")
 
 
 def reconcile_reviews(raw: DataFrame) -> DataFrame:
-    """The first row of each review, with comment features and the time taken to answer."""
+    """The first row of each review, always valid, with its features."""
+    return review_features(_accepted(raw, "reviews"))
+
+
+def review_features(reviews: DataFrame) -> DataFrame:
+    """Add whether there is a comment, its length, and the time taken to answer."""
     message = F.col("review_comment_message")
-    return first_rows(raw, "reviews").withColumns(
+    return reviews.withColumns(
         {
-            "rdl_is_valid": F.lit(True),
             "rdl_has_comment": message.isNotNull(),
             "rdl_comment_length": F.coalesce(F.length(message), F.lit(0)),
             "rdl_response_time_hours": rounded_hours_between(
@@ -113,3 +121,7 @@ def is_late() -> Column:
 def order_ratings(reviews: DataFrame) -> DataFrame:
     """Each reviewed order's `rating`: the mean of its scores."""
     return reviews.groupBy("order_id").agg(F.avg("review_score").alias("rating"))
+
+
+def _accepted(raw: DataFrame, source: str) -> DataFrame:
+    return first_rows(raw, source).withColumn("rdl_is_valid", F.lit(True))

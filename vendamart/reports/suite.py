@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vendamart.functions.numbers import MONEY_TOTAL, total
-from vendamart.model.spec import Field, TableSpec
 from vendamart.operators.joins import stacked
 from vendamart.reports import by_place, by_product, over_time
 from vendamart.runtime import run_together
@@ -49,9 +48,7 @@ def run_reports(warehouse: Warehouse, names: Iterable[str] = REPORTS) -> Tables:
     star = StoredStar(dict(warehouse.star()))
 
     def save(name: str) -> DataFrame:
-        result = REPORTS[name](star)
-        fields = tuple(Field(*column) for column in result.dtypes)
-        return warehouse.full_refresh(TableSpec("reports", name, "A saved report", fields), result)
+        return warehouse.save_result("reports", name, REPORTS[name](star))
 
     return run_together(warehouse.spark, save, names)
 

@@ -69,7 +69,7 @@ def _parties(rows: DataFrame, role: str) -> DataFrame:
         f"{role}_id",
         f"{role}_city",
         f"{role}_state",
-        f"CAST({role}_zip_code_prefix AS string) AS {role}_zip_code_prefix",
+        f"{role}_zip_code_prefix",
     )
 
 
@@ -80,17 +80,18 @@ def normalize_place_names(rows: DataFrame, role: str) -> DataFrame:
 
 
 def attach_geography_key(rows: DataFrame, geography: DataFrame | None, role: str) -> DataFrame:
-    """Add the key, coordinates and region of each row's zip prefix; null where it is unknown."""
-    if geography is None:
-        return rows
-    places = geography.selectExpr(
-        f"zip_code_prefix AS {role}_zip_code_prefix",
-        f"latitude AS {role}_latitude",
-        f"longitude AS {role}_longitude",
-        "geography_key",
-        "region",
-    )
-    return skew_join(rows, places, f"{role}_zip_code_prefix", "left")
+    """Turn each row's zip prefix into text and add its key, coordinates and region, if known."""
+    zip_column = f"{role}_zip_code_prefix"
+    if geography is not None:
+        places = geography.selectExpr(
+            f"geography_key AS {zip_column}",
+            f"latitude AS {role}_latitude",
+            f"longitude AS {role}_longitude",
+            "geography_key",
+            "region",
+        )
+        rows = skew_join(rows, places, zip_column, "left")
+    return rows.withColumn(zip_column, F.col(zip_column).cast("string"))
 
 
 def dim_product(products: DataFrame) -> DataFrame:

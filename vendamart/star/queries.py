@@ -20,8 +20,7 @@ _PARTIES_AND_DAY = ("customer_id", "product_id", "seller_id", "order_date")
 
 def dim_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     """The geography dimension: one point per zip prefix."""
-    star = DerivedStar.from_folder(spark, data_dir, "geolocation")
-    return _stored(DIMENSIONS["dim_geography"], star.geography)
+    return _stored_dimension(DerivedStar.from_folder(spark, data_dir, "geolocation"), "geography")
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ class Star(Protocol):
     """
 
     def dimension(self, subject: str) -> DataFrame:
-        """One dimension."""
+        """One dimension, or `geography`."""
 
     def sales(self, *subjects: str) -> DataFrame:
         """The fact rows, with the columns of the named dimensions."""
@@ -77,7 +77,7 @@ class DerivedStar:
         return cls(read_exports(spark, data_dir, *lookups))
 
     def dimension(self, subject: str) -> DataFrame:
-        return self.dimensions[f"dim_{subject}"]
+        return self.geography if subject == "geography" else self.dimensions[f"dim_{subject}"]
 
     def sales(self, *subjects: str) -> DataFrame:
         return _with_calendar(sales_rows(self.layer, self.dimensions), subjects)

@@ -6,16 +6,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vendamart.model.logs import PROCESS_LOG, QUALITY_LOG
 from vendamart.model.reconciled import RECONCILED
-from vendamart.model.spec import TableSpec
+from vendamart.model.spec import Field, TableSpec
 from vendamart.model.star import FACT_SALES_ITEMS, STAR
 from vendamart.model.summaries import SUMMARIES
 from vendamart.runtime import run_together, scratch_folder
 from vendamart.storage.table import Table
 from vendamart.tables import LazyTables, Tables
 
-_LAYER_TABLES = (*RECONCILED.values(), *STAR.values(), FACT_SALES_ITEMS, *SUMMARIES.values())
+LAYER_TABLES = (*RECONCILED.values(), *STAR.values(), FACT_SALES_ITEMS, *SUMMARIES.values())
 
 
 class Warehouse:
@@ -47,15 +46,14 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
+    def save_result(self, kind: str, name: str, result: DataFrame) -> DataFrame:
+        """Store a result in its own columns under `<kind>/<name>`, replacing the last one."""
+        fields = tuple(Field(*column) for column in result.dtypes)
+        return self.full_refresh(TableSpec(kind, name, "A saved result", fields), result)
+
     def create_layers(self) -> None:
         """Recreate every table of both layers, empty and as declared. The logs are kept."""
-        run_together(self.spark, lambda spec: self.table(spec).recreate(), _LAYER_TABLES)
-
-    def register_views(self) -> None:
-        """Expose the tables to `spark.sql`: star tables by name, the others as `rdl_<name>`."""
-        for spec in (*_LAYER_TABLES, QUALITY_LOG, PROCESS_LOG):
-            view = spec.name if spec.layer == "dw" else f"{spec.layer}_{spec.name}"
-            self.table(spec).read().createOrReplaceTempView(view)
+        run_together(self.spark, lambda spec: self.table(spec).recreate(), LAYER_TABLES)
 
     def _read(self, specs: Mapping[str, TableSpec]) -> Tables:
         return LazyTables(specs, lambda name: self.table(specs[name]).read())

@@ -66,11 +66,10 @@ def payment_matches(warehouse: Warehouse) -> DataFrame:
 
 def _side(rows: DataFrame, side: str, disorder: str, splits: int, *carried: str) -> DataFrame:
     """Each row takes one of its own side's splits and is copied to all of the other side's."""
-    # The watermark comes before the filter, so rows without an order id still advance time.
     return (
-        rows.withColumn(f"{side}_instant", as_instant(F.col("landed_at")))
+        rows.where("order_id IS NOT NULL")
+        .withColumn(f"{side}_instant", as_instant(F.col("landed_at")))
         .withWatermark(f"{side}_instant", disorder)
-        .where("order_id IS NOT NULL")
         .selectExpr(
             f"order_id AS {side}_key",
             f"pmod(hash(source_row), {splits}) AS {side}_own",

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 type Tables = Mapping[str, DataFrame]
 
@@ -32,3 +36,13 @@ class LazyTables(Mapping[str, DataFrame]):
 
     def __len__(self) -> int:
         return len(self._names)
+
+
+def records_frame(
+    spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: StructType | str
+) -> DataFrame:
+    """A few records as a one-partition frame. Arrow input needs no Python worker."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist(list(records), to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema).coalesce(1)
