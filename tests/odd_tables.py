@@ -30,8 +30,9 @@ UNREADABLE_TIMES = [
 ]
 # São Paulo's clocks skipped this half hour.
 SKIPPED_TIME = datetime(2017, 10, 15, 0, 30)
+TICK = timedelta(microseconds=1)
 AMOUNTS = ["10", "10", "32", "1", "19.9", "250.05", "0", "0.01", "-5", "99999999.99"]
-MESSAGES = ["Ótimo 😊", "a entrega atrasou", 'dizia "forte",\r\nmas 30\\40', "a\rb\nc", " ", "", "NULL"]
+MESSAGES = ["Ótimo 😊", "atrasou", 'dizia "forte",\r\nmas 30\\40', "a\rb\nc", " ", "", "NULL"]
 
 
 def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
@@ -114,7 +115,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
             "review_comment_title": pick([None, "bom", "😊" * 100, "t" * 101]),
             "review_comment_message": pick(MESSAGES),
             "review_creation_date": asked,
-            "review_answer_timestamp": after(asked, -5, 9) - timedelta(microseconds=pick([0, 0, 1])),
+            "review_answer_timestamp": after(asked, -5, 9) - TICK * pick([0, 0, 1]),
         }
 
     def product(number: int) -> dict:
@@ -150,7 +151,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
 
     def quality_entry() -> dict:
         return {
-            "check_timestamp": datetime(2018, 11, 29) + timedelta(microseconds=pick([-1, 0, 10**12])),
+            "check_timestamp": datetime(2018, 11, 29) + TICK * pick([-1, 0, 10**12]),
             "table_name": pick(["orders", "Orders", "customers", "products", None]),
             "check_type": pick(["validation", "accuracy", None]),
             "quality_score": Decimal(pick(["0", "99.99", "100", "33.33"])),

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -148,7 +147,7 @@ def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
 
 
 def run_queries(spark: SparkSession, queries: Mapping[str, Callable], data_dir: str) -> Callable:
-    """Run many queries side by side. The returned lookup gives one's columns and rows, or raises."""
+    """Run queries side by side; the returned lookup gives one's columns and rows, or raises."""
 
     def attempt(name: str):
         try:
@@ -171,15 +170,3 @@ def executed_plan(result: DataFrame) -> str:
     """The physical plan as adaptive execution finally ran it."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-
-
-@contextmanager
-def settings(spark: SparkSession, changed: Mapping[str, str]):
-    before = {key: spark.conf.get(key) for key in changed}
-    for key, value in changed.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)

@@ -25,7 +25,8 @@ def test_customer_estimates_are_close_at_every_level(spark, data_dir):
         FROM ({sql_definition("described_sales")})
         GROUP BY CUBE (customer_state, month) HAVING count(*) > 0""",
     )
-    estimates = {row[:2]: row[2] for row in rows_of(queries.approx_customers_rollup(spark, data_dir))}
+    rolled_up = rows_of(queries.approx_customers_rollup(spark, data_dir))
+    estimates = {row[:2]: row[2] for row in rolled_up}
     assert estimates == {row[:2]: pytest.approx(row[2], rel=0.05, abs=2) for row in exact}
 
 
@@ -34,7 +35,8 @@ def test_delivery_quantiles_lie_near_their_rank(spark, data_dir):
         data_dir,
         f"""SELECT customer_state, list(days ORDER BY days)
         FROM (
-            SELECT *, epoch(order_delivered_customer_date - order_purchase_timestamp) / 86400 AS days
+            SELECT *,
+                epoch(order_delivered_customer_date - order_purchase_timestamp) / 86400 AS days
             FROM ({sql_definition("reconcile_orders")})
         )
         JOIN ({sql_definition("dim_customer")}) USING (customer_id)
@@ -66,7 +68,8 @@ def test_best_sellers_stand_out_among_far_more_ids_than_the_sketch_holds(spark):
 
 def test_every_zip_gets_one_central_point(spark, data_dir):
     points = sql_definition("reconcile_geolocation")
-    _, sizes = run_sql(data_dir, f"SELECT geolocation_zip_code_prefix, count(*) FROM ({points}) GROUP BY 1")
+    per_zip = f"SELECT geolocation_zip_code_prefix, count(*) FROM ({points}) GROUP BY ALL"
+    _, sizes = run_sql(data_dir, per_zip)
     centres = queries.zip_central_point(spark, data_dir).dropna()
     assert sorted(rows_of(centres, "zip_code_prefix", "points")) == sorted(sizes)
 
@@ -94,7 +97,8 @@ def test_categories_share_a_main_category_even_without_a_translation(spark):
             for name, translated in english.items()
         ],
     )
-    placed = catalogue.category_hierarchy(reconcile(sources)["products"], sources["category_translation"])
+    products = reconcile(sources)["products"]
+    placed = catalogue.category_hierarchy(products, sources["category_translation"])
     assert {row[1]: row[2:] for row in rows_of(placed)} == expected
 
 
@@ -105,7 +109,8 @@ def test_discounts_and_cheap_freight_cut_into_profit(spark):
         for line, (price, freight) in enumerate(amounts)
     ]
     box = {"product_length_cm": 10, "product_height_cm": 10, "product_width_cm": 10}
-    estimate = catalogue.item_profit_estimate(reconcile(shop(spark, order_items=items, products=[box])))
+    layer = reconcile(shop(spark, order_items=items, products=[box]))
+    estimate = catalogue.item_profit_estimate(layer)
     # Goods cost 60 % of the mean price of 100, shipping the mean freight of 20, commission 15 %.
     expected = [(Decimal(52),), (Decimal(-2),), (Decimal(-60),), (None,), (None,)]
     assert rows_of(estimate.orderBy("order_item_id"), "rdl_item_profit_estimate") == expected

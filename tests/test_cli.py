@@ -27,9 +27,11 @@ def export(folder: Path, **changes) -> str:
     return str(folder)
 
 
-def test_a_trusted_load_replaces_everything_and_fills_logs_and_summaries(warehouse, tmp_path, capsys):
-    main(["full-load", warehouse.root, export(tmp_path / "old", sellers=[{"seller_id": "gone"}])])
-    main(["full-load", warehouse.root, export(tmp_path / "new", customers=[{"customer_state": "zz"}])])
+def test_a_trusted_load_replaces_tables_logs_and_summaries(warehouse, tmp_path, capsys):
+    old = export(tmp_path / "old", sellers=[{"seller_id": "gone"}])
+    new = export(tmp_path / "new", customers=[{"customer_state": "zz"}])
+    for sources in (old, new):
+        main(["full-load", warehouse.root, sources])
     assert rows_of(warehouse.star()["dim_seller"], "seller_id") == [("s1",)]
     assert warehouse.table(QUALITY_LOG).read().count() == 11
     summaries = {name: warehouse.table(spec).read() for name, spec in SUMMARIES.items()}
@@ -49,8 +51,9 @@ def test_successive_plain_deliveries_get_distinct_keys(warehouse, tmp_path, caps
     main(["load", warehouse.root, export(tmp_path / "tuesday", customers=[{"customer_id": "c2"}])])
     keys = rows_of(warehouse.star()["dim_customer"], "customer_key")
     assert len(keys) == len(set(keys)) == 2
-    for command, *arguments in (["refresh"], ["quality"], ["summaries"], ["reports", "sales_by_city"]):
-        main([command, warehouse.root, *arguments])
+    for command in ("compact", "refresh", "quality", "summaries"):
+        main([command, warehouse.root])
+    main(["reports", warehouse.root, "sales_by_city"])
     assert "Vila Nova" in capsys.readouterr().out
 
 

@@ -9,9 +9,15 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import assert_same_rows, frame, rows_of, settings, values_of
+from tests.support import assert_same_rows, frame, rows_of, values_of
 from vendamart.model.raw import business_columns
-from vendamart.sources.csv_drops import dropped_rows_table, ingest_drops, parse_drops, set_aside_table
+from vendamart.runtime import settings
+from vendamart.sources.csv_drops import (
+    dropped_rows_table,
+    ingest_drops,
+    parse_drops,
+    set_aside_table,
+)
 from vendamart.sources.csv_exports import read_sources
 from vendamart.sources.csv_values import BYTE_ORDER_MARK, NULL_WORDS
 
@@ -69,7 +75,7 @@ def test_a_huge_field_full_of_quotes_is_read_whole(spark):
 
 
 def test_unreadable_numbers_and_times_become_null(spark):
-    scores = {"40.0": 40, "-07": -7, "4.5": None, "4.00": None, " 4": None, "+4": None, "2147483648": None}
+    scores = {"40.0": 40, "-07": -7} | dict.fromkeys(["4.5", "4.00", " 4", "+4", "2147483648"])
     times = {"2018-01-02 03:04:05": datetime(2018, 1, 2, 3, 4, 5), "2018-01-02": None}
     for column, cases in (("review_score", scores), ("review_creation_date", times)):
         parsed = parse_drops(drops(spark, "reviews", "\n".join([column, *cases])), "reviews")

@@ -52,7 +52,8 @@ def test_sentiment_ignores_case_and_reads_to_the_end_of_a_long_message(spark):
         (3, "lá " * 20_000 + "péssimo"),
         (10, " "),
     )
-    good, bad, shouted, long, blank = in_order(reviews.review_sentiment(rows), "rdl_sentiment_score")
+    scored = reviews.review_sentiment(rows)
+    good, bad, shouted, long, blank = in_order(scored, "rdl_sentiment_score")
     assert bad < blank == 0 < good
     assert (shouted, long) == (good, bad)
 
@@ -78,7 +79,8 @@ def test_the_most_mentioned_topic_wins(spark):
 def test_late_orders_get_a_higher_risk_when_held_out(spark, sample_dir):
     held_out = queries.late_delivery_risk(spark, sample_dir).where("NOT is_training")
     scored = rows_of(held_out, "is_late", "late_probability")
-    late, punctual = ([risk for outcome, risk in scored if outcome is kind] for kind in (True, False))
+    late = [risk for is_late, risk in scored if is_late is True]
+    punctual = [risk for is_late, risk in scored if is_late is False]
     assert chance_of_outscoring(late, punctual) >= 0.65
 
 
@@ -93,7 +95,8 @@ def test_every_order_gets_a_risk_whatever_is_missing(spark, odd_dir):
 
 
 def test_risk_is_even_without_both_classes(spark):
-    layer = reconcile(shop(spark, orders=[{"order_estimated_delivery_date": "2017-03-09 00:00:00"}]))
+    promised = {"order_estimated_delivery_date": "2017-03-09 00:00:00"}
+    layer = reconcile(shop(spark, orders=[promised]))
     assert rows_of(late_delivery.late_delivery_risk(layer)) == [("o1", None, False, 0.5)]
 
 
@@ -139,7 +142,8 @@ def test_few_places_still_fill_their_zones(spark, places, expected_zones):
         " customer_longitude decimal(11,8)"
     )
     customers = frame(spark, schema, *[(str(n), 0, (n % places) ** 2) for n in range(30)])
-    assert {zone for (zone,) in rows_of(zones.delivery_zones(customers), "zone")} == set(range(expected_zones))
+    used = {zone for (zone,) in rows_of(zones.delivery_zones(customers), "zone")}
+    assert used == set(range(expected_zones))
 
 
 @pytest.mark.parametrize(

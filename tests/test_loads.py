@@ -15,6 +15,7 @@ from vendamart.model.reconciled import RECONCILED, STATUS
 from vendamart.plans import backfill as backfill_module
 from vendamart.plans import promotion
 from vendamart.plans.backfill import backfill
+from vendamart.plans.enrichment import enrich_layer
 from vendamart.plans.order_changes import CURRENT_ORDERS, orders_since_last_load, upsert_orders
 from vendamart.plans.promotion import Promoted, add_new_zips, promote_new_rows
 from vendamart.plans.reconciled_load import load_delivery, load_reconciled, replace_layer
@@ -38,8 +39,8 @@ def fact(warehouse):
 
 
 def assert_sound(warehouse):
-    faults = verify_star(warehouse.star()).where("distinct_keys <> record_count OR broken_references > 0")
-    assert rows_of(faults) == []
+    unsound = "distinct_keys <> record_count OR broken_references > 0"
+    assert rows_of(verify_star(warehouse.star()).where(unsound)) == []
 
 
 def test_a_delivery_loaded_twice_is_stored_once_and_logged_twice(spark, warehouse):
@@ -119,7 +120,8 @@ def test_marking_takes_a_condition_and_by_default_takes_all_new_rows(spark, ware
 
 def test_a_stored_zip_keeps_its_point(spark, warehouse):
     assert add_new_zips(warehouse, source(spark, "geolocation", {})) == 1
-    later = source(spark, "geolocation", {"geolocation_lat": -30.0}, {"geolocation_zip_code_prefix": 7})
+    lower_point, other_zip = {"geolocation_lat": -30.0}, {"geolocation_zip_code_prefix": 7}
+    later = source(spark, "geolocation", lower_point, other_zip)
     assert [add_new_zips(warehouse, later) for _ in range(2)] == [1, 0]
     assert set(rows_of(warehouse.star()["dim_geography"], "latitude")) == {(Decimal("-23.5"),)}
 
@@ -135,9 +137,10 @@ def test_only_orders_strictly_after_the_mark_are_new(spark, warehouse):
 
 @pytest.mark.parametrize("sequence", [(0, 1, 0), (1, 0)])
 def test_upserts_end_alike_in_any_order(spark, warehouse, sequence):
+    undated = {"order_purchase_timestamp": None}
     deliveries = (
         source(spark, "orders", {"order_status": "shipped"}, {"order_id": None}),
-        source(spark, "orders", {"order_purchase_timestamp": None}, {"order_id": "o2"}, first_row=3),
+        source(spark, "orders", undated, {"order_id": "o2"}, first_row=3),
     )
     for number in sequence:
         upsert_orders(warehouse, deliveries[number])
@@ -156,7 +159,7 @@ def test_strict_loads_refuse_retry_and_fail_independently(spark, warehouse):
     assert load_with_retry(warehouse, sources, ["orders"]) == {"orders": True}
     attempts = load_attempts(warehouse.table(PROCESS_LOG).read())
     assert_same_rows(
-        rows_of(attempts, "process_name", "attempt", "status", "records_processed", "records_rejected"),
+        rows_of(attempts.drop("process_type", "error_message")),
         [
             ("Load to rdl.orders", 1, "completed", 1, 0),
             ("Load to rdl.reviews", 1, "failed", 0, 0),
@@ -169,7 +172,7 @@ def test_strict_loads_refuse_retry_and_fail_independently(spark, warehouse):
     assert warehouse.reconciled()["reviews"].count() == 0
 
 
-def test_a_backfill_replaces_only_the_touched_order_even_after_a_stop(spark, warehouse, monkeypatch):
+def test_a_backfill_replaces_only_touched_orders_even_after_a_stop(spark, warehouse, monkeypatch):
     both = [{}, {"order_id": "o2"}]
     replace_layer(
         warehouse, reconcile(shop(spark, orders=both, order_items=both, payments=both, reviews=[]))
@@ -200,3 +203,22 @@ def test_a_backfill_of_disordered_rows_equals_a_full_refresh(spark, warehouse, o
     sales = StoredStar(warehouse.star()).sales("customer", "product", "seller", "time", "payment")
     assert_same_rows(rows_of(sales, *columns), expected)
     assert_sound(warehouse)
+
+
+def test_enrichment_fills_its_columns_across_deliveries_and_keeps_the_rest(spark, warehouse):
+    review = {"review_comment_message": "a entrega atrasou", "review_score": 2}
+    run_validated_load(warehouse, shop(spark, reviews=[review]))
+    second_payment = source(spark, "payments", {"payment_sequential": 2}, first_row=2)
+    load_delivery(warehouse, {"payments": second_payment})
+    audit = ("source_row", "rdl_load_timestamp", STATUS)
+    before = {name: rows_of(rows, *audit) for name, rows in warehouse.reconciled().items()}
+
+    assert set(rows_of(enrich_layer(warehouse), "completeness")) == {(100.0,)}
+    layer = warehouse.reconciled()
+    for name, rows in layer.items():
+        assert_same_rows(rows_of(rows, *audit), before[name])
+    assert values_of(layer["payments"], "rdl_total_order_value") == [24, 24]
+    assert values_of(layer["reviews"], "rdl_review_category") == ["delivery"]
+    assert values_of(layer["products"], "rdl_category_hierarchy_1") == ["baskets"]
+    seller = rows_of(layer["sellers"], "rdl_total_revenue", "rdl_avg_rating", "rdl_active_status")
+    assert seller == [(10, 2.0, "new")]

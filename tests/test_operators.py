@@ -61,10 +61,11 @@ def least_total_distance(points: np.ndarray) -> float:
             low, high = (low, right) if cost(left) < cost(right) else (left, high)
         return cost(low)
 
+    def best_at(a):
+        return minimize(lambda b: np.hypot(x - a, y - b).sum(), y.min(), y.max())
+
     x, y = points.T
-    return minimize(
-        lambda a: minimize(lambda b: np.hypot(x - a, y - b).sum(), y.min(), y.max()), x.min(), x.max()
-    )
+    return minimize(best_at, x.min(), x.max())
 
 
 def test_geometric_medians_are_within_a_thousandth_of_the_minimum(spark):
@@ -78,7 +79,7 @@ def test_geometric_medians_are_within_a_thousandth_of_the_minimum(spark):
         "two": np.array([[0.0, 0.0], [3.0, 4.0]]),
         "on a point": np.array([[0.0, 0.0], [1.0, 0.01], [-1.0, 0.01]]),
         "barely on a point": np.array([[0.0, 0.0], [0.5, 0.8661], [0.5, -0.8661]]),
-        "mean on a point": np.array([[0.0, 0.0], [3.0, 0.0], [-1.0, 0.1], [-1.0, 0.0], [-1.0, -0.1]]),
+        "mean on a point": np.array([[0, 0], [3, 0], [-1, 0.1], [-1, 0], [-1, -0.1]]),
         "in a row": np.column_stack([np.arange(201.0) ** 2 / 1e3, np.zeros(201)]),
         "minute": cloud(5, -46.6, 1e-8),
         "with strays": np.vstack([cloud(20, -23, 0.01), [[0.0, 0.0], [80.0, 170.0]]]),

@@ -29,8 +29,12 @@ def test_a_failing_check_does_not_stop_the_others_of_its_table(spark, warehouse,
 
 
 def test_a_delivery_without_purchase_time_is_neither_valid_nor_invalid(spark, warehouse):
-    order = {"order_purchase_timestamp": None, "order_delivered_customer_date": "2017-03-05 10:00:00"}
-    log = log_quality_metrics(warehouse, reconcile(shop(spark, orders=[order])), [DQ_DELIVERY_ACCURACY])
+    order = {
+        "order_purchase_timestamp": None,
+        "order_delivered_customer_date": "2017-03-05 10:00:00",
+    }
+    layer = reconcile(shop(spark, orders=[order]))
+    log = log_quality_metrics(warehouse, layer, [DQ_DELIVERY_ACCURACY])
     assert rows_of(log, "total_records", "valid_records", "invalid_records") == [(1, 0, 0)]
 
 

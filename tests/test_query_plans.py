@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import executed_plan, settings, shop
+from tests.support import assert_same_rows, executed_plan, rows_of, shop
 from vendamart.model.raw import LOOKUPS
+from vendamart.operators import salting
 from vendamart.operators.dedupe import dedupe_keep_first
 from vendamart.operators.joins import skew_join
 from vendamart.reconcile.layer import reconcile
 from vendamart.reports.over_time import sales_by_month
 from vendamart.reports.suite import REPORTS
-from vendamart.runtime import materialize
+from vendamart.runtime import materialize, settings
 from vendamart.star.store import rebuild_star
 from vendamart.star.views import DerivedStar, StoredStar
 
@@ -53,6 +55,19 @@ def test_an_order_with_most_of_the_items_is_split_in_the_fact_join(spark):
     assert set(split_keys) == {"order_id", "product_id", "seller_id"}
 
 
+def test_a_hot_right_side_of_a_left_join_is_salted_without_changing_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(salting, "UNSALTED_BYTES", 0)
+    monkeypatch.setattr(salting, "ROWS_PER_SALT", 2)
+    monkeypatch.setattr(salting, "MOST_SALTED_KEYS", 20)
+    orders = spark.range(1200).selectExpr("nullif(id % 1100, 7) AS key", "id AS payment")
+    reviews = spark.range(6000).selectExpr("nullif(if(id % 3 = 0, 0, id % 1000), 9) AS key", "id")
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        joined = salting.salted_left_join(orders, reviews, "key")
+        rows = rows_of(joined.withColumn("task", F.spark_partition_id()))
+    assert_same_rows([row[:-1] for row in rows], rows_of(orders.join(reviews, "key", "left")))
+    assert max(Counter(row[-1] for row in rows).values()) < len(rows) / 20
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_reports_need_no_broadcast_product_or_python(spark, sample_dir, name):
     with settings(spark, AS_IF_LARGE):

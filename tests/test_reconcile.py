@@ -54,14 +54,16 @@ def test_customers_are_geocoded_once_and_scored(spark):
 
 def test_product_bounds_are_inclusive_and_can_be_raised(spark):
     weights = (-1, 0, 10000, 10001, None)
-    raw = source(spark, "products", *[{"product_id": f"{w}", "product_weight_g": w} for w in weights])
+    products = [{"product_id": f"{grams}", "product_weight_g": grams} for grams in weights]
+    raw = source(spark, "products", *products)
     assert values_of(reconcile_products(raw), "rdl_is_valid") == [False, True, True, False, True]
     heavier = reconcile_products(raw, bounds=MEASUREMENT_BOUNDS | {"product_weight_g": (0, 50000)})
     assert values_of(heavier, "rdl_is_valid") == [False, True, True, True, True]
 
 
 def test_only_the_first_translation_counts_even_if_it_is_null(spark):
-    products = [{"product_id": f"{name}", "product_category_name": name} for name in ("a", "b", None)]
+    categories = ("a", "b", None)
+    products = [{"product_id": f"{name}", "product_category_name": name} for name in categories]
     translations = [
         {"product_category_name": name, "product_category_name_english": english}
         for name, english in (("a", None), ("a", "late"), ("b", "first"), ("b", "x"), (None, "y"))

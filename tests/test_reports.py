@@ -33,7 +33,8 @@ def test_months_come_in_calendar_order_for_the_chosen_year(spark):
 
 
 def test_growth_skips_empty_months_and_has_no_value_on_a_zero_base(spark):
-    star = GivenSales(spark, "order_month date", (MAY, 10), (JANUARY, 100), (MARCH, 150), (APRIL, 0))
+    revenues = {MAY: 10, JANUARY: 100, MARCH: 150, APRIL: 0}
+    star = GivenSales(spark, "order_month date", *revenues.items())
     growth = rows_of(over_time.monthly_growth(star), "crescita_percentuale")
     assert growth == [(None,), (Decimal("50.00"),), (Decimal("-100.00"),), (None,)]
 

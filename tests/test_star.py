@@ -6,8 +6,10 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import assert_same_rows, rows_of, shop
+from tests.support import assert_same_rows, rows_of, run_sql, shop
+from vendamart.definitions import sql_definition
 from vendamart.model.star import DIMENSIONS
+from vendamart.operators import salting
 from vendamart.quality.constraints import verify_star
 from vendamart.reconcile.layer import reconcile
 from vendamart.star.fact import item_grain_rows
@@ -37,6 +39,13 @@ def test_fact_has_one_row_per_item_payment_and_review(spark, changes, expected_r
     assert DerivedStar(shop(spark, **changes)).sales().count() == expected_rows
 
 
+def test_salting_the_reviews_changes_no_sale(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(salting, "UNSALTED_BYTES", 0)
+    monkeypatch.setattr(salting, "ROWS_PER_SALT", 1)
+    columns, expected = run_sql(odd_dir, sql_definition("sales_rows"))
+    assert_same_rows(rows_of(DerivedStar.from_folder(spark, odd_dir).sales(), *columns), expected)
+
+
 def test_a_seller_of_unknown_state_ships_interstate(spark):
     sales = DerivedStar(shop(spark, sellers=[{"seller_state": None}])).sales()
     columns = ("is_cross_state_sale", "shipping_type", "customer_seller_distance_km")
@@ -56,7 +65,7 @@ def test_item_grain_takes_the_first_typed_payment_and_the_latest_review(spark):
             ],
         )
     )
-    rows = item_grain_rows(star.layer, star.dimensions)
+    rows = item_grain_rows(star.layer, star.dimensions())
     assert rows_of(rows, "payment_sequential", "review_id") == [(2, "tied-first")]
 
 

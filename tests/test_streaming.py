@@ -49,7 +49,8 @@ def test_streamed_orders_equal_the_reconciled_orders(spark, warehouse, land, odd
     *_, feed = [land("orders", file) for file in (*others, first)]
     loads.stream_orders(warehouse, feed).awaitTermination()
     expected = reconcile_folder(spark, odd_dir)["orders"]
-    assert_same_rows(rows_of(warehouse.reconciled()["orders"], *expected.columns), rows_of(expected))
+    stored = warehouse.reconciled()["orders"]
+    assert_same_rows(rows_of(stored, *expected.columns), rows_of(expected))
 
 
 def test_only_an_orders_first_row_reaches_the_fact(spark, warehouse, land):
@@ -117,7 +118,8 @@ def test_daily_quality_survives_a_restart_in_the_middle_of_a_day(spark, warehous
     for file in odd_files("orders", "source_row", 2):
         quality_monitor.stream_order_quality(warehouse, land("orders", file)).awaitTermination()
     expected = quality_monitor.daily_quality(read_exports(spark, odd_dir)["orders"])
-    assert_same_rows(rows_of(warehouse.table(quality_monitor.DAILY_QUALITY).read()), rows_of(expected))
+    stored = warehouse.table(quality_monitor.DAILY_QUALITY).read()
+    assert_same_rows(rows_of(stored), rows_of(expected))
 
 
 def test_payments_match_within_thirty_days_and_old_rows_are_forgotten(warehouse, land):

@@ -53,7 +53,7 @@ def _basket_contents(star: Star) -> DataFrame:
 def frequent_category_sets(
     star: Star, min_baskets: int = MIN_BASKETS, min_share: Fraction = Fraction(1, 1000)
 ) -> DataFrame:
-    """Every set of English categories found in at least `min_baskets` and `min_share` of baskets."""
+    """Every set of English categories in at least `min_baskets`, and `min_share`, of baskets."""
     # A basket cannot outgrow the list of categories, however many lines its order has.
     baskets, found = materialize_measured(
         star.items("product")

@@ -1,4 +1,4 @@
-"""What the exports leave unsaid about the goods: where a category belongs, and what a sale earns."""
+"""What the exports leave unsaid: where a category belongs, and what a sale earns."""
 
 from __future__ import annotations
 
@@ -16,14 +16,21 @@ from vendamart.tables import Tables
 UNCATEGORIZED = "uncategorized"
 
 
-def category_hierarchy(products: DataFrame, translation: DataFrame) -> DataFrame:
+def category_hierarchy(products: DataFrame, translation: DataFrame | None = None) -> DataFrame:
     """Place each reconciled product in a main category and a subcategory.
 
     A Portuguese category name starts with its noun, so `cestos_de_barco` and `cestos_de_feira`
     share the main category `cestos`. That is shown as the English word which best marks out its
     translations, `baskets`, even for a category that has none itself. The subcategory is the whole
     name, in English if known. Case and accents are ignored.
+
+    Without the `translation` source, the English names that the products carry are used.
     """
+    if translation is None:
+        translated = products.where("rdl_category_english <> product_category_name")
+        translation = translated.withColumnRenamed(
+            "rdl_category_english", "product_category_name_english"
+        )
     names = dedupe_keep_first(
         translation.select(
             "source_row",
@@ -41,15 +48,15 @@ def category_hierarchy(products: DataFrame, translation: DataFrame) -> DataFrame
         .join(_english_nouns(names), "noun", "left")
         .selectExpr(
             "product_category_name",
-            "coalesce(word, noun) AS rdl_category_hierarchy_1",
-            "coalesce(english, name) AS rdl_category_hierarchy_2",
+            "coalesce(word, noun) AS main",
+            "coalesce(english, name) AS sub",
         )
     )
-    levels = ["rdl_category_hierarchy_1", "rdl_category_hierarchy_2"]
-    return (
-        skew_join(products, categories, "product_category_name", "left")
-        .select("product_id", "product_category_name", *levels)
-        .fillna(UNCATEGORIZED, levels)
+    return skew_join(products, categories, "product_category_name", "left").select(
+        "product_id",
+        "product_category_name",
+        F.coalesce("main", F.lit(UNCATEGORIZED)).alias("rdl_category_hierarchy_1"),
+        F.coalesce("sub", F.lit(UNCATEGORIZED)).alias("rdl_category_hierarchy_2"),
     )
 
 
@@ -71,7 +78,8 @@ def _english_nouns(names: DataFrame) -> DataFrame:
     )
     overall = uses.groupBy("word").agg(F.sum("with_noun").alias("overall"))
     best_first = ["-with_noun * with_noun / overall", "word"]
-    return dedupe_keep_first(uses.join(overall, "word"), ["noun"], best_first).select("noun", "word")
+    best = dedupe_keep_first(uses.join(overall, "word"), ["noun"], best_first)
+    return best.select("noun", "word")
 
 
 class CostAssumptions(NamedTuple):

@@ -38,8 +38,9 @@ def delivery_quantiles(layer: Tables, rank_error: float = 0.0005) -> DataFrame:
     Tasks send small mergeable summaries, so no state's orders are sorted or gathered. Each value is
     a real delivery time within `rank_error` of its quantile's rank.
     """
-    took = seconds_between(F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date"))
-    orders = delivered_orders(layer["orders"]).withColumn("days", took / 86400).where("days >= 0")
+    orders = delivered_orders(layer["orders"])
+    took = seconds_between(orders.order_purchase_timestamp, orders.order_delivered_customer_date)
+    orders = orders.withColumn("days", took / 86400).where("days >= 0")
     estimates = F.percentile_approx("days", list(QUANTILES.values()), int(1 / rank_error))
     return (
         _with_customer_state(orders, layer)

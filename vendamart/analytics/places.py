@@ -21,13 +21,14 @@ def geocode_nearest_zip(customers: DataFrame, geography: DataFrame) -> DataFrame
     worth, which turns the nearest-neighbour search into one equi-join.
     """
     known = geography.selectExpr(
-        "bigint(zip_code_prefix) AS used_zip", "latitude AS rdl_latitude", "longitude AS rdl_longitude"
+        "geography_key AS used_zip", "latitude AS rdl_latitude", "longitude AS rdl_longitude"
     ).withColumns(_sector_and_place("used_zip"))
     place = F.col("place")
     sector = Window.partitionBy("sector").orderBy("place")
     first = F.coalesce(F.floor((F.lag(place).over(sector) + place) / 2) + 1, F.lit(0))
     last = F.coalesce(F.floor((F.lead(place).over(sector) + place) / 2), F.lit(SECTOR_SIZE - 1))
-    served = known.withColumn("served", F.sequence(first, last)).withColumn("place", F.explode("served"))
+    ranges = known.withColumn("served", F.sequence(first, last))
+    served = ranges.withColumn("place", F.explode("served"))
 
     own_zip = "customer_zip_code_prefix"
     asking = customers.select("customer_id", own_zip).withColumns(_sector_and_place(own_zip))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vendamart.analytics import baskets, catalogue, cube, customers, delivery, places, sellers
-from vendamart.reconcile.layer import reconcile_folder
+from vendamart.reconcile.layer import reconcile_folder, validate_folder
 from vendamart.sources.parquet_exports import read_exports
 from vendamart.star.views import DerivedStar
 from vendamart.storage.warehouse import Warehouse
@@ -28,7 +28,7 @@ def delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_delivery_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and worst-case delivery times of each customer state."""
-    return delivery.delivery_quantiles(reconcile_folder(spark, data_dir))
+    return delivery.delivery_quantiles(validate_folder(spark, data_dir))
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,12 +51,12 @@ def customer_seller_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seller_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seller's orders, revenue and mean rating."""
-    return sellers.seller_metrics(reconcile_folder(spark, data_dir))
+    return sellers.seller_metrics(validate_folder(spark, data_dir))
 
 
 def seller_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each seller is new, active or inactive, judged by the last 90 days of orders."""
-    return sellers.seller_activity(reconcile_folder(spark, data_dir))
+    return sellers.seller_activity(validate_folder(spark, data_dir))
 
 
 def approx_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,8 @@ def geocode_nearest_zip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zip_central_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """The central location of each zip prefix."""
-    return places.zip_central_points(reconcile_folder(spark, data_dir, "geolocation")["geolocation"])
+    layer = reconcile_folder(spark, data_dir, "geolocation")
+    return places.zip_central_points(layer["geolocation"])
 
 
 def basket_product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,4 +100,4 @@ def item_profit_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's main category and subcategory."""
     translation = read_exports(spark, data_dir, "category_translation")["category_translation"]
-    return catalogue.category_hierarchy(reconcile_folder(spark, data_dir)["products"], translation)
+    return catalogue.category_hierarchy(validate_folder(spark, data_dir)["products"], translation)

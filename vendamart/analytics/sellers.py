@@ -20,9 +20,14 @@ def seller_metrics(layer: Tables) -> DataFrame:
     sales = (
         skew_join(orders, order_ratings(layer["reviews"]), "order_id", "left")
         .groupBy("seller_id")
-        .agg(F.count("*").alias("orders"), F.sum("sold").alias("sold"), F.avg("rating").alias("rating"))
+        .agg(
+            F.count("*").alias("orders"),
+            F.sum("sold").alias("sold"),
+            F.avg("rating").alias("rating"),
+        )
     )
-    return layer["sellers"].join(sales, "seller_id", "left").select(
+    sellers = layer["sellers"].join(sales, "seller_id", "left")
+    return sellers.select(
         "seller_id",
         F.coalesce("orders", F.lit(0)).alias("rdl_total_orders"),
         or_zero(F.col("sold")).alias("rdl_total_revenue"),

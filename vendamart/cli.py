@@ -7,11 +7,13 @@ import logging
 from argparse import Namespace
 from collections.abc import Sequence
 
+from vendamart.model.logs import PROCESS_LOG, QUALITY_LOG
 from vendamart.model.raw import SOURCES
 from vendamart.model.star import FACT_SALES_ITEMS
 from vendamart.model.summaries import SUMMARIES
 from vendamart.plans.analyses import ANALYSES, run_analyses
 from vendamart.plans.backfill import backfill
+from vendamart.plans.enrichment import enrich_layer
 from vendamart.plans.full_load import run_full_load
 from vendamart.plans.reconciled_load import last_source_row
 from vendamart.plans.star_refresh import refresh_star
@@ -26,7 +28,7 @@ from vendamart.sources.parquet_exports import find_exports
 from vendamart.sql_views import register_views
 from vendamart.star.store import replace_fact
 from vendamart.star.summaries import refresh_materialized
-from vendamart.storage.warehouse import Warehouse
+from vendamart.storage.warehouse import LAYER_TABLES, Warehouse
 from vendamart.streaming import loads, quality_monitor, totals
 from vendamart.streaming.feeds import Feed
 from vendamart.streaming.payment_match import stream_payment_matches
@@ -78,6 +80,21 @@ def _refresh(warehouse: Warehouse, _options: Namespace) -> Tables:
     return {"Star": verify_star(warehouse.star())}
 
 
+def _enrich(warehouse: Warehouse, _options: Namespace) -> Tables:
+    """Fill the reconciled columns that depend on the whole history, such as seller metrics."""
+    return {"Filled columns": enrich_layer(warehouse)}
+
+
+def _compact(warehouse: Warehouse, _options: Namespace) -> Tables:
+    """Merge each table's small writes, and print the folders that are no longer read."""
+    for spec in (*LAYER_TABLES, QUALITY_LOG, PROCESS_LOG):
+        table = warehouse.table(spec)
+        table.compact()
+        for folder in table.retired_folders():
+            print(folder)
+    return {}
+
+
 def _summaries(warehouse: Warehouse, _options: Namespace) -> Tables:
     """Refresh the geographic, category and audit summary tables."""
     return run_together(
@@ -141,6 +158,8 @@ def _parser() -> argparse.ArgumentParser:
     for name, run in (("full-load", _full_load), ("load", _load), ("backfill", _backfill)):
         command(name, run).add_argument("sources", help="folder of exports")
     command("refresh", _refresh)
+    command("enrich", _enrich)
+    command("compact", _compact)
     command("summaries", _summaries)
     command("quality", _quality)
     command("reports", _reports).add_argument("names", nargs="*", choices=REPORTS)

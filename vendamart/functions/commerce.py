@@ -19,8 +19,9 @@ def freight_percentage(price: Column, freight: Column, cap: float | None = None)
     base = F.when(price == 0, FREE_ITEM_PRICE).otherwise(price.cast("double"))
     hundredths = F.rint(freight.cast("double") / base * 100 * 100)
     if cap is not None:
-        most = round(cap * 100)
-        hundredths = F.when(hundredths > most, most).otherwise(hundredths)
+        # `least` skips nulls, and would give a missing amount the cap.
+        known = price.isNotNull() & freight.isNotNull()
+        hundredths = F.when(known, F.least(hundredths, F.lit(round(cap * 100))))
     return from_units(hundredths, 8, 2)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,5 +40,5 @@ def haversine_km(lat_a: Column, lng_a: Column, lat_b: Column, lng_b: Column) ->
     across = F.sin(F.radians(lat_b - lat_a) / 2) ** 2
     along = F.sin(F.radians(lng_b - lng_a) / 2) ** 2
     chord = F.sqrt(across + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * along)
-    # Rounding can push opposite points just past 1; `least` would also turn null into 1.
-    return 2 * EARTH_RADIUS_KM * F.asin(F.when(chord > 1, 1.0).otherwise(chord))
+    # Rounding can push the chord between opposite points just past 1.
+    return 2 * EARTH_RADIUS_KM * F.nanvl(F.asin(chord), F.lit(math.pi / 2))

@@ -20,7 +20,7 @@ def title_case(text: Column) -> Column:
 
 
 def _capitalized(piece: Column) -> Column:
-    return F.concat(F.upper(F.substring(piece, 1, 1)), F.substr(F.lower(piece), F.lit(2)))
+    return F.concat(F.upper(F.substring(piece, 1, 1)), F.lower(F.substr(piece, F.lit(2))))
 
 
 def folded(text: Column) -> Column:

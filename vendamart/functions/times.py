@@ -34,13 +34,14 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 
 def whole_days_between(start: Column, end: Column) -> Column:
-    """24-hour days from `start` to `end`, floored: one hour early is -1."""
-    return F.floor(seconds_between(start, end) / 86400).cast("int")
+    """24-hour days from `start` to `end`, floored: one whole second early is -1."""
+    return F.floor((end - start).cast("bigint") / 86400).cast("int")
 
 
 def rounded_hours_between(start: Column, end: Column) -> Column:
     """Hours from `start` to `end`, halves rounded away from zero."""
-    return F.round(seconds_between(start, end) / 3600).cast("int")
+    hours = (end - start).cast("bigint") / 3600
+    return (hours + F.signum(hours) / 2).cast("int")
 
 
 def month_of(time: Column) -> Column:
@@ -52,3 +53,8 @@ def as_instant(time: Column) -> Column:
     """A time without a zone read as UTC; streaming watermarks accept only instants."""
     since_epoch = (time - moment(datetime(1970, 1, 1))).cast("decimal(18,6)")
     return F.timestamp_seconds(since_epoch)
+
+
+def in_utc_sql(instant: str) -> str:
+    """SQL for the UTC time of an instant, exact even in the hour that daylight saving repeats."""
+    return f"timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ '1970-01-01 00:00:00')"

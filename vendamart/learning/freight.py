@@ -36,5 +36,5 @@ def _least_squares(training: DataFrame, target: str) -> Column:
     ).first()
     means, covariances = (np.nan_to_num(np.array(part, dtype=float)) for part in moments)
     slopes = np.linalg.lstsq(covariances[:, :-1], covariances[:, -1])[0]
-    intercept = means[-1] - slopes @ means[:-1]
-    return sum(float(slope) * F.col(name) for slope, name in zip(slopes, FEATURES)) + float(intercept)
+    intercept = float(means[-1] - slopes @ means[:-1])
+    return intercept + sum(float(slope) * F.col(name) for slope, name in zip(slopes, FEATURES))

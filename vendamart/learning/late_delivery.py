@@ -83,7 +83,7 @@ def _legs(layer: Tables, training_ends: datetime) -> DataFrame:
         "order_id",
         "left",
     )
-    distance = haversine_km(*map(F.col, ("customer_lat", "customer_lng", "seller_lat", "seller_lng")))
+    distance = haversine_km(legs.customer_lat, legs.customer_lng, legs.seller_lat, legs.seller_lng)
     return legs.select(
         "order_id",
         "seller_id",
@@ -107,7 +107,7 @@ def _located(parties: DataFrame, role: str) -> DataFrame:
 
 
 def _with_seller_records(legs: DataFrame, late_rate: float) -> DataFrame:
-    """Add the log of how many times more often than usual the seller's training orders were late."""
+    """Add the log ratio of the seller's lateness in training to the overall rate."""
     own_order, own_late = F.expr("int(is_training)"), F.expr("int(is_training AND is_late)")
     history = legs.groupBy("seller_id").agg(
         F.sum(own_order).alias("past"), F.sum(own_late).alias("past_late")

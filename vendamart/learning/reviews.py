@@ -46,12 +46,12 @@ def review_sentiment(reviews: DataFrame, training_ends: datetime = TRAINING_ENDS
     The model learns from earlier reviews, with 4 and 5 stars as praise and 1 and 2 as complaint.
     Word pairs let it tell `é caro` from `nada caro`. Without both classes every score is 0.
     """
-    praise = F.expr("CASE WHEN review_score IN (4, 5) THEN true WHEN review_score IN (1, 2) THEN false END")
+    praise = F.expr("if(review_score IN (1, 2, 4, 5), review_score > 3, NULL)")
     in_training = praise.isNotNull() & (F.col("review_creation_date") < moment(training_ends))
     terms = (
         _comments(reviews)
         .withColumn("words", F.regexp_extract_all("text", F.lit(r"[\p{L}\p{N}]+|\p{So}"), 0))
-        .withColumn("pairs", F.expr("transform(words, (word, i) -> word || ' ' || get(words, i + 1))"))
+        .withColumn("pairs", F.expr("transform(words, (w, i) -> w || ' ' || get(words, i + 1))"))
         .select(
             "review_id",
             "review_score",

@@ -70,12 +70,15 @@ _TABLES = (
         Field("rdl_description_quality", "string", "Short to Long", "'medium'"),
         Field("rdl_has_complete_dimensions", "boolean", "All four measurements given", "true"),
         Field("rdl_has_photos", "boolean", "At least one photo"),
+        Field("rdl_category_hierarchy_1", "string", "Main category; set by enrichment"),
+        Field("rdl_category_hierarchy_2", "string", "Subcategory; set by enrichment"),
     ),
     _reconciled(
         "order_items",
         "Order lines with their totals",
         Field("rdl_total_item_value", "decimal(11,2)", "Price plus freight"),
         Field("rdl_freight_percentage", "decimal(8,2)", "Freight as a percentage of price"),
+        Field("rdl_item_profit_estimate", "decimal(12,2)", "For the seller; set by enrichment"),
     ),
     _reconciled(
         "payments",
@@ -90,12 +93,17 @@ _TABLES = (
         Field("rdl_has_comment", "boolean", "The message is not null"),
         Field("rdl_comment_length", "int", "Code points of the message"),
         Field("rdl_response_time_hours", "int", "Answer minus creation, rounded"),
+        Field("rdl_sentiment_score", _SCORE, "From -1 to 1; set by enrichment"),
+        Field("rdl_review_category", "string", "The comment's topic; set by enrichment"),
     ),
     _reconciled(
         "sellers",
         "Sellers with coordinates",
         *_GEOCODING,
-        Field("rdl_active_status", "string", "Every exported seller is active", "'active'"),
+        Field("rdl_active_status", "string", "Enrichment may make it new or inactive", "'active'"),
+        Field("rdl_total_orders", "bigint", "Distinct orders; set by enrichment"),
+        Field("rdl_total_revenue", "decimal(20,2)", "Summed prices; set by enrichment"),
+        Field("rdl_avg_rating", "double", "Mean rating of its orders; set by enrichment"),
     ),
     _reconciled(
         "geolocation",

@@ -9,7 +9,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-UTC_NOW = "convert_timezone('UTC', localtimestamp())"
+from vendamart.functions.times import in_utc_sql
+
+UTC_NOW = in_utc_sql("current_timestamp()")
 
 
 class Field(NamedTuple):

@@ -15,9 +15,8 @@ from vendamart.runtime import materialize
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each `node` of the links (`a`, `b`) with its `component`, named by its lowest node."""
-    edges = materialize(
-        links.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other").distinct()
-    )
+    downhill = links.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
+    edges = materialize(downhill.distinct())
     while not _is_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))
     roots = edges.selectExpr("other AS node", "other").distinct()

@@ -41,7 +41,7 @@ _RESULT = ("group", "points", "x", "y", "total_distance")
 
 
 def geometric_medians(points: DataFrame, shard_points: int = SHARD_POINTS) -> DataFrame:
-    """For distinct points (`group`, `x`, `y`): each group's `points`, median and `total_distance`."""
+    """For distinct (`group`, `x`, `y`): each group's `points`, median and `total_distance`."""
     points = materialize(points)
     shards, found = materialize_measured(
         _solved_shards(points, shard_points), split=F.count_if(F.col("shards") > 1)

@@ -24,7 +24,10 @@ def skew_join(
     Spark splits a skewed partition only if both sides come straight from a shuffle and no later
     step reuses the join's partitioning. A side just deduplicated on the key, or a second join on
     it, silently rules that out. Joining on a throwaway hash of the key as well gives the join
-    shuffles of its own. Between sides that are both unique on the key, use a plain join.
+    shuffles of its own.
+
+    An inner join is split on either side, the other kinds only on the left; see `salted_left_join`.
+    Between sides that are both unique on the key, use a plain join.
     """
     keys = [on] if isinstance(on, str) else list(on)
     route = F.xxhash64(*keys)
@@ -35,7 +38,7 @@ def skew_join(
 
 
 def present_in(rows: DataFrame, other: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in `other`."""
+    """The rows whose key occurs in `other`, which should hold each key once."""
     return skew_join(rows, other, on, "left_semi")
 
 
@@ -52,7 +55,8 @@ def absent_from(batch: DataFrame, history: DataFrame, keys: Sequence[str | Colum
     """
     key = F.struct(*keys)
     keyed = batch.withColumn(_KEY, key)
-    known = present_in(history.select(key.alias(_KEY)), keyed, _KEY)
+    asked = keyed.select(_KEY).distinct()
+    known = present_in(history.select(key.alias(_KEY)), asked, _KEY).distinct()
     return orphans(keyed, known, _KEY).drop(_KEY)
 
 

@@ -1,0 +1,47 @@
+"""Salting for the one skew that adaptive execution leaves alone: the right side of a left join."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from vendamart.operators.joins import skew_join
+
+# A side this small fits in one task even if it is all one key.
+UNSALTED_BYTES = 32 * 2**20
+ROWS_PER_SALT = 1_000_000
+# This bounds the broadcast. Any further key holds under a ten-thousandth of the rows.
+MOST_SALTED_KEYS = 10_000
+
+
+def salted_left_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
+    """A left join that deals a hot key's right rows over salts and copies its left rows to each."""
+    if _estimated_bytes(right) <= UNSALTED_BYTES:
+        return skew_join(left, right, on, "left")
+    hot = F.broadcast(
+        right.groupBy(on)
+        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+        .where("_salts > 1")
+        .orderBy(F.desc("_salts"), on)
+        .limit(MOST_SALTED_KEYS)
+    )
+    salts = F.coalesce("_salts", F.lit(1))
+    copied = left.join(hot, on, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
+    )
+    dealt = (
+        right.join(hot, on, "left")
+        .withColumn("_salt", F.pmod(F.xxhash64(*right.columns), salts))
+        .withColumnRenamed("_salts", "_dealt")
+    )
+    # A salted key is known to have partners, so a copy that met none is not an unmatched row.
+    return (
+        skew_join(copied, dealt, [on, "_salt"], "left")
+        .where("_salts IS NULL OR _dealt IS NOT NULL")
+        .drop("_salt", "_salts", "_dealt")
+    )
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate, which comes from file sizes and runs no job."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -14,17 +14,6 @@ from vendamart.star.views import Star, StoredStar
 from vendamart.storage.warehouse import Warehouse
 from vendamart.tables import Tables
 
-
-def _category_hierarchy(layer: Tables, _star: Star) -> DataFrame:
-    """The translations are not stored as a table, but each translated product carries its own."""
-    translation = (
-        layer["products"]
-        .where("rdl_category_english <> product_category_name")
-        .withColumnRenamed("rdl_category_english", "product_category_name_english")
-    )
-    return catalogue.category_hierarchy(layer["products"], translation)
-
-
 # Each takes the reconciled layer and the star.
 ANALYSES: dict[str, Callable[[Tables, Star], DataFrame]] = {
     "sales_hierarchy_cube": lambda _, star: cube.sales_hierarchy_cube(star),
@@ -51,7 +40,7 @@ ANALYSES: dict[str, Callable[[Tables, Star], DataFrame]] = {
     "product_pairs": lambda _, star: baskets.product_pairs(star),
     "product_families": lambda _, star: baskets.product_families(star),
     "frequent_category_sets": lambda _, star: baskets.frequent_category_sets(star),
-    "category_hierarchy": _category_hierarchy,
+    "category_hierarchy": lambda layer, _: catalogue.category_hierarchy(layer["products"]),
     "item_profit_estimate": lambda layer, _: catalogue.item_profit_estimate(layer),
     "review_sentiment": lambda layer, _: reviews.review_sentiment(layer["reviews"]),
     "review_topics": lambda layer, _: reviews.review_topics(layer["reviews"]),

@@ -94,7 +94,8 @@ def _replace_sales(warehouse: Warehouse, layer: Tables, orders: DataFrame) -> No
     months = present_in(stored, orders, "order_id").agg(F.collect_set("order_month")).first()[0]
     kept = orphans(stored.where(F.col("order_month").isin(months)), orders, "order_id")
     fresh = conform_to_schema(keyed_sales(of_orders(layer, orders), warehouse.star()), FACT_SALES)
-    fact.replace_partitions(ready_to_store(kept.unionByName(fresh), highest_sales_key(fact)), months)
+    repaired = ready_to_store(kept.unionByName(fresh), highest_sales_key(fact))
+    fact.replace_partitions(repaired, months)
 
 
 def _monthly_changes(before: DataFrame, after: DataFrame, affected: DataFrame) -> DataFrame:
@@ -107,7 +108,7 @@ def _monthly_changes(before: DataFrame, after: DataFrame, affected: DataFrame) -
     return tagged.groupBy("month").agg(
         *[F.count_if(F.col("state") == state).alias(f"rows_{state}") for state in states],
         *[
-            or_zero(F.sum(F.when(F.col("state") == state, F.col("price")))).alias(f"revenue_{state}")
+            or_zero(F.expr(f"sum(if(state = '{state}', price, NULL))")).alias(f"revenue_{state}")
             for state in ("before", "after")
         ],
     )

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from vendamart.functions.times import moment
 from vendamart.model.logs import PROCESS_LOG
 from vendamart.model.reconciled import RECONCILED, STATUS
-from vendamart.plans.reconciled_load import load_reconciled
+from vendamart.plans.enrichment import enrich_layer
+from vendamart.plans.reconciled_load import load_reconciled, replace_layer
 from vendamart.plans.strict_load import load_attempts, load_with_retry
 from vendamart.plans.validated_load import load_summary, run_validated_load
 from vendamart.reconcile.layer import reconcile_folder
@@ -26,6 +27,13 @@ def warehouse_validated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_summary(warehouse)
 
 
+def reconciled_layer_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the reconciled layer, fill its history-dependent columns and show how full they are."""
+    warehouse = Warehouse.scratch(spark)
+    replace_layer(warehouse, reconcile_folder(spark, data_dir, "category_translation"))
+    return enrich_layer(warehouse)
+
+
 def strict_load_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the seven business tables under their primary keys and list every attempt."""
     warehouse = Warehouse.scratch(spark)

@@ -43,21 +43,24 @@ def load_delivery(
     both logs, together with `details`.
     """
     layer = reconcile(sources)
+    entries = []
 
-    def load(name: str) -> QualityEntry:
+    def load(name: str) -> None:
         with log.step(load_step_name(name), **details) as step:
             received = sources[name].count()
             written = load_reconciled(warehouse, name, layer[name])
             appended, valid = written["rows"], written["valid"]
             step.records_processed, step.records_rejected = appended, received - appended
         noted = {**details, "received_records": received}
-        return QualityEntry(name, "validation", appended, valid, appended - valid, noted)
-
-    with ProcessLog(warehouse) as log:
-        loaded = run_together(warehouse.spark, load, layer if tables is None else tables)
-    entries = list(loaded.values())
-    if entries:
-        warehouse.table(QUALITY_LOG).append(quality_log_rows(warehouse.spark, entries))
+        entries.append(QualityEntry(name, "validation", appended, valid, appended - valid, noted))
+
+    try:
+        with ProcessLog(warehouse) as log:
+            run_together(warehouse.spark, load, layer if tables is None else tables)
+    finally:
+        # The tables that were stored keep their entries even if another one failed.
+        if entries:
+            warehouse.table(QUALITY_LOG).append(quality_log_rows(warehouse.spark, entries))
     return entries
 
 

@@ -19,7 +19,7 @@ from vendamart.quality import (
     metrics,
     report,
 )
-from vendamart.reconcile.layer import reconcile_folder
+from vendamart.reconcile.layer import reconcile_folder, validate_folder
 from vendamart.sources.parquet_exports import read_exports, read_extra
 from vendamart.star.views import DerivedStar
 from vendamart.storage.warehouse import Warehouse
@@ -32,7 +32,7 @@ LAST_LOGGED_DAY = date(2018, 11, 30)
 
 def quality_metrics_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the quality log for validity, completeness, accuracy and consistency, and show it."""
-    layer = reconcile_folder(spark, data_dir, "geolocation")
+    layer = validate_folder(spark, data_dir, "geolocation")
     return metrics.log_quality_metrics(Warehouse.scratch(spark), layer).selectExpr(
         "table_name",
         "check_type",
@@ -48,28 +48,28 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completeness, referential integrity and business rules in twelve rows."""
     as_of = utc_now()
     logger.info("Quality report as of %s", as_of)
-    return report.dq_report(reconcile_folder(spark, data_dir), as_of).drop("report_timestamp")
+    return report.dq_report(validate_folder(spark, data_dir), as_of).drop("report_timestamp")
 
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid share of orders, customers and products."""
-    return report.dq_summary(reconcile_folder(spark, data_dir))
+    return report.dq_summary(validate_folder(spark, data_dir))
 
 
 def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well every source column of the reconciled layer is filled."""
-    layer = reconcile_folder(spark, data_dir, "geolocation")
+    layer = validate_folder(spark, data_dir, "geolocation")
     return completeness.column_completeness(layer, {name: business_columns(name) for name in layer})
 
 
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders and items whose parent row is missing."""
-    return integrity.orphan_rows(reconcile_folder(spark, data_dir))
+    return integrity.orphan_rows(validate_folder(spark, data_dir))
 
 
 def business_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows with negative amounts or impossible date sequences."""
-    return integrity.business_rule_violations(reconcile_folder(spark, data_dir))
+    return integrity.business_rule_violations(validate_folder(spark, data_dir))
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def layer_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a validated load would store in each table, found without storing any."""
     star = DerivedStar.from_folder(spark, data_dir, "geolocation")
-    tables = {"dim_geography": star.geography, **star.dimensions, "fact_sales": star.sales()}
+    tables = {"dim_geography": star.geography, **star.dimensions(), "fact_sales": star.sales()}
     return layers.table_row_counts({"rdl": star.layer, "dw": tables})
 
 
@@ -109,17 +109,17 @@ def geography_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_load_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which items, and how much revenue, never reach the fact, and why."""
-    return layers.fact_load_losses(reconcile_folder(spark, data_dir))
+    return layers.fact_load_losses(validate_folder(spark, data_dir))
 
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose payments do not match their items and freight."""
-    return crosschecks.payment_reconciliation(reconcile_folder(spark, data_dir))
+    return crosschecks.payment_reconciliation(validate_folder(spark, data_dir))
 
 
 def arrival_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late items, payments and reviews land."""
-    return crosschecks.arrival_timeliness(reconcile_folder(spark, data_dir))
+    return crosschecks.arrival_timeliness(validate_folder(spark, data_dir))
 
 
 def quality_log_overview(

@@ -30,3 +30,8 @@ def first_rows(rows: DataFrame, source: str) -> DataFrame:
         return dedupe_keep_first(rows.where(has_key(source)), key)
     told_apart = rows.withColumn("anonymous_row", F.expr(_ANONYMOUS_ROW))
     return dedupe_keep_first(told_apart, [*key, "anonymous_row"]).drop("anonymous_row")
+
+
+def accepted_rows(rows: DataFrame, source: str) -> DataFrame:
+    """The `first_rows` of a source that has no rules, so that all of them are valid."""
+    return first_rows(rows, source).withColumn("rdl_is_valid", F.lit(True))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vendamart.model.reconciled import RECONCILED
 from vendamart.model.spec import conform_to_schema
 from vendamart.reconcile.geolocation import located_points, reconcile_geolocation
-from vendamart.reconcile.keys import first_rows
+from vendamart.reconcile.keys import accepted_rows, first_rows
 from vendamart.reconcile.orders import (
     coerce_timestamps,
     order_delays,
@@ -17,12 +17,24 @@ from vendamart.reconcile.orders import (
     reconcile_orders,
     reconcile_payments,
     reconcile_reviews,
+    validate_orders,
+)
+from vendamart.reconcile.parties import reconcile_customers, reconcile_sellers, validate_customers
+from vendamart.reconcile.products import (
+    has_photos,
+    reconcile_products,
+    translate_category,
+    validate_products,
 )
-from vendamart.reconcile.parties import reconcile_customers, reconcile_sellers
-from vendamart.reconcile.products import has_photos, reconcile_products, translate_category
 from vendamart.sources.parquet_exports import read_exports
 from vendamart.tables import LazyTables, Tables
 
+_VALIDATED = {
+    "orders": validate_orders,
+    "customers": validate_customers,
+    "products": validate_products,
+    "geolocation": reconcile_geolocation,
+}
 _SELF_CONTAINED = {
     "orders": reconcile_orders,
     "order_items": reconcile_order_items,
@@ -33,6 +45,16 @@ _SELF_CONTAINED = {
 _GEOCODED = {"customers": reconcile_customers, "sellers": reconcile_sellers}
 
 
+def validate(sources: Tables) -> Tables:
+    """The rows of the reconciled layer and their validity, without any derived column."""
+
+    def build(name: str) -> DataFrame:
+        raw = sources[name]
+        return _VALIDATED[name](raw) if name in _VALIDATED else accepted_rows(raw, name)
+
+    return _layer(sources, build)
+
+
 def reconcile(sources: Tables) -> Tables:
     """Deduplicate, validate and enrich each of the given sources.
 
@@ -52,6 +74,11 @@ def reconcile(sources: Tables) -> Tables:
     return _layer(sources, build)
 
 
+def validate_folder(spark: SparkSession, data_dir: str, *lookups: str) -> Tables:
+    """`validate` over a folder of Parquet exports and the named lookups."""
+    return validate(read_exports(spark, data_dir, *lookups))
+
+
 def reconcile_folder(spark: SparkSession, data_dir: str, *lookups: str) -> Tables:
     """`reconcile` over a folder of Parquet exports, enriched by the named lookups."""
     return reconcile(read_exports(spark, data_dir, *lookups))

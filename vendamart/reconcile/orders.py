@@ -13,7 +13,7 @@ from vendamart.functions.times import parse_timestamp, rounded_hours_between, wh
 from vendamart.model.raw import ORDER_TIMES
 from vendamart.operators.joins import skew_join
 from vendamart.operators.rules import Rule, apply_rules, flag_date_sequence, flag_missing
-from vendamart.reconcile.keys import first_rows
+from vendamart.reconcile.keys import accepted_rows, first_rows
 
 REQUIRED_ORDER_COLUMNS = ("order_id", "customer_id", "order_purchase_timestamp")
 
@@ -46,18 +46,23 @@ def order_rules() -> list[Rule]:
 
 
 def judge_orders(raw: DataFrame) -> DataFrame:
-    """Validate, parse and enrich every raw order row, repeats included."""
-    return order_delays(coerce_timestamps(apply_rules(raw, order_rules())))
+    """Flag and parse every raw order row, repeats included."""
+    return coerce_timestamps(apply_rules(raw, order_rules()))
 
 
-def reconcile_orders(raw: DataFrame) -> DataFrame:
+def validate_orders(raw: DataFrame) -> DataFrame:
     """The first row of each order, judged. Rows without an order id all stay, as invalid."""
     return first_rows(judge_orders(raw), "orders")
 
 
+def reconcile_orders(raw: DataFrame) -> DataFrame:
+    """The validated orders with their delays."""
+    return order_delays(validate_orders(raw))
+
+
 def reconcile_order_items(raw: DataFrame) -> DataFrame:
     """The first row of each order line, always valid, with its measures."""
-    return item_measures(_accepted(raw, "order_items"))
+    return item_measures(accepted_rows(raw, "order_items"))
 
 
 def item_measures(items: DataFrame) -> DataFrame:
@@ -82,14 +87,14 @@ def payment_order_totals(payments: DataFrame) -> DataFrame:
 
 def reconcile_payments(raw: DataFrame) -> DataFrame:
     """The first row of each payment, always valid, with the totals of its order."""
-    payments = _accepted(raw, "payments")
+    payments = accepted_rows(raw, "payments")
     # Every payment has a match; as a left join the optimizer drops it when no total is read.
     return skew_join(payments, payment_order_totals(payments), "order_id", "left")
 
 
 def reconcile_reviews(raw: DataFrame) -> DataFrame:
     """The first row of each review, always valid, with its features."""
-    return review_features(_accepted(raw, "reviews"))
+    return review_features(accepted_rows(raw, "reviews"))
 
 
 def review_features(reviews: DataFrame) -> DataFrame:
@@ -121,7 +126,3 @@ def is_late() -> Column:
 def order_ratings(reviews: DataFrame) -> DataFrame:
     """Each reviewed order's `rating`: the mean of its scores."""
     return reviews.groupBy("order_id").agg(F.avg("review_score").alias("rating"))
-
-
-def _accepted(raw: DataFrame, source: str) -> DataFrame:
-    return first_rows(raw, source).withColumn("rdl_is_valid", F.lit(True))

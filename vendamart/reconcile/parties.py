@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vendamart.functions.geo import STATES
 from vendamart.operators.rules import Rule, apply_rules, flag_domain, row_completeness
 from vendamart.reconcile.geolocation import geocode
-from vendamart.reconcile.keys import first_rows
+from vendamart.reconcile.keys import accepted_rows, first_rows
 
 ADDRESS_COLUMNS = ("customer_city", "customer_state", "customer_zip_code_prefix")
 
@@ -28,9 +28,14 @@ def customer_rules() -> list[Rule]:
     return [flag_domain("customer_state", STATES, "Invalid state code")]
 
 
+def validate_customers(raw: DataFrame) -> DataFrame:
+    """The first row of each customer, judged."""
+    return apply_rules(first_rows(raw, "customers"), customer_rules())
+
+
 def reconcile_customers(raw: DataFrame, points: DataFrame | None = None) -> DataFrame:
-    """The first row of each customer, judged by its state; with `points`, geocoded and scored."""
-    customers = apply_rules(first_rows(raw, "customers"), customer_rules())
+    """The validated customers; with `points`, geocoded and scored."""
+    customers = validate_customers(raw)
     if points is None:
         return customers
     return row_quality_score(geocode(customers, points, "customer_zip_code_prefix"))
@@ -56,7 +61,5 @@ def row_quality_score(
 
 def reconcile_sellers(raw: DataFrame, points: DataFrame | None = None) -> DataFrame:
     """The first row of each seller, always valid; with `points`, geocoded."""
-    sellers = first_rows(raw, "sellers").withColumns(
-        {"rdl_is_valid": F.lit(True), "rdl_active_status": F.lit("active")}
-    )
+    sellers = accepted_rows(raw, "sellers").withColumn("rdl_active_status", F.lit("active"))
     return sellers if points is None else geocode(sellers, points, "seller_zip_code_prefix")

@@ -14,6 +14,8 @@ from vendamart.operators.joins import skew_join
 from vendamart.operators.rules import Rule, apply_rules, flag_range, row_completeness
 from vendamart.reconcile.keys import first_rows
 
+type Bounds = Mapping[str, tuple[int, int]]
+
 # Lowest and highest plausible value of each measurement. Grams share the bound of centimetres, so
 # a product over 10 kg is invalid and its sales stay out of the fact unless this is raised.
 MEASUREMENT_BOUNDS = dict.fromkeys(PRODUCT_MEASUREMENTS, (0, 10000))
@@ -24,18 +26,21 @@ SIZE_CLASSES = {"Small": 1000, "Medium": 8000, "Large": inf}
 DESCRIPTION_CLASSES = {"Short": 100, "Medium": 500, "Long": inf}
 
 
-def product_rules(bounds: Mapping[str, tuple[int, int]] = MEASUREMENT_BOUNDS) -> list[Rule]:
+def product_rules(bounds: Bounds = MEASUREMENT_BOUNDS) -> list[Rule]:
     """Each measurement that is given must lie within its bounds."""
     return [flag_range(column, *limits) for column, limits in bounds.items()]
 
 
+def validate_products(raw: DataFrame, bounds: Bounds = MEASUREMENT_BOUNDS) -> DataFrame:
+    """The first row of each product, judged."""
+    return apply_rules(first_rows(raw, "products"), product_rules(bounds))
+
+
 def reconcile_products(
-    raw: DataFrame,
-    translation: DataFrame | None = None,
-    bounds: Mapping[str, tuple[int, int]] = MEASUREMENT_BOUNDS,
+    raw: DataFrame, translation: DataFrame | None = None, bounds: Bounds = MEASUREMENT_BOUNDS
 ) -> DataFrame:
-    """The first row of each product, judged and classified; with `translation`, also in English."""
-    products = product_features(apply_rules(first_rows(raw, "products"), product_rules(bounds)))
+    """The validated products, classified; with `translation`, also in English."""
+    products = product_features(validate_products(raw, bounds))
     return products if translation is None else translate_category(products, translation)
 
 

@@ -34,7 +34,7 @@ REPORTS = {
     )
 }
 
-_REVENUE_COLUMNS = {"totale_vendite", "ricavo_totale", "totale", "totale_semestre", "vendite_totali"}
+_REVENUES = {"totale_vendite", "ricavo_totale", "totale", "totale_semestre", "vendite_totali"}
 
 
 def run_reports(warehouse: Warehouse, names: Iterable[str] = REPORTS) -> Tables:
@@ -57,7 +57,7 @@ def report_totals(results: Tables) -> DataFrame:
     """Each report's row count and summed revenue, by which reports check one another."""
 
     def totals(name: str, result: DataFrame) -> DataFrame:
-        revenue = next(iter(_REVENUE_COLUMNS.intersection(result.columns)), None)
+        revenue = next(iter(_REVENUES.intersection(result.columns)), None)
         return result.agg(
             F.lit(name).alias("report"),
             F.count("*").alias("row_count"),

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import functools
+import operator
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -38,6 +40,19 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("vendamart").config(map=options).getOrCreate()
 
 
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a `with` block."""
+    before = {key: spark.conf.get(key) for key in changed}
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name an unused folder that every executor can reach, under `spark.checkpoint.dir`."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -93,3 +108,8 @@ def run_together[K, V](
             for subject in subjects
         }
     return {subject: future.result() for subject, future in running.items()}
+
+
+def side_by_side[V](spark: SparkSession, *jobs: Callable[[], V]) -> list[V]:
+    """`run_together` for jobs that have nothing in common; results come in the order given."""
+    return list(run_together(spark, operator.call, jobs).values())

@@ -17,12 +17,13 @@ from vendamart.model.raw import ORDER_CHILDREN
 from vendamart.model.star import DIMENSIONS
 from vendamart.operators.dedupe import dedupe_keep_first, dedupe_keep_last
 from vendamart.operators.joins import present_in, skew_join
+from vendamart.operators.salting import salted_left_join
 from vendamart.reconcile.orders import delivered_orders
 from vendamart.tables import LazyTables, Tables
 
 FREIGHT_PERCENTAGE_CAP = 999.99
 
-_COORDINATES = ("customer_latitude", "customer_longitude", "seller_latitude", "seller_longitude")
+_COORDINATES = ("customer_lat", "customer_lng", "seller_lat", "seller_lng")
 
 
 def attributes(dimension: DataFrame) -> DataFrame:
@@ -50,7 +51,8 @@ def item_grain_rows(layer: Tables, dims: Tables) -> DataFrame:
 
 def sold_items(layer: Tables, dims: Tables) -> DataFrame:
     """Each item of `sales_rows` once, without payment and review columns."""
-    paid = present_in(_orders(layer, dims), _typed_payments(layer), "order_id")
+    paid_ids = _typed_payments(layer).select("order_id").distinct()
+    paid = _orders(layer, dims).join(paid_ids, "order_id", "left_semi")
     return sale_measures(skew_join(_items(layer, dims), paid, "order_id"))
 
 
@@ -62,7 +64,7 @@ def order_lines(
         "order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value"
     )
     reviews = reviews.selectExpr("order_id", "review_id", "review_score")
-    heads = skew_join(skew_join(orders, payments, "order_id"), reviews, "order_id", "left")
+    heads = salted_left_join(skew_join(orders, payments, "order_id"), reviews, "order_id")
     return skew_join(items, heads, "order_id")
 
 
@@ -79,9 +81,8 @@ def sale_measures(lines: DataFrame) -> DataFrame:
         "shipping_type": F.when(crosses, "Interstate").otherwise("Local"),
     }
     if set(_COORDINATES) <= set(lines.columns):
-        degrees = [F.col(name).cast("double") for name in _COORDINATES]
-        measures["customer_seller_distance_km"] = haversine_km(*degrees)
-    return lines.withColumns(measures)
+        measures["customer_seller_distance_km"] = haversine_km(*map(F.col, _COORDINATES))
+    return lines.withColumns(measures).drop(*_COORDINATES)
 
 
 def resolve_surrogate_keys(sales: DataFrame, dims: Tables) -> DataFrame:
@@ -100,7 +101,7 @@ def keyed_sales(layer: Tables, dims: Tables) -> DataFrame:
 
 
 def of_orders(layer: Tables, orders: DataFrame) -> Tables:
-    """The four tables that make up sales, narrowed to the given order ids."""
+    """The four tables that make up sales, narrowed to the given distinct orders."""
     return LazyTables(
         ("orders", *ORDER_CHILDREN), lambda name: present_in(layer[name], orders, "order_id")
     )
@@ -118,17 +119,24 @@ def _orders(layer: Tables, dims: Tables) -> DataFrame:
         purchase.cast("date").alias("order_date"),
         month_of(purchase).alias("order_month"),
     )
-    return skew_join(orders, attributes(dims["dim_customer"]), "customer_id")
+    return skew_join(orders, _party(dims, "customer"), "customer_id")
 
 
 def _items(layer: Tables, dims: Tables) -> DataFrame:
-    items = (
-        layer["order_items"]
-        .where("rdl_is_valid")
-        .selectExpr("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
-    )
+    needed = ("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
+    items = layer["order_items"].where("rdl_is_valid").selectExpr(*needed)
     items = skew_join(items, attributes(dims["dim_product"]), "product_id")
-    return skew_join(items, attributes(dims["dim_seller"]), "seller_id")
+    return skew_join(items, _party(dims, "seller"), "seller_id")
+
+
+def _party(dims: Tables, role: str) -> DataFrame:
+    """Decimals are slow to convert, so coordinates become doubles once per party, not per sale."""
+    party = attributes(dims[f"dim_{role}"])
+    if f"{role}_latitude" not in party.columns:
+        return party
+    return party.selectExpr(
+        "*", f"double({role}_latitude) AS {role}_lat", f"double({role}_longitude) AS {role}_lng"
+    )
 
 
 def _typed_payments(layer: Tables) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vendamart.model.spec import TableSpec
 from vendamart.model.star import DIMENSIONS, FACT_SALES, FACT_SALES_ITEMS
 from vendamart.operators.keys import surrogate_keys
-from vendamart.runtime import run_together
+from vendamart.runtime import run_together, side_by_side
 from vendamart.star.dimensions import dim_geography, dimensions
 from vendamart.star.fact import item_grain_rows, resolve_surrogate_keys, sales_rows
 from vendamart.storage.table import Table
@@ -40,16 +42,28 @@ def extend_dimensions(warehouse: Warehouse, layer: Tables) -> dict[str, int]:
     return _write_dimensions(warehouse, layer, Table.insert_if_absent)
 
 
-def _write_dimensions(warehouse: Warehouse, layer: Tables, write) -> dict[str, int]:
-    def store(name: str, rows: DataFrame) -> int:
-        return write(warehouse.table(DIMENSIONS[name]), rows)["rows"]
-
-    written, geography = {}, None
-    if "geolocation" in layer:
-        written["dim_geography"] = store("dim_geography", dim_geography(layer["geolocation"]))
-        geography = warehouse.star()["dim_geography"]
-    others = dimensions(layer, geography)
-    return written | run_together(warehouse.spark, lambda name: store(name, others[name]), others)
+def _write_dimensions(
+    warehouse: Warehouse, layer: Tables, write: Callable[[Table, DataFrame], dict]
+) -> dict[str, int]:
+    def store(dims: Tables, *names: str) -> dict[str, int]:
+        def store_one(name: str) -> int:
+            return write(warehouse.table(DIMENSIONS[name]), dims[name])["rows"]
+
+        return run_together(warehouse.spark, store_one, names)
+
+    def geography_then_parties() -> dict[str, int]:
+        written, geography = {}, None
+        if "geolocation" in layer:
+            written = store({"dim_geography": dim_geography(layer["geolocation"])}, "dim_geography")
+            geography = warehouse.star()["dim_geography"]
+        return written | store(dimensions(layer, geography), "dim_customer", "dim_seller")
+
+    placed, others = side_by_side(
+        warehouse.spark,
+        geography_then_parties,
+        lambda: store(dimensions(layer), "dim_product", "dim_time", "dim_payment"),
+    )
+    return placed | others
 
 
 def ready_to_store(sales: DataFrame, highest_key: int = 0) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,9 @@ from vendamart.functions.calendar import calendar_attributes
 from vendamart.operators.dedupe import dedupe_keep_first
 from vendamart.operators.joins import skew_join
 from vendamart.reconcile.geolocation import located_points
-from vendamart.reconcile.layer import reconcile
+from vendamart.reconcile.layer import reconcile, validate
 from vendamart.sources.parquet_exports import read_exports
-from vendamart.star.dimensions import dim_geography, dimensions
+from vendamart.star.dimensions import dim_geography, dim_product, dimensions
 from vendamart.star.fact import attributes, sales_rows, sold_items
 from vendamart.tables import Tables
 
@@ -65,11 +66,12 @@ class DerivedStar:
     """
 
     def __init__(self, sources: Tables):
-        self.layer = reconcile(sources)
+        self.layer = validate(sources)
         self.geography = None
         if "geolocation" in sources:
             self.geography = dim_geography(located_points(sources["geolocation"]))
-        self.dimensions = dimensions(self.layer, self.geography)
+        self._bare = dimensions(self.layer, self.geography)
+        self._reconciled = reconcile(sources)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str, *lookups: str) -> DerivedStar:
@@ -77,13 +79,21 @@ class DerivedStar:
         return cls(read_exports(spark, data_dir, *lookups))
 
     def dimension(self, subject: str) -> DataFrame:
-        return self.geography if subject == "geography" else self.dimensions[f"dim_{subject}"]
+        if subject == "geography":
+            return self.geography
+        return self.dimensions(subject)[f"dim_{subject}"]
+
+    def dimensions(self, *subjects: str) -> Tables:
+        """The fact's five dimensions. Products are classified and translated only if named."""
+        if "product" not in subjects:
+            return self._bare
+        return ChainMap({"dim_product": dim_product(self._reconciled["products"])}, self._bare)
 
     def sales(self, *subjects: str) -> DataFrame:
-        return _with_calendar(sales_rows(self.layer, self.dimensions), subjects)
+        return _with_calendar(sales_rows(self.layer, self.dimensions(*subjects)), subjects)
 
     def items(self, *subjects: str) -> DataFrame:
-        return _with_calendar(sold_items(self.layer, self.dimensions), subjects)
+        return _with_calendar(sold_items(self.layer, self.dimensions(*subjects)), subjects)
 
     def order_ids(self) -> DataFrame:
         return self.items().select("order_id").distinct()

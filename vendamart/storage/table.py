@@ -88,9 +88,10 @@ class Table:
         return self.append(self.unseen(rows))
 
     def compact(self) -> None:
-        """Rewrite the table as one write of well-sized files, after many small appends."""
-        by_partition = [self.spec.partition] if self.spec.partition else []
-        self.replace(self.read().hint("rebalance", *by_partition))
+        """Rewrite a table that is spread over several writes as one, in well-sized files."""
+        if len(self._live_writes()) > 1:
+            by_partition = [self.spec.partition] if self.spec.partition else []
+            self.replace(self.read().hint("rebalance", *by_partition))
 
     def retired_folders(self) -> list[str]:
         """The folders that no new reader will open, for a retention policy to expire."""

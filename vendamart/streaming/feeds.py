@@ -9,20 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from vendamart.model.raw import SOURCES
+from vendamart.runtime import settings
 from vendamart.storage.warehouse import Warehouse
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Feed:
     """A folder in which a source's files land; they are read oldest first.
 
     With `poll_every`, such as "5 minutes", a job keeps running. Without, it works off the files
-    that are there and stops.
+    that are there and stops. A job with streaming state spreads it over `state_partitions`, by
+    default the session's shuffle partitions; Spark fixes that number at the job's first start.
     """
 
     folder: str
     files_per_batch: int | None = None
     poll_every: str | None = None
+    state_partitions: int | None = None
 
     def read(self, spark: SparkSession, source: str) -> DataFrame:
         """The stream of the folder's rows, with the source's declared schema."""
@@ -35,7 +40,10 @@ class Feed:
         """Start a job at this feed's pace, or resume it from its saved progress."""
         pace = {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
         progress = f"{warehouse.root}/progress/{job}"
-        return writer.option("checkpointLocation", progress).trigger(**pace).start()
+        sized = {_PARTITIONS: str(self.state_partitions)} if self.state_partitions else {}
+        # The query takes its own copy of the settings as it starts.
+        with settings(warehouse.spark, sized):
+            return writer.option("checkpointLocation", progress).trigger(**pace).start()
 
 
 def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, str], None]) -> DataStreamWriter:

@@ -50,7 +50,8 @@ def stream_payment_matches(
     reach = f"INTERVAL {within_days + 1} DAYS"
     condition = f"""
         order_key = payment_key AND order_own = payment_other AND order_other = payment_own
-        AND payment_instant >= order_instant - {reach} AND payment_instant <= order_instant + {reach}
+        AND payment_instant >= order_instant - {reach}
+        AND payment_instant <= order_instant + {reach}
         AND abs(payment_landed - order_landed) <= INTERVAL {within_days} DAYS
     """
     matches = orders.join(payments, F.expr(condition)).withColumnRenamed("order_key", "order_id")

@@ -118,7 +118,8 @@ def add_category_sales(warehouse: Warehouse, raw_items: DataFrame, label: str) -
     """The work of `stream_category_totals` on one batch."""
     items = warehouse.table(RECONCILED["order_items"])
     fresh = materialize(items.unseen(reconcile_order_items(raw_items)))
-    layer = {**of_orders(warehouse.reconciled(), fresh), "order_items": fresh}
+    their_orders = fresh.select("order_id").distinct()
+    layer = {**of_orders(warehouse.reconciled(), their_orders), "order_items": fresh}
     share = (
         sales_rows(layer, warehouse.star())
         .groupBy(*CATEGORY_TOTALS.key)
