@@ -75,3 +75,8 @@ def test_analyses_of_a_stored_warehouse_agree_with_their_definitions(warehouse,
 def test_a_folder_without_sources_is_an_error(warehouse, tmp_path):
     with pytest.raises(FileNotFoundError):
         main(["load", warehouse.root, str(tmp_path)])
+
+
+def test_reporting_on_a_mistyped_warehouse_is_an_error_not_an_empty_report(warehouse):
+    with pytest.raises(SystemExit):
+        main(["reports", warehouse.root])

@@ -1,8 +1,9 @@
-"""Models are judged on held-out rows and on the laws they promise. Comments are made up."""
+"""Models are tested on held-out rows and on the laws they promise. Comments are made up."""
 
 from __future__ import annotations
 
 from datetime import datetime
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -141,7 +142,8 @@ def test_few_places_still_fill_their_zones(spark, places, expected_zones):
         "customer_zip_code_prefix string, customer_latitude decimal(10,8),"
         " customer_longitude decimal(11,8)"
     )
-    customers = frame(spark, schema, *[(str(n), 0, (n % places) ** 2) for n in range(30)])
+    longitudes = [Decimal(5 ** (number % places)).scaleb(-7) for number in range(30)]
+    customers = frame(spark, schema, *[(str(n), 0, lng) for n, lng in enumerate(longitudes)])
     used = {zone for (zone,) in rows_of(zones.delivery_zones(customers), "zone")}
     assert used == set(range(expected_zones))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import operator
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -111,3 +112,9 @@ def test_a_root_may_be_a_uri_with_blanks(spark, tmp_path):
 
 def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
     assert scratch_folder(spark, "step").startswith(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=cluster), "step")

@@ -55,7 +55,7 @@ def seller_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seller_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each seller is new, active or inactive, judged by the last 90 days of orders."""
+    """Whether each seller is new, active or inactive, going by the last 90 days of orders."""
     return sellers.seller_activity(validate_folder(spark, data_dir))
 
 

@@ -42,17 +42,20 @@ STREAMS = {
     "daily-orders": totals.stream_daily_orders,
     "category-totals": totals.stream_category_totals,
     "order-quality": quality_monitor.stream_order_quality,
-    "payment-matches": stream_payment_matches,
 }
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and show the start of each table that it returns."""
-    options = _parser().parse_args(argv)
+    parser = _parser()
+    options = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("vendamart").setLevel(logging.INFO)
     spark = build_session(dict(setting.split("=", 1) for setting in options.conf))
-    for title, rows in options.run(Warehouse(spark, options.warehouse), options).items():
+    warehouse = Warehouse(spark, options.warehouse)
+    if options.run not in (_full_load, _load, _follow, _match_payments) and not warehouse.exists():
+        parser.error(f"nothing has been loaded into {warehouse.root}")
+    for title, rows in options.run(warehouse, options).items():
         print(title)
         rows.show(SHOWN_ROWS, truncate=False)
 
@@ -125,12 +128,22 @@ def _sql(warehouse: Warehouse, options: Namespace) -> Tables:
 
 
 def _follow(warehouse: Warehouse, options: Namespace) -> Tables:
-    """Run a streaming job on a folder of arriving files; payment-matches takes two."""
-    feeds = [Feed(folder, options.files_per_batch, options.every) for folder in options.folders]
-    STREAMS[options.job](warehouse, *feeds).awaitTermination()
+    """Run a streaming job on a folder of arriving files."""
+    STREAMS[options.job](warehouse, _feed(options.folder, options)).awaitTermination()
     return {}
 
 
+def _match_payments(warehouse: Warehouse, options: Namespace) -> Tables:
+    """Match the orders and payments that arrive in two folders."""
+    orders, payments = _feed(options.orders, options), _feed(options.payments, options)
+    stream_payment_matches(warehouse, orders, payments).awaitTermination()
+    return {}
+
+
+def _feed(folder: str, options: Namespace) -> Feed:
+    return Feed(folder, options.files_per_batch, options.every)
+
+
 def _delivery(warehouse: Warehouse, folder: str) -> Tables:
     """The sources in a folder: its Parquet exports if it has any, else its CSV files."""
     spark = warehouse.spark
@@ -167,7 +180,11 @@ def _parser() -> argparse.ArgumentParser:
     command("sql", _sql).add_argument("statement")
     follow = command("follow", _follow)
     follow.add_argument("job", choices=STREAMS)
-    follow.add_argument("folders", nargs="+")
-    follow.add_argument("--every", help='keep running and poll this often, such as "5 minutes"')
-    follow.add_argument("--files-per-batch", type=int)
+    follow.add_argument("folder")
+    matching = command("match-payments", _match_payments)
+    matching.add_argument("orders")
+    matching.add_argument("payments")
+    for stream in (follow, matching):
+        stream.add_argument("--every", help='keep running and poll this often, such as "5 minutes"')
+        stream.add_argument("--files-per-batch", type=int)
     return parser

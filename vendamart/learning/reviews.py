@@ -30,8 +30,8 @@ TOPIC_STEMS = {
         "quebr", "rach", "descasc", "fragil", "resistente", "funcion", "original", "falsific",
     ),
     "price": (
-        "preco", "valor", "custo", "frete", "parcela", "carissim", "barat", "pechincha", "desconto",
-        "promoca", "cobr", "compensa", "bolso",
+        "preco", "valor", "custo", "frete", "parcela", "caro", "carissim", "barat", "pechincha",
+        "desconto", "promoca", "cobr", "compensa", "bolso",
     ),
     "service": (
         "atend", "loja", "vendedor", "equipe", "central", "suporte", "respond", "resposta",

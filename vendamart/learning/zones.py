@@ -11,6 +11,7 @@ from vendamart.runtime import materialize, materialize_measured, run_together
 
 RESTARTS = 3
 MAX_ATTEMPTS = 10
+SETTLED_DEGREES = 0.005
 
 
 def delivery_zones(dim_customer: DataFrame, zones: int = 12) -> DataFrame:
@@ -47,7 +48,10 @@ def _centres(points: DataFrame, point_count: int, zones: int) -> list[tuple[floa
     weighted = points.select(array_to_vector(place).alias("features"), "weight")
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=zones, weightCol="weight", seed=seed, maxIter=300, tol=0.005).fit(weighted)
+        # Among very few places the sampling start can find too few centres; a random one cannot.
+        start = "k-means||" if seed < RESTARTS else "random"
+        means = KMeans(k=zones, weightCol="weight", initMode=start, seed=seed)
+        return means.setMaxIter(300).setTol(SETTLED_DEGREES).fit(weighted)
 
     # A start can end in a poor optimum or with an empty zone, so several run side by side.
     for attempt in range(MAX_ATTEMPTS):

@@ -1,4 +1,4 @@
-"""The reconciled data layer (`rdl`): each source once per key, judged and enriched."""
+"""The reconciled data layer (`rdl`): each source once per key, validated and enriched."""
 
 from __future__ import annotations
 

@@ -1,7 +1,7 @@
 """Choose among rows that share a key.
 
 These are aggregations, not windows: each task reduces its own copies of a key before the shuffle,
-so a key with billions of copies costs no more than any other.
+so a key with billions of copies costs no more than any other. `order_by` takes SQL expressions.
 """
 
 from __future__ import annotations

@@ -15,7 +15,7 @@ from vendamart.model.spec import Field
 from vendamart.operators.dedupe import dedupe_keep_last
 from vendamart.operators.increments import high_water_mark, incremental_rows
 from vendamart.reconcile.keys import has_key
-from vendamart.reconcile.orders import coerce_timestamps, judge_orders, order_delays
+from vendamart.reconcile.orders import coerce_timestamps, flag_orders, order_delays
 from vendamart.storage.merge import Merged, merge_rows
 from vendamart.storage.status import stamp_load_metadata
 from vendamart.storage.warehouse import Warehouse
@@ -50,7 +50,7 @@ def upsert_orders(warehouse: Warehouse, delivery: DataFrame) -> Merged:
 
     Deliveries may come in any order, and more than once. Rows without an order id are ignored.
     """
-    latest = dedupe_keep_last(judge_orders(delivery.where(has_key("orders"))), CURRENT_ORDERS.key)
+    latest = dedupe_keep_last(flag_orders(delivery.where(has_key("orders"))), CURRENT_ORDERS.key)
     rows = stamp_load_metadata(order_delays(latest), utc_now()).withColumn(
         "purchase_month", F.expr(f"coalesce(year({PURCHASE}) * 100 + month({PURCHASE}), 0)")
     )

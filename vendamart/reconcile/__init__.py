@@ -1 +1 @@
-"""From raw exports to the reconciled layer: one row per key, judged and enriched."""
+"""From raw exports to the reconciled layer: one row per key, validated and enriched."""

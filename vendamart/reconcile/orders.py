@@ -45,14 +45,14 @@ def order_rules() -> list[Rule]:
     return [*map(flag_missing, REQUIRED_ORDER_COLUMNS), flag_date_sequence(purchase, approval)]
 
 
-def judge_orders(raw: DataFrame) -> DataFrame:
+def flag_orders(raw: DataFrame) -> DataFrame:
     """Flag and parse every raw order row, repeats included."""
     return coerce_timestamps(apply_rules(raw, order_rules()))
 
 
 def validate_orders(raw: DataFrame) -> DataFrame:
-    """The first row of each order, judged. Rows without an order id all stay, as invalid."""
-    return first_rows(judge_orders(raw), "orders")
+    """The first row of each order, flagged by the rules. Rows without an id all stay."""
+    return first_rows(flag_orders(raw), "orders")
 
 
 def reconcile_orders(raw: DataFrame) -> DataFrame:

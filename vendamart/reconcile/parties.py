@@ -29,7 +29,7 @@ def customer_rules() -> list[Rule]:
 
 
 def validate_customers(raw: DataFrame) -> DataFrame:
-    """The first row of each customer, judged."""
+    """The first row of each customer, flagged by the rules."""
     return apply_rules(first_rows(raw, "customers"), customer_rules())
 
 

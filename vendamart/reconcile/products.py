@@ -32,7 +32,7 @@ def product_rules(bounds: Bounds = MEASUREMENT_BOUNDS) -> list[Rule]:
 
 
 def validate_products(raw: DataFrame, bounds: Bounds = MEASUREMENT_BOUNDS) -> DataFrame:
-    """The first row of each product, judged."""
+    """The first row of each product, flagged by the rules."""
     return apply_rules(first_rows(raw, "products"), product_rules(bounds))
 
 

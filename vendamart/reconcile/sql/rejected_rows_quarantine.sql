@@ -8,7 +8,7 @@ WITH errors AS (
     SELECT 'products', source_row, rdl_validation_errors
     FROM raw_products JOIN reconcile_products USING (product_id)
 ),
-judged AS (
+explained AS (
     SELECT table_name, source_row, rdl_validation_errors,
         min(source_row) OVER (PARTITION BY table_name, key) AS winner,
         CASE WHEN key IS NULL AND table_name <> 'orders' THEN 'unusable key'
@@ -21,5 +21,5 @@ judged AS (
 SELECT table_name, source_row, reason,
     if(reason = 'repeated key', winner, NULL) AS kept_source_row,
     if(reason = 'invalid', rdl_validation_errors, NULL) AS errors
-FROM judged
+FROM explained
 WHERE reason IS NOT NULL

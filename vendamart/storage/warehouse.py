@@ -11,6 +11,7 @@ from vendamart.model.spec import Field, TableSpec
 from vendamart.model.star import FACT_SALES_ITEMS, STAR
 from vendamart.model.summaries import SUMMARIES
 from vendamart.runtime import run_together, scratch_folder
+from vendamart.storage.files import find_files
 from vendamart.storage.table import Table
 from vendamart.tables import LazyTables, Tables
 
@@ -29,7 +30,12 @@ class Warehouse:
         """An empty warehouse in the session's shared scratch space."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
+    def exists(self) -> bool:
+        """Whether anything has been loaded into the reconciled layer."""
+        return bool(find_files(self.spark, self.root, "rdl"))
+
     def table(self, spec: TableSpec) -> Table:
+        """A declared table; one that was never written reads as empty."""
         return Table(self.spark, spec, f"{self.root}/{spec.layer}/{spec.name}")
 
     def reconciled(self) -> Tables:

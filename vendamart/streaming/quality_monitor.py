@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vendamart.functions.numbers import rounded_percentage
 from vendamart.model.spec import Field, TableSpec
-from vendamart.reconcile.orders import judge_orders
+from vendamart.reconcile.orders import flag_orders
 from vendamart.storage.warehouse import Warehouse
 from vendamart.streaming.feeds import Feed, for_each_batch
 
@@ -33,7 +33,7 @@ def stream_order_quality(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     """Keep the daily entries current. The state is one row per day, so no day is ever closed."""
     entries = daily_quality(feed.read(warehouse.spark, "orders"))
     table = warehouse.table(DAILY_QUALITY)
-    writer = for_each_batch(entries, lambda days, _label: table.replace(days.hint("rebalance")))
+    writer = for_each_batch(entries, lambda days, _label: table.replace(days.repartition(1)))
     return feed.start(writer.outputMode("complete"), warehouse, DAILY_QUALITY.name)
 
 
@@ -41,7 +41,7 @@ def daily_quality(raw_orders: DataFrame) -> DataFrame:
     """The quality entries of a stream or a table of raw orders."""
     errors = F.col("rdl_validation_errors")
     counts = (
-        judge_orders(raw_orders)
+        flag_orders(raw_orders)
         .groupBy(F.to_date("landed_at").alias("landing_date"))
         .agg(
             F.count("*").alias("total_records"),
