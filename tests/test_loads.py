@@ -17,7 +17,7 @@ from vendamart.plans import promotion
 from vendamart.plans.backfill import backfill
 from vendamart.plans.enrichment import enrich_layer
 from vendamart.plans.order_changes import CURRENT_ORDERS, orders_since_last_load, upsert_orders
-from vendamart.plans.promotion import Promoted, add_new_zips, promote_new_rows
+from vendamart.plans.promotion import Promoted, add_new_zips, promote_new_rows, settle_promoted
 from vendamart.plans.reconciled_load import load_delivery, load_reconciled, replace_layer
 from vendamart.plans.star_refresh import refresh_star
 from vendamart.plans.strict_load import load_attempts, load_with_retry
@@ -75,6 +75,19 @@ def test_an_order_waits_for_its_payment_and_then_never_gains_rows(spark, warehou
     assert rows_of(warehouse.star()["dim_customer"]) == customers
 
 
+def test_settling_leaves_promotion_exactly_the_rows_of_waiting_orders(spark, warehouse):
+    both = [{}, {"order_id": "o2"}]
+    run_validated_load(warehouse, shop(spark, orders=both, order_items=both))
+    assert set(settle_promoted(warehouse).values()) == {1}
+    pending = {name: rows.count() for name, rows in warehouse.pending().items()}
+    assert pending == dict.fromkeys(RECONCILED, 0) | {"orders": 1, "order_items": 1}
+
+    payment = source(spark, "payments", {"order_id": "o2"}, first_row=2)
+    run_validated_load(warehouse, {"payments": payment})
+    assert_same_rows(rows_of(fact(warehouse), "order_id"), [("o1",), ("o2",)])
+    assert warehouse.reconciled()["order_items"].count() == 2
+
+
 def test_a_load_stopped_before_marking_is_finished_without_doubling_a_sale(
     spark, warehouse, monkeypatch
 ):

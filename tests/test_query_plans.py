@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, executed_plan, rows_of, shop
 from vendamart.model.raw import LOOKUPS
+from vendamart.model.reconciled import RECONCILED
 from vendamart.operators import salting
 from vendamart.operators.dedupe import dedupe_keep_first
 from vendamart.operators.joins import skew_join
@@ -83,3 +84,13 @@ def test_a_report_on_one_year_prunes_the_stored_fact_and_joins_nothing(spark, wa
     assert re.search(r"PartitionFilters: \[[^\]]*year\(order_month", plan)
     assert "ReadSchema: struct<price:decimal(10,2)>" in plan
     assert "Join" not in plan
+
+
+def test_a_small_delivery_is_checked_against_history_without_shuffling_it(spark, warehouse):
+    history = warehouse.table(RECONCILED["sellers"])
+    history.append(spark.range(100_000).selectExpr("concat('s', id) AS seller_id"))
+    delivery = shop(spark, sellers=[{"seller_id": "s1"}, {"seller_id": "unseen"}])["sellers"]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        plan = executed_plan(history.unseen(delivery))
+    assert re.search(r"BroadcastHashJoin .*LeftSemi", plan)
+    assert "ReadSchema: struct<seller_id:string>" in plan

@@ -7,10 +7,12 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of
 from vendamart.model.spec import Field, TableSpec
+from vendamart.operators.keys import surrogate_keys
 from vendamart.runtime import scratch_folder
 from vendamart.storage.merge import Merged, merge_rows
 from vendamart.storage.table import Table
@@ -73,6 +75,18 @@ def test_a_write_that_is_not_published_changes_nothing(spark, table, monkeypatch
     assert content(table) == {"a": 1, "b": 1}
 
 
+def test_tasks_that_die_midway_leave_no_trace_in_rows_keys_or_counts(spark, table):
+    def dies_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    rows = spark.range(0, 50_000, numPartitions=4).selectExpr("string(id) AS sku", "1 AS shelf")
+    written = table.append(surrogate_keys(rows.mapInArrow(dies_once, rows.schema), "source_row"))
+    counts = table.read().agg(F.count("*"), F.count_distinct("sku"), F.count_distinct("source_row"))
+    assert {written["rows"], *counts.first()} == {50_000}
+
+
 def test_replacing_partitions_can_empty_one_and_add_to_another(spark, table):
     table.append(goods(spark, ("a", 1), ("b", 2), ("c", 3)))
     table.replace_partitions(goods(spark, ("a", 3), ("d", 2)), [1, 2])
@@ -81,6 +95,10 @@ def test_replacing_partitions_can_empty_one_and_add_to_another(spark, table):
     table.replace_partitions(goods(spark), [2])
     assert content(table) == {"a": 3, "c": 3, "e": 1}
 
+    assert rows_of(table.read_partition("2")) == []
+    assert rows_of(table.read_partition("1"), "sku", "shelf") == [("e", 1)]
+    assert len(table.read_partition("3").inputFiles()) == 2
+
     table.compact()
     assert content(table) == {"a": 3, "c": 3, "e": 1}
     assert len(table.retired_folders()) == 4
@@ -108,6 +126,7 @@ def test_a_root_may_be_a_uri_with_blanks(spark, tmp_path):
     table = Warehouse(spark, f"file:{tmp_path}/my shop/").table(STOCK)
     table.append(goods(spark, ("a", 1)))
     assert content(table) == {"a": 1}
+    assert table.read_partition("1").count() == 1
 
 
 def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):

@@ -15,6 +15,7 @@ from vendamart.plans.analyses import ANALYSES, run_analyses
 from vendamart.plans.backfill import backfill
 from vendamart.plans.enrichment import enrich_layer
 from vendamart.plans.full_load import run_full_load
+from vendamart.plans.promotion import settle_promoted
 from vendamart.plans.reconciled_load import last_source_row
 from vendamart.plans.star_refresh import refresh_star
 from vendamart.plans.validated_load import load_summary, run_validated_load
@@ -89,7 +90,8 @@ def _enrich(warehouse: Warehouse, _options: Namespace) -> Tables:
 
 
 def _compact(warehouse: Warehouse, _options: Namespace) -> Tables:
-    """Merge each table's small writes, and print the folders that are no longer read."""
+    """Settle promoted rows, merge small writes and print the folders that are no longer read."""
+    settle_promoted(warehouse)
     for spec in (*LAYER_TABLES, QUALITY_LOG, PROCESS_LOG):
         table = warehouse.table(spec)
         table.compact()

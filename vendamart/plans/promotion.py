@@ -11,16 +11,17 @@ from typing import NamedTuple
 
 from pyspark.sql import functions as F
 
-from vendamart.model.reconciled import RECONCILED
+from vendamart.model.raw import ORDER_CHILDREN
+from vendamart.model.reconciled import PROCESSED, RECONCILED
 from vendamart.model.star import DIMENSIONS, FACT_SALES
 from vendamart.operators.joins import present_in
-from vendamart.reconcile.geolocation import located_points
+from vendamart.reconcile.geolocation import ZIP, located_points
 from vendamart.reconcile.orders import delivered_orders
-from vendamart.runtime import materialize, run_together
+from vendamart.runtime import run_together
 from vendamart.star.dimensions import dim_geography
 from vendamart.star.fact import keyed_sales, of_orders
 from vendamart.star.store import extend_dimensions, highest_sales_key, ready_to_store
-from vendamart.storage.status import mark_keys_processed, mark_processed, new_rows
+from vendamart.storage.status import mark_keys_processed, mark_processed
 from vendamart.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -39,11 +40,7 @@ class Promoted(NamedTuple):
 
 def promote_new_rows(warehouse: Warehouse) -> dict[str, Promoted]:
     """Add the missing dimension rows, then the sales of new orders, and mark what was loaded."""
-    pending = {
-        name: new_rows(rows) if name in PROMOTED_TABLES else rows
-        for name, rows in warehouse.reconciled().items()
-    }
-    added = extend_dimensions(warehouse, pending)
+    added = extend_dimensions(warehouse, warehouse.pending())
 
     def finish(name: str) -> Promoted:
         if name == "orders":
@@ -61,13 +58,11 @@ def promote_orders(warehouse: Warehouse) -> Promoted:
     again next time. An order with fact rows never gains more; that takes a backfill.
     """
     fact = warehouse.table(FACT_SALES)
-    layer = warehouse.reconciled()
-    waiting = delivered_orders(new_rows(layer["orders"]))
+    layer = warehouse.pending()
+    waiting = delivered_orders(layer["orders"])
     is_increment = fact.is_written()
     if is_increment:
-        # Once written down, a small increment is known to be small, and the stored history is
-        # filtered by it instead of being shuffled.
-        waiting = materialize(waiting)
+        # Most stored rows belong to other orders; drop them before the dimension joins.
         layer = of_orders(layer, waiting)
     sales = keyed_sales({**layer, "orders": fact.unseen(waiting, ["order_id"])}, warehouse.star())
     added = fact.append(ready_to_store(sales, highest_sales_key(fact)))["rows"]
@@ -77,6 +72,26 @@ def promote_orders(warehouse: Warehouse) -> Promoted:
     return Promoted(**statuses, rows_added=added)
 
 
+def settle_promoted(warehouse: Warehouse) -> dict[str, int]:
+    """Mark the rows of the other five tables that no promotion needs again; return how many.
+
+    Promotion reads only new rows, so this keeps its cost to that of recent deliveries. Marking
+    rewrites rows, so it is upkeep to run now and then rather than a step of every load.
+    """
+    star = warehouse.star()
+    done = warehouse.table(RECONCILED["orders"]).read_partition(PROCESSED)
+    settled_by = {
+        **dict.fromkeys(ORDER_CHILDREN, (done, "order_id")),
+        "sellers": (star["dim_seller"], "seller_id"),
+        "geolocation": (star["dim_geography"].withColumnRenamed("geography_key", ZIP), ZIP),
+    }
+
+    def settle(name: str) -> int:
+        return mark_keys_processed(warehouse.table(RECONCILED[name]), *settled_by[name])["marked"]
+
+    return run_together(warehouse.spark, settle, settled_by)
+
+
 def add_new_zips(warehouse: Warehouse, raw_geolocation: DataFrame) -> int:
     """Add a delivery's unseen zip prefixes to the geography dimension and return how many.
 

@@ -48,6 +48,8 @@ def run_validated_load(warehouse: Warehouse, sources: Tables) -> LoadOutcome:
     """
     tables = [name for name in RECONCILED if {name, LOOKUP_OF.get(name, name)} <= sources.keys()]
     skipped = tuple(name for name in RECONCILED if name not in tables)
+    for name in sources.keys() & skipped:
+        logger.warning("Skipping %s, which came without %s", name, LOOKUP_OF[name])
     try:
         with ProcessLog(warehouse) as log, log.step(VALIDATED_LOAD, skipped=skipped) as run:
             entries = load_delivery(warehouse, sources, tables)

@@ -33,9 +33,9 @@ def stamp_load_metadata(
     )
 
 
-def new_rows(rows: DataFrame) -> DataFrame:
-    """The stored rows that have not been promoted yet."""
-    return rows.where(F.col(STATUS) == NEW)
+def new_rows(table: Table) -> DataFrame:
+    """The stored rows that have not been marked as processed."""
+    return table.read_partition(NEW)
 
 
 def mark_processed(table: Table, condition: Column | None = None) -> dict[str, int]:
@@ -43,14 +43,12 @@ def mark_processed(table: Table, condition: Column | None = None) -> dict[str, i
 
     Returns how many new rows matched (`marked`) and how many did not (`still_new`).
     """
-    return _store_statuses(
-        table, new_rows(table.read()), F.lit(True) if condition is None else condition
-    )
+    return _store_statuses(table, new_rows(table), F.lit(True) if condition is None else condition)
 
 
 def mark_keys_processed(table: Table, loaded: DataFrame, key: str) -> dict[str, int]:
     """Like `mark_processed`, for the new rows whose `key` occurs in `loaded`."""
-    flagged = flag_present(new_rows(table.read()), loaded, key, "is_loaded")
+    flagged = flag_present(new_rows(table), loaded, key, "is_loaded")
     return _store_statuses(table, flagged, F.col("is_loaded"))
 
 

@@ -21,6 +21,7 @@ from vendamart.model.spec import TableSpec, conform_to_schema
 from vendamart.operators.joins import absent_from
 from vendamart.runtime import write_measured
 from vendamart.storage.files import find_files, touch
+from vendamart.tables import records_frame
 
 _WRITE = "write"
 _PUBLISHED = "_PUBLISHED"
@@ -43,20 +44,19 @@ class Table:
     def read(self) -> DataFrame:
         """The rows as they are now; later writes do not change the returned frame."""
         writes = self._live_writes()
-        if not writes:
-            return conform_to_schema(self.spark.range(0).select(), self.spec).limit(0)
-        schema = StructType([*self.spec.schema.fields, StructField(_WRITE, StringType())])
-        rows = (
-            self.spark.read.schema(schema)
-            .option("basePath", self.path)
-            .parquet(*map(self._folder, writes))
-        )
+        rows = self._scan([self._folder(write) for write in writes])
         for write, values in _last_retirements(writes).items():
             # Both are partition columns, so retired files are never opened.
             retired = F.col(self.spec.partition).cast("string").isin(values)
             rows = rows.where(~retired | (F.col(_WRITE) >= write))
         return rows.drop(_WRITE)
 
+    def read_partition(self, value: str) -> DataFrame:
+        """One partition. Unlike a filter, this lists no other file, so Spark knows its size."""
+        writes = self._live_writes(f"{_RETIRES_PARTITION}{value}")
+        folders = find_files(self.spark, self.path, f"{_WRITE}=*/{self.spec.partition}={value}")
+        return self._scan([path for path in folders if _write_of(path) in writes]).drop(_WRITE)
+
     def is_written(self) -> bool:
         """Whether any write has been published."""
         return bool(self._published_writes())
@@ -98,7 +98,15 @@ class Table:
         live = self._live_writes()
         return [self._folder(write) for write in self._published_writes() if write not in live]
 
-    def _write(self, rows: DataFrame, marks: list[str], metrics: dict[str, Column]):
+    def _scan(self, folders: list[str]) -> DataFrame:
+        schema = StructType([*self.spec.schema.fields, StructField(_WRITE, StringType())])
+        if not folders:
+            return records_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+
+    def _write(
+        self, rows: DataFrame, marks: list[str], metrics: dict[str, Column]
+    ) -> dict[str, Any]:
         folder = self._next_folder()
         fitted = conform_to_schema(rows, self.spec).to(self.spec.schema)
         measured = write_measured(fitted, folder, self.spec.partition, **metrics)
@@ -121,16 +129,22 @@ class Table:
         """The marks of each published write, oldest first."""
         marks = defaultdict(set)
         for file in find_files(self.spark, self.path, f"{_WRITE}=*/_*"):
-            *_, folder, mark = file.split("/")
-            marks[folder.removeprefix(f"{_WRITE}=")].add(mark)
+            marks[_write_of(file)].add(file.rpartition("/")[2])
         return {write: found for write, found in marks.items() if _PUBLISHED in found}
 
-    def _live_writes(self) -> dict[str, set[str]]:
+    def _live_writes(self, *also_retiring: str) -> dict[str, set[str]]:
+        """The published writes from the last one on that carries a retiring mark."""
         writes = self._published_writes()
-        start = max((write for write, marks in writes.items() if _RETIRES_ALL in marks), default="")
+        retiring = {_RETIRES_ALL, *also_retiring}
+        start = max((write for write, marks in writes.items() if marks & retiring), default="")
         return {write: marks for write, marks in writes.items() if write >= start}
 
 
+def _write_of(path: str) -> str:
+    """The write in whose folder a mark or a partition lies."""
+    return path.split("/")[-2].removeprefix(f"{_WRITE}=")
+
+
 def _last_retirements(writes: dict[str, set[str]]) -> dict[str, list[str]]:
     """For each write, the partition values that it was the last to retire."""
     last = {

@@ -12,6 +12,7 @@ from vendamart.model.star import FACT_SALES_ITEMS, STAR
 from vendamart.model.summaries import SUMMARIES
 from vendamart.runtime import run_together, scratch_folder
 from vendamart.storage.files import find_files
+from vendamart.storage.status import new_rows
 from vendamart.storage.table import Table
 from vendamart.tables import LazyTables, Tables
 
@@ -42,6 +43,10 @@ class Warehouse:
         """The stored reconciled layer; each table as it is when first used."""
         return self._read(RECONCILED)
 
+    def pending(self) -> Tables:
+        """Like `reconciled`, but only the rows that are still new."""
+        return LazyTables(RECONCILED, lambda name: new_rows(self.table(RECONCILED[name])))
+
     def star(self) -> Tables:
         """The stored dimensions and fact; each table as it is when first used."""
         return self._read(STAR)

@@ -14,7 +14,6 @@ from vendamart.plans.promotion import promote_orders
 from vendamart.plans.reconciled_load import load_reconciled
 from vendamart.reconcile.orders import reconcile_orders
 from vendamart.star.dimensions import dim_time
-from vendamart.storage.status import new_rows
 from vendamart.storage.warehouse import Warehouse
 from vendamart.streaming.feeds import Feed, for_each_batch
 
@@ -45,6 +44,6 @@ def store_orders(warehouse: Warehouse, raw_orders: DataFrame) -> None:
 def store_sales(warehouse: Warehouse, raw_orders: DataFrame) -> None:
     """The work of `stream_sales` on one batch."""
     store_orders(warehouse, raw_orders)
-    days = dim_time(new_rows(warehouse.reconciled()["orders"]))
+    days = dim_time(warehouse.pending()["orders"])
     warehouse.table(DIMENSIONS["dim_time"]).insert_if_absent(days)
     promote_orders(warehouse)
