@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -66,6 +67,16 @@ def test_best_sellers_stand_out_among_far_more_ids_than_the_sketch_holds(spark):
     assert sellers.best_sellers(lines.limit(0)).count() == 0
 
 
+def test_best_sellers_include_every_frequent_id_and_no_rare_one(spark, data_dir):
+    _, lines = run_sql(data_dir, "SELECT seller_id, product_id FROM raw_order_items")
+    exact = Counter(pair for line in lines for pair in zip(("seller", "product"), line) if pair[1])
+    found = {row[:2]: row[2] for row in rows_of(queries.approx_best_sellers(spark, data_dir))}
+    assert {key for key, count in exact.items() if count >= 0.005 * len(lines)} <= found.keys()
+    for key, estimate in found.items():
+        assert exact[key] >= 0.004 * len(lines)
+        assert abs(estimate - exact[key]) <= 0.001 * len(lines)
+
+
 def test_every_zip_gets_one_central_point(spark, data_dir):
     points = sql_definition("reconcile_geolocation")
     per_zip = f"SELECT geolocation_zip_code_prefix, count(*) FROM ({points}) GROUP BY ALL"

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import contextlib
 import csv
 import io
 import random
+import re
 from datetime import datetime
 
 import pytest
 
-from tests.support import assert_same_rows, frame, rows_of, values_of
-from vendamart.model.raw import business_columns
+from tests.support import assert_same_rows, frame, rows_of, run_sql, values_of
+from vendamart.model.raw import business_columns, business_fields
 from vendamart.runtime import settings
+from vendamart.sources import queries
 from vendamart.sources.csv_drops import (
     dropped_rows_table,
     ingest_drops,
@@ -67,6 +70,37 @@ def test_dropped_files_return_any_text_unchanged(spark):
     assert_same_rows(rows_of(parsed, *TEXT_COLUMNS), expected_texts(sum(files, [])))
 
 
+def plain_value(text: str | None, sql_type: str):
+    if text is None or text in NULL_WORDS:
+        return None
+    if sql_type == "int":
+        number = int(text.removesuffix(".0")) if re.fullmatch(r"-?[0-9]+(\.0)?", text) else None
+        return number if number is not None and -(2**31) <= number < 2**31 else None
+    if sql_type == "timestamp_ntz":
+        with contextlib.suppress(ValueError):
+            time = datetime.fromisoformat(text)
+            return time if f"{time:%Y-%m-%d %H:%M:%S}" == text else None
+        return None
+    return text
+
+
+@pytest.mark.parametrize(
+    ("source", "query"),
+    [("reviews", queries.csv_reviews_ingest), ("products", queries.csv_products_conform)],
+)
+def test_sample_drops_are_read_as_pythons_csv_module_reads_them(spark, sample_dir, source, query):
+    listed = f"SELECT DISTINCT file_id, content FROM csv_drops WHERE source_name = '{source}'"
+    expected = [
+        (file_id, *[plain_value(record.get(f.name), f.type) for f in business_fields(source)])
+        for file_id, content in run_sql(sample_dir, listed)[1]
+        for record in csv.DictReader(io.StringIO((content or "").removeprefix(BYTE_ORDER_MARK), ""))
+        if None not in record
+    ]
+    assert expected
+    stored = rows_of(query(spark, sample_dir), "file_id", *business_columns(source))
+    assert_same_rows(stored, expected)
+
+
 def test_a_huge_field_full_of_quotes_is_read_whole(spark):
     message = 'diz "sim",\n' * 50_000
     content = as_csv([["r", "o", "1", "", message, "", ""]])

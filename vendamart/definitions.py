@@ -1,14 +1,15 @@
 """Plain SQL definitions of the queries, for checking them on another engine (DuckDB).
 
 A definition is a `.sql` file in the `sql` folder beside a query's code. It selects from the raw
-tables and from other definitions, which it names in a first line such as `-- uses: fact_sales`.
+tables and from other definitions, which it names in lines such as `-- uses: dim_time, sales_rows`.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
-_USES = "-- uses:"
+_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 def sql_definition(name: str, *more_roots: Path) -> str:
@@ -20,9 +21,9 @@ def sql_definition(name: str, *more_roots: Path) -> str:
         if wanted in texts:
             return
         text = files[wanted].read_text(encoding="utf-8")
-        if text.startswith(_USES):
-            for used in text.partition("\n")[0].removeprefix(_USES).split(","):
-                include(used.strip())
+        for line in _USES.findall(text):
+            for used in line.split(", "):
+                include(used)
         texts[wanted] = text
 
     include(name)

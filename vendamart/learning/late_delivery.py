@@ -126,7 +126,11 @@ def _with_seller_records(legs: DataFrame, late_rate: float) -> DataFrame:
 
 
 def _features(record: str) -> list[Column]:
-    """The model's inputs, never null, and clipped so that one wild value cannot steer the fit."""
+    """The model's inputs.
+
+    A missing value takes a typical one, and each is clipped to a plausible range so that one wild
+    value cannot steer the fit.
+    """
     features = (
         "ln(least(greatest(promised_days, 1), 120))",
         "sqrt(coalesce(distance_km, 0))",

@@ -1,4 +1,5 @@
--- uses: seller_metrics, reconcile_products, reconcile_order_items, reconcile_payments, reconcile_reviews
+-- uses: seller_metrics, reconcile_products, reconcile_order_items, reconcile_payments
+-- uses: reconcile_reviews
 SELECT table_name, unnest(columns) AS column_name, total_records, filled_records,
     100 * filled_records / nullif(total_records, 0) AS completeness
 FROM (

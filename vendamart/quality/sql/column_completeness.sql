@@ -1,4 +1,5 @@
--- uses: reconcile_orders, reconcile_customers, reconcile_products, reconcile_order_items, reconcile_payments, reconcile_reviews, reconcile_sellers, reconcile_geolocation
+-- uses: reconcile_orders, reconcile_customers, reconcile_products, reconcile_order_items
+-- uses: reconcile_payments, reconcile_reviews, reconcile_sellers, reconcile_geolocation
 WITH counts AS (
     SELECT 'orders' AS name, count(*) AS n, count(COLUMNS(*)) FROM reconcile_orders
     UNION ALL BY NAME

@@ -1,4 +1,5 @@
--- uses: reconcile_order_items, reconcile_orders, reconcile_payments, dim_customer, dim_product, dim_seller
+-- uses: reconcile_order_items, reconcile_orders, reconcile_payments, dim_customer, dim_product
+-- uses: dim_seller
 SELECT CASE WHEN rdl_is_valid IS NULL THEN 'no order'
         WHEN NOT rdl_is_valid THEN 'invalid order'
         WHEN order_status IS DISTINCT FROM 'delivered' THEN 'not delivered'

@@ -1,4 +1,5 @@
--- uses: reconcile_orders, reconcile_customers, reconcile_products, reconcile_order_items, reconcile_payments, reconcile_reviews, reconcile_sellers, reconcile_geolocation
+-- uses: reconcile_orders, reconcile_customers, reconcile_products, reconcile_order_items
+-- uses: reconcile_payments, reconcile_reviews, reconcile_sellers, reconcile_geolocation
 WITH validity AS (
     SELECT 'orders' AS table_name, rdl_is_valid AS ok, NULL::BIGINT AS zip FROM reconcile_orders
     UNION ALL SELECT 'customers', rdl_is_valid, NULL FROM reconcile_customers

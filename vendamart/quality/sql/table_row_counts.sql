@@ -1,4 +1,6 @@
--- uses: reconcile_geolocation, reconcile_order_items, sales_rows, dim_time, payment_terms
+-- uses: reconcile_orders, reconcile_customers, reconcile_products, reconcile_order_items
+-- uses: reconcile_payments, reconcile_reviews, reconcile_sellers, reconcile_geolocation
+-- uses: dim_geography, dim_customer, dim_product, dim_seller, dim_time, payment_terms, sales_rows
 SELECT layer, coalesce(name, 'total') AS table_name, sum(records)::BIGINT AS record_count
 FROM (
     SELECT 'rdl', 'orders', count(*) FROM reconcile_orders

@@ -1,4 +1,6 @@
--- uses: sales_by_month, sales_by_quarter, sales_by_year, sales_by_state, sales_by_city, season_slice, category_payment_dice, category_month_pivot, seller_ranking, cross_state_sales, monthly_growth, basket_sizes, weekend_vs_weekday
+-- uses: sales_by_month, sales_by_quarter, sales_by_year, sales_by_state, sales_by_city
+-- uses: season_slice, category_payment_dice, category_month_pivot, seller_ranking
+-- uses: cross_state_sales, monthly_growth, basket_sizes, weekend_vs_weekday
 SELECT report, row_count, revenue::DECIMAL(20, 2) AS revenue
 FROM (
     SELECT 'sales_by_month', count(*), sum(totale_vendite) FROM sales_by_month

@@ -1,4 +1,5 @@
--- uses: reconcile_orders, measured_items, reconcile_payments, reconcile_reviews, dim_customer, dim_product, dim_seller
+-- uses: reconcile_orders, measured_items, reconcile_payments, reconcile_reviews, dim_customer
+-- uses: dim_product, dim_seller
 -- The sales fact with natural values in place of its surrogate keys.
 SELECT order_id, order_item_id, payment_sequential, review_id, customer_id, product_id, seller_id,
     order_purchase_timestamp::DATE AS order_date,

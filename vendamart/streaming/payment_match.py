@@ -7,14 +7,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vendamart.functions.times import as_instant
+from vendamart.model.raw import MONEY
+from vendamart.model.spec import Field, TableSpec
 from vendamart.storage.warehouse import Warehouse
 from vendamart.streaming.feeds import Feed
 
-JOB = "order_payment_matches"
-
-_SCHEMA = (
-    "order_row bigint, payment_row bigint, order_id string, order_status string,"
-    " payment_sequential int, payment_type string, payment_value decimal(10,2)"
+MATCHES = TableSpec(
+    "dw",
+    "order_payment_matches",
+    "Each raw order row with each raw payment row of the same order that landed near it",
+    (
+        Field("order_row", "bigint", "The order's source_row"),
+        Field("payment_row", "bigint", "The payment's source_row"),
+        Field("order_id", "string"),
+        Field("order_status", "string"),
+        Field("payment_sequential", "int"),
+        Field("payment_type", "string"),
+        Field("payment_value", MONEY),
+    ),
+    key=("order_row", "payment_row"),
 )
 
 
@@ -55,14 +66,14 @@ def stream_payment_matches(
         AND abs(payment_landed - order_landed) <= INTERVAL {within_days} DAYS
     """
     matches = orders.join(payments, F.expr(condition)).withColumnRenamed("order_key", "order_id")
-    columns = [column.split()[0] for column in _SCHEMA.split(", ")]
-    writer = matches.select(*columns).writeStream.format("parquet").option("path", _path(warehouse))
-    return order_feed.start(writer, warehouse, JOB)
+    sink = warehouse.table(MATCHES).path
+    writer = matches.select(*MATCHES.columns).writeStream.format("parquet").option("path", sink)
+    return order_feed.start(writer, warehouse, MATCHES.name)
 
 
 def payment_matches(warehouse: Warehouse) -> DataFrame:
-    """The matches stored so far."""
-    return warehouse.spark.read.schema(_SCHEMA).parquet(_path(warehouse))
+    """The matches that the file sink has committed so far."""
+    return warehouse.spark.read.schema(MATCHES.schema).parquet(warehouse.table(MATCHES).path)
 
 
 def _side(rows: DataFrame, side: str, disorder: str, splits: int, *carried: str) -> DataFrame:
@@ -81,7 +92,3 @@ def _side(rows: DataFrame, side: str, disorder: str, splits: int, *carried: str)
             *carried,
         )
     )
-
-
-def _path(warehouse: Warehouse) -> str:
-    return f"{warehouse.root}/dw/{JOB}"
