@@ -14,6 +14,8 @@ from vendamart.model.logs import QUALITY_LOG
 from vendamart.model.raw import SOURCES, business_columns
 from vendamart.model.summaries import SUMMARIES
 from vendamart.plans.analyses import ANALYSES, run_analyses
+from vendamart.reports.suite import REPORTS, run_reports
+from vendamart.star.summaries import refresh_materialized
 
 
 def export(folder: Path, **changes) -> str:
@@ -57,11 +59,18 @@ def test_successive_plain_deliveries_get_distinct_keys(warehouse, tmp_path, caps
     assert "Vila Nova" in capsys.readouterr().out
 
 
-def test_analyses_of_a_stored_warehouse_agree_with_their_definitions(warehouse, odd_dir):
+def test_answers_from_a_stored_warehouse_agree_with_their_definitions(warehouse, odd_dir):
     main(["load", warehouse.root, odd_dir])
-    saved = run_analyses(warehouse, ANALYSES)
+    saved = {
+        **run_analyses(warehouse, ANALYSES),
+        **run_reports(warehouse),
+        **{name: refresh_materialized(warehouse, name) for name in SUMMARIES},
+    }
     assert not [name for name, rows in saved.items() if rows.isEmpty()]
     definitions = {
+        **{name: name for name in REPORTS},
+        "mv_geographic_sales": "geographic_sales",
+        "mv_category_performance": "category_performance",
         "sales_hierarchy_cube": "sales_hierarchy_cube",
         "cohort_retention": "customer_cohort_retention",
         "product_pairs": "basket_product_pairs",

@@ -12,11 +12,12 @@ from vendamart.reconcile.layer import reconcile
 from vendamart.reports import by_place, by_product, over_time
 from vendamart.reports.suite import run_reports
 from vendamart.star.store import rebuild_star
+from vendamart.star.views import DerivedStar
 
 JANUARY, MARCH, APRIL, MAY = (date(2017, month, 1) for month in (1, 3, 4, 5))
 
 
-class GivenSales:
+class GivenSales(DerivedStar):
     """A star that consists of the given fact rows; the last column is the price."""
 
     def __init__(self, spark, schema, *rows):
@@ -42,13 +43,13 @@ def test_growth_skips_empty_months_and_has_no_value_on_a_zero_base(spark):
 def test_sellers_share_ranks_and_the_limit_is_not_per_state(spark):
     star = GivenSales(
         spark,
-        "seller_state string, seller_id string, review_score int",
-        ("SP", "rich", 5, 900),
-        ("MG", "b", 5, 10),
-        ("MG", "a", 5, 10),
-        ("MG", "c", 5, 5),
-        ("RJ", "priced", 5, 1),
-        ("RJ", "unpriced", 5, None),
+        "seller_key bigint, seller_state string, seller_id string, review_score int",
+        (1, "SP", "rich", 5, 900),
+        (2, "MG", "b", 5, 10),
+        (3, "MG", "a", 5, 10),
+        (4, "MG", "c", 5, 5),
+        (5, "RJ", "priced", 5, 1),
+        (6, "RJ", "unpriced", 5, None),
     )
     ranking = by_place.seller_ranking(star, top=5)
     expected = [("a", 1), ("b", 1), ("c", 3), ("unpriced", 1), ("priced", 2)]

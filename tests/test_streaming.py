@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import itertools
 import os
 import time
@@ -30,9 +31,11 @@ def land(tmp_path):
 
     def landed(name: str, records: list[dict]) -> Feed:
         now = next(clock)
-        file = tmp_path / "feeds" / name / f"{now}.parquet"
+        # Spark passes over a name that starts with a dot, so it never sees a half-written file.
+        file = tmp_path / "feeds" / name / ".landing"
         write_parquet(file, records, SOURCES[name].schema)
         os.utime(file, (now, now))
+        file.rename(file.with_name(f"{now}.parquet"))
         return Feed(str(file.parent), files_per_batch=1)
 
     return landed
@@ -90,6 +93,19 @@ def test_a_late_order_is_credited_to_its_purchase_day(warehouse, land):
     assert "None" not in warehouse.table(totals.DAILY_ORDERS).read().first().last_batch
 
 
+def test_a_polling_job_picks_up_files_while_it_runs(warehouse, land):
+    first, second = source_records("orders", [{}, {"order_id": "o2"}])
+    feed = dataclasses.replace(land("orders", [first]), poll_every="100 milliseconds")
+    query = totals.stream_daily_orders(warehouse, feed)
+    try:
+        query.processAllAvailable()
+        land("orders", [second])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(totals.daily_orders(warehouse), "order_count") == [(2,)]
+
+
 def test_a_batch_replayed_at_any_point_is_counted_once(spark, warehouse, monkeypatch):
     batch = source(spark, "orders", {})
     with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vendamart.functions.numbers import mean, rounded_mean, total
@@ -20,20 +20,24 @@ def sales_by_state(star: Star, states: Sequence[str] = MAIN_STATES) -> DataFrame
 
 def sales_by_city(star: Star, state: str = "SP", top: int = 10) -> DataFrame:
     """The `top` cities of one state by revenue."""
-    cities = _drilled_down(star, [state], F.col("customer_city").alias("citta"))
+    cities = _drilled_down(star, [state], citta="customer_city")
     best_first = (F.desc_nulls_first("totale_vendite"), F.asc_nulls_last("citta"))
     return cities.orderBy(*best_first).limit(top)
 
 
-def _drilled_down(star: Star, states: Sequence[str], *finer: Column) -> DataFrame:
+def _drilled_down(star: Star, states: Sequence[str], **finer: str) -> DataFrame:
+    """A customer lives in one place, so counting customers' totals counts distinct customers."""
+    levels = {"stato": "customer_state", **finer}
+    customers = star.totals_per(
+        "customer", [*levels.values()], F.count("*").alias("sales"), total("price").alias("spent")
+    )
     return (
-        star.sales("customer")
-        .where(F.col("customer_state").isin(*states))
-        .groupBy(F.col("customer_state").alias("stato"), *finer)
+        customers.where(F.col("customer_state").isin(*states))
+        .groupBy(*[F.col(column).alias(level) for level, column in levels.items()])
         .agg(
-            F.count("*").alias("numero_ordini"),
-            total("price").alias("totale_vendite"),
-            F.count_distinct("customer_key").alias("numero_clienti"),
+            F.sum("sales").alias("numero_ordini"),
+            total("spent").alias("totale_vendite"),
+            F.count("*").alias("numero_clienti"),
         )
     )
 
@@ -41,14 +45,16 @@ def _drilled_down(star: Star, states: Sequence[str], *finer: Column) -> DataFram
 def seller_ranking(star: Star, states: Sequence[str] = MAIN_STATES, top: int = 15) -> DataFrame:
     """Sellers ranked by revenue within their state. `top` limits the whole list, not each state."""
     sellers = (
-        star.sales("seller")
-        .where(F.col("seller_state").isin(*states))
-        .groupBy(F.col("seller_state").alias("stato"), F.col("seller_id").alias("venditore"))
-        .agg(
+        star.totals_per(
+            "seller",
+            ["seller_state", "seller_id"],
             F.count("*").alias("numero_vendite"),
             total("price").alias("totale_vendite"),
             mean("review_score").alias("rating_medio"),
         )
+        .where(F.col("seller_state").isin(*states))
+        .withColumnsRenamed({"seller_state": "stato", "seller_id": "venditore"})
+        .drop("seller_key")
     )
     # Everyone who outranks a listed seller is listed too, so ranking the list alone is exact and
     # no task has to sort a whole state.

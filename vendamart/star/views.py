@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections import ChainMap
+from collections.abc import Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendamart.functions.calendar import calendar_attributes
@@ -37,6 +38,9 @@ class Star(Protocol):
     def order_ids(self) -> DataFrame:
         """The distinct orders that have fact rows."""
 
+    def totals_per(self, subject: str, columns: Sequence[str], *measures: Column) -> DataFrame:
+        """Aggregates of the fact for each member of a dimension, beside its `columns`."""
+
 
 class StoredStar:
     """The star as a load left it."""
@@ -57,6 +61,12 @@ class StoredStar:
     def order_ids(self) -> DataFrame:
         return self.sales().select("order_id").distinct()
 
+    def totals_per(self, subject: str, columns: Sequence[str], *measures: Column) -> DataFrame:
+        # Aggregating first folds a hot member before the shuffle, which the join then reuses.
+        key = f"{subject}_key"
+        members = self.dimension(subject).select(key, *columns)
+        return members.join(self.sales().groupBy(key).agg(*measures), key)
+
 
 class DerivedStar:
     """The star as one plan over the sources, for a question asked before any load.
@@ -98,6 +108,9 @@ class DerivedStar:
     def order_ids(self) -> DataFrame:
         return self.items().select("order_id").distinct()
 
+    def totals_per(self, subject: str, columns: Sequence[str], *measures: Column) -> DataFrame:
+        return self.sales(subject).groupBy(f"{subject}_key", *columns).agg(*measures)
+
 
 def star_join(fact: DataFrame, dims: Tables, *subjects: str) -> DataFrame:
     """Join fact rows to dimensions by surrogate key. The time dimension brings `order_date`."""

@@ -22,6 +22,7 @@ from vendamart.reconcile.keys import has_key
 from vendamart.reconcile.orders import reconcile_order_items
 from vendamart.runtime import materialize
 from vendamart.star.fact import of_orders, sales_rows
+from vendamart.star.summaries import category_sums, rated_categories
 from vendamart.storage.status import stamp_load_metadata
 from vendamart.storage.table import Table
 from vendamart.storage.warehouse import Warehouse
@@ -120,25 +121,14 @@ def add_category_sales(warehouse: Warehouse, raw_items: DataFrame, label: str) -
     fresh = materialize(items.unseen(reconcile_order_items(raw_items)))
     their_orders = fresh.select("order_id").distinct()
     layer = {**of_orders(warehouse.reconciled(), their_orders), "order_items": fresh}
-    share = (
-        sales_rows(layer, warehouse.star())
-        .groupBy(*CATEGORY_TOTALS.key)
-        .agg(
-            F.count("*").alias("total_sales"),
-            F.sum("price").alias("total_revenue"),
-            F.sum("review_score").alias("score_sum"),
-            F.count("review_score").alias("score_count"),
-        )
-    )
+    share = sales_rows(layer, warehouse.star()).groupBy(*CATEGORY_TOTALS.key).agg(*category_sums())
     add_to_totals(warehouse.table(CATEGORY_TOTALS), share, label)
     items.append(stamp_load_metadata(fresh, utc_now()))
 
 
 def category_summary(warehouse: Warehouse) -> DataFrame:
     """The current category summary, in the columns of its batch counterpart."""
-    totals = warehouse.table(CATEGORY_TOTALS).read()
-    rated = totals.withColumn("avg_rating", F.try_divide("score_sum", "score_count"))
-    return rated.select(*CATEGORY_PERFORMANCE.columns)
+    return rated_categories(warehouse.table(CATEGORY_TOTALS).read())
 
 
 def add_to_totals(table: Table, share: DataFrame, label: str) -> None:
