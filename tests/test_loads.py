@@ -110,6 +110,17 @@ def test_a_load_stopped_before_marking_is_finished_without_doubling_a_sale(
     assert_sound(warehouse)
 
 
+def test_an_export_that_restarts_its_numbering_cannot_take_over_a_key(spark, warehouse):
+    run_validated_load(warehouse, shop(spark))
+    outcome = run_validated_load(warehouse, shop(spark, customers=[{"customer_id": "c2"}]))
+    with pytest.raises(ValueError, match="customer_id c2 has the source_row of another"):
+        outcome.raise_on_failure()
+    renumbered = shop(spark, customers=[{"customer_id": "c2", "source_row": 2}])
+    assert run_validated_load(warehouse, renumbered).succeeded
+    assert warehouse.star()["dim_customer"].count() == 2
+    assert_sound(warehouse)
+
+
 def test_a_table_without_its_source_or_lookup_is_skipped(spark, warehouse):
     sources = shop(spark)
     del sources["reviews"], sources["category_translation"]

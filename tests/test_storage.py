@@ -73,6 +73,9 @@ def test_a_write_that_is_not_published_changes_nothing(spark, table, monkeypatch
     assert content(table) == {"a": 1}
     table.append(goods(spark, ("b", 1)))
     assert content(table) == {"a": 1, "b": 1}
+    table.append(goods(spark))
+    (leftover,) = table.retired_folders()
+    assert rows_of(spark.read.parquet(leftover), "sku") == [("lost",)]
 
 
 def test_tasks_that_die_midway_leave_no_trace_in_rows_keys_or_counts(spark, table):

@@ -17,6 +17,7 @@ from vendamart.model.spec import conform_to_schema
 from vendamart.model.star import FACT_SALES
 from vendamart.operators.increments import high_water_mark, incremental_rows
 from vendamart.operators.joins import absent_from, orphans, present_in, stacked
+from vendamart.plans.reconciled_load import refuse_reused_positions
 from vendamart.plans.star_refresh import STAR_REFRESH
 from vendamart.reconcile.keys import identity
 from vendamart.reconcile.layer import reconcile
@@ -59,8 +60,9 @@ def _take_in(warehouse: Warehouse, sources: Tables) -> None:
     late = reconcile(sources)
 
     def merge(name: str) -> None:
-        rows = stamp_load_metadata(late[name], utc_now())
-        merge_rows(warehouse.table(RECONCILED[name]), rows, identity(name), operator.lt)
+        table = warehouse.table(RECONCILED[name])
+        refuse_reused_positions(table, late[name])
+        merge_rows(table, stamp_load_metadata(late[name], utc_now()), identity(name), operator.lt)
 
     run_together(warehouse.spark, merge, late)
 

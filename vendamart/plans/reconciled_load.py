@@ -17,9 +17,12 @@ from vendamart.reconcile.layer import reconcile
 from vendamart.runtime import run_together
 from vendamart.storage.logs import ProcessLog, QualityEntry, quality_log_rows
 from vendamart.storage.status import stamp_load_metadata
+from vendamart.storage.table import Table
 from vendamart.storage.warehouse import Warehouse
 from vendamart.tables import Tables
 
+_KEYED_BY_POSITION = ("customers", "products", "sellers")
+
 
 def load_step_name(table: str) -> str:
     """How a load into a reconciled table is named in the process log."""
@@ -29,10 +32,21 @@ def load_step_name(table: str) -> str:
 def load_reconciled(warehouse: Warehouse, name: str, rows: DataFrame) -> dict[str, int]:
     """Stamp and append the reconciled rows whose key is not stored; count `rows` and `valid`."""
     table = warehouse.table(RECONCILED[name])
+    refuse_reused_positions(table, rows)
     fresh = stamp_load_metadata(table.unseen(rows, identity(name)), utc_now())
     return table.append(fresh, valid=F.count_if("rdl_is_valid"))
 
 
+def refuse_reused_positions(table: Table, rows: DataFrame) -> None:
+    """Refuse an export that restarts `source_row` where that number becomes a dimension's key."""
+    if table.spec.name not in _KEYED_BY_POSITION or not table.is_written():
+        return
+    (key,) = table.spec.key
+    holders = table.read().selectExpr("source_row", f"{key} AS holder")
+    if clash := rows.join(holders, "source_row").where(f"{key} <> holder").select(key).first():
+        raise ValueError(f"{key} {clash[0]} has the source_row of another, stored row")
+
+
 def load_delivery(
     warehouse: Warehouse, sources: Tables, tables: Iterable[str] | None = None, **details: Any
 ) -> list[QualityEntry]:

@@ -94,9 +94,11 @@ class Table:
             self.replace(self.read().hint("rebalance", *by_partition))
 
     def retired_folders(self) -> list[str]:
-        """The folders that no new reader will open, for a retention policy to expire."""
+        """The replaced and the failed writes, for a retention policy to expire."""
         live = self._live_writes()
-        return [self._folder(write) for write in self._published_writes() if write not in live]
+        folders = find_files(self.spark, self.path, f"{_WRITE}=*")
+        others = {folder.rpartition("=")[2] for folder in folders} - live.keys()
+        return [self._folder(write) for write in sorted(others) if write < max(live, default="")]
 
     def _scan(self, folders: list[str]) -> DataFrame:
         schema = StructType([*self.spec.schema.fields, StructField(_WRITE, StringType())])
