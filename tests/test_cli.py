@@ -14,6 +14,7 @@ from vendamart.model.logs import QUALITY_LOG
 from vendamart.model.raw import SOURCES, business_columns
 from vendamart.model.summaries import SUMMARIES
 from vendamart.plans.analyses import ANALYSES, run_analyses
+from vendamart.reconcile.quarantine import QUARANTINE
 from vendamart.reports.suite import REPORTS, run_reports
 from vendamart.star.summaries import refresh_materialized
 
@@ -81,6 +82,19 @@ def test_answers_from_a_stored_warehouse_agree_with_their_definitions(warehouse,
         assert_same_rows(rows_of(saved[name]), run_sql(odd_dir, sql_definition(definition))[1])
 
 
+def test_inspecting_a_delivery_quarantines_its_bad_rows_and_loads_nothing(warehouse, tmp_path):
+    main(["inspect", warehouse.root, export(tmp_path / "csv", sellers=[{}, {}])])
+    quarantined = warehouse.table(QUARANTINE).read()
+    assert rows_of(quarantined, "table_name", "reason") == [("sellers", "repeated key")]
+    assert warehouse.reconciled()["sellers"].isEmpty()
+
+
+def test_a_late_review_reaches_the_fact_by_backfill(warehouse, tmp_path):
+    main(["load", warehouse.root, export(tmp_path / "monday", reviews=[])])
+    main(["backfill", warehouse.root, export(tmp_path / "friday")])
+    assert rows_of(warehouse.star()["fact_sales"], "order_id", "review_id") == [("o1", "r1")]
+
+
 def test_a_folder_without_sources_is_an_error(warehouse, tmp_path):
     with pytest.raises(FileNotFoundError):
         main(["load", warehouse.root, str(tmp_path)])

@@ -196,12 +196,17 @@ def test_strict_loads_refuse_retry_and_fail_independently(spark, warehouse):
     assert warehouse.reconciled()["reviews"].count() == 0
 
 
-def test_a_backfill_replaces_only_touched_orders_even_after_a_stop(spark, warehouse, monkeypatch):
-    both = [{}, {"order_id": "o2"}]
-    replace_layer(
-        warehouse, reconcile(shop(spark, orders=both, order_items=both, payments=both, reviews=[]))
-    )
+def load_by_refresh(warehouse, sources):
+    replace_layer(warehouse, reconcile(sources))
     refresh_star(warehouse)
+
+
+@pytest.mark.parametrize("first_load", [load_by_refresh, run_validated_load])
+def test_a_backfill_replaces_only_touched_orders_even_after_a_stop(
+    spark, warehouse, monkeypatch, first_load
+):
+    both = [{}, {"order_id": "o2"}]
+    first_load(warehouse, shop(spark, orders=both, order_items=both, payments=both, reviews=[]))
     untouched = rows_of(fact(warehouse).where("order_id = 'o2'"))
     late = {"reviews": source(spark, "reviews", {}, {"review_id": "r2"})}
     with monkeypatch.context() as patched, pytest.raises(OSError):
@@ -220,8 +225,7 @@ def test_a_backfill_replaces_only_touched_orders_even_after_a_stop(spark, wareho
 def test_a_backfill_of_disordered_rows_equals_a_full_refresh(spark, warehouse, odd_dir):
     sources = read_exports(spark, odd_dir)
     early = F.year("landed_at") < 2018
-    replace_layer(warehouse, reconcile({name: rows.where(early) for name, rows in sources.items()}))
-    refresh_star(warehouse)
+    load_by_refresh(warehouse, {name: rows.where(early) for name, rows in sources.items()})
     backfill(warehouse, {name: rows.where(~early) for name, rows in sources.items()})
     columns, expected = run_sql(odd_dir, sql_definition("sales_rows"))
     sales = StoredStar(warehouse.star()).sales("customer", "product", "seller", "time", "payment")

@@ -5,10 +5,11 @@ from __future__ import annotations
 import argparse
 import logging
 from argparse import Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from vendamart.functions.times import utc_now
 from vendamart.model.logs import PROCESS_LOG, QUALITY_LOG
-from vendamart.model.raw import SOURCES
+from vendamart.model.raw import BUSINESS_TABLES, SOURCES
 from vendamart.model.star import FACT_SALES_ITEMS
 from vendamart.model.summaries import SUMMARIES
 from vendamart.plans.analyses import ANALYSES, run_analyses
@@ -19,9 +20,12 @@ from vendamart.plans.promotion import settle_promoted
 from vendamart.plans.reconciled_load import last_source_row
 from vendamart.plans.star_refresh import refresh_star
 from vendamart.plans.validated_load import load_summary, run_validated_load
-from vendamart.quality.constraints import verify_star
+from vendamart.quality.constraints import check_constraints, verify_star
+from vendamart.quality.layers import geography_coverage, geography_reconciliation
+from vendamart.quality.log_reports import dq_log_by_check, dq_log_overview, dq_top_tables
 from vendamart.quality.metrics import log_quality_metrics
 from vendamart.quality.report import dq_report
+from vendamart.reconcile.quarantine import QUARANTINE, rejected_rows
 from vendamart.reports.suite import REPORTS, run_reports
 from vendamart.runtime import build_session, run_together
 from vendamart.sources.csv_exports import read_sources, source_files
@@ -29,6 +33,7 @@ from vendamart.sources.parquet_exports import find_exports
 from vendamart.sql_views import register_views
 from vendamart.star.store import replace_fact
 from vendamart.star.summaries import refresh_materialized
+from vendamart.star.views import StoredStar
 from vendamart.storage.warehouse import LAYER_TABLES, Warehouse
 from vendamart.streaming import loads, quality_monitor, totals
 from vendamart.streaming.feeds import Feed
@@ -54,7 +59,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("vendamart").setLevel(logging.INFO)
     spark = build_session(dict(setting.split("=", 1) for setting in options.conf))
     warehouse = Warehouse(spark, options.warehouse)
-    if options.run not in (_full_load, _load, _follow, _match_payments) and not warehouse.exists():
+    if options.needs_data and not warehouse.exists():
         parser.error(f"nothing has been loaded into {warehouse.root}")
     for title, rows in options.run(warehouse, options).items():
         print(title)
@@ -72,6 +77,18 @@ def _load(warehouse: Warehouse, options: Namespace) -> Tables:
     return {"Stored, valid and loaded": load_summary(warehouse)}
 
 
+def _inspect(warehouse: Warehouse, options: Namespace) -> Tables:
+    """Count a complete delivery's constraint violations and quarantine the rows a load rejects."""
+    sources = _delivery(warehouse, options.sources)
+    if missing := [name for name in BUSINESS_TABLES if name not in sources]:
+        raise FileNotFoundError(f"{options.sources} lacks the sources {missing}")
+    rejected = warehouse.full_refresh(QUARANTINE, rejected_rows(sources))
+    return {
+        "Constraint violations": check_constraints(sources),
+        "Quarantined rows": rejected.groupBy("table_name", "reason").count(),
+    }
+
+
 def _backfill(warehouse: Warehouse, options: Namespace) -> Tables:
     """Take in late rows and repair the fact rows of the orders they touch."""
     return {"Fact before and after": backfill(warehouse, _delivery(warehouse, options.sources))}
@@ -108,9 +125,18 @@ def _summaries(warehouse: Warehouse, _options: Namespace) -> Tables:
 
 
 def _quality(warehouse: Warehouse, _options: Namespace) -> Tables:
-    """Report on the reconciled layer, and replace the quality log by fresh checks."""
-    layer = warehouse.reconciled()
-    return {"Report": dq_report(layer), "Quality log": log_quality_metrics(warehouse, layer)}
+    """Replace the quality log by fresh checks, and report on both layers."""
+    layer, star = warehouse.reconciled(), StoredStar(warehouse.star())
+    log, today = log_quality_metrics(warehouse, layer), utc_now().date()
+    return {
+        "Report": dq_report(layer),
+        "Quality log": log,
+        "Scores": dq_log_overview(log, today),
+        "Scores by check": dq_log_by_check(log, today),
+        "Best tables": dq_top_tables(log),
+        "Zip prefixes": geography_reconciliation(layer["geolocation"], star.dimension("geography")),
+        "Geography coverage": geography_coverage(star),
+    }
 
 
 def _reports(warehouse: Warehouse, options: Namespace) -> Tables:
@@ -161,17 +187,22 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="vendamart")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, needs_data: bool = True) -> argparse.ArgumentParser:
         arguments = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        arguments.set_defaults(run=run)
+        arguments.set_defaults(run=run, needs_data=needs_data)
         arguments.add_argument("warehouse", help="root folder of the stored tables")
         arguments.add_argument(
             "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
         )
         return arguments
 
-    for name, run in (("full-load", _full_load), ("load", _load), ("backfill", _backfill)):
-        command(name, run).add_argument("sources", help="folder of exports")
+    for delivery in (
+        command("full-load", _full_load, needs_data=False),
+        command("load", _load, needs_data=False),
+        command("inspect", _inspect, needs_data=False),
+        command("backfill", _backfill),
+    ):
+        delivery.add_argument("sources", help="folder of exports")
     command("refresh", _refresh)
     command("enrich", _enrich)
     command("compact", _compact)
@@ -180,10 +211,10 @@ def _parser() -> argparse.ArgumentParser:
     command("reports", _reports).add_argument("names", nargs="*", choices=REPORTS)
     command("analyze", _analyze).add_argument("names", nargs="+", choices=ANALYSES)
     command("sql", _sql).add_argument("statement")
-    follow = command("follow", _follow)
+    follow = command("follow", _follow, needs_data=False)
     follow.add_argument("job", choices=STREAMS)
     follow.add_argument("folder")
-    matching = command("match-payments", _match_payments)
+    matching = command("match-payments", _match_payments, needs_data=False)
     matching.add_argument("orders")
     matching.add_argument("payments")
     for stream in (follow, matching):

@@ -36,9 +36,9 @@ BACKFILL = "Backfill late rows"
 def backfill(warehouse: Warehouse, late_sources: Tables) -> DataFrame:
     """Take in late rows and bring the fact to the sales that a full refresh would give.
 
-    Every reconciled row stored since the last completed refresh or backfill counts as late, so a
-    stopped backfill is finished by the next one. Other orders keep their rows and keys. Returns
-    rows and revenue before and after, by purchase month.
+    Every reconciled row stored since the fact was last complete counts as late, so a stopped
+    backfill is finished by the next one. Other orders keep their rows and keys. Returns rows and
+    revenue before and after, by purchase month.
     """
     fact = warehouse.table(FACT_SALES)
     before = fact.read()
@@ -47,7 +47,7 @@ def backfill(warehouse: Warehouse, late_sources: Tables) -> DataFrame:
         layer = warehouse.reconciled()
         replace_dimensions(warehouse, layer)
         affected, found = materialize_measured(
-            _affected_orders(layer, before, _last_in_step(warehouse))
+            _affected_orders(layer, before, _last_in_step(warehouse, before))
         )
         if found["rows"]:
             _replace_sales(warehouse, layer, affected)
@@ -67,11 +67,12 @@ def _take_in(warehouse: Warehouse, sources: Tables) -> None:
     run_together(warehouse.spark, merge, late)
 
 
-def _last_in_step(warehouse: Warehouse) -> datetime | None:
-    """When the fact last matched the reconciled layer in full."""
+def _last_in_step(warehouse: Warehouse, fact: DataFrame) -> datetime | None:
+    """When the fact last matched the reconciled layer: a refresh, a backfill or its first load."""
     runs = warehouse.table(PROCESS_LOG).read()
     complete = F.col("process_name").isin(STAR_REFRESH, BACKFILL) & (F.col("status") == COMPLETED)
-    return high_water_mark(runs.where(complete), "start_timestamp")
+    rebuilt = high_water_mark(runs.where(complete), "start_timestamp")
+    return rebuilt or fact.agg(F.min("created_date")).first()[0]
 
 
 def _affected_orders(layer: Tables, fact: DataFrame, since: datetime | None) -> DataFrame:

@@ -11,7 +11,6 @@ from vendamart.model.spec import Field, TableSpec
 from vendamart.model.star import FACT_SALES_ITEMS, STAR
 from vendamart.model.summaries import SUMMARIES
 from vendamart.runtime import run_together, scratch_folder
-from vendamart.storage.files import find_files
 from vendamart.storage.status import new_rows
 from vendamart.storage.table import Table
 from vendamart.tables import LazyTables, Tables
@@ -33,7 +32,7 @@ class Warehouse:
 
     def exists(self) -> bool:
         """Whether anything has been loaded into the reconciled layer."""
-        return bool(find_files(self.spark, self.root, "rdl"))
+        return any(self.table(spec).is_written() for spec in RECONCILED.values())
 
     def table(self, spec: TableSpec) -> Table:
         """A declared table; one that was never written reads as empty."""
