@@ -90,12 +90,14 @@ def test_categories_share_a_main_category_even_without_a_translation(spark):
         "cestos_de_barco": "boat_baskets",
         "cestos_de_feira": "fairground_baskets",
         "MANTAS_DE_BARCO": "boat_blankets",
+        "cata_ventos": "wind_spinners",
     }
     expected = {
         "cestos_de_barco": ("baskets", "boat_baskets"),
         "Cestos_de_barco": ("baskets", "boat_baskets"),
         "cestos_de_ateliê": ("baskets", "cestos_de_atelie"),
         "mantas_de_barco": ("blankets", "boat_blankets"),
+        "cata_ventos": ("wind_spinners", "wind_spinners"),
         "sinos": ("sinos", "sinos"),
         " ": ("uncategorized", "uncategorized"),
         None: ("uncategorized", "uncategorized"),

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from vendamart.functions.numbers import mean
 from vendamart.functions.text import folded
-from vendamart.operators.dedupe import dedupe_keep_first
+from vendamart.operators.dedupe import dedupe_keep_first, dedupe_keep_last
 from vendamart.operators.joins import skew_join
+from vendamart.runtime import materialize
 from vendamart.tables import Tables
 
 UNCATEGORIZED = "uncategorized"
@@ -70,16 +71,23 @@ def _noun() -> Column:
 
 
 def _english_nouns(names: DataFrame) -> DataFrame:
-    """Per noun, the English word that is frequent in its translations and rare in the others."""
+    """Per noun, the English word that is frequent in its translations and rare in the others.
+
+    Words that do equally well are all kept, in their usual order, as nothing tells them apart.
+    """
+    words = F.posexplode(F.split("english", "_")).alias("place", "word")
     uses = (
-        names.select(_noun().alias("noun"), F.explode(F.split("english", "_")).alias("word"))
+        names.select(_noun().alias("noun"), words)
         .groupBy("noun", "word")
-        .agg(F.count("*").alias("with_noun"))
+        .agg(F.count("*").alias("with_noun"), F.min("place").alias("place"))
     )
     overall = uses.groupBy("word").agg(F.sum("with_noun").alias("overall"))
-    best_first = ["-with_noun * with_noun / overall", "word"]
-    best = dedupe_keep_first(uses.join(overall, "word"), ["noun"], best_first)
-    return best.select("noun", "word")
+    equals = (
+        uses.join(overall, "word")
+        .groupBy("noun", F.expr("with_noun * with_noun / overall AS score"))
+        .agg(F.expr("array_join(sort_array(collect_list(struct(place, word))).word, '_') AS word"))
+    )
+    return dedupe_keep_last(equals, ["noun"], ["score"]).select("noun", "word")
 
 
 class CostAssumptions(NamedTuple):
@@ -97,29 +105,11 @@ def item_profit_estimate(layer: Tables, costs: CostAssumptions = CostAssumptions
     positive freight of the product's weight and size class, and the freight charged is income. An
     item with a missing or negative amount gets no estimate.
     """
-    classes = layer["products"].selectExpr(
-        "product_id", "concat(rdl_weight_category, '/', rdl_size_category) AS parcel_class"
-    )
-    items = layer["order_items"]
-    by_product = skew_join(
-        items.groupBy("product_id").agg(
-            mean(_if_positive("price")).alias("usual_price"),
-            F.sum(_if_positive("freight_value")).alias("freight"),
-            F.count(_if_positive("freight_value")).alias("parcels"),
-        ),
-        classes,
-        "product_id",
-        "left",
-    )
-    by_class = by_product.groupBy("parcel_class").agg(
-        F.expr("try_divide(double(sum(freight)), sum(parcels)) AS usual_freight")
-    )
-    usual = skew_join(by_product, by_class, "parcel_class", "left")
 
     def money(amount: Column) -> Column:
         return F.when(F.expr("price >= 0 AND freight_value >= 0"), amount).cast("decimal(12,2)")
 
-    costed = skew_join(items, usual, "product_id", "left").select(
+    costed = skew_join(layer["order_items"], _usual_amounts(layer), "product_id", "left").select(
         "order_id",
         "order_item_id",
         "product_id",
@@ -133,5 +123,23 @@ def item_profit_estimate(layer: Tables, costs: CostAssumptions = CostAssumptions
     return costed.withColumn("rdl_item_profit_estimate", profit.cast("decimal(12,2)"))
 
 
+def _usual_amounts(layer: Tables) -> DataFrame:
+    """Each product's `usual_price`, and the `usual_freight` of its weight and size class."""
+    classes = layer["products"].selectExpr(
+        "product_id", "concat(rdl_weight_category, '/', rdl_size_category) AS parcel_class"
+    )
+    items = layer["order_items"]
+    sold = items.groupBy("product_id").agg(
+        mean(_if_positive("price")).alias("usual_price"),
+        F.sum(_if_positive("freight_value")).alias("freight"),
+        F.count(_if_positive("freight_value")).alias("parcels"),
+    )
+    by_product = materialize(sold.join(classes, "product_id", "left"))
+    by_class = by_product.groupBy("parcel_class").agg(
+        F.expr("try_divide(double(sum(freight)), sum(parcels)) AS usual_freight")
+    )
+    return skew_join(by_product, by_class, "parcel_class", "left")
+
+
 def _if_positive(amount: str) -> Column:
     return F.when(F.col(amount) > 0, F.col(amount))

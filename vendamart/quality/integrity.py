@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vendamart.operators.joins import orphans, stacked
@@ -28,6 +28,10 @@ class BusinessRule(NamedTuple):
     table: str
     faults: Mapping[str, str]
 
+    @property
+    def broken(self) -> Column:
+        return F.expr(" OR ".join(self.faults.values()))
+
 
 ORDER_CUSTOMER = Link("Orders without customers", "orders", "customers", "customer_id")
 ITEM_PRODUCT = Link("Order items without products", "order_items", "products", "product_id")
@@ -71,7 +75,7 @@ def business_rule_violations(
 
     def violations(rule: BusinessRule) -> DataFrame:
         at_fault = [F.when(F.expr(fault), column) for column, fault in rule.faults.items()]
-        offenders = layer[rule.table].where(" OR ".join(rule.faults.values()))
+        offenders = layer[rule.table].where(rule.broken)
         return offenders.select(
             F.lit(rule.name).alias("check_name"),
             "source_row",

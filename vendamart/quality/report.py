@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vendamart.functions.numbers import percentage
 from vendamart.functions.times import moment, utc_now
-from vendamart.operators.joins import stacked
-from vendamart.quality.completeness import column_completeness
+from vendamart.operators.joins import flag_present, stacked
 from vendamart.quality.integrity import (
     BUSINESS_RULES,
     ITEM_PRODUCT,
     ORDER_CUSTOMER,
-    business_rule_violations,
-    orphan_rows,
+    BusinessRule,
+    Link,
 )
 from vendamart.tables import Tables
 
@@ -29,40 +29,46 @@ ESSENTIAL_COLUMNS = {
 }
 
 
-def dq_report(layer: Tables, as_of: datetime | None = None) -> DataFrame:
-    """Completeness scores and counts of broken links and rules, stamped with the run time."""
-    completeness = column_completeness(layer, ESSENTIAL_COLUMNS).selectExpr(
-        "'completeness' AS section",
-        "concat(table_name, '.', column_name) AS check_name",
-        "completeness AS score",
-        "bigint(NULL) AS failed_records",
+def dq_report(
+    layer: Tables,
+    as_of: datetime | None = None,
+    columns: Mapping[str, Sequence[str]] = ESSENTIAL_COLUMNS,
+    links: Sequence[Link] = (ORDER_CUSTOMER, ITEM_PRODUCT),
+    rules: Sequence[BusinessRule] = BUSINESS_RULES,
+) -> DataFrame:
+    """How full `columns` are and how many rows break `links` and `rules`, stamped with the time.
+
+    All findings about a table come from one pass over it.
+    """
+    tables: dict[str, DataFrame] = {}
+    findings = defaultdict(list)
+    for table, names in columns.items():
+        for name in names:
+            score = percentage(F.count(name), F.count("*"))
+            findings[table].append(_finding("completeness", f"{table}.{name}", score=score))
+    for link in links:
+        rows, flag = tables.get(link.child, layer[link.child]), f"in_{link.parent}"
+        tables[link.child] = flag_present(rows, layer[link.parent], link.column, flag)
+        orphaned = F.count_if(~F.col(flag))
+        findings[link.child].append(_finding("consistency", link.name, failed=orphaned))
+    for rule in rules:
+        findings[rule.table].append(_finding("accuracy", rule.name, failed=F.count_if(rule.broken)))
+
+    report = stacked(
+        tables.get(table, layer[table]).agg(F.array(*found).alias("findings"))
+        for table, found in findings.items()
     )
-    report = stacked([completeness, dq_referential(layer), dq_business_rules(layer)])
-    return report.withColumn("report_timestamp", moment(as_of or utc_now()))
+    return report.select(F.inline("findings"), moment(as_of or utc_now()).alias("report_timestamp"))
 
 
-def dq_referential(layer: Tables) -> DataFrame:
-    """How many orders lack their customer, and how many items their product."""
-    return stacked(
-        _failures("consistency", link.name, orphan_rows(layer, [link]))
-        for link in (ORDER_CUSTOMER, ITEM_PRODUCT)
-    )
-
-
-def dq_business_rules(layer: Tables) -> DataFrame:
-    """How many rows break each business rule."""
-    return stacked(
-        _failures("accuracy", rule.name, business_rule_violations(layer, [rule]))
-        for rule in BUSINESS_RULES
-    )
-
-
-def _failures(section: str, check_name: str, failing: DataFrame) -> DataFrame:
-    return failing.agg(
+def _finding(
+    section: str, check_name: str, score: Column | None = None, failed: Column | None = None
+) -> Column:
+    return F.struct(
         F.lit(section).alias("section"),
         F.lit(check_name).alias("check_name"),
-        F.lit(None).cast("double").alias("score"),
-        F.count("*").alias("failed_records"),
+        F.lit(score).cast("double").alias("score"),
+        F.lit(failed).cast("bigint").alias("failed_records"),
     )
 
 
