@@ -1,4 +1,4 @@
-"""Repair the stored fact after late rows, at the cost of the orders they touch."""
+"""Repair the stored fact after late rows, rebuilding only the sales of the orders they touch."""
 
 from __future__ import annotations
 
