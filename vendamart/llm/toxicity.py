@@ -11,6 +11,7 @@ Learning reads a bounded sample. Scoring reads every document where it lies, wit
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -42,8 +43,8 @@ _OPENS_QUOTE = regex.compile(r"""^\W*(?:["'“‘„].*\w|«)""")
 _CLOSES_QUOTE = regex.compile(r"""(?:["'”’“]|»)[.,;:!?)]*$""")
 _CUE_WORDS = 3
 _SLICE_BYTES = 2**23
-# A term is at least this many times likelier in a toxic document than in a clean one.
-_LEAST_RATIO = 20
+# A term is in so many toxic documents at least, and so many times likelier there than in clean ones.
+_LEAST_DOCUMENTS, _LEAST_RATIO = 3, 20
 _HITS = pa.list_(
     pa.struct(
         [("at", pa.int64()), ("term", pa.string()), ("edits", pa.int64()), ("worth", pa.float64())]
@@ -60,7 +61,7 @@ class ToxicityModel:
 
     terms: Mapping[str, float]
     harmless: frozenset[str] = frozenset()
-    curve: tuple[float, float, float] = (-3.0, 4.0, -0.5)
+    curve: tuple[float, float, float] = (-2.5, 4.0, -1.5)
 
 
 def fit_toxicity(
@@ -139,9 +140,9 @@ def _lexicon(
     toxic, clean = F.col(f"{fold}_toxic"), F.col(f"{fold}_clean")
     clean_rate = (clean + 0.5) / (sizes[f"{fold}_clean"] + 1)
     rated = counts.withColumn("ratio", toxic / max(sizes[f"{fold}_toxic"], 1) / clean_rate)
-    strong = rated.where((toxic > 1) & (F.col("ratio") >= _LEAST_RATIO)).select("word", "ratio")
+    strong = rated.where((toxic >= _LEAST_DOCUMENTS) & (F.col("ratio") >= _LEAST_RATIO))
     strongest = strong.orderBy(F.desc("ratio"), "word").limit(max_terms).collect()
-    terms = {word: math.log10(ratio / 10) for word, ratio in strongest}
+    terms = {term.word: math.log10(term.ratio / 10) for term in strongest}
     common = rated.where(clean > toxic).orderBy(clean.desc(), "word").select("word")
     lexicon = FuzzyLexicon(terms)
     words = common.limit(max_harmless).toArrow()["word"].to_pylist()
@@ -170,11 +171,12 @@ def _fit_curve(observed: np.ndarray, prior: np.ndarray) -> tuple[float, ...]:
 
 def _with_hits(texts: DataFrame, model: ToxicityModel) -> DataFrame:
     """Replace the column `text` by `n_words` and `hits`."""
-    lexicon = FuzzyLexicon(model.terms)
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon = FuzzyLexicon(model.terms)
+        look_alikes = Counter(match[1] for match in map(lexicon.match, model.harmless) if match)
         for batch in slices(batches, _SLICE_BYTES):
-            n_words, hits = _find_hits(batch["text"], model, lexicon)
+            n_words, hits = _find_hits(batch["text"], model, lexicon, look_alikes)
             others = batch.drop_columns("text")
             yield others.append_column("n_words", n_words).append_column("hits", hits)
 
@@ -186,9 +188,12 @@ def _with_hits(texts: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _find_hits(
-    texts: pa.Array, model: ToxicityModel, lexicon: FuzzyLexicon
+    texts: pa.Array, model: ToxicityModel, lexicon: FuzzyLexicon, look_alikes: Counter[str]
 ) -> tuple[pa.Array, pa.Array]:
-    """Run each distinct word through the automaton once, then weigh each occurrence."""
+    """Run each distinct word through the automaton once, then weigh each occurrence.
+
+    The more harmless look-alikes a term has, the likelier it is that an unknown one is harmless too.
+    """
     words, occurrences, bounds = distinct_words(texts)
     matches: dict[int, list[tuple[int, str]]] = {}
     for number, word in enumerate(map(str.lower, words)):
@@ -203,7 +208,7 @@ def _find_hits(
         stop = min(place + CONTEXT_WORDS + 1, bounds[row + 1])
         context = _context_score([words[n] for n in occurrences[first:stop]], place - first)
         for edits, term in matches[occurrences[place]]:
-            worth = model.terms[term] * PER_EDIT**edits * context
+            worth = model.terms[term] * (PER_EDIT / (1 + look_alikes[term])) ** edits * context
             hits[row].append((place - bounds[row], term, edits, worth))
     return pa.array(np.diff(bounds), pa.int64()), pa.array(hits, _HITS)
 
