@@ -110,7 +110,7 @@ def _targets(strata: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame
     filling = Window.orderBy(cap / F.col("weight"), "origin")
     everyone = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before = filling.rowsBetween(Window.unboundedPreceding, -1)
-    from_here = filling.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    from_here = Window.orderBy(F.desc(cap / F.col("weight")), F.desc("origin"))
     filled = F.coalesce(F.sum(F.when(F.col("weight").isNotNull(), cap)).over(before), F.lit(0))
     rest = F.sum("source_size").over(everyone) * float(recipe.share) - filled
     by_weight = F.coalesce(F.col("weight") * F.max("level").over(everyone), F.lit(0.0))
