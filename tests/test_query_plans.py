@@ -8,12 +8,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, executed_plan, rows_of, shop
+from tests.support import CLEAN_ROWS, assert_same_rows, executed_plan, rows_of, shop
 from vendamart.model.raw import LOOKUPS
 from vendamart.model.reconciled import RECONCILED
-from vendamart.operators import salting
 from vendamart.operators.dedupe import dedupe_keep_first
-from vendamart.operators.joins import skew_join
+from vendamart.operators.joins import skew_join, skew_left_join
 from vendamart.reconcile.layer import reconcile
 from vendamart.reports.over_time import sales_by_month
 from vendamart.reports.suite import REPORTS
@@ -56,19 +55,30 @@ def test_an_order_with_most_of_the_items_is_split_in_the_fact_join(spark):
     assert set(split_keys) == {"order_id", "product_id", "seller_id"}
 
 
-def test_a_hot_right_side_of_a_left_join_is_salted_without_changing_the_rows(spark, monkeypatch):
-    monkeypatch.setattr(salting, "UNSALTED_BYTES", 0)
-    monkeypatch.setattr(salting, "ROWS_PER_SALT", 2)
-    monkeypatch.setattr(salting, "MOST_SALTED_KEYS", 20)
-    orders = spark.range(1200).selectExpr("nullif(id % 1100, 7) AS key", "id AS payment")
-    reviews = spark.range(6000).selectExpr("nullif(if(id % 3 = 0, 0, id % 1000), 9) AS key", "id")
-    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        joined = salting.salted_left_join(orders, reviews, "key")
+def test_a_hot_right_side_of_a_left_join_is_split_without_changing_the_rows(spark):
+    orders = spark.range(1100).selectExpr("nullif(id, 7) AS key", "id AS payment")
+    reviews = spark.range(0, 60_000, numPartitions=16).selectExpr(
+        "nullif(if(id % 3 = 0, 0, id % 1000), 9) AS key", "md5(string(id)) AS review"
+    )
+    with settings(spark, AS_IF_LARGE):
+        joined = skew_left_join(orders, reviews, "key")
         rows = rows_of(joined.withColumn("task", F.spark_partition_id()))
     assert_same_rows([row[:-1] for row in rows], rows_of(orders.join(reviews, "key", "left")))
     assert max(Counter(row[-1] for row in rows).values()) < len(rows) / 20
 
 
+def test_an_order_with_most_of_the_reviews_is_split_in_the_fact_join(spark):
+    sources = shop(spark)
+    many = spark.range(0, 40_000, numPartitions=8).withColumns(
+        {name: F.lit(value) for name, value in CLEAN_ROWS["reviews"].items()}
+    )
+    numbered = many.withColumns({"source_row": many.id, "review_id": F.md5(many.id.cast("string"))})
+    with settings(spark, AS_IF_LARGE):
+        sales = DerivedStar(sources | {"reviews": materialize(numbered)}).sales()
+        tasks = Counter(task for task, _ in rows_of(sales, F.spark_partition_id(), "review_id"))
+    assert tasks.total() == 40_000 and max(tasks.values()) < 10_000
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_reports_need_no_broadcast_product_or_python(spark, sample_dir, name):
     with settings(spark, AS_IF_LARGE):

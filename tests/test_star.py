@@ -9,9 +9,9 @@ import pytest
 from tests.support import assert_same_rows, rows_of, run_sql, shop
 from vendamart.definitions import sql_definition
 from vendamart.model.star import DIMENSIONS
-from vendamart.operators import salting
 from vendamart.quality.constraints import verify_star
 from vendamart.reconcile.layer import reconcile
+from vendamart.runtime import settings
 from vendamart.star.fact import item_grain_rows
 from vendamart.star.store import rebuild_star
 from vendamart.star.views import DerivedStar, StoredStar
@@ -39,11 +39,11 @@ def test_fact_has_one_row_per_item_payment_and_review(spark, changes, expected_r
     assert DerivedStar(shop(spark, **changes)).sales().count() == expected_rows
 
 
-def test_salting_the_reviews_changes_no_sale(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(salting, "UNSALTED_BYTES", 0)
-    monkeypatch.setattr(salting, "ROWS_PER_SALT", 1)
+def test_shuffled_joins_give_the_same_sales_as_broadcast_ones(spark, odd_dir):
     columns, expected = run_sql(odd_dir, sql_definition("sales_rows"))
-    assert_same_rows(rows_of(DerivedStar.from_folder(spark, odd_dir).sales(), *columns), expected)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        sales = rows_of(DerivedStar.from_folder(spark, odd_dir).sales(), *columns)
+    assert_same_rows(sales, expected)
 
 
 def test_a_seller_of_unknown_state_ships_interstate(spark):

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _ROUTE = "_route"
-_KEY = "_key"
 
 
 def skew_join(
@@ -26,7 +25,7 @@ def skew_join(
     it, silently rules that out. Joining on a throwaway hash of the key as well gives the join
     shuffles of its own.
 
-    An inner join is split on either side, the other kinds only on the left; see `salted_left_join`.
+    An inner join is split on either side, the other kinds only on the left; see `skew_left_join`.
     Between sides that are both unique on the key, use a plain join.
     """
     keys = [on] if isinstance(on, str) else list(on)
@@ -37,6 +36,15 @@ def skew_join(
     return joined.drop(_ROUTE)
 
 
+def skew_left_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
+    """A left join whose hot keys are on the right, where Spark would not split them.
+
+    The matches come from an inner join, which it does split. `left` should hold each key once.
+    """
+    unmatched = left.join(right.select(on).distinct(), on, "left_anti")
+    return skew_join(left, right, on).unionByName(unmatched, allowMissingColumns=True)
+
+
 def present_in(rows: DataFrame, other: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `other`, which should hold each key once."""
     return skew_join(rows, other, on, "left_semi")
@@ -53,11 +61,14 @@ def absent_from(batch: DataFrame, history: DataFrame, keys: Sequence[str | Colum
     An anti join can broadcast only its right side. Narrowing the history to the batch's keys first
     lets a small batch be checked without shuffling the history.
     """
-    key = F.struct(*keys)
-    keyed = batch.withColumn(_KEY, key)
-    asked = keyed.select(_KEY).distinct()
-    known = present_in(history.select(key.alias(_KEY)), asked, _KEY).distinct()
-    return orphans(keyed, known, _KEY).drop(_KEY)
+    values = [F.col(key) if isinstance(key, str) else key for key in keys]
+
+    def matched(rows: DataFrame, others: DataFrame, side: str, how: str) -> DataFrame:
+        names = [f"_{side}_{number}" for number in range(len(values))]
+        same = [value.eqNullSafe(F.col(name)) for value, name in zip(values, names, strict=True)]
+        return rows.join(others.select(*values).toDF(*names).distinct(), same, how)
+
+    return matched(batch, matched(history, batch, "asked", "left_semi"), "known", "left_anti")
 
 
 def flag_present(child: DataFrame, parent: DataFrame, on: str, flag: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """The sales fact.
 
-Each dimension is joined at the narrowest grain that has its id: customers to orders, products and
-sellers to items. Orders, payments and reviews are combined first, so the items, by far the largest
-table, meet the order id in a single join and the multiplied rows are never shuffled to be built.
+Everything that belongs to an order as a whole is combined first. The items, by far the largest
+table, then meet the order id in a single join, which also drops those of orders that do not qualify
+or that a report filters out. Only the rest go on to the product and seller joins.
 """
 
 from __future__ import annotations
@@ -13,16 +13,17 @@ from pyspark.sql import functions as F
 from vendamart.functions.commerce import freight_percentage
 from vendamart.functions.geo import haversine_km
 from vendamart.functions.times import month_of
-from vendamart.model.raw import ORDER_CHILDREN
+from vendamart.model.raw import ORDER_CHILDREN, business_columns
 from vendamart.model.star import DIMENSIONS
 from vendamart.operators.dedupe import dedupe_keep_first, dedupe_keep_last
-from vendamart.operators.joins import present_in, skew_join
-from vendamart.operators.salting import salted_left_join
+from vendamart.operators.joins import present_in, skew_join, skew_left_join
 from vendamart.reconcile.orders import delivered_orders
 from vendamart.tables import LazyTables, Tables
 
 FREIGHT_PERCENTAGE_CAP = 999.99
 
+_PAYMENT = business_columns("payments")
+_REVIEW = ("order_id", "review_id", "review_score")
 _COORDINATES = ("customer_lat", "customer_lng", "seller_lat", "seller_lng")
 
 
@@ -37,7 +38,9 @@ def sales_rows(layer: Tables, dims: Tables) -> DataFrame:
     A row needs a valid customer and product, a known seller and a payment with a type. It carries
     the columns of those three dimensions and all measures.
     """
-    return _sales(layer, dims, _typed_payments(layer), layer["reviews"])
+    reviewed = skew_left_join(_orders(layer), layer["reviews"].selectExpr(*_REVIEW), "order_id")
+    payments = _typed_payments(layer).selectExpr(*_PAYMENT)
+    return order_lines(skew_join(_with_customer(reviewed, dims), payments, "order_id"), layer, dims)
 
 
 def item_grain_rows(layer: Tables, dims: Tables) -> DataFrame:
@@ -46,26 +49,29 @@ def item_grain_rows(layer: Tables, dims: Tables) -> DataFrame:
     reviews = dedupe_keep_last(
         layer["reviews"], ["order_id"], ["review_creation_date", "~source_row"]
     )
-    return _sales(layer, dims, payments, reviews)
+    # All three hold an order once, so plain joins can share one partitioning.
+    heads = (
+        _with_customer(_orders(layer), dims)
+        .join(payments.selectExpr(*_PAYMENT), "order_id")
+        .join(reviews.selectExpr(*_REVIEW), "order_id", "left")
+    )
+    return order_lines(heads, layer, dims)
 
 
 def sold_items(layer: Tables, dims: Tables) -> DataFrame:
     """Each item of `sales_rows` once, without payment and review columns."""
-    paid_ids = _typed_payments(layer).select("order_id").distinct()
-    paid = _orders(layer, dims).join(paid_ids, "order_id", "left_semi")
-    return sale_measures(skew_join(_items(layer, dims), paid, "order_id"))
+    paid = _typed_payments(layer).select("order_id").distinct()
+    heads = _with_customer(_orders(layer), dims).join(paid, "order_id", "left_semi")
+    return order_lines(heads, layer, dims)
 
 
-def order_lines(
-    orders: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame
-) -> DataFrame:
-    """Every combination of an order's items, payments and, if it has any, reviews."""
-    payments = payments.selectExpr(
-        "order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value"
-    )
-    reviews = reviews.selectExpr("order_id", "review_id", "review_score")
-    heads = salted_left_join(skew_join(orders, payments, "order_id"), reviews, "order_id")
-    return skew_join(items, heads, "order_id")
+def order_lines(heads: DataFrame, layer: Tables, dims: Tables) -> DataFrame:
+    """Each row of an order's `heads` with each of its items that has a product and a seller."""
+    needed = ("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
+    items = layer["order_items"].where("rdl_is_valid").selectExpr(*needed)
+    lines = skew_join(items, heads, "order_id")
+    lines = skew_join(lines, attributes(dims["dim_product"]), "product_id")
+    return sale_measures(skew_join(lines, _party(dims, "seller"), "seller_id"))
 
 
 def sale_measures(lines: DataFrame) -> DataFrame:
@@ -107,26 +113,18 @@ def of_orders(layer: Tables, orders: DataFrame) -> Tables:
     )
 
 
-def _sales(layer: Tables, dims: Tables, payments: DataFrame, reviews: DataFrame) -> DataFrame:
-    return sale_measures(order_lines(_orders(layer, dims), _items(layer, dims), payments, reviews))
-
-
-def _orders(layer: Tables, dims: Tables) -> DataFrame:
+def _orders(layer: Tables) -> DataFrame:
     purchase = F.col("order_purchase_timestamp")
-    orders = delivered_orders(layer["orders"]).select(
+    return delivered_orders(layer["orders"]).select(
         "order_id",
         "customer_id",
         purchase.cast("date").alias("order_date"),
         month_of(purchase).alias("order_month"),
     )
-    return skew_join(orders, _party(dims, "customer"), "customer_id")
 
 
-def _items(layer: Tables, dims: Tables) -> DataFrame:
-    needed = ("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
-    items = layer["order_items"].where("rdl_is_valid").selectExpr(*needed)
-    items = skew_join(items, attributes(dims["dim_product"]), "product_id")
-    return skew_join(items, _party(dims, "seller"), "seller_id")
+def _with_customer(orders: DataFrame, dims: Tables) -> DataFrame:
+    return skew_join(orders, _party(dims, "customer"), "customer_id")
 
 
 def _party(dims: Tables, role: str) -> DataFrame:
