@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -19,19 +20,33 @@ from vendamart.tables import Tables
 
 # A seller's record starts from this many imagined orders at the overall rate of lateness.
 PRIOR_ORDERS = 30
-# No route within Brazil is longer; a greater distance comes from a stray coordinate.
-LONGEST_ROUTE_KM = 4500
 PENALTY = 0.001
 
 
-def late_delivery_risk(layer: Tables, training_ends: datetime = TRAINING_ENDS) -> DataFrame:
+class PlausibleRanges(NamedTuple):
+    """Inputs are held to these ranges, so that one wild value cannot steer the fit.
+
+    No order is dropped. A longer route comes from a stray coordinate, and counts as unknown.
+    """
+
+    longest_route_km: float = 4500
+    promised_days: tuple[float, float] = (1, 120)
+    dispatch_days: tuple[float, float] = (0, 15)
+    freight: tuple[float, float] = (5, 200)
+
+
+def late_delivery_risk(
+    layer: Tables,
+    training_ends: datetime = TRAINING_ENDS,
+    ranges: PlausibleRanges = PlausibleRanges(),
+) -> DataFrame:
     """Each valid order's probability of being late, by logistic regression on earlier orders.
 
     It weighs the days promised and those allowed for dispatch, the route, the freight, and the past
     lateness of the order's sellers. Without late and punctual orders to learn from it is 0.5.
     """
     legs, seen = materialize_measured(
-        _legs(layer, training_ends),
+        _legs(layer, training_ends, ranges.longest_route_km),
         late=F.count_if(F.expr("is_training AND is_late")),
         punctual=F.count_if(F.expr("is_training AND NOT is_late")),
     )
@@ -48,16 +63,17 @@ def late_delivery_risk(layer: Tables, training_ends: datetime = TRAINING_ENDS) -
     )
     # In training, a seller's record leaves the order's own outcome out, or it would give it away.
     training = orders.where("is_training").select(
-        array_to_vector(F.array(*_features("record_of_others"))).alias("features"),
+        array_to_vector(F.array(*_features("record_of_others", ranges))).alias("features"),
         F.col("is_late").cast("double").alias("label"),
     )
     model = LogisticRegression(regParam=PENALTY, tol=1e-4).fit(training)
-    terms = (float(slope) * value for slope, value in zip(model.coefficients, _features("record")))
+    inputs = _features("record", ranges)
+    terms = (float(slope) * value for slope, value in zip(model.coefficients, inputs))
     probability = 1 / (1 + F.exp(-model.intercept - sum(terms)))
     return orders.select(*outcome, probability.alias("late_probability"))
 
 
-def _legs(layer: Tables, training_ends: datetime) -> DataFrame:
+def _legs(layer: Tables, training_ends: datetime, longest_route_km: float) -> DataFrame:
     """One row per order and seller, or one for an order without items."""
     purchase, estimate = F.col("order_purchase_timestamp"), F.col("order_estimated_delivery_date")
     orders = (
@@ -91,7 +107,7 @@ def _legs(layer: Tables, training_ends: datetime) -> DataFrame:
         "is_training",
         "promised_days",
         F.col("freight").cast("double"),
-        F.when(distance <= LONGEST_ROUTE_KM, distance).alias("distance_km"),
+        F.when(distance <= longest_route_km, distance).alias("distance_km"),
         F.expr("int(customer_state <> seller_state) AS crosses"),
         (seconds_between(purchase, F.col("due")) / 86400).alias("dispatch_days"),
     )
@@ -125,20 +141,20 @@ def _with_seller_records(legs: DataFrame, late_rate: float) -> DataFrame:
     )
 
 
-def _features(record: str) -> list[Column]:
-    """The model's inputs.
+def _features(record: str, ranges: PlausibleRanges) -> list[Column]:
+    """The model's inputs. A missing value takes a typical one."""
+
+    def held(value: str, bounds: tuple[float, float]) -> str:
+        return f"least(greatest({value}, double('{bounds[0]}')), double('{bounds[1]}'))"
 
-    A missing value takes a typical one, and each is clipped to a plausible range so that one wild
-    value cannot steer the fit.
-    """
     features = (
-        "ln(least(greatest(promised_days, 1), 120))",
+        f"ln({held('promised_days', ranges.promised_days)})",
         "sqrt(coalesce(distance_km, 0))",
         "coalesce(distance_km, 0)",
         "distance_km IS NULL",
         "coalesce(crosses, 1)",
-        "least(greatest(coalesce(dispatch_days, 5), 0), 15)",
-        "ln(least(greatest(coalesce(freight, 20), 5), 200))",
+        held("coalesce(dispatch_days, 5)", ranges.dispatch_days),
+        f"ln({held('coalesce(freight, 20)', ranges.freight)})",
         f"coalesce({record}, 0)",
     )
     return [F.expr(feature).cast("double") for feature in features]
