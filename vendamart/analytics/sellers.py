@@ -39,9 +39,11 @@ def seller_activity(layer: Tables, as_of: date | None = None, recent_days: int =
     """Class each seller by its orders in the `recent_days` up to `as_of`.
 
     A seller is `new` if its first order falls in that period, `active` if a later one does, and
-    else `inactive`. Without `as_of`, the period ends on the last purchase day of any order.
+    else `inactive`. Only valid orders count, and none that claims a purchase after it landed.
+    Without `as_of`, the period ends on the last purchase day of those.
     """
-    days = layer["orders"].select("order_id", F.to_date("order_purchase_timestamp").alias("day"))
+    credible = layer["orders"].where("rdl_is_valid AND order_purchase_timestamp <= landed_at")
+    days = credible.select("order_id", F.to_date("order_purchase_timestamp").alias("day"))
     last_day = F.lit(as_of or days.agg(F.max("day")).first()[0]).cast("date")
     spans = (
         skew_join(layer["order_items"], days.where(F.col("day") <= last_day), "order_id")
