@@ -5,7 +5,10 @@ from __future__ import annotations
 import json
 from datetime import datetime
 
+import pytest
+
 from tests.support import rows_of, shop
+from vendamart.model.logs import PROCESS_LOG, QUALITY_LOG
 from vendamart.quality.metrics import CHECKS, DQ_DELIVERY_ACCURACY, Check, log_quality_metrics
 from vendamart.quality.report import dq_report
 from vendamart.reconcile.layer import reconcile
@@ -26,6 +29,12 @@ def test_a_failing_check_does_not_stop_the_others_of_its_table(spark, warehouse,
     log = log_quality_metrics(warehouse, reconcile(shop(spark)), [broken, *CHECKS])
     assert log.count() == len(CHECKS)
     assert "timeliness check of orders failed" in caplog.text
+    failed = warehouse.table(PROCESS_LOG).read().where("status = 'failed'")
+    assert rows_of(failed, "process_name") == [("Check timeliness of rdl.orders",)]
+
+    with pytest.raises(RuntimeError, match="No quality check could run"):
+        log_quality_metrics(warehouse, {})
+    assert warehouse.table(QUALITY_LOG).read().count() == len(CHECKS)
 
 
 def test_a_delivery_without_purchase_time_is_neither_valid_nor_invalid(spark, warehouse):
