@@ -13,6 +13,7 @@ import pytest
 
 from tests.odd_tables import odd_tables
 from tests.support import assert_same_rows, rows_of, shop, source, source_records, write_parquet
+from vendamart.model.logs import PROCESS_LOG
 from vendamart.model.raw import SOURCES
 from vendamart.model.reconciled import STATUS
 from vendamart.plans.validated_load import run_validated_load
@@ -21,7 +22,7 @@ from vendamart.sources.parquet_exports import read_exports
 from vendamart.star.views import StoredStar
 from vendamart.storage.table import Table
 from vendamart.streaming import loads, payment_match, quality_monitor, totals
-from vendamart.streaming.feeds import Feed
+from vendamart.streaming.feeds import Feed, watch
 
 
 @pytest.fixture
@@ -152,8 +153,14 @@ def test_payments_match_within_thirty_days_and_old_rows_are_forgotten(warehouse,
         query = payment_match.stream_payment_matches(
             warehouse, land("orders", order_file), land("payments", payment_file), splits=2
         )
-        query.awaitTermination()
+        assert watch(warehouse, query) == 0
     matches = rows_of(payment_match.payment_matches(warehouse), "order_row", "payment_row")
     assert_same_rows(matches, itertools.product((1, 2), (2, 3, 4)))
     # Only the two last rows are still kept, each once per split.
     assert query.lastProgress.stateOperators[0].numRowsTotal == 2 * 2
+
+    too_late = payment_match.stream_payment_matches(
+        warehouse, land("orders", []), land("payments", payments[:1]), splits=2
+    )
+    assert watch(warehouse, too_late) == 2
+    assert rows_of(warehouse.table(PROCESS_LOG).read(), "records_rejected") == [(2,)]

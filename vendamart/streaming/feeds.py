@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -10,9 +11,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from vendamart.model.raw import SOURCES
 from vendamart.runtime import settings
+from vendamart.storage.logs import ProcessLog
 from vendamart.storage.warehouse import Warehouse
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_WATCH_SECONDS = 5
+
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -54,3 +59,21 @@ def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, str], None])
         handle(batch, f"{query}/{number}")
 
     return stream.writeStream.foreachBatch(labelled)
+
+
+def watch(warehouse: Warehouse, query: StreamingQuery) -> int:
+    """Wait for a job to end, and return how many rows its watermark dropped as too late.
+
+    Each batch that drops any is warned about and entered in the process log, with them as rejected.
+    """
+    dropped, last_batch, has_ended = 0, -1, False
+    while not has_ended:
+        has_ended = query.awaitTermination(_WATCH_SECONDS)
+        for progress in query.recentProgress:
+            late = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+            if late and progress.batchId > last_batch:
+                dropped, last_batch = dropped + late, progress.batchId
+                logger.warning("Batch %d dropped %d rows that came too late", last_batch, late)
+                with ProcessLog(warehouse) as log, log.step("Drop late rows") as step:
+                    step.records_processed, step.records_rejected = progress.numInputRows, late
+    return dropped

@@ -40,7 +40,8 @@ def stream_payment_matches(
     """Append each pair of an order row and a payment row that land at most `within_days` apart.
 
     Files must arrive in `landed_at` order, give or take `disorder`. Watermarks then evict rows
-    that can no longer match, and Spark's file sink stores each match exactly once.
+    that can no longer match, and Spark's file sink stores each match exactly once. A row that comes
+    later than that is dropped; `feeds.watch` reports it, once for each split.
 
     A stateful join cannot adapt to skew, so each order id is spread over `splits` by `splits`
     tasks, at the price of keeping every row `splits` times. Keep `splits` across restarts.

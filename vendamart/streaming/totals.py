@@ -14,13 +14,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vendamart.functions.numbers import MONEY_TOTAL
 from vendamart.functions.times import parse_timestamp, utc_now
+from vendamart.model.raw import ORDER_CHILDREN
 from vendamart.model.reconciled import RECONCILED
 from vendamart.model.spec import Field, TableSpec
 from vendamart.model.summaries import CATEGORY_PERFORMANCE
 from vendamart.operators.dedupe import dedupe_keep_first
+from vendamart.operators.joins import absent_from
 from vendamart.reconcile.keys import has_key
 from vendamart.reconcile.orders import reconcile_order_items
-from vendamart.runtime import materialize
+from vendamart.runtime import materialize, materialize_measured
 from vendamart.star.fact import of_orders, sales_rows
 from vendamart.star.summaries import category_sums, rated_categories
 from vendamart.storage.status import stamp_load_metadata
@@ -118,9 +120,15 @@ def stream_category_totals(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
 def add_category_sales(warehouse: Warehouse, raw_items: DataFrame, label: str) -> None:
     """The work of `stream_category_totals` on one batch."""
     items = warehouse.table(RECONCILED["order_items"])
-    fresh = materialize(items.unseen(reconcile_order_items(raw_items)))
-    their_orders = fresh.select("order_id").distinct()
-    layer = {**of_orders(warehouse.reconciled(), their_orders), "order_items": fresh}
+    batch, ids = materialize_measured(
+        reconcile_order_items(raw_items), lowest=F.min("order_id"), highest=F.max("order_id")
+    )
+    # These tables are stored in order of the id, so Parquet skips what lies outside the batch's.
+    in_range = F.col("order_id").between(ids["lowest"], ids["highest"])
+    stored = warehouse.reconciled()
+    nearby = {name: stored[name].where(in_range) for name in ("orders", *ORDER_CHILDREN)}
+    fresh = materialize(absent_from(batch, nearby["order_items"], items.spec.key))
+    layer = {**of_orders(nearby, fresh.select("order_id").distinct()), "order_items": fresh}
     share = sales_rows(layer, warehouse.star()).groupBy(*CATEGORY_TOTALS.key).agg(*category_sums())
     add_to_totals(warehouse.table(CATEGORY_TOTALS), share, label)
     items.append(stamp_load_metadata(fresh, utc_now()))
