@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_rows, rows_of, run_sql, source_records
@@ -12,11 +13,14 @@ from vendamart.cli import main
 from vendamart.definitions import sql_definition
 from vendamart.model.logs import QUALITY_LOG
 from vendamart.model.raw import SOURCES, business_columns
+from vendamart.model.star import STAR
 from vendamart.model.summaries import SUMMARIES
 from vendamart.plans.analyses import ANALYSES, run_analyses
+from vendamart.quality.key_audit import KEY_FINDINGS
 from vendamart.reconcile.quarantine import QUARANTINE
 from vendamart.reports.suite import REPORTS, run_reports
 from vendamart.star.summaries import refresh_materialized
+from vendamart.storage.warehouse import LAYER_TABLES
 
 
 def export(folder: Path, **changes) -> str:
@@ -34,7 +38,7 @@ def test_a_trusted_load_replaces_tables_logs_and_summaries(warehouse, tmp_path,
     old = export(tmp_path / "old", sellers=[{"seller_id": "gone"}])
     new = export(tmp_path / "new", customers=[{"customer_state": "zz"}])
     for sources in (old, new):
-        main(["full-load", warehouse.root, sources])
+        main(["full-load", warehouse.root, sources, "--line-breaks", "reviews"])
     assert rows_of(warehouse.star()["dim_seller"], "seller_id") == [("s1",)]
     assert warehouse.table(QUALITY_LOG).read().count() == 11
     summaries = {name: warehouse.table(spec).read() for name, spec in SUMMARIES.items()}
@@ -48,6 +52,13 @@ def test_a_trusted_load_replaces_tables_logs_and_summaries(warehouse, tmp_path,
     main(["sql", warehouse.root, statement])
     assert "Wednesday/delivered" in capsys.readouterr().out
 
+    # A second file whose fault shows only once its rows are read must leave every table as it was.
+    stored = [rows_of(warehouse.table(spec).read()) for spec in LAYER_TABLES]
+    Path(old, "z_sellers.csv").write_text("a,b,c,d\n1,2,3,4\n")
+    with pytest.raises(Exception, match="z_sellers"):
+        main(["full-load", warehouse.root, old])
+    assert [rows_of(warehouse.table(spec).read()) for spec in LAYER_TABLES] == stored
+
 
 def test_successive_plain_deliveries_get_distinct_keys(warehouse, tmp_path, capsys):
     main(["load", warehouse.root, export(tmp_path / "monday")])
@@ -60,6 +71,43 @@ def test_successive_plain_deliveries_get_distinct_keys(warehouse, tmp_path, caps
     assert "Vila Nova" in capsys.readouterr().out
 
 
+def test_loading_the_same_files_again_adds_no_order_without_an_id(warehouse, tmp_path):
+    sources = export(tmp_path / "plain files", orders=[{}, {"order_id": None}])
+    for _ in range(2):
+        main(["load", warehouse.root, sources])
+    assert warehouse.reconciled()["orders"].count() == 2
+
+
+def test_exports_and_audits_show_exactly_the_stored_rows(warehouse, tmp_path):
+    target = tmp_path / "export"
+    main(["load", warehouse.root, export(tmp_path / "csv")])
+    main(["export", warehouse.root, str(target)])
+    (order,) = pq.read_table(target / "rdl/orders").to_pylist()
+    assert order["rdl_processing_status"] == "processed"
+
+    fact, customers = (warehouse.table(STAR[name]) for name in ("fact_sales", "dim_customer"))
+    fact.append(fact.read().drop("sales_key").selectExpr("*", "-1 AS sales_key"))
+    customers.append(warehouse.spark.sql("SELECT -2 AS customer_key"))
+    main(["export", warehouse.root, str(target), "fact_sales"])
+    exported = [pq.read_table(file) for file in (target / "dw/fact_sales").rglob("*.parquet")]
+    assert sorted(key for part in exported for key in part["sales_key"].to_pylist()) == [-1, 1]
+    assert exported[0].column_names == fact.spec.columns
+    (earlier,) = target.glob("_earlier/*/dw/fact_sales")
+    assert pq.read_table(earlier).num_rows == 1
+
+    (tmp_path / "other/dw/dim_time").mkdir(parents=True)
+    with pytest.raises(FileExistsError):
+        main(["export", warehouse.root, str(tmp_path / "other")])
+
+    main(["audit", warehouse.root, "--output", str(tmp_path / "audit")])
+    audit = warehouse.spark.read.parquet(str(tmp_path / "audit/natural_keys")).where("NOT passed")
+    assert_same_rows(
+        rows_of(audit), [("fact_sales", 2, 0, 1, 1, False), ("dim_customer", 2, 1, 0, 0, False)]
+    )
+    findings = rows_of(warehouse.table(KEY_FINDINGS).read(), "surrogate_key", "finding")
+    assert sorted(findings) == [(-2, "null key"), (-1, "repeated key"), (1, "repeated key")]
+
+
 def test_answers_from_a_stored_warehouse_agree_with_their_definitions(warehouse, odd_dir):
     main(["load", warehouse.root, odd_dir])
     saved = {

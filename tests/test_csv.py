@@ -10,6 +10,7 @@ import re
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, rows_of, run_sql, values_of
 from vendamart.model.raw import business_columns, business_fields
@@ -35,7 +36,7 @@ def drops(spark, source: str, *contents: str | None):
 
 
 def random_reviews(rng: random.Random, count: int) -> list[list[str]]:
-    pieces = ["a", "é", "😊", ",", '"', '""', "\n", "\r\n", "\r", " ", "\\", "#", "NA"]
+    pieces = ["a", "é", "😊", ",", '"', '""', "\n", "\r\n", "\r", " ", "\\", "#", "NA", "\0"]
 
     def text() -> str:
         return "".join(rng.choices(pieces, k=rng.randrange(5)))
@@ -143,15 +144,16 @@ def test_exports_return_any_text_unchanged_and_in_file_order(spark, tmp_path, li
     assert reviews.where("landed_at IS NULL OR source_row IS NULL").count() == 0
 
 
-def test_split_files_are_numbered_by_name_and_position_after_a_given_row(spark, tmp_path):
+def test_split_files_are_numbered_by_name_and_position(spark, tmp_path):
     for name, ids in (("sellers_b.csv", range(10, 3000)), ("sellers_a.csv", range(10))):
         (tmp_path / name).write_text("\n".join([SELLER_HEADER, *[f"{n},01001,x,SP" for n in ids]]))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        read = read_sources(spark, str(tmp_path), ["sellers"], multiline=False, after_row=2**50)
+        read = read_sources(spark, str(tmp_path), ["sellers"], line_breaks=["reviews"])
+        assert len(set(rows_of(read["sellers"], F.spark_partition_id()))) > 8
         rows = rows_of(read["sellers"].orderBy("source_row"), "source_row", "seller_id")
     positions, ids = zip(*rows)
     assert list(ids) == [str(number) for number in range(3000)]
-    assert len(set(positions)) == 3000 and min(positions) > 2**50
+    assert len(set(positions)) == 3000
 
 
 def test_a_missing_source_or_column_is_an_error(spark, tmp_path):

@@ -17,13 +17,12 @@ from vendamart.plans import promotion
 from vendamart.plans.backfill import backfill
 from vendamart.plans.enrichment import enrich_layer
 from vendamart.plans.order_changes import CURRENT_ORDERS, orders_since_last_load, upsert_orders
-from vendamart.plans.promotion import Promoted, add_new_zips, promote_new_rows, settle_promoted
+from vendamart.plans.promotion import Promoted, add_new_zips, promote_new_rows, settle_stragglers
 from vendamart.plans.reconciled_load import load_delivery, load_reconciled, replace_layer
 from vendamart.plans.star_refresh import refresh_star
 from vendamart.plans.strict_load import load_attempts, load_with_retry
 from vendamart.plans.validated_load import VALIDATED_LOAD, run_validated_load
 from vendamart.quality.constraints import verify_star
-from vendamart.reconcile.layer import reconcile
 from vendamart.reconcile.orders import reconcile_orders
 from vendamart.sources.parquet_exports import read_exports
 from vendamart.star.views import StoredStar
@@ -75,24 +74,24 @@ def test_an_order_waits_for_its_payment_and_then_never_gains_rows(spark, warehou
     assert rows_of(warehouse.star()["dim_customer"]) == customers
 
 
-def test_settling_leaves_promotion_exactly_the_rows_of_waiting_orders(spark, warehouse):
+def test_a_promotion_leaves_the_next_one_exactly_the_rows_of_waiting_orders(spark, warehouse):
     both = [{}, {"order_id": "o2"}]
     run_validated_load(warehouse, shop(spark, orders=both, order_items=both))
-    assert set(settle_promoted(warehouse).values()) == {1}
     pending = {name: rows.count() for name, rows in warehouse.pending().items()}
     assert pending == dict.fromkeys(RECONCILED, 0) | {"orders": 1, "order_items": 1}
 
-    payment = source(spark, "payments", {"order_id": "o2"}, first_row=2)
-    run_validated_load(warehouse, {"payments": payment})
+    payments = source(spark, "payments", {"order_id": "o2"}, {"payment_sequential": 2}, first_row=2)
+    run_validated_load(warehouse, {"payments": payments})
     assert_same_rows(rows_of(fact(warehouse), "order_id"), [("o1",), ("o2",)])
     assert warehouse.reconciled()["order_items"].count() == 2
+    assert settle_stragglers(warehouse) == {"order_items": 0, "payments": 1, "reviews": 0}
 
 
 def test_a_load_stopped_before_marking_is_finished_without_doubling_a_sale(
     spark, warehouse, monkeypatch
 ):
     with monkeypatch.context() as patched:
-        patched.setattr(promotion, "mark_keys_processed", stop)
+        patched.setattr(promotion, "_mark_orders", stop)
         assert not run_validated_load(warehouse, shop(spark, reviews=[])).succeeded
     stored = rows_of(fact(warehouse))
     assert len(stored) == 1
@@ -136,9 +135,9 @@ def test_marking_takes_a_condition_and_by_default_takes_all_new_rows(spark, ware
     orders = warehouse.table(RECONCILED["orders"])
     before = rows_of(orders.read().drop(STATUS))
     delivered = F.col("order_status") == "delivered"
-    assert mark_processed(orders, delivered) == {"marked": 1, "still_new": 1}
-    assert mark_processed(orders, delivered) == {"marked": 0, "still_new": 1}
-    assert mark_processed(orders) == {"marked": 1, "still_new": 0}
+    assert mark_processed(orders, delivered) == {"matched": 1, "marked": 1, "still_new": 1}
+    assert mark_processed(orders, delivered) == {"matched": 1, "marked": 0, "still_new": 1}
+    assert mark_processed(orders) == {"matched": 1, "marked": 1, "still_new": 0}
     assert_same_rows(rows_of(orders.read().drop(STATUS)), before)
 
 
@@ -197,7 +196,7 @@ def test_strict_loads_refuse_retry_and_fail_independently(spark, warehouse):
 
 
 def load_by_refresh(warehouse, sources):
-    replace_layer(warehouse, reconcile(sources))
+    replace_layer(warehouse, sources)
     refresh_star(warehouse)
 
 

@@ -14,6 +14,7 @@ from tests.support import frame, rows_of
 from vendamart.model.spec import Field, TableSpec
 from vendamart.operators.keys import surrogate_keys
 from vendamart.runtime import scratch_folder
+from vendamart.storage.catalog import read_catalog
 from vendamart.storage.merge import Merged, merge_rows
 from vendamart.storage.table import Table
 from vendamart.storage.warehouse import Warehouse
@@ -55,6 +56,22 @@ def test_rows_are_fitted_to_the_declared_columns(spark, table):
     assert table.read().schema["sku"].metadata["comment"] == "The article"
 
 
+def test_an_empty_tables_declaration_is_read_from_storage_alone(spark, warehouse, table):
+    table.recreate()
+    catalog = read_catalog(Warehouse(spark, warehouse.root))
+    assert set(rows_of(catalog, "layer", "table_name", "table_comment")) == {
+        ("dw", "stock", "Goods on shelves")
+    }
+    assert [row[3:] for row in rows_of(catalog)] == [
+        (1, "sku", "string", True, "NULL", "The article"),
+        (2, "source_row", "bigint", False, "NULL", ""),
+        (3, "unit", "string", False, "'piece'", ""),
+        (4, "shelf", "int", False, "NULL", ""),
+    ]
+    table.append(goods(spark, ("a", 1)))
+    assert rows_of(read_catalog(warehouse)) == rows_of(catalog)
+
+
 def test_a_table_can_be_replaced_from_itself_while_old_frames_stay_readable(spark, table):
     table.append(goods(spark, ("a", 1)))
     before = table.read()

@@ -12,15 +12,17 @@ from vendamart.model.logs import PROCESS_LOG, QUALITY_LOG
 from vendamart.model.raw import BUSINESS_TABLES, SOURCES
 from vendamart.model.star import FACT_SALES_ITEMS
 from vendamart.model.summaries import SUMMARIES
+from vendamart.plans.address_history import address_history, merge_addresses
 from vendamart.plans.analyses import ANALYSES, run_analyses
 from vendamart.plans.backfill import backfill
+from vendamart.plans.deliveries import open_delivery
 from vendamart.plans.enrichment import enrich_layer
 from vendamart.plans.full_load import run_full_load
-from vendamart.plans.promotion import settle_promoted
-from vendamart.plans.reconciled_load import last_source_row
+from vendamart.plans.promotion import settle_stragglers
 from vendamart.plans.star_refresh import refresh_star
 from vendamart.plans.validated_load import load_summary, run_validated_load
 from vendamart.quality.constraints import check_constraints, verify_star
+from vendamart.quality.key_audit import audit_natural_keys
 from vendamart.quality.layers import geography_coverage, geography_reconciliation
 from vendamart.quality.log_reports import dq_log_by_check, dq_log_overview, dq_top_tables
 from vendamart.quality.metrics import log_quality_metrics
@@ -28,15 +30,15 @@ from vendamart.quality.report import dq_report
 from vendamart.reconcile.quarantine import QUARANTINE, rejected_rows
 from vendamart.reports.suite import REPORTS, run_reports
 from vendamart.runtime import build_session, run_together
-from vendamart.sources.csv_exports import read_sources, source_files
-from vendamart.sources.parquet_exports import find_exports
 from vendamart.sql_views import register_views
 from vendamart.star.store import replace_fact
 from vendamart.star.summaries import refresh_materialized
 from vendamart.star.views import StoredStar
+from vendamart.storage.catalog import read_catalog
+from vendamart.storage.export import EXPORTED, control_totals, export_tables
 from vendamart.storage.warehouse import LAYER_TABLES, Warehouse
 from vendamart.streaming import loads, quality_monitor, totals
-from vendamart.streaming.feeds import Feed
+from vendamart.streaming.feeds import Feed, watch
 from vendamart.streaming.payment_match import stream_payment_matches
 from vendamart.tables import Tables
 
@@ -52,7 +54,7 @@ STREAMS = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command and show the start of each table that it returns."""
+    """Run one command; show the start of each table that it returns, or write all of it."""
     parser = _parser()
     options = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -62,24 +64,30 @@ def main(argv: Sequence[str] | None = None) -> None:
     if options.needs_data and not warehouse.exists():
         parser.error(f"nothing has been loaded into {warehouse.root}")
     for title, rows in options.run(warehouse, options).items():
-        print(title)
-        rows.show(SHOWN_ROWS, truncate=False)
+        if options.output:
+            folder = f"{options.output}/{title.lower().replace(',', '').replace(' ', '_')}"
+            rows.write.parquet(folder)
+            print(f"{title}: {folder}")
+        else:
+            print(title)
+            rows.show(SHOWN_ROWS, truncate=False)
 
 
 def _full_load(warehouse: Warehouse, options: Namespace) -> Tables:
     """Rebuild everything from nine CSV sources, without validation."""
-    return {"Rows stored": run_full_load(warehouse.spark, options.sources, warehouse.root)}
+    counts = run_full_load(warehouse.spark, options.sources, warehouse.root, options.line_breaks)
+    return {"Rows stored": counts}
 
 
 def _load(warehouse: Warehouse, options: Namespace) -> Tables:
     """Validate a delivery, add it to the reconciled layer and promote its valid rows."""
-    run_validated_load(warehouse, _delivery(warehouse, options.sources)).raise_on_failure()
+    run_validated_load(warehouse, _delivery(warehouse, options)).raise_on_failure()
     return {"Stored, valid and loaded": load_summary(warehouse)}
 
 
 def _inspect(warehouse: Warehouse, options: Namespace) -> Tables:
     """Count a complete delivery's constraint violations and quarantine the rows a load rejects."""
-    sources = _delivery(warehouse, options.sources)
+    sources = _delivery(warehouse, options)
     if missing := [name for name in BUSINESS_TABLES if name not in sources]:
         raise FileNotFoundError(f"{options.sources} lacks the sources {missing}")
     rejected = warehouse.full_refresh(QUARANTINE, rejected_rows(sources))
@@ -91,14 +99,37 @@ def _inspect(warehouse: Warehouse, options: Namespace) -> Tables:
 
 def _backfill(warehouse: Warehouse, options: Namespace) -> Tables:
     """Take in late rows and repair the fact rows of the orders they touch."""
-    return {"Fact before and after": backfill(warehouse, _delivery(warehouse, options.sources))}
+    return {"Fact before and after": backfill(warehouse, _delivery(warehouse, options))}
 
 
-def _refresh(warehouse: Warehouse, _options: Namespace) -> Tables:
+def _addresses(warehouse: Warehouse, options: Namespace) -> Tables:
+    """Merge a delivery's customers into the dated history of addresses."""
+    merge_addresses(warehouse, _delivery(warehouse, options)["customers"])
+    return {"Address history": address_history(warehouse)}
+
+
+def _refresh(warehouse: Warehouse, options: Namespace) -> Tables:
     """Rebuild the star and the item-grain fact from the reconciled layer, and verify the keys."""
     refresh_star(warehouse)
     replace_fact(warehouse, warehouse.reconciled(), FACT_SALES_ITEMS)
-    return {"Star": verify_star(warehouse.star())}
+    return _audit(warehouse, options)
+
+
+def _audit(warehouse: Warehouse, _options: Namespace) -> Tables:
+    """Check the star's surrogate keys, references and natural keys, and store the findings."""
+    return {"Star": verify_star(warehouse.star()), "Natural keys": audit_natural_keys(warehouse)}
+
+
+def _catalog(warehouse: Warehouse, _options: Namespace) -> Tables:
+    """List the stored tables with their columns, types, keys, defaults and comments."""
+    return {"Catalog": read_catalog(warehouse)}
+
+
+def _export(warehouse: Warehouse, options: Namespace) -> Tables:
+    """Export the current rows of the named tables, or of both layers, as plain Parquet."""
+    names = options.names or EXPORTED
+    export_tables(warehouse, options.target, names)
+    return {"Exported": control_totals(warehouse.spark, options.target, names)}
 
 
 def _enrich(warehouse: Warehouse, _options: Namespace) -> Tables:
@@ -107,8 +138,8 @@ def _enrich(warehouse: Warehouse, _options: Namespace) -> Tables:
 
 
 def _compact(warehouse: Warehouse, _options: Namespace) -> Tables:
-    """Settle promoted rows, merge small writes and print the folders that are no longer read."""
-    settle_promoted(warehouse)
+    """Settle late rows, merge small writes and print the folders that are no longer read."""
+    settle_stragglers(warehouse)
     for spec in (*LAYER_TABLES, QUALITY_LOG, PROCESS_LOG):
         table = warehouse.table(spec)
         table.compact()
@@ -157,14 +188,15 @@ def _sql(warehouse: Warehouse, options: Namespace) -> Tables:
 
 def _follow(warehouse: Warehouse, options: Namespace) -> Tables:
     """Run a streaming job on a folder of arriving files."""
-    STREAMS[options.job](warehouse, _feed(options.folder, options)).awaitTermination()
+    watch(warehouse, STREAMS[options.job](warehouse, _feed(options.folder, options)))
     return {}
 
 
 def _match_payments(warehouse: Warehouse, options: Namespace) -> Tables:
     """Match the orders and payments that arrive in two folders."""
     orders, payments = _feed(options.orders, options), _feed(options.payments, options)
-    stream_payment_matches(warehouse, orders, payments).awaitTermination()
+    limits = (options.within_days, options.disorder, options.splits)
+    watch(warehouse, stream_payment_matches(warehouse, orders, payments, *limits))
     return {}
 
 
@@ -172,15 +204,8 @@ def _feed(folder: str, options: Namespace) -> Feed:
     return Feed(folder, options.files_per_batch, options.every)
 
 
-def _delivery(warehouse: Warehouse, folder: str) -> Tables:
-    """The sources in a folder: its Parquet exports if it has any, else its CSV files."""
-    spark = warehouse.spark
-    if exports := find_exports(spark, folder):
-        return exports
-    names = [name for name in SOURCES if source_files(spark, folder, name)]
-    if not names:
-        raise FileNotFoundError(f"No source in {folder}")
-    return read_sources(spark, folder, names, after_row=last_source_row(warehouse))
+def _delivery(warehouse: Warehouse, options: Namespace) -> Tables:
+    return open_delivery(warehouse, options.sources, options.line_breaks)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -194,6 +219,7 @@ def _parser() -> argparse.ArgumentParser:
         arguments.add_argument(
             "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
         )
+        arguments.add_argument("--output", help="a new folder for the whole results, as Parquet")
         return arguments
 
     for delivery in (
@@ -201,9 +227,22 @@ def _parser() -> argparse.ArgumentParser:
         command("load", _load, needs_data=False),
         command("inspect", _inspect, needs_data=False),
         command("backfill", _backfill),
+        command("addresses", _addresses, needs_data=False),
     ):
         delivery.add_argument("sources", help="folder of exports")
+        delivery.add_argument(
+            "--line-breaks",
+            nargs="*",
+            choices=SOURCES,
+            default=list(SOURCES),
+            help="the CSV sources whose fields may hold line breaks; the others' files are split",
+        )
     command("refresh", _refresh)
+    command("audit", _audit)
+    command("catalog", _catalog, needs_data=False)
+    export = command("export", _export)
+    export.add_argument("target", help="folder that gets one folder per table")
+    export.add_argument("names", nargs="*", choices=EXPORTED)
     command("enrich", _enrich)
     command("compact", _compact)
     command("summaries", _summaries)
@@ -217,6 +256,9 @@ def _parser() -> argparse.ArgumentParser:
     matching = command("match-payments", _match_payments, needs_data=False)
     matching.add_argument("orders")
     matching.add_argument("payments")
+    matching.add_argument("--within-days", type=int, default=30, help="widest gap of a match")
+    matching.add_argument("--disorder", default="1 day", help="how late a file may come")
+    matching.add_argument("--splits", type=int, default=2, help="an order gets its square in tasks")
     for stream in (follow, matching):
         stream.add_argument("--every", help='keep running and poll this often, such as "5 minutes"')
         stream.add_argument("--files-per-batch", type=int)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from vendamart.functions.geo import LATITUDE, LONGITUDE
-from vendamart.model.raw import ORDER_TIMES, SOURCES
+from vendamart.model.raw import ORDER_CHILDREN, ORDER_TIMES, SOURCES
 from vendamart.model.spec import UTC_NOW, Field, TableSpec
 
 STATUS = "rdl_processing_status"
@@ -33,13 +33,17 @@ _GEOCODING = (
 )
 
 
-def _reconciled(name: str, comment: str, *added: Field) -> TableSpec:
-    source = SOURCES[name]
-    kept = tuple(
+def _parsed_fields(source: str) -> tuple[Field, ...]:
+    return tuple(
         Field(field.name, _PARSED_TYPES[field.name]) if field.name in _PARSED_TYPES else field
-        for field in source.fields
+        for field in SOURCES[source].fields
     )
-    return TableSpec("rdl", name, comment, (*kept, *added, *AUDIT_FIELDS), source.key, STATUS)
+
+
+def _reconciled(name: str, comment: str, *added: Field) -> TableSpec:
+    fields = (*_parsed_fields(name), *added, *AUDIT_FIELDS)
+    order = "order_id" if name in ("orders", *ORDER_CHILDREN) else None
+    return TableSpec("rdl", name, comment, fields, SOURCES[name].key, sorted_by=order)
 
 
 # The defaults are the placeholders that a trusted load, which runs no checks, leaves behind.
@@ -114,3 +118,20 @@ _TABLES = (
     ),
 )
 RECONCILED = {spec.name: spec for spec in _TABLES}
+
+ZIP_POINTS = TableSpec(
+    "rdl",
+    "zip_points",
+    "The point that stands for each zip prefix, over all deliveries",
+    _parsed_fields("geolocation"),
+    key=("geolocation_zip_code_prefix",),
+)
+TRANSLATIONS = TableSpec(
+    "rdl",
+    "category_translation",
+    "The first translation of each category, over all deliveries",
+    _parsed_fields("category_translation"),
+    key=("product_category_name",),
+)
+# What is stored of each lookup source, to enrich the rows of later deliveries.
+LOOKUP_TABLES = {"geolocation": ZIP_POINTS, "category_translation": TRANSLATIONS}

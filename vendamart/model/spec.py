@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import cached_property
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -25,7 +25,10 @@ class Field(NamedTuple):
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table: its layer, columns, natural key and, if stored in parts, partition column."""
+    """A table: its layer, columns, natural key and, if stored in parts, partition column.
+
+    Each file is ordered by `sorted_by`, so that a filter on that column skips most of it.
+    """
 
     layer: str
     name: str
@@ -33,6 +36,11 @@ class TableSpec:
     fields: tuple[Field, ...]
     key: tuple[str, ...] = ()
     partition: str | None = None
+    sorted_by: str | None = None
+
+    def declaration(self) -> dict[str, Any]:
+        """All of the above as plain values, to be stored as JSON."""
+        return {**asdict(self), "fields": [field._asdict() for field in self.fields]}
 
     @property
     def columns(self) -> list[str]:

@@ -1,4 +1,4 @@
-"""Repair the stored fact after late rows, rebuilding only the sales of the orders they touch."""
+"""Repair the stored star after late rows, rebuilding only the sales of the orders they touch."""
 
 from __future__ import annotations
 
@@ -17,13 +17,14 @@ from vendamart.model.spec import conform_to_schema
 from vendamart.model.star import FACT_SALES
 from vendamart.operators.increments import high_water_mark, incremental_rows
 from vendamart.operators.joins import absent_from, orphans, present_in, stacked
+from vendamart.plans.lookups import with_all_lookups
 from vendamart.plans.reconciled_load import refuse_reused_positions
 from vendamart.plans.star_refresh import STAR_REFRESH
 from vendamart.reconcile.keys import identity
 from vendamart.reconcile.layer import reconcile
-from vendamart.runtime import materialize_measured, run_together
+from vendamart.runtime import materialize, materialize_measured, run_together
 from vendamart.star.fact import keyed_sales, of_orders
-from vendamart.star.store import highest_sales_key, ready_to_store, replace_dimensions
+from vendamart.star.store import merge_dimensions, store_sales
 from vendamart.storage.logs import COMPLETED, ProcessLog
 from vendamart.storage.merge import merge_rows
 from vendamart.storage.status import stamp_load_metadata
@@ -37,27 +38,28 @@ def backfill(warehouse: Warehouse, late_sources: Tables) -> DataFrame:
     """Take in late rows and bring the fact to the sales that a full refresh would give.
 
     Every reconciled row stored since the fact was last complete counts as late, so a stopped
-    backfill is finished by the next one. Other orders keep their rows and keys. Returns rows and
-    revenue before and after, by purchase month.
+    backfill is finished by the next one. Other orders keep their rows and keys, and a dimension is
+    written only if its own source has late rows. Returns rows and revenue before and after, by
+    purchase month.
     """
-    fact = warehouse.table(FACT_SALES)
-    before = fact.read()
+    before = warehouse.table(FACT_SALES).read()
+    old = new = before.limit(0)
     _take_in(warehouse, late_sources)
     with ProcessLog(warehouse) as log, log.step(BACKFILL, "transform") as step:
-        layer = warehouse.reconciled()
-        replace_dimensions(warehouse, layer)
-        affected, found = materialize_measured(
-            _affected_orders(layer, before, _last_in_step(warehouse, before))
-        )
-        if found["rows"]:
-            _replace_sales(warehouse, layer, affected)
-        step.records_processed = found["rows"]
-    return _monthly_changes(before, fact.read(), affected)
+        layer = dict(warehouse.reconciled())
+        late = _late_rows(warehouse, layer, _last_in_step(warehouse, before))
+        merge_dimensions(warehouse, late)
+        if touched := _touched_rows(layer, late, before):
+            affected = stacked(rows.select("order_id") for rows in touched).dropna().distinct()
+            orders, found = materialize_measured(affected)
+            old, new = _replace_sales(warehouse, layer, orders)
+            step.records_processed = found["rows"]
+    return _monthly_changes(before, old, new)
 
 
 def _take_in(warehouse: Warehouse, sources: Tables) -> None:
     """Merge rather than append: a late row that comes first in export order takes its key over."""
-    late = reconcile(sources)
+    late = reconcile(with_all_lookups(warehouse, sources))
 
     def merge(name: str) -> None:
         table = warehouse.table(RECONCILED[name])
@@ -75,43 +77,64 @@ def _last_in_step(warehouse: Warehouse, fact: DataFrame) -> datetime | None:
     return rebuilt or fact.agg(F.min("created_date")).first()[0]
 
 
-def _affected_orders(layer: Tables, fact: DataFrame, since: datetime | None) -> DataFrame:
-    def late(name: str) -> DataFrame:
-        return incremental_rows(layer[name], "rdl_load_timestamp", since)
+def _late_rows(warehouse: Warehouse, layer: Tables, since: datetime | None) -> Tables:
+    """Of each table that has any, the rows stored since. Parquet statistics skip older files."""
+    late = {name: incremental_rows(layer[name], "rdl_load_timestamp", since) for name in layer}
+    is_empty = run_together(warehouse.spark, lambda name: late[name].isEmpty(), late)
+    return {name: rows for name, rows in late.items() if not is_empty[name]}
+
 
-    touched = [
-        *map(late, ("orders", *ORDER_CHILDREN)),
-        present_in(layer["orders"], late("customers"), "customer_id"),
-        present_in(layer["order_items"], late("products"), "product_id"),
-        present_in(layer["order_items"], late("sellers"), "seller_id"),
+def _touched_rows(layer: Tables, late: Tables, fact: DataFrame) -> list[DataFrame]:
+    """Frames whose `order_id` values are the orders that the late rows bear on."""
+    users = {
+        "customers": (layer["orders"], "customer_id"),
+        "products": (layer["order_items"], "product_id"),
+        "sellers": (layer["order_items"], "seller_id"),
         # A review that was taken over may have belonged to another order.
-        present_in(fact, late("reviews"), "review_id"),
+        "reviews": (fact, "review_id"),
+    }
+    return [
+        *(late[name] for name in ("orders", *ORDER_CHILDREN) if name in late),
+        *(present_in(rows, late[name], key) for name, (rows, key) in users.items() if name in late),
     ]
-    return stacked(rows.select("order_id") for rows in touched).dropna().distinct()
 
 
-def _replace_sales(warehouse: Warehouse, layer: Tables, orders: DataFrame) -> None:
-    """Swap the fact rows of `orders` for fresh ones, rewriting only months that hold old ones."""
+def _replace_sales(
+    warehouse: Warehouse, layer: Tables, orders: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Swap the old fact rows of `orders` for new ones and return both.
+
+    Only the months that hold old ones are rewritten.
+    """
     fact = warehouse.table(FACT_SALES)
     stored = fact.read()
-    months = present_in(stored, orders, "order_id").agg(F.collect_set("order_month")).first()[0]
-    kept = orphans(stored.where(F.col("order_month").isin(months)), orders, "order_id")
-    fresh = conform_to_schema(keyed_sales(of_orders(layer, orders), warehouse.star()), FACT_SALES)
-    repaired = ready_to_store(kept.unionByName(fresh), highest_sales_key(fact))
-    fact.replace_partitions(repaired, months)
-
-
-def _monthly_changes(before: DataFrame, after: DataFrame, affected: DataFrame) -> DataFrame:
-    old, new = (present_in(rows, affected, "order_id") for rows in (before, after))
-    states = {"before": before, "after": after, "removed": absent_from(old, new, FACT_SALES.key)}
-    tagged = stacked(
-        rows.select(F.col("order_month").alias("month"), F.lit(state).alias("state"), "price")
-        for state, rows in states.items()
-    )
-    return tagged.groupBy("month").agg(
-        *[F.count_if(F.col("state") == state).alias(f"rows_{state}") for state in states],
-        *[
-            or_zero(F.expr(f"sum(if(state = '{state}', price, NULL))")).alias(f"revenue_{state}")
-            for state in ("before", "after")
-        ],
+    old, found = materialize_measured(
+        present_in(stored.select(*FACT_SALES.key, "order_month", "price"), orders, "order_id"),
+        months=F.collect_set("order_month"),
     )
+    sales = keyed_sales(of_orders(layer, orders), warehouse.star())
+    new = materialize(conform_to_schema(sales, FACT_SALES))
+    kept = orphans(stored.where(F.col("order_month").isin(found["months"])), orders, "order_id")
+    store_sales(fact, kept.unionByName(new), found["months"])
+    return old, new
+
+
+def _monthly_changes(before: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+    """The fact is read once: what it holds now is what it held, less the old rows, plus the new."""
+
+    def counted(rows: DataFrame, before: int = 0, after: int = 0, removed: int = 0) -> DataFrame:
+        weights = (f"{before} AS before", f"{after} AS after", f"{removed} AS removed")
+        return rows.selectExpr("order_month AS month", "price", *weights)
+
+    weighted = [
+        counted(before, before=1, after=1),
+        counted(old, after=-1),
+        counted(new, after=1),
+        counted(absent_from(old, new, FACT_SALES.key), removed=1),
+    ]
+    rows = [F.sum(state).alias(f"rows_{state}") for state in ("before", "after", "removed")]
+    revenues = [
+        or_zero(F.sum(F.col("price") * F.col(state))).alias(f"revenue_{state}")
+        for state in ("before", "after")
+    ]
+    return stacked(weighted).groupBy("month").agg(*rows, *revenues)

@@ -1,27 +1,29 @@
 """Move new reconciled rows into the star.
 
 Each step adds only what is missing, and rows are marked last. A promotion that stops anywhere is
-finished by running it again.
+finished by running it again. It reads the rows that are still new and the dimensions, and of the
+fact only what was written since orders were last marked.
 """
 
 from __future__ import annotations
 
 import logging
+from collections import ChainMap
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vendamart.model.raw import ORDER_CHILDREN
-from vendamart.model.reconciled import PROCESSED, RECONCILED
+from vendamart.model.reconciled import PROCESSED, STATUS
 from vendamart.model.star import DIMENSIONS, FACT_SALES
-from vendamart.operators.joins import present_in
-from vendamart.reconcile.geolocation import ZIP, located_points
-from vendamart.reconcile.orders import delivered_orders
+from vendamart.operators.joins import orphans
+from vendamart.reconcile.layer import lookup_rows
+from vendamart.reconcile.orders import is_sale
 from vendamart.runtime import run_together
 from vendamart.star.dimensions import dim_geography
-from vendamart.star.fact import keyed_sales, of_orders
-from vendamart.star.store import extend_dimensions, highest_sales_key, ready_to_store
-from vendamart.storage.status import mark_keys_processed, mark_processed
+from vendamart.star.fact import keyed_sales
+from vendamart.star.store import extend_dimensions, store_sales
 from vendamart.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -40,12 +42,14 @@ class Promoted(NamedTuple):
 
 def promote_new_rows(warehouse: Warehouse) -> dict[str, Promoted]:
     """Add the missing dimension rows, then the sales of new orders, and mark what was loaded."""
-    added = extend_dimensions(warehouse, warehouse.pending())
+    added = extend_dimensions(warehouse, ChainMap(dict(warehouse.lookups()), warehouse.pending()))
+    for name in ("sellers", "geolocation"):
+        warehouse.reconciled_table(name).mark_all()
 
     def finish(name: str) -> Promoted:
         if name == "orders":
             return promote_orders(warehouse)
-        statuses = mark_processed(warehouse.table(RECONCILED[name]), F.col("rdl_is_valid"))
+        statuses = warehouse.reconciled_table(name).mark_where(F.col("rdl_is_valid"))
         return Promoted(**statuses, rows_added=added[_DIMENSION_OF[name]])
 
     return run_together(warehouse.spark, finish, PROMOTED_TABLES)
@@ -57,39 +61,42 @@ def promote_orders(warehouse: Warehouse) -> Promoted:
     An order without fact rows, say because its payment has not arrived, stays new and is tried
     again next time. An order with fact rows never gains more; that takes a backfill.
     """
-    fact = warehouse.table(FACT_SALES)
-    layer = warehouse.pending()
-    waiting = delivered_orders(layer["orders"])
-    is_increment = fact.is_written()
-    if is_increment:
-        # Most stored rows belong to other orders; drop them before the dimension joins.
-        layer = of_orders(layer, waiting)
-    sales = keyed_sales({**layer, "orders": fact.unseen(waiting, ["order_id"])}, warehouse.star())
-    added = fact.append(ready_to_store(sales, highest_sales_key(fact)))["rows"]
-
-    loaded = present_in(fact.read(), waiting, "order_id") if is_increment else fact.read()
-    statuses = mark_keys_processed(warehouse.table(RECONCILED["orders"]), loaded, "order_id")
-    return Promoted(**statuses, rows_added=added)
-
-
-def settle_promoted(warehouse: Warehouse) -> dict[str, int]:
-    """Mark the rows of the other five tables that no promotion needs again; return how many.
-
-    Promotion reads only new rows, so this keeps its cost to that of recent deliveries. Marking
-    rewrites rows, so it is upkeep to run now and then rather than a step of every load.
+    fact, layer = warehouse.table(FACT_SALES), warehouse.pending()
+    # Only a write that no marking has seen can hold sales of an order that is still new.
+    marked_through = warehouse.reconciled_table("orders").last_marking().get("fact_write", "")
+
+    def sold() -> DataFrame:
+        return fact.written_after(marked_through).select("order_id")
+
+    unsold = ChainMap({"orders": orphans(layer["orders"], sold().distinct(), "order_id")}, layer)
+    added = store_sales(fact, keyed_sales(unsold, warehouse.star()))
+    never_sold = layer["orders"].where(~is_sale()).select("order_id")
+    return Promoted(**_mark_orders(warehouse, sold(), never_sold), rows_added=added)
+
+
+def _mark_orders(warehouse: Warehouse, sold: DataFrame, never_sold: DataFrame) -> dict[str, int]:
+    """Mark the sold orders, and the items, payments and reviews that no promotion needs again."""
+    fact_write = warehouse.table(FACT_SALES).last_write()
+
+    def mark(name: str) -> dict[str, int]:
+        done = sold if name == "orders" else sold.union(never_sold)
+        return warehouse.reconciled_table(name).mark_keys(done, "order_id", fact_write=fact_write)
+
+    return run_together(warehouse.spark, mark, ("orders", *ORDER_CHILDREN))["orders"]
+
+
+def settle_stragglers(warehouse: Warehouse) -> dict[str, int]:
+    """Mark the items, payments and reviews that came after their order's promotion; count them.
+
+    Telling them from rows that came before their order takes all orders, so this is upkeep to run
+    now and then rather than a step of every load. A backfill finds them whatever their status.
     """
-    star = warehouse.star()
-    done = warehouse.table(RECONCILED["orders"]).read_partition(PROCESSED)
-    settled_by = {
-        **dict.fromkeys(ORDER_CHILDREN, (done, "order_id")),
-        "sellers": (star["dim_seller"], "seller_id"),
-        "geolocation": (star["dim_geography"].withColumnRenamed("geography_key", ZIP), ZIP),
-    }
+    done = warehouse.reconciled()["orders"].where(F.col(STATUS) == PROCESSED)
 
     def settle(name: str) -> int:
-        return mark_keys_processed(warehouse.table(RECONCILED[name]), *settled_by[name])["marked"]
+        return warehouse.reconciled_table(name).mark_keys(done, "order_id")["marked"]
 
-    return run_together(warehouse.spark, settle, settled_by)
+    return run_together(warehouse.spark, settle, ORDER_CHILDREN)
 
 
 def add_new_zips(warehouse: Warehouse, raw_geolocation: DataFrame) -> int:
@@ -97,7 +104,7 @@ def add_new_zips(warehouse: Warehouse, raw_geolocation: DataFrame) -> int:
 
     Stored rows and their keys never change, even if the delivery holds a lower point.
     """
-    offered = dim_geography(located_points(raw_geolocation))
+    offered = dim_geography(lookup_rows("geolocation", raw_geolocation))
     inserted = warehouse.table(DIMENSIONS["dim_geography"]).insert_if_absent(offered)["rows"]
     logger.info("Inserted %d zip prefixes", inserted)
     return inserted

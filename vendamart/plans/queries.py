@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,15 +10,17 @@ from pyspark.sql import functions as F
 
 from vendamart.functions.times import moment
 from vendamart.model.logs import PROCESS_LOG
-from vendamart.model.reconciled import RECONCILED, STATUS
+from vendamart.model.reconciled import STATUS
 from vendamart.plans.enrichment import enrich_layer
 from vendamart.plans.reconciled_load import load_reconciled, replace_layer
 from vendamart.plans.strict_load import load_attempts, load_with_retry
 from vendamart.plans.validated_load import load_summary, run_validated_load
+from vendamart.quality.layers import table_row_counts
 from vendamart.reconcile.layer import reconcile_folder
 from vendamart.sources.parquet_exports import find_exports, read_exports
+from vendamart.storage.catalog import read_catalog
 from vendamart.storage.status import mark_processed
-from vendamart.storage.warehouse import Warehouse
+from vendamart.storage.warehouse import LAYER_TABLES, Warehouse
 
 
 def warehouse_validated_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,10 +30,24 @@ def warehouse_validated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_summary(warehouse)
 
 
+def warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create both layers, load them, and list every stored column with its table's rows.
+
+    This load leaves the summaries and the item-grain fact declared but empty.
+    """
+    warehouse = Warehouse.scratch(spark)
+    warehouse.create_layers()
+    run_validated_load(warehouse, find_exports(spark, data_dir)).raise_on_failure()
+    layers = defaultdict(dict)
+    for spec in LAYER_TABLES:
+        layers[spec.layer][spec.name] = warehouse.table(spec).read()
+    return read_catalog(warehouse).join(table_row_counts(layers), ["layer", "table_name"])
+
+
 def reconciled_layer_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the reconciled layer, fill its history-dependent columns and show how full they are."""
     warehouse = Warehouse.scratch(spark)
-    replace_layer(warehouse, reconcile_folder(spark, data_dir, "category_translation"))
+    replace_layer(warehouse, read_exports(spark, data_dir, "category_translation"))
     return enrich_layer(warehouse)
 
 
@@ -50,7 +67,7 @@ def orders_mark_processed(
     """
     warehouse = Warehouse.scratch(spark)
     load_reconciled(warehouse, "orders", reconcile_folder(spark, data_dir)["orders"])
-    orders = warehouse.table(RECONCILED["orders"])
+    orders = warehouse.reconciled_table("orders")
     closed = F.expr("rdl_is_valid AND order_status = 'delivered'") & (
         F.col("order_purchase_timestamp") < moment(bought_before)
     )

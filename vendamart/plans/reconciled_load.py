@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -10,19 +11,19 @@ from pyspark.sql import functions as F
 
 from vendamart.functions.times import utc_now
 from vendamart.model.logs import QUALITY_LOG
-from vendamart.model.reconciled import RECONCILED
-from vendamart.operators.joins import stacked
+from vendamart.model.raw import LOOKUP_OF
+from vendamart.model.reconciled import LOOKUP_TABLES, RECONCILED
+from vendamart.plans.lookups import with_all_lookups
 from vendamart.reconcile.keys import identity
-from vendamart.reconcile.layer import reconcile
-from vendamart.runtime import run_together
+from vendamart.reconcile.layer import lookup_rows, reconcile
+from vendamart.runtime import run_together, side_by_side
+from vendamart.star.dimensions import KEYED_BY_POSITION
 from vendamart.storage.logs import ProcessLog, QualityEntry, quality_log_rows
 from vendamart.storage.status import stamp_load_metadata
-from vendamart.storage.table import Table
+from vendamart.storage.table import Staged, Table
 from vendamart.storage.warehouse import Warehouse
 from vendamart.tables import Tables
 
-_KEYED_BY_POSITION = ("customers", "products", "sellers")
-
 
 def load_step_name(table: str) -> str:
     """How a load into a reconciled table is named in the process log."""
@@ -39,7 +40,7 @@ def load_reconciled(warehouse: Warehouse, name: str, rows: DataFrame) -> dict[st
 
 def refuse_reused_positions(table: Table, rows: DataFrame) -> None:
     """Refuse an export that restarts `source_row` where that number becomes a dimension's key."""
-    if table.spec.name not in _KEYED_BY_POSITION or not table.is_written():
+    if table.spec.name not in KEYED_BY_POSITION or not table.is_written():
         return
     (key,) = table.spec.key
     holders = table.read().selectExpr("source_row", f"{key} AS holder")
@@ -52,25 +53,33 @@ def load_delivery(
 ) -> list[QualityEntry]:
     """Reconcile one delivery and append it to `tables`, by default all that it has rows for.
 
-    Stored rows never change, so a delivery can safely be loaded again. Lookups must be passed
-    whole, and payment totals cover the payments of one delivery. Each table's load is entered in
-    both logs, together with `details`.
+    Stored rows never change, so a delivery can safely be loaded again. Rows are enriched from the
+    lookups of this and all earlier deliveries; payment totals cover the payments of one delivery.
+    Each table's load is entered in both logs, together with `details`.
     """
-    layer = reconcile(sources)
+    names = [name for name in (RECONCILED if tables is None else tables) if name in sources]
     entries = []
 
-    def load(name: str) -> None:
+    def load(given: Tables, name: str) -> None:
         with log.step(load_step_name(name), **details) as step:
-            received = sources[name].count()
-            written = load_reconciled(warehouse, name, layer[name])
-            appended, valid = written["rows"], written["valid"]
+            written = load_reconciled(warehouse, name, reconcile(given)[name])
+            # Parquet answers a count from its footers.
+            received, appended, valid = sources[name].count(), written["rows"], written["valid"]
             step.records_processed, step.records_rejected = appended, received - appended
         noted = {**details, "received_records": received}
         entries.append(QualityEntry(name, "validation", appended, valid, appended - valid, noted))
 
+    def load_all(given: Tables, enriched: bool) -> None:
+        chosen = [name for name in names if (name in LOOKUP_OF) == enriched]
+        run_together(warehouse.spark, partial(load, given), chosen)
+
     try:
         with ProcessLog(warehouse) as log:
-            run_together(warehouse.spark, load, layer if tables is None else tables)
+            side_by_side(
+                warehouse.spark,
+                lambda: load_all(with_all_lookups(warehouse, sources), enriched=True),
+                lambda: load_all(sources, enriched=False),
+            )
     finally:
         # The tables that were stored keep their entries even if another one failed.
         if entries:
@@ -78,20 +87,28 @@ def load_delivery(
     return entries
 
 
-def replace_layer(warehouse: Warehouse, layer: Tables) -> None:
-    """Replace the stored tables by those of a reconciled layer, all stamped with one load time."""
-    loaded_at = utc_now()
+def replace_layer(
+    warehouse: Warehouse, sources: Tables, build: Callable[[Tables], Tables] = reconcile
+) -> None:
+    """Replace the stored tables and lookups by those that `build` makes of the given sources.
+
+    All are written before any is published, so a source that cannot be read changes nothing.
+    """
+    layer, loaded_at = build(sources), utc_now()
 
-    def store(name: str) -> None:
+    def stage_table(name: str) -> Staged:
         with log.step(load_step_name(name)) as step:
             rows = stamp_load_metadata(layer[name], loaded_at)
-            step.records_processed = warehouse.table(RECONCILED[name]).replace(rows)["rows"]
-
-    with ProcessLog(warehouse) as log:
-        run_together(warehouse.spark, store, layer)
+            staged = warehouse.table(RECONCILED[name]).stage_replacement(rows)
+            step.records_processed = staged.metrics["rows"]
+        return staged
 
+    def stage_lookup(name: str) -> Staged:
+        rows = lookup_rows(name, sources[name])
+        return warehouse.table(LOOKUP_TABLES[name]).stage_replacement(rows)
 
-def last_source_row(warehouse: Warehouse) -> int:
-    """The highest `source_row` of any stored table, after which a plain export is numbered."""
-    positions = stacked(rows.select("source_row") for rows in warehouse.reconciled().values())
-    return positions.agg(F.max("source_row")).first()[0] or 0
+    jobs = [partial(stage_table, name) for name in layer]
+    jobs += [partial(stage_lookup, name) for name in LOOKUP_TABLES if name in sources]
+    with ProcessLog(warehouse) as log:
+        for staged in side_by_side(warehouse.spark, *jobs):
+            staged.publish()

@@ -13,6 +13,7 @@ from vendamart.functions.times import utc_now
 from vendamart.model.raw import BUSINESS_TABLES
 from vendamart.model.reconciled import RECONCILED
 from vendamart.operators.dedupe import dedupe_keep_first
+from vendamart.plans.lookups import with_all_lookups
 from vendamart.plans.reconciled_load import load_step_name
 from vendamart.reconcile.keys import has_key
 from vendamart.reconcile.layer import reconcile
@@ -38,6 +39,7 @@ def load_with_retry(
     Every attempt is entered in the process log. Returns whether each table was loaded in the end;
     one table's failure does not stop the others.
     """
+    sources = with_all_lookups(warehouse, sources)
 
     def load(name: str) -> None:
         table, raw = warehouse.table(RECONCILED[name]), sources[name]

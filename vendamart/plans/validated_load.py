@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from vendamart.model.raw import LOOKUP_OF
 from vendamart.model.reconciled import RECONCILED
 from vendamart.operators.joins import stacked
+from vendamart.plans.lookups import has_lookup
 from vendamart.plans.promotion import promote_new_rows
 from vendamart.plans.reconciled_load import load_delivery
 from vendamart.quality.report import dq_summary
@@ -42,11 +43,12 @@ class LoadOutcome:
 def run_validated_load(warehouse: Warehouse, sources: Tables) -> LoadOutcome:
     """Take named sources through the reconciled layer into the star.
 
-    A table whose source or lookup is absent is skipped. The run is entered in the process log as
-    completed or failed. After a failure, run it again: with the same sources, or with none if they
-    had all been stored. Nothing is stored twice.
+    A table is skipped if its source is absent, or if no delivery has brought its lookup. The run is
+    entered in the process log as completed or failed. After a failure, run it again: with the same
+    sources, or with none if they had all been stored. Nothing is stored twice.
     """
-    tables = [name for name in RECONCILED if {name, LOOKUP_OF.get(name, name)} <= sources.keys()]
+    blocked = {name for name in LOOKUP_OF if not has_lookup(warehouse, sources, LOOKUP_OF[name])}
+    tables = [name for name in RECONCILED if name in sources and name not in blocked]
     skipped = tuple(name for name in RECONCILED if name not in tables)
     for name in sources.keys() & skipped:
         logger.warning("Skipping %s, which came without %s", name, LOOKUP_OF[name])

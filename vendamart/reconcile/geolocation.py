@@ -52,8 +52,8 @@ def zip_points(points: DataFrame) -> DataFrame:
 
 
 def geocode(rows: DataFrame, points: DataFrame, zip_column: str) -> DataFrame:
-    """Add the coordinates of each row's zip prefix, a status and a confidence of 1 or 0."""
-    lookup = zip_points(points).selectExpr(
+    """Add each row's coordinates among the `zip_points`, a status and a confidence of 1 or 0."""
+    lookup = points.selectExpr(
         f"{ZIP} AS {zip_column}", f"{LAT} AS rdl_latitude", f"{LNG} AS rdl_longitude"
     )
     found = F.col("rdl_latitude").isNotNull()

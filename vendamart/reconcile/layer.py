@@ -6,9 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vendamart.model.reconciled import RECONCILED
+from vendamart.model.reconciled import RECONCILED, ZIP_POINTS
 from vendamart.model.spec import conform_to_schema
-from vendamart.reconcile.geolocation import located_points, reconcile_geolocation
+from vendamart.operators.joins import stacked
+from vendamart.reconcile.geolocation import located_points, reconcile_geolocation, zip_points
 from vendamart.reconcile.keys import accepted_rows, first_rows
 from vendamart.reconcile.orders import (
     coerce_timestamps,
@@ -58,8 +59,9 @@ def validate(sources: Tables) -> Tables:
 def reconcile(sources: Tables) -> Tables:
     """Deduplicate, validate and enrich each of the given sources.
 
-    A table gets the columns that come from a lookup only if that lookup is among the sources.
-    Which rows it keeps, and which of them are valid, never depends on a lookup.
+    A table gets the columns that come from a lookup only if that lookup is among the sources;
+    stored `zip_points` stand in for the geolocation source. Which rows a table keeps, and which of
+    them are valid, never depends on a lookup.
     """
 
     def build(name: str) -> DataFrame:
@@ -67,13 +69,22 @@ def reconcile(sources: Tables) -> Tables:
         if name == "products":
             return reconcile_products(raw, sources.get("category_translation"))
         if name in _GEOCODED:
-            points = located_points(sources["geolocation"]) if "geolocation" in sources else None
+            points = sources.get(ZIP_POINTS.name)
+            if points is None and "geolocation" in sources:
+                points = lookup_rows("geolocation", sources["geolocation"])
             return _GEOCODED[name](raw, points)
         return _SELF_CONTAINED[name](raw)
 
     return _layer(sources, build)
 
 
+def lookup_rows(source: str, raw: DataFrame, *earlier: DataFrame) -> DataFrame:
+    """The one row per zip prefix or category that enrichment uses, of `raw` and `earlier` ones."""
+    if source == "geolocation":
+        return zip_points(stacked([located_points(raw), *earlier]))
+    return first_rows(stacked([raw, *earlier]), source)
+
+
 def validate_folder(spark: SparkSession, data_dir: str, *lookups: str) -> Tables:
     """`validate` over a folder of Parquet exports and the named lookups."""
     return validate(read_exports(spark, data_dir, *lookups))

@@ -111,13 +111,18 @@ def review_features(reviews: DataFrame) -> DataFrame:
     )
 
 
-def delivered_orders(orders: DataFrame) -> DataFrame:
-    """The reconciled orders that count as sales: valid, delivered and with a purchase time."""
-    return orders.where(
-        "rdl_is_valid AND order_status = 'delivered' AND order_purchase_timestamp IS NOT NULL"
+def is_sale() -> Column:
+    """True for a reconciled order that is valid, delivered and has a purchase time; never null."""
+    return F.expr(
+        "rdl_is_valid AND order_status <=> 'delivered' AND order_purchase_timestamp IS NOT NULL"
     )
 
 
+def delivered_orders(orders: DataFrame) -> DataFrame:
+    """The reconciled orders that count as sales."""
+    return orders.where(is_sale())
+
+
 def is_late() -> Column:
     """True for a reconciled order delivered a day or more after its estimate; null if unknown."""
     return F.col("rdl_delivery_delay_days") >= 1

@@ -39,9 +39,11 @@ def validate_products(raw: DataFrame, bounds: Bounds = MEASUREMENT_BOUNDS) -> Da
 def reconcile_products(
     raw: DataFrame, translation: DataFrame | None = None, bounds: Bounds = MEASUREMENT_BOUNDS
 ) -> DataFrame:
-    """The validated products, classified; with `translation`, also in English."""
+    """The validated products, classified, with their English category or else their own."""
     products = product_features(validate_products(raw, bounds))
-    return products if translation is None else translate_category(products, translation)
+    if translation is None:
+        return products.withColumn("rdl_category_english", F.col("product_category_name"))
+    return translate_category(products, translation)
 
 
 def translate_category(products: DataFrame, translation: DataFrame) -> DataFrame:

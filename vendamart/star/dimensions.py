@@ -20,9 +20,20 @@ from vendamart.functions.geo import map_region
 from vendamart.functions.text import title_case
 from vendamart.model.star import DIMENSIONS
 from vendamart.operators.joins import skew_join
-from vendamart.reconcile.geolocation import LAT, LNG, ZIP, zip_points
+from vendamart.reconcile.geolocation import LAT, LNG, ZIP
 from vendamart.tables import LazyTables, Tables
 
+# The reconciled table that each dimension is made from.
+SOURCE_OF = {
+    "dim_geography": "geolocation",
+    "dim_customer": "customers",
+    "dim_product": "products",
+    "dim_seller": "sellers",
+    "dim_time": "orders",
+    "dim_payment": "payments",
+}
+KEYED_BY_POSITION = ("customers", "products", "sellers")
+
 
 def dimensions(layer: Tables, geography: DataFrame | None = None) -> Tables:
     """The dimensions of a reconciled layer, by table name.
@@ -40,8 +51,8 @@ def dimensions(layer: Tables, geography: DataFrame | None = None) -> Tables:
 
 
 def dim_geography(points: DataFrame) -> DataFrame:
-    """One row per zip prefix, taken whole from its lowest point."""
-    places = zip_points(points).selectExpr(
+    """One row for each of the `zip_points`."""
+    places = points.selectExpr(
         f"{ZIP} AS geography_key",
         f"CAST({ZIP} AS string) AS zip_code_prefix",
         "geolocation_city AS city",

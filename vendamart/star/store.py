@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vendamart.model.spec import TableSpec
-from vendamart.model.star import DIMENSIONS, FACT_SALES, FACT_SALES_ITEMS
+from vendamart.model.reconciled import ZIP_POINTS
+from vendamart.model.spec import TableSpec, conform_to_schema
+from vendamart.model.star import DIMENSIONS, FACT_SALES, FACT_SALES_ITEMS, surrogate_key
+from vendamart.operators.joins import orphans
 from vendamart.operators.keys import surrogate_keys
+from vendamart.reconcile.geolocation import zip_points
 from vendamart.runtime import run_together, side_by_side
-from vendamart.star.dimensions import dim_geography, dimensions
+from vendamart.star.dimensions import KEYED_BY_POSITION, SOURCE_OF, dim_geography, dimensions
 from vendamart.star.fact import item_grain_rows, resolve_surrogate_keys, sales_rows
 from vendamart.storage.table import Table
 from vendamart.storage.warehouse import Warehouse
@@ -28,12 +32,30 @@ def rebuild_star(warehouse: Warehouse, layer: Tables) -> dict[str, int]:
 def replace_fact(warehouse: Warehouse, layer: Tables, fact: TableSpec = FACT_SALES) -> int:
     """Rebuild one of the two facts with the keys of the stored dimensions; return its rows."""
     dims = warehouse.star()
-    sales = resolve_surrogate_keys(_FACT_ROWS[fact.name](layer, dims), dims)
-    return warehouse.table(fact).replace(ready_to_store(sales))["rows"]
+    sales = _numbered(resolve_surrogate_keys(_FACT_ROWS[fact.name](layer, dims), dims), above=0)
+    return warehouse.table(fact).replace(sales, highest_key=F.max("sales_key"))["rows"]
+
+
+def store_sales(fact: Table, sales: DataFrame, replaced_months: Iterable[date] = ()) -> int:
+    """Add rows to a fact, in place of any `replaced_months`; return how many.
+
+    Each write records the highest key given so far, so the next need not search the fact for it.
+    """
+    highest = fact.last_metrics().get("highest_key")
+    if highest is None:
+        highest = (fact.is_written() and fact.read().agg(F.max("sales_key")).first()[0]) or 0
+    highest_after = F.greatest(F.max("sales_key"), F.lit(highest))
+    numbered = _numbered(sales, above=highest)
+    return fact.replace_partitions(numbered, replaced_months, highest_key=highest_after)["rows"]
+
+
+def _numbered(sales: DataFrame, above: int) -> DataFrame:
+    """Lay fact rows out in well-sized files per month and give new ones a `sales_key`."""
+    return surrogate_keys(sales.hint("rebalance", "order_month"), "sales_key", above)
 
 
 def replace_dimensions(warehouse: Warehouse, layer: Tables) -> dict[str, int]:
-    """Rebuild all dimensions from a reconciled layer; return the rows of each."""
+    """Rebuild the dimensions from a reconciled layer; return the rows of each."""
     return _write_dimensions(warehouse, layer, Table.replace)
 
 
@@ -42,21 +64,45 @@ def extend_dimensions(warehouse: Warehouse, layer: Tables) -> dict[str, int]:
     return _write_dimensions(warehouse, layer, Table.insert_if_absent)
 
 
+def merge_dimensions(warehouse: Warehouse, changed: Tables) -> None:
+    """Like `extend_dimensions`, for reconciled rows that may have taken the place of others.
+
+    A dimension is rewritten only if one of its rows came from a row that has been displaced.
+    """
+
+    def merge(table: Table, rows: DataFrame) -> dict:
+        name, stored = table.spec.name, table.read()
+        if SOURCE_OF[name] in KEYED_BY_POSITION:
+            (key,) = table.spec.key
+            holders = changed[SOURCE_OF[name]].select(key, "source_row")
+            displaced = stored.join(holders, key).where(f"{surrogate_key(name)} <> source_row")
+            if not displaced.isEmpty():
+                kept = orphans(stored, holders, key)
+                return table.replace(kept.unionByName(conform_to_schema(rows, table.spec)))
+        return table.insert_if_absent(rows)
+
+    _write_dimensions(warehouse, changed, merge)
+
+
 def _write_dimensions(
     warehouse: Warehouse, layer: Tables, write: Callable[[Table, DataFrame], dict]
 ) -> dict[str, int]:
+    """Write each dimension whose source is in `layer`."""
+
     def store(dims: Tables, *names: str) -> dict[str, int]:
         def store_one(name: str) -> int:
             return write(warehouse.table(DIMENSIONS[name]), dims[name])["rows"]
 
-        return run_together(warehouse.spark, store_one, names)
+        return run_together(warehouse.spark, store_one, [n for n in names if SOURCE_OF[n] in layer])
 
     def geography_then_parties() -> dict[str, int]:
-        written, geography = {}, None
+        written, geography = {}, warehouse.table(DIMENSIONS["dim_geography"])
         if "geolocation" in layer:
-            written = store({"dim_geography": dim_geography(layer["geolocation"])}, "dim_geography")
-            geography = warehouse.star()["dim_geography"]
-        return written | store(dimensions(layer, geography), "dim_customer", "dim_seller")
+            has_points = ZIP_POINTS.name in layer
+            points = layer[ZIP_POINTS.name] if has_points else zip_points(layer["geolocation"])
+            written = store({"dim_geography": dim_geography(points)}, "dim_geography")
+        parties = dimensions(layer, geography.read() if geography.is_written() else None)
+        return written | store(parties, "dim_customer", "dim_seller")
 
     placed, others = side_by_side(
         warehouse.spark,
@@ -64,13 +110,3 @@ def _write_dimensions(
         lambda: store(dimensions(layer), "dim_product", "dim_time", "dim_payment"),
     )
     return placed | others
-
-
-def ready_to_store(sales: DataFrame, highest_key: int = 0) -> DataFrame:
-    """Lay fact rows out in well-sized files per month and give new ones a `sales_key`."""
-    return surrogate_keys(sales.hint("rebalance", "order_month"), "sales_key", highest_key)
-
-
-def highest_sales_key(fact: Table) -> int:
-    """The key above which rows added to a stored fact are numbered."""
-    return (fact.is_written() and fact.read().agg(F.max("sales_key")).first()[0]) or 0

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from vendamart.functions.calendar import calendar_attributes
 from vendamart.operators.dedupe import dedupe_keep_first
 from vendamart.operators.joins import skew_join
-from vendamart.reconcile.geolocation import located_points
+from vendamart.reconcile.geolocation import located_points, zip_points
 from vendamart.reconcile.layer import reconcile, validate
 from vendamart.sources.parquet_exports import read_exports
 from vendamart.star.dimensions import dim_geography, dim_product, dimensions
@@ -79,7 +79,7 @@ class DerivedStar:
         self.layer = validate(sources)
         self.geography = None
         if "geolocation" in sources:
-            self.geography = dim_geography(located_points(sources["geolocation"]))
+            self.geography = dim_geography(zip_points(located_points(sources["geolocation"])))
         self._bare = dimensions(self.layer, self.geography)
         self._reconciled = reconcile(sources)
 

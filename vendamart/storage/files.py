@@ -1,4 +1,4 @@
-"""The two file operations that the DataFrame API lacks, through Spark's Hadoop client."""
+"""The few file operations that the DataFrame API lacks, through Spark's Hadoop client."""
 
 from __future__ import annotations
 
@@ -14,10 +14,32 @@ def find_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
-def touch(spark: SparkSession, file: str) -> None:
-    """Create an empty file, and its folder if need be; fail if the file exists."""
+def create_file(spark: SparkSession, file: str, content: str = "") -> None:
+    """Create a small file, and its folder if need be; fail if the file exists."""
     file_system, path = _locate(spark, file)
-    file_system.create(path, False).close()
+    stream = file_system.create(path, False)
+    try:
+        stream.write(content.encode())
+    finally:
+        stream.close()
+
+
+def read_file(spark: SparkSession, file: str) -> str:
+    """The content of a small file."""
+    file_system, path = _locate(spark, file)
+    stream = file_system.open(path)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
+def rename(spark: SparkSession, folder: str, new_name: str) -> None:
+    """Give a folder a path that is not in use."""
+    (file_system, source), (_, target) = _locate(spark, folder), _locate(spark, new_name)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise OSError(f"Cannot rename {folder} to {new_name}")
 
 
 def _locate(spark: SparkSession, location: str):

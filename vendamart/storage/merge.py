@@ -1,4 +1,4 @@
-"""Merge rows into a partitioned table, rewriting only partitions in which a row is replaced."""
+"""Merge rows into a table. A partition, or a table without, is rewritten only to replace a row."""
 
 from __future__ import annotations
 
@@ -33,28 +33,30 @@ def merge_rows(
     in one write, or not at all.
     """
     partition = table.spec.partition
+    layout = [partition] if partition else []
     if not table.is_written():
-        return Merged(table.append(incoming.hint("rebalance", partition))["rows"], 0)
+        return Merged(table.append(incoming.hint("rebalance", *layout))["rows"], 0)
     stored = table.read()
+    part = F.col(partition) if partition else F.lit("whole table")
     offered = incoming.withColumn("merge_key", F.struct(*keys))
     rivals = stored.select(
         F.struct(*keys).alias("merge_key"),
         F.col("source_row").alias("stored_row"),
-        F.col(partition).alias("stored_in"),
+        part.alias("stored_in"),
     )
     changes, found = materialize_measured(
         offered.join(present_in(rivals, offered, "merge_key"), "merge_key", "left")
         .where(F.col("stored_row").isNull() | wins(F.col("source_row"), F.col("stored_row")))
         .drop("merge_key"),
         updated=F.count("stored_row"),
-        partitions=F.collect_set("stored_in"),
+        parts=F.collect_set("stored_in"),
     )
     if found["rows"]:
-        kept = orphans(
-            stored.where(F.col(partition).isin(found["partitions"])),
-            changes.selectExpr("stored_row AS source_row"),
-            "source_row",
-        )
-        merged = kept.unionByName(conform_to_schema(changes, table.spec))
-        table.replace_partitions(merged.hint("rebalance", partition), found["partitions"])
+        replaced = changes.selectExpr("stored_row AS source_row")
+        kept = orphans(stored.where(part.isin(found["parts"])), replaced, "source_row")
+        merged = kept.unionByName(conform_to_schema(changes, table.spec)).hint("rebalance", *layout)
+        if found["updated"] and not partition:
+            table.replace(merged)
+        else:
+            table.replace_partitions(merged, found["parts"])
     return Merged(found["rows"] - found["updated"], found["updated"])

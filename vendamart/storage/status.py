@@ -1,25 +1,116 @@
 """Load stamps and the processing status of reconciled rows.
 
-Reconciled tables are partitioned by status. An update therefore reads and rewrites only the rows
-that are still new, however long the processed history has grown.
+Marking a row as processed never rewrites it. Most rows are processed by the first marking that sees
+them, so a ledger beside the table records only the exceptions: a copy of each row that stayed new,
+and later the key of each such row that was processed after all. The new rows are then those written
+since the last marking plus the ledger's open entries, however long the history has grown.
 """
 
 from __future__ import annotations
 
+import dataclasses
 import logging
+from collections.abc import Callable
 from datetime import datetime
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from vendamart.functions.times import moment
 from vendamart.model.reconciled import NEW, PROCESSED, SOURCE_SYSTEM, STATUS
 from vendamart.operators.joins import flag_present
-from vendamart.storage.table import Table
+from vendamart.storage.table import WRITE, Table
 
 logger = logging.getLogger(__name__)
 
 
+class StatusTable(Table):
+    """A reconciled table. Replacing its rows stores their statuses and ends the ledger."""
+
+    def read(self) -> DataFrame:
+        ledger = self._ledger()
+        through = ledger.last_metrics().get("through")
+        if not through:
+            return super().read()
+        waiting = self._open_entries(ledger).select(self._entry())
+        rows = self._rows_by_write().select("*", self._entry())
+        status = F.when((F.col(WRITE) > through) | F.col("waits"), F.col(STATUS))
+        return (
+            flag_present(rows, waiting, "entry", "waits")
+            .withColumn(STATUS, status.otherwise(PROCESSED))
+            .to(self.spec.schema)
+        )
+
+    def new_rows(self) -> DataFrame:
+        """The rows that are not processed. No write that a marking has seen is opened."""
+        return self._pending(self._ledger()).drop("in_ledger")
+
+    def mark_where(self, condition: Column) -> dict[str, int]:
+        """Mark the new rows that meet a condition; count those `marked` and those `still_new`.
+
+        The statuses change in one write, or not at all.
+        """
+        return self._mark(lambda rows: rows.withColumn("done", F.coalesce(condition, F.lit(False))))
+
+    def mark_keys(self, done: DataFrame, key: str, **notes: str) -> dict[str, int]:
+        """Like `mark_where`, for rows whose `key` is in `done`. `last_marking` gives `notes`."""
+        return self._mark(lambda rows: flag_present(rows, done, key, "done"), **notes)
+
+    def mark_all(self) -> None:
+        """Mark every new row, without reading any."""
+        if self.is_written():
+            self._ledger().recreate(through=self.last_write())
+
+    def last_marking(self) -> dict[str, Any]:
+        """The notes of the last marking since the rows were last replaced."""
+        return self._ledger().last_metrics()
+
+    def _mark(self, judge: Callable[[DataFrame], DataFrame], **notes: str) -> dict[str, int]:
+        if not self.is_written():
+            return {"marked": 0, "still_new": 0}
+        ledger, notes = self._ledger(), {"through": self.last_write(), **notes}
+        counts = Observation()
+        judged = judge(self._pending(ledger)).observe(
+            counts, F.expr("count_if(done) AS marked"), F.expr("count_if(NOT done) AS still_new")
+        )
+        key = self._entry_columns()
+        values = [name for name in self.spec.columns if name not in (*key, STATUS)]
+        # A row opens an entry if it has none and stays new, and closes the one it has when done.
+        entries = judged.where("done = in_ledger").selectExpr(
+            *key,
+            *[f"if(done, NULL, {name}) AS {name}" for name in values],
+            f"if(done, '{PROCESSED}', '{NEW}') AS {STATUS}",
+        )
+        ledger.append(entries, **{name: F.lit(value) for name, value in notes.items()})
+        logger.info("Marked %d rows of %s as processed", counts.get["marked"], self.spec.name)
+        return counts.get
+
+    def _ledger(self) -> Table:
+        # Lying in the oldest live write, the ledger is retired together with the rows it describes.
+        first = min(self._live_writes(), default="")
+        spec = dataclasses.replace(self.spec, partition=STATUS, sorted_by=None)
+        return Table(self.spark, spec, f"{self._folder(first)}/_ledger")
+
+    def _pending(self, ledger: Table) -> DataFrame:
+        unseen = self.written_after(ledger.last_metrics().get("through", ""))
+        rows = unseen.where(f"{STATUS} = '{NEW}'").selectExpr("*", "false AS in_ledger")
+        if ledger.is_written():
+            rows = rows.unionByName(self._open_entries(ledger).selectExpr("*", "true AS in_ledger"))
+        return rows
+
+    def _open_entries(self, ledger: Table) -> DataFrame:
+        closed = ledger.read_partition(PROCESSED).select(self._entry())
+        opened = ledger.read_partition(NEW).select("*", self._entry())
+        return opened.join(closed, "entry", "left_anti").drop("entry")
+
+    def _entry_columns(self) -> tuple[str, ...]:
+        return ("source_row", *self.spec.key)
+
+    def _entry(self) -> Column:
+        return F.struct(*self._entry_columns()).alias("entry")
+
+
 def stamp_load_metadata(
     rows: DataFrame, loaded_at: datetime, source_system: str = SOURCE_SYSTEM
 ) -> DataFrame:
@@ -33,29 +124,15 @@ def stamp_load_metadata(
     )
 
 
-def new_rows(table: Table) -> DataFrame:
-    """The stored rows that have not been marked as processed."""
-    return table.read_partition(NEW)
-
+def mark_processed(table: StatusTable, condition: Column | None = None) -> dict[str, int]:
+    """Set the rows that meet `condition`, by default all new ones, to processed.
 
-def mark_processed(table: Table, condition: Column | None = None) -> dict[str, int]:
-    """Mark the new rows that meet `condition`, by default all of them, as processed.
-
-    Returns how many new rows matched (`marked`) and how many did not (`still_new`).
+    Returns the stored rows that `matched`, those of them that were new and so were `marked`, and
+    the rows that are `still_new`.
     """
-    return _store_statuses(table, new_rows(table), F.lit(True) if condition is None else condition)
-
-
-def mark_keys_processed(table: Table, loaded: DataFrame, key: str) -> dict[str, int]:
-    """Like `mark_processed`, for the new rows whose `key` occurs in `loaded`."""
-    flagged = flag_present(new_rows(table), loaded, key, "is_loaded")
-    return _store_statuses(table, flagged, F.col("is_loaded"))
-
-
-def _store_statuses(table: Table, pending: DataFrame, is_done: Column) -> dict[str, int]:
-    updated = pending.withColumn(STATUS, F.when(is_done, PROCESSED).otherwise(NEW))
-    written = table.replace_partitions(
-        updated, [NEW], marked=F.count_if(F.col(STATUS) == PROCESSED)
-    )
-    logger.info("Marked %d rows of %s as processed", written["marked"], table.spec.name)
-    return {"marked": written["marked"], "still_new": written["rows"] - written["marked"]}
+    if condition is None:
+        counts = table.mark_where(F.col(STATUS) == NEW)
+        return {"matched": counts["marked"], **counts}
+    matched = table.read().where(condition).count()
+    logger.info("%d rows of %s match the condition", matched, table.spec.name)
+    return {"matched": matched, **table.mark_where(condition)}

@@ -2,16 +2,17 @@
 
 Overwriting in place loses a table when the job dies, and cannot read what it replaces. So each
 write goes to a folder of its own, `write=<number>`, and counts only once an empty `_PUBLISHED`
-file stands beside its data. A write may retire everything before it, or only some partitions.
-Nothing is ever deleted. Apart from appends to a log, a table has one writer at a time.
+file stands beside its data and its manifest. A write may retire everything before it, or only some
+partitions. Nothing is ever deleted. Apart from appends to a log, a table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from typing import Any
+from collections.abc import Callable, Iterable, Sequence
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,20 +21,29 @@ from pyspark.sql.types import StringType, StructField, StructType
 from vendamart.model.spec import TableSpec, conform_to_schema
 from vendamart.operators.joins import absent_from
 from vendamart.runtime import write_measured
-from vendamart.storage.files import find_files, touch
+from vendamart.storage.files import create_file, find_files, read_file
 from vendamart.tables import records_frame
 
-_WRITE = "write"
+WRITE = "write"
+_MANIFEST = "_MANIFEST.json"
 _PUBLISHED = "_PUBLISHED"
+_NO_DATA = "_NO_DATA"
 _RETIRES_ALL = "_RETIRES_ALL"
 _RETIRES_PARTITION = "_RETIRES-"
 
 
+class Staged(NamedTuple):
+    """A finished write, which changes its table only when `publish` is called."""
+
+    metrics: dict[str, Any]
+    publish: Callable[[], dict[str, Any]]
+
+
 class Table:
     """Reads and writes one declared table.
 
     Every write returns the number of `rows` written and any further aggregates passed as
-    `metrics`, measured in the same pass.
+    `metrics`, measured in the same pass. Its manifest keeps them, and the table's declaration.
     """
 
     def __init__(self, spark: SparkSession, spec: TableSpec, path: str):
@@ -43,45 +53,57 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as they are now; later writes do not change the returned frame."""
-        writes = self._live_writes()
-        rows = self._scan([self._folder(write) for write in writes])
-        for write, values in _last_retirements(writes).items():
-            # Both are partition columns, so retired files are never opened.
-            retired = F.col(self.spec.partition).cast("string").isin(values)
-            rows = rows.where(~retired | (F.col(_WRITE) >= write))
-        return rows.drop(_WRITE)
+        return self.written_after("")
+
+    def written_after(self, write: str) -> DataFrame:
+        """The rows stored since `last_write` gave this value. No older file is listed or opened."""
+        return self._rows_by_write(write).drop(WRITE)
 
     def read_partition(self, value: str) -> DataFrame:
         """One partition. Unlike a filter, this lists no other file, so Spark knows its size."""
         writes = self._live_writes(f"{_RETIRES_PARTITION}{value}")
-        folders = find_files(self.spark, self.path, f"{_WRITE}=*/{self.spec.partition}={value}")
-        return self._scan([path for path in folders if _write_of(path) in writes]).drop(_WRITE)
+        folders = find_files(self.spark, self.path, f"{WRITE}=*/{self.spec.partition}={value}")
+        return self._scan([path for path in folders if _write_of(path) in writes]).drop(WRITE)
 
     def is_written(self) -> bool:
-        """Whether any write has been published."""
-        return bool(self._published_writes())
+        """Whether anything was written since the table was last created."""
+        return any(_NO_DATA not in marks for marks in self._live_writes().values())
+
+    def last_write(self) -> str:
+        return max(_published_writes(self.spark, self.path), default="")
 
-    def recreate(self) -> None:
-        """Start the table afresh, without rows."""
-        self._publish(self._next_folder(), [_RETIRES_ALL])
+    def last_metrics(self) -> dict[str, Any]:
+        """What the last write measured, without reading any rows."""
+        return stored_manifest(self.spark, self.path).get("metrics", {})
+
+    def recreate(self, **metrics: Any) -> None:
+        """Start the table afresh, declared but without rows."""
+        self._publish(self._next_folder(), [_RETIRES_ALL, _NO_DATA], metrics)
 
     def append(self, rows: DataFrame, **metrics: Column) -> dict[str, Any]:
         """Add rows, leaving the stored ones alone."""
-        return self._write(rows, [], metrics)
+        return self._stage(rows, [], metrics).publish()
 
     def replace(self, rows: DataFrame, **metrics: Column) -> dict[str, Any]:
         """Replace all stored rows. `rows` may be computed from them."""
-        return self._write(rows, [_RETIRES_ALL], metrics)
+        return self.stage_replacement(rows, **metrics).publish()
+
+    def stage_replacement(self, rows: DataFrame, **metrics: Column) -> Staged:
+        """The slow half of `replace`, for a job that changes several tables or none."""
+        return self._stage(rows, [_RETIRES_ALL], metrics)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Iterable[object], **metrics: Column
     ) -> dict[str, Any]:
         """Retire the stored rows of `partitions` and add `rows`, of any partition, in one step."""
-        return self._write(rows, [f"{_RETIRES_PARTITION}{value}" for value in partitions], metrics)
+        marks = [f"{_RETIRES_PARTITION}{value}" for value in partitions]
+        return self._stage(rows, marks, metrics).publish()
 
     def unseen(self, rows: DataFrame, keys: Sequence[str | Column] = ()) -> DataFrame:
         """The rows whose key, by default the declared one, is not stored yet."""
-        return absent_from(rows, self.read(), keys or self.spec.key) if self.is_written() else rows
+        if not self.is_written():
+            return rows
+        return absent_from(rows, self.written_after(""), keys or self.spec.key)
 
     def insert_if_absent(self, rows: DataFrame) -> dict[str, Any]:
         """Append those of `rows`, one per key, whose key is not stored; a retry adds nothing."""
@@ -89,62 +111,85 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite a table that is spread over several writes as one, in well-sized files."""
-        if len(self._live_writes()) > 1:
-            by_partition = [self.spec.partition] if self.spec.partition else []
-            self.replace(self.read().hint("rebalance", *by_partition))
+        if len(self._live_writes()) < 2:
+            return
+        if self.spec.sorted_by:
+            self.replace(self.read().orderBy(self.spec.sorted_by))
+        else:
+            self.replace(self.read().hint("rebalance", *filter(None, [self.spec.partition])))
 
     def retired_folders(self) -> list[str]:
         """The replaced and the failed writes, for a retention policy to expire."""
         live = self._live_writes()
-        folders = find_files(self.spark, self.path, f"{_WRITE}=*")
+        folders = find_files(self.spark, self.path, f"{WRITE}=*")
         others = {folder.rpartition("=")[2] for folder in folders} - live.keys()
         return [self._folder(write) for write in sorted(others) if write < max(live, default="")]
 
+    def _rows_by_write(self, after: str = "") -> DataFrame:
+        writes = self._live_writes()
+        wanted = [w for w, marks in writes.items() if w > after and _NO_DATA not in marks]
+        rows = self._scan([self._folder(write) for write in wanted])
+        for write, values in _last_retirements(writes).items():
+            # Both are partition columns, so retired files are never opened.
+            retired = F.col(self.spec.partition).cast("string").isin(values)
+            rows = rows.where(~retired | (F.col(WRITE) >= write))
+        return rows
+
     def _scan(self, folders: list[str]) -> DataFrame:
-        schema = StructType([*self.spec.schema.fields, StructField(_WRITE, StringType())])
+        schema = StructType([*self.spec.schema.fields, StructField(WRITE, StringType())])
         if not folders:
             return records_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
-    def _write(
-        self, rows: DataFrame, marks: list[str], metrics: dict[str, Column]
-    ) -> dict[str, Any]:
+    def _stage(self, rows: DataFrame, marks: list[str], metrics: dict[str, Column]) -> Staged:
         folder = self._next_folder()
+        if self.spec.sorted_by:
+            rows = rows.sortWithinPartitions(self.spec.sorted_by)
         fitted = conform_to_schema(rows, self.spec).to(self.spec.schema)
         measured = write_measured(fitted, folder, self.spec.partition, **metrics)
-        self._publish(folder, marks)
-        return measured
+        return Staged(measured, lambda: self._publish(folder, marks, measured))
 
-    def _publish(self, folder: str, marks: list[str]) -> None:
+    def _publish(self, folder: str, marks: list[str], metrics: dict[str, Any]) -> dict[str, Any]:
+        manifest = {"table": self.spec.declaration(), "metrics": metrics}
+        create_file(self.spark, f"{folder}/{_MANIFEST}", json.dumps(manifest, default=str))
         for mark in (*marks, _PUBLISHED):
-            touch(self.spark, f"{folder}/{mark}")
+            create_file(self.spark, f"{folder}/{mark}")
+        return metrics
 
     def _folder(self, write: str) -> str:
-        return f"{self.path}/{_WRITE}={write}"
+        return f"{self.path}/{WRITE}={write}"
 
     def _next_folder(self) -> str:
         # The suffix keeps a retry clear of the folder that a failed attempt left behind.
-        last = max(self._published_writes(), default="0")
-        return self._folder(f"{int(last.partition('-')[0]) + 1:09d}-{uuid.uuid4().hex[:8]}")
-
-    def _published_writes(self) -> dict[str, set[str]]:
-        """The marks of each published write, oldest first."""
-        marks = defaultdict(set)
-        for file in find_files(self.spark, self.path, f"{_WRITE}=*/_*"):
-            marks[_write_of(file)].add(file.rpartition("/")[2])
-        return {write: found for write, found in marks.items() if _PUBLISHED in found}
+        number = int(self.last_write().partition("-")[0] or 0) + 1
+        return self._folder(f"{number:09d}-{uuid.uuid4().hex[:8]}")
 
     def _live_writes(self, *also_retiring: str) -> dict[str, set[str]]:
         """The published writes from the last one on that carries a retiring mark."""
-        writes = self._published_writes()
+        writes = _published_writes(self.spark, self.path)
         retiring = {_RETIRES_ALL, *also_retiring}
         start = max((write for write, marks in writes.items() if marks & retiring), default="")
         return {write: marks for write, marks in writes.items() if write >= start}
 
 
+def stored_manifest(spark: SparkSession, path: str) -> dict[str, Any]:
+    """The declared `table` and the `metrics` of the last write to a table's folder, if any."""
+    last = max(_published_writes(spark, path), default=None)
+    files = find_files(spark, f"{path}/{WRITE}={last}", _MANIFEST) if last else []
+    return json.loads(read_file(spark, files[0])) if files else {}
+
+
+def _published_writes(spark: SparkSession, path: str) -> dict[str, set[str]]:
+    """The marks of each published write, oldest first."""
+    marks = defaultdict(set)
+    for file in find_files(spark, path, f"{WRITE}=*/{{{_PUBLISHED},{_NO_DATA},_RETIRES*}}"):
+        marks[_write_of(file)].add(file.rpartition("/")[2])
+    return {write: found for write, found in marks.items() if _PUBLISHED in found}
+
+
 def _write_of(path: str) -> str:
     """The write in whose folder a mark or a partition lies."""
-    return path.split("/")[-2].removeprefix(f"{_WRITE}=")
+    return path.split("/")[-2].removeprefix(f"{WRITE}=")
 
 
 def _last_retirements(writes: dict[str, set[str]]) -> dict[str, list[str]]:

@@ -6,16 +6,22 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vendamart.model.reconciled import RECONCILED
+from vendamart.model.reconciled import LOOKUP_TABLES, RECONCILED
 from vendamart.model.spec import Field, TableSpec
 from vendamart.model.star import FACT_SALES_ITEMS, STAR
 from vendamart.model.summaries import SUMMARIES
 from vendamart.runtime import run_together, scratch_folder
-from vendamart.storage.status import new_rows
+from vendamart.storage.status import StatusTable
 from vendamart.storage.table import Table
 from vendamart.tables import LazyTables, Tables
 
-LAYER_TABLES = (*RECONCILED.values(), *STAR.values(), FACT_SALES_ITEMS, *SUMMARIES.values())
+LAYER_TABLES = (
+    *RECONCILED.values(),
+    *LOOKUP_TABLES.values(),
+    *STAR.values(),
+    FACT_SALES_ITEMS,
+    *SUMMARIES.values(),
+)
 
 
 class Warehouse:
@@ -36,7 +42,11 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """A declared table; one that was never written reads as empty."""
-        return Table(self.spark, spec, f"{self.root}/{spec.layer}/{spec.name}")
+        kind = StatusTable if spec is RECONCILED.get(spec.name) else Table
+        return kind(self.spark, spec, f"{self.root}/{spec.layer}/{spec.name}")
+
+    def reconciled_table(self, name: str) -> StatusTable:
+        return self.table(RECONCILED[name])
 
     def reconciled(self) -> Tables:
         """The stored reconciled layer; each table as it is when first used."""
@@ -44,7 +54,12 @@ class Warehouse:
 
     def pending(self) -> Tables:
         """Like `reconciled`, but only the rows that are still new."""
-        return LazyTables(RECONCILED, lambda name: new_rows(self.table(RECONCILED[name])))
+        return LazyTables(RECONCILED, lambda name: self.reconciled_table(name).new_rows())
+
+    def lookups(self) -> Tables:
+        """Those of the stored lookups that some delivery has filled."""
+        filled = [spec for spec in LOOKUP_TABLES.values() if self.table(spec).is_written()]
+        return self._read({spec.name: spec for spec in filled})
 
     def star(self) -> Tables:
         """The stored dimensions and fact; each table as it is when first used."""
