@@ -1,8 +1,8 @@
 """From raw documents to token ids: filter, deduplicate twice, mix the sources and encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder.
-All but the last return rows of the documents unchanged, with whatever columns they have. A null text
-counts as empty, and an empty table stays empty.
+All but the last return rows of the documents unchanged, with whatever columns they have. A null
+text counts as empty, and an empty table stays empty.
 """
 
 from __future__ import annotations
