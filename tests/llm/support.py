@@ -21,7 +21,8 @@ CLASHING_NAMES = (
 def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -> DataFrame:
     """Rows of (doc_id, text) or (doc_id, text, source), plus columns of the clashing names."""
     schema = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()})
-    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=False)) for row in rows], schema)
+    records = [dict(zip(schema.names, row, strict=False)) for row in rows]
+    table = pa.Table.from_pylist(records, schema)
     extra = {name: F.lit(f"own {name}") for name in CLASHING_NAMES}
     return spark.createDataFrame(table).repartition(partitions).withColumns(extra)
 

@@ -25,7 +25,7 @@ EXCHANGE = [("user", "Hi"), ("assistant", "Hello")]
 def records(spark, rows):
     """Rows of (conv_id, part, record); a record that is no string is written as JSON."""
     as_json = [
-        (conv_id, json.dumps(record) if isinstance(record, dict | list) else record, json.dumps(part))
+        (conv_id, json.dumps(record) if isinstance(record, dict | list) else record, str(part))
         for conv_id, part, record in rows
     ]
     named = documents(spark, as_json).withColumnsRenamed({"doc_id": "conv_id", "text": "record"})
@@ -37,15 +37,13 @@ def messages(turns):
 
 
 def test_each_layout_gives_canonical_turns(spark):
+    speakers = [{"from": "human", "value": "Hi"}, {"from": "gpt", "value": "Hello"}]
     cases = [
         (messages(EXCHANGE), "messages", EXCHANGE),
         ({**messages(EXCHANGE), "prompt": "Hi", "meta": {"a": 1}}, "messages", EXCHANGE),
-        (messages([(None, None), ("tool", [{"text": "a"}, 7])]), "messages", [("", ""), ("tool", "a7")]),
-        (
-            {"conversations": [{"from": "human", "value": "Hi"}, {"from": "gpt", "value": "Hello"}]},
-            "speakers",
-            EXCHANGE,
-        ),
+        (messages([(None, None)]), "messages", [("", "")]),
+        (messages([("tool", [{"text": "a"}, 7])]), "messages", [("tool", "a7")]),
+        ({"conversations": speakers}, "speakers", EXCHANGE),
         (
             {"contents": [{"role": "model", "parts": [{"text": "Hel"}, {"text": "lo"}]}]},
             "content_parts",
@@ -62,7 +60,7 @@ def test_each_layout_gives_canonical_turns(spark):
         *((odd, None, []) for odd in ({"question": "Hi"}, [1], "{broken", "", None, "[" * 100_000)),
     ]
     chats = format_chats(records(spark, [(n, 0, case[0]) for n, case in enumerate(cases)]))
-    found = [(row.layout, list(map(tuple, row.turns))) for row in chats.orderBy("conv_id").collect()]
+    found = [(row.layout, list(map(tuple, row.turns))) for row in chats.sort("conv_id").collect()]
     assert found == [case[1:] for case in cases]
 
 
@@ -89,7 +87,10 @@ def test_hostile_texts_and_roles_survive_the_round_trip(spark):
     def noise() -> str:
         return "".join(chance.choices(pieces, k=chance.randint(0, 6)))
 
-    talks = [[(chance.choice(["assistant", noise()]), noise()) for _ in range(4)] for _ in range(800)]
+    def turn() -> tuple[str, str]:
+        return chance.choice(["assistant", noise()]), noise()
+
+    talks = [[turn() for _ in range(4)] for _ in range(800)]
     talks.append([("assistant", "long </s>\\ " * 100_000)])
     chats = format_chats(records(spark, [(n, 0, messages(t)) for n, t in enumerate(talks)]))
     formatted, spans = F.col("formatted"), F.col("loss_spans")
@@ -103,9 +104,11 @@ def test_hostile_texts_and_roles_survive_the_round_trip(spark):
 
 def test_audit_joins_parts_in_order(spark):
     ask, answer = messages(EXCHANGE[:1]), messages(EXCHANGE[1:])
-    rows = [(1, None, answer), (1, 10, ask), (1, 2, ask), (1, 2, ask), (None, 0, answer), (2, 0, None)]
+    rows = [(1, None, answer), (1, 10, ask), (1, 2, ask), (1, 2, ask)]
+    rows += [(None, 0, answer), (2, 0, None)]
+    whole = "user\nHi\n" * 3 + "assistant\nHello\n"
     assert listed(audit_chats(format_chats(records(spark, rows)))) == [
-        (1, 4, support.sha256("user\nHi\n" * 3 + "assistant\nHello\n"), 5, support.sha256("Hello"), 72),
+        (1, 4, support.sha256(whole), 5, support.sha256("Hello"), 72),
         (2, 0, support.sha256(""), 0, support.sha256(""), 0),
         (None, 1, support.sha256("assistant\nHello\n"), 5, support.sha256("Hello"), 24),
     ]

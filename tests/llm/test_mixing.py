@@ -16,7 +16,7 @@ COUNTS = {"B": 1500, "a": 400, "b": 6, "c": 300, "é": 130, None: 250}
 def corpus() -> list[tuple]:
     chance = random.Random(5)
     sources = [source for source, count in COUNTS.items() for _ in range(count)]
-    return [(n, "w " * int(chance.lognormvariate(3, 1)), source) for n, source in enumerate(sources)]
+    return [(n, "w " * int(chance.lognormvariate(3, 1)), name) for n, name in enumerate(sources)]
 
 
 def water_filling(sizes: dict, weights: dict) -> dict:
@@ -50,7 +50,8 @@ def test_targets_are_capped_and_reshared_and_nearly_met(plan):
     targets = water_filling(sizes, dict(zip(COUNTS, [1, 2, 3] * 2, strict=True)))
     assert targets["b"] == 3 * sizes["b"] == taken["b"]
     for row in plan:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert row.taken == row.copies * row.size
         assert row.copies <= 3
         assert abs(row.copies - row.target / row.source_size) < 1 or not row.size
@@ -82,7 +83,8 @@ def test_odd_rows(spark):
     rows = [(1, None, "a"), (2, "", "empty"), (3, "x y", "a"), (3, "x y", "a"), (None, "x y", "a")]
     rows += [(4, "w " * 300_000, "unlisted"), (5, "z", "zero"), (6, "z", None)]
     weights = spark.sql(
-        "SELECT * FROM VALUES ('a', 1), ('empty', 2), ('zero', 0), (NULL, 1), ('absent', 5) t(source, weight)"
+        "SELECT * FROM VALUES ('a', 1), ('empty', 2), ('zero', 0), (NULL, 1), ('absent', 5)"
+        " AS given(source, weight)"
     )
     plan = plan_mix(documents(spark, rows), weights).select("doc_id", "size", "target", "copies")
     assert listed(plan) == listed(

@@ -72,7 +72,8 @@ def test_cues_and_schemes_add_validated_spans(spark):
 
 
 def test_texts_made_of_anchors_take_linear_time(spark):
-    values = ["a" * 300_000 + "@", "@" * 300_000, "1" * 300_000, "+1" + " " * 300_000, "tel 1" * 60_000]
+    values = ["a" * 300_000 + "@", "@" * 300_000, "1" * 300_000, "+1" + " " * 300_000]
+    values += ["tel 1" * 60_000]
     result = find_personal_data(documents(spark, enumerate(values)))
     assert [row.spans for row in result.collect()] == [[]] * len(values)
 

@@ -34,8 +34,8 @@ def brute_force(value: str | None) -> tuple:
 
 def test_strong_kinds_equal_plain_regular_expressions(spark):
     chance = random.Random(2)
-    pieces = "token PassWord api_key APIKEY secret = = : ' \" AKIA ABCDEF012345 abc 0123456789abcdef 🙂"
-    pieces = [*pieces.split(), " ", "\n", "token=", "toKen=", "0123456789abcdef"]
+    pieces = "token PassWord api_key APIKEY secret = = : ' \" AKIA ABCDEF012345 abc 🙂"
+    pieces = [*pieces.split(), " ", "\n", "token=", "toKen=", *["0123456789abcdef"] * 2]
     values = ["".join(chance.choices(pieces, k=25)) for _ in range(600)]
     values += [None, "", "token=secret: abcdefghij", "f" * 500_000, "password=12345678 " * 30_000]
     rows = [*enumerate(values), (None, ACCESS), (0, values[0]), (0, ACCESS)]

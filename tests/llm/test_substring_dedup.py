@@ -56,7 +56,7 @@ def test_a_language_of_two_words(spark, window):
 
 def test_odd_rows(spark):
     passage, long = text("passage", 13), prose("long", 300_000)
-    rows = [(1, None), (2, ""), (3, " \n"), (4, f"{passage} {passage}"), (4, f"{passage} {passage}")]
+    rows = [(1, None), (2, ""), (3, " \n"), *[(4, f"{passage} {passage}")] * 2]
     rows += [(5, passage), (5, passage), (5, "short"), (6, passage.upper()), (None, passage)]
     rows += [(7, passage.rpartition(" ")[0]), (8, "é\xa0🙂 " * 14), (9, "x " + "é\xa0🙂\r\n" * 13)]
     rows += [(2**62, " ".join(long)), (10, " ".join(long[1000:250_000])), (11, "y" * 100_000)]

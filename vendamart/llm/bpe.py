@@ -5,8 +5,8 @@ remember is its last token. That is the one token which ends the prefix and whic
 join to the token before it (Berglund and van der Merwe, 2023). The walk works this out once per
 trie node, for all the words below it, and a word's tokens are then read back along its path.
 
-Each task does this for the distinct words of a few megabytes of text at a time. Nothing is shuffled,
-and only the vocabulary is sent to the tasks.
+Each task does this for the distinct words of a few megabytes of text at a time. Nothing is
+shuffled, and only the vocabulary is sent to the tasks.
 """
 
 from __future__ import annotations

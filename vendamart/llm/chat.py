@@ -171,7 +171,7 @@ def audit_chats(chats: DataFrame) -> DataFrame:
     the hashes, so a conversation of any length needs the memory of one batch.
     """
     turns = parse_chat(F.col("formatted"))
-    lines = F.transform(turns, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform(turns, lambda one: F.concat_ws("\n", one["role"], one["text"], F.lit("")))
     return (
         chats.select("conv_id", "part", "formatted", "loss_spans")
         .repartition("conv_id")

@@ -1,8 +1,8 @@
 """A lexicon that recognizes misspellings: a Levenshtein automaton intersected with a trie.
 
-A state of the product is the set of trie nodes that the letters read so far can reach, each with the
-fewest edits that get there. States and moves are made when first needed and then remembered, so a
-word costs one lookup per letter, and most words run out of states after three or four.
+A state of the product is the set of trie nodes that the letters read so far can reach, each with
+the fewest edits that get there. States and moves are made when first needed and then remembered, so
+a word costs one lookup per letter, and most words run out of states after three or four.
 """
 
 from __future__ import annotations

@@ -126,7 +126,7 @@ def _is_iban(value: str) -> bool:
 def _is_cpf(value: str) -> bool:
     digits = _digits(value)
     return len(set(digits)) > 1 and all(
-        sum(d * (at + 1 - place) for place, d in enumerate(digits[:at])) * 10 % 11 % 10 == digits[at]
+        sum(d * (at + 1 - n) for n, d in enumerate(digits[:at])) * 10 % 11 % 10 == digits[at]
         for at in (9, 10)
     )
 

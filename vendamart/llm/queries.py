@@ -1,6 +1,6 @@
 """One-call reports on the corpus in a folder of Parquet tables: `documents` and its `labels`.
 
-Long outputs, such as texts and token ids, are given as SHA-256 digests, so that runs can be compared.
+Long outputs, such as texts and token ids, are given as SHA-256 digests, for comparing runs.
 """
 
 from __future__ import annotations

@@ -24,8 +24,8 @@ from vendamart.runtime import materialize
 class Detector:
     """The leftmost, non-overlapping matches of `pattern` are parts that play `role`.
 
-    A match in which `strong` is found is reported as `kind` wherever it stands. Failing that, one in
-    which `weak` is found is reported as `weak_kind`, but only if linked.
+    A match in which `strong` is found is reported as `kind` wherever it stands. Failing that, one
+    in which `weak` is found is reported as `weak_kind`, but only if linked.
     """
 
     role: str
@@ -39,6 +39,7 @@ class Detector:
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _VALUE = "[A-Za-z0-9+/_.=-]"
 _KEYWORD = "(?i)(?:password|passwd|secret|token|api_?key)"
+_URL = r"""[a-z]{2,12}+://[^\s"'<>]+"""
 _SCOPE_END = r"\n[\x20\t\r]*(?=\n|\[[\w\x20.-]+\]\r?\n|---)"
 
 DETECTORS = (
@@ -65,7 +66,7 @@ DETECTORS = (
     ),
     Detector(
         "endpoint",
-        rf"""(?i)(?<![a-z])(?:[a-z]{{2,12}}+://[^\s"'<>]+|(?:host|server|endpoint){_IS}[\w.:/-]+)""",
+        rf"(?i)(?<![a-z])(?:{_URL}|(?:host|server|endpoint){_IS}[\w.:/-]+)",
         weak_kind="endpoint",
     ),
 )

@@ -43,7 +43,7 @@ _OPENS_QUOTE = regex.compile(r"""^\W*(?:["'“‘„].*\w|«)""")
 _CLOSES_QUOTE = regex.compile(r"""(?:["'”’“]|»)[.,;:!?)]*$""")
 _CUE_WORDS = 3
 _SLICE_BYTES = 2**23
-# A term is in so many toxic documents at least, and so many times likelier there than in clean ones.
+# A term is in this many toxic documents, and this many times likelier there than in clean ones.
 _LEAST_DOCUMENTS, _LEAST_RATIO = 3, 20
 _HITS = pa.list_(
     pa.struct(
@@ -192,7 +192,7 @@ def _find_hits(
 ) -> tuple[pa.Array, pa.Array]:
     """Run each distinct word through the automaton once, then weigh each occurrence.
 
-    The more harmless look-alikes a term has, the likelier it is that an unknown one is harmless too.
+    The more harmless look-alikes a term has, the likelier an unknown one is harmless too.
     """
     words, occurrences, bounds = distinct_words(texts)
     matches: dict[int, list[tuple[int, str]]] = {}
