@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm import support
 from tests.llm.support import documents, listed
+from tests.support import frame
 from vendamart.llm.chat import (
     CONTROL_STRINGS,
     Layout,
@@ -16,6 +17,7 @@ from vendamart.llm.chat import (
     audit_chats,
     format_chats,
     parse_chat,
+    records_from_turns,
     trained_text,
 )
 
@@ -114,5 +116,18 @@ def test_audit_joins_parts_in_order(spark):
     ]
 
 
+def test_rows_of_turns_with_nulls_ties_and_repeats(spark):
+    given = [(None, "a", "last"), (5, "b", None), (1, "b", "x"), (1, None, "y"), (1, "b", "x")]
+    rows = frame(spark, "turn long, role string, text string", *given).withColumns(
+        {"conv_id": F.lit(7), "part": F.lit("own"), "turns": F.lit("own")}
+    )
+    chats = format_chats(records_from_turns(rows, turns_per_record=4))
+    assert {row.part: list(map(tuple, row.turns)) for row in chats.collect()} == {
+        0: [("", "y"), ("b", "x"), ("b", "x")],
+        1: [("b", "")],
+        None: [("a", "last")],
+    }
+
+
 def test_empty_table(spark):
     assert audit_chats(format_chats(records(spark, []))).count() == 0

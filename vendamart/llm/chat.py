@@ -146,6 +146,26 @@ def format_chats(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> Dat
     return canonical.select("*", F.inline(F.transform(F.array(_escaped_turns()), _rendered)))
 
 
+def records_from_turns(rows: DataFrame, turns_per_record: int = 32) -> DataFrame:
+    """Gather rows of `conv_id`, `turn`, `role` and `text` into records for `format_chats`.
+
+    Turns go by number with null last, and by role and text where numbers tie. Repeated rows all
+    stay, and a null role or text is empty. The column `turns` holds what each `record` says.
+    """
+    turn = F.expr(
+        "struct(turn IS NULL, turn, coalesce(role, '') AS role, coalesce(text, '') AS content)"
+    )
+    in_order = F.transform(
+        F.sort_array(F.collect_list(turn)),
+        lambda one: F.struct(one["role"].alias("role"), one["content"].alias("content")),
+    )
+    return (
+        rows.groupBy("conv_id", F.expr(f"turn DIV {turns_per_record:d}").alias("part"))
+        .agg(in_order.alias("turns"))
+        .withColumn("record", F.to_json(F.struct(F.col("turns").alias("messages"))))
+    )
+
+
 def parse_chat(formatted: Column) -> Column:
     """The turns, as `role` and `text`, that a formatted text was made from."""
 
