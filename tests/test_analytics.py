@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
 
-from tests.support import rows_of, run_sql, shop
+from tests.support import frame, rows_of, run_sql, shop
 from vendamart.analytics import catalogue, queries, sellers
 from vendamart.definitions import sql_definition
 from vendamart.reconcile.layer import reconcile
@@ -129,6 +130,23 @@ def test_discounts_and_cheap_freight_cut_into_profit(spark):
     assert rows_of(estimate.orderBy("order_item_id"), "rdl_item_profit_estimate") == expected
 
 
+def test_profit_uses_the_cost_and_the_rate_of_the_purchase_day(spark):
+    def terms(key: str, value: str, name: str, *entries: tuple[int, int]):
+        schema = f"source_row long, {key} string, valid_from timestamp_ntz, {value} decimal(5,2)"
+        rows = [(n, name, datetime(2017, m, 1), amount) for n, (m, amount) in enumerate(entries)]
+        return frame(spark, schema, *rows)
+
+    # The order was placed on the first of March.
+    costs = terms("product_id", "unit_cost", "p1", (1, 9), (3, 0), (3, 4), (3, 5), (4, 1))
+    rates = terms("product_category_name", "commission_percent", "cestos", (2, 10), (4, 50))
+    layer = reconcile(shop(spark, order_items=[{}, {"order_item_id": 2, "product_id": "unknown"}]))
+    estimate = catalogue.item_profit_estimate(
+        {**layer, "product_costs": costs, "commission_rates": rates}
+    ).orderBy("order_item_id")
+    expected = [(4, 1, False), (6, Decimal("1.5"), True)]
+    assert rows_of(estimate, "goods_cost", "commission", "rests_on_assumption") == expected
+
+
 @pytest.mark.parametrize(
     ("query", "rows_like"),
     [

@@ -12,6 +12,7 @@ from tests.support import frame, rows_of, run_sql, shop, source
 from vendamart.definitions import sql_definition
 from vendamart.learning import late_delivery, queries, reviews, zones
 from vendamart.reconcile.layer import reconcile
+from vendamart.sources.parquet_exports import find_extras
 
 
 def chance_of_outscoring(higher: list, lower: list) -> float:
@@ -77,6 +78,24 @@ def test_the_most_mentioned_topic_wins(spark):
     assert in_order(found, "rdl_review_category") == list(topics.values())
 
 
+def test_learned_topics_beat_the_stems_on_held_out_comments(spark, sample_dir):
+    labelled = find_extras(spark, sample_dir)["labelled_comments"]
+    held_out = labelled.where("labelled_at >= '2018-07-01'").selectExpr(
+        "comment_id AS review_id",
+        "lower(trim(topic)) AS order_id",
+        "NULL AS review_score",
+        "comment_text AS review_comment_message",
+    )
+
+    def accuracy(examples) -> float:
+        found = reviews.review_topics(held_out, examples)
+        return found.selectExpr("avg(int(rdl_review_category = order_id))").first()[0]
+
+    learned, by_stems = accuracy(labelled.where("labelled_at < '2018-07-01'")), accuracy(None)
+    assert learned > max(by_stems, 0.75), (learned, by_stems)
+    assert accuracy(labelled.limit(0)) == by_stems
+
+
 def test_late_orders_get_a_higher_risk_when_held_out(spark, sample_dir):
     held_out = queries.late_delivery_risk(spark, sample_dir).where("NOT is_training")
     scored = rows_of(held_out, "is_late", "late_probability")

@@ -9,13 +9,20 @@ from pyspark.sql import functions as F
 
 from vendamart.functions.numbers import mean
 from vendamart.functions.text import folded
+from vendamart.model.raw import MONEY
 from vendamart.operators.dedupe import dedupe_keep_first, dedupe_keep_last
-from vendamart.operators.joins import skew_join
+from vendamart.operators.joins import as_of_join, skew_join
 from vendamart.runtime import materialize
 from vendamart.tables import Tables
 
 UNCATEGORIZED = "uncategorized"
 
+# The tables of terms that change over time, each with its key and its value.
+_TERMS = {
+    "product_costs": ("product_id", "unit_cost"),
+    "commission_rates": ("product_category_name", "commission_percent"),
+}
+
 
 def category_hierarchy(products: DataFrame, translation: DataFrame | None = None) -> DataFrame:
     """Place each reconciled product in a main category and a subcategory.
@@ -91,7 +98,7 @@ def _english_nouns(names: DataFrame) -> DataFrame:
 
 
 class CostAssumptions(NamedTuple):
-    """The exports hold no costs, so these are assumed; replace them with the real terms."""
+    """What is assumed for a sale on whose day no cost or no commission rate is known."""
 
     goods_share: float = 0.60
     commission_rate: float = 0.15
@@ -100,29 +107,57 @@ class CostAssumptions(NamedTuple):
 def item_profit_estimate(layer: Tables, costs: CostAssumptions = CostAssumptions()) -> DataFrame:
     """What the seller is estimated to earn on each reconciled item.
 
-    Goods cost `goods_share` of the product's mean positive price, so discounts and free items cut
-    into profit. The marketplace takes its commission on the price charged. Shipping costs the mean
-    positive freight of the product's weight and size class, and the freight charged is income. An
-    item with a missing or negative amount gets no estimate.
+    The cost of goods and the commission rate are those in force on the purchase day, if the layer
+    has `product_costs` and `commission_rates`. Failing that, goods cost `goods_share` of the
+    product's mean positive price, and the commission is `commission_rate` of the price charged.
+    Shipping costs the mean positive freight of the product's weight and size class, and the freight
+    charged is income. An item with a missing or negative amount gets no estimate.
     """
 
     def money(amount: Column) -> Column:
         return F.when(F.expr("price >= 0 AND freight_value >= 0"), amount).cast("decimal(12,2)")
 
-    costed = skew_join(layer["order_items"], _usual_amounts(layer), "product_id", "left").select(
+    assumed_cost = costs.goods_share * F.coalesce("usual_price", "price")
+    commission = F.coalesce(F.expr("commission_percent / 100"), F.lit(costs.commission_rate))
+    costed = skew_join(_with_terms(layer), _usual_amounts(layer), "product_id", "left").select(
         "order_id",
         "order_item_id",
         "product_id",
         "price",
         "freight_value",
-        money(costs.goods_share * F.coalesce("usual_price", "price")).alias("goods_cost"),
-        money(costs.commission_rate * F.col("price")).alias("commission"),
+        money(F.coalesce("unit_cost", assumed_cost)).alias("goods_cost"),
+        money(commission * F.col("price")).alias("commission"),
         money(F.coalesce("usual_freight", "freight_value")).alias("shipping_cost"),
+        F.expr("unit_cost IS NULL OR commission_percent IS NULL AS rests_on_assumption"),
     )
     profit = F.expr("price + freight_value - goods_cost - commission - shipping_cost")
     return costed.withColumn("rdl_item_profit_estimate", profit.cast("decimal(12,2)"))
 
 
+def _with_terms(layer: Tables) -> DataFrame:
+    """The items with the `unit_cost` and `commission_percent` of their purchase day, if known."""
+    items = layer["order_items"].select(
+        "order_id", "order_item_id", "product_id", "price", "freight_value"
+    )
+    if _TERMS.keys() & layer.keys():
+        days = layer["orders"].selectExpr("order_id", "date(order_purchase_timestamp) AS day")
+        categories = layer["products"].select("product_id", "product_category_name")
+        dated = skew_join(items, days, "order_id", "left")
+        items = materialize(skew_join(dated, categories, "product_id", "left"))
+    for table, (key, value) in _TERMS.items():
+        if table in layer:
+            items = as_of_join(items, _daily_terms(layer[table], key, value), key, "day", value)
+        else:
+            items = items.withColumn(value, F.lit(None).cast(MONEY))
+    return items
+
+
+def _daily_terms(raw: DataFrame, key: str, value: str) -> DataFrame:
+    """The first complete, positive entry of each key and day."""
+    entries = raw.select("source_row", key, F.to_date("valid_from").alias("day"), value).dropna()
+    return dedupe_keep_first(entries.where(F.col(value) > 0), [key, "day"])
+
+
 def _usual_amounts(layer: Tables) -> DataFrame:
     """Each product's `usual_price`, and the `usual_freight` of its weight and size class."""
     classes = layer["products"].selectExpr(

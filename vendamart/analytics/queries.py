@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vendamart.analytics import baskets, catalogue, cube, customers, delivery, places, sellers
 from vendamart.reconcile.layer import reconcile_folder, validate_folder
-from vendamart.sources.parquet_exports import read_exports
+from vendamart.sources.parquet_exports import find_extras, read_exports
 from vendamart.star.views import DerivedStar
 from vendamart.storage.warehouse import Warehouse
 
@@ -94,7 +96,8 @@ def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_profit_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated profit on each order item, with the costs behind it."""
-    return catalogue.item_profit_estimate(reconcile_folder(spark, data_dir))
+    layer = ChainMap(reconcile_folder(spark, data_dir), find_extras(spark, data_dir))
+    return catalogue.item_profit_estimate(layer)
 
 
 def category_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,7 @@ from vendamart.quality.report import dq_report
 from vendamart.reconcile.quarantine import QUARANTINE, rejected_rows
 from vendamart.reports.suite import REPORTS, run_reports
 from vendamart.runtime import build_session, run_together
+from vendamart.sources.parquet_exports import find_extras
 from vendamart.sql_views import register_views
 from vendamart.star.store import replace_fact
 from vendamart.star.summaries import refresh_materialized
@@ -132,9 +133,9 @@ def _export(warehouse: Warehouse, options: Namespace) -> Tables:
     return {"Exported": control_totals(warehouse.spark, options.target, names)}
 
 
-def _enrich(warehouse: Warehouse, _options: Namespace) -> Tables:
+def _enrich(warehouse: Warehouse, options: Namespace) -> Tables:
     """Fill the reconciled columns that depend on the whole history, such as seller metrics."""
-    return {"Filled columns": enrich_layer(warehouse)}
+    return {"Filled columns": enrich_layer(warehouse, **_extras(warehouse, options))}
 
 
 def _compact(warehouse: Warehouse, _options: Namespace) -> Tables:
@@ -177,7 +178,7 @@ def _reports(warehouse: Warehouse, options: Namespace) -> Tables:
 
 def _analyze(warehouse: Warehouse, options: Namespace) -> Tables:
     """Run and save the named analyses and models."""
-    return run_analyses(warehouse, options.names)
+    return run_analyses(warehouse, options.names, **_extras(warehouse, options))
 
 
 def _sql(warehouse: Warehouse, options: Namespace) -> Tables:
@@ -208,6 +209,10 @@ def _delivery(warehouse: Warehouse, options: Namespace) -> Tables:
     return open_delivery(warehouse, options.sources, options.line_breaks)
 
 
+def _extras(warehouse: Warehouse, options: Namespace) -> Tables:
+    return find_extras(warehouse.spark, options.extras) if options.extras else {}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="vendamart")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -243,12 +248,14 @@ def _parser() -> argparse.ArgumentParser:
     export = command("export", _export)
     export.add_argument("target", help="folder that gets one folder per table")
     export.add_argument("names", nargs="*", choices=EXPORTED)
-    command("enrich", _enrich)
     command("compact", _compact)
     command("summaries", _summaries)
     command("quality", _quality)
     command("reports", _reports).add_argument("names", nargs="*", choices=REPORTS)
-    command("analyze", _analyze).add_argument("names", nargs="+", choices=ANALYSES)
+    analyze = command("analyze", _analyze)
+    analyze.add_argument("names", nargs="+", choices=ANALYSES)
+    for job in (analyze, command("enrich", _enrich)):
+        job.add_argument("--extras", help="folder of costs, commission rates and labelled comments")
     command("sql", _sql).add_argument("statement")
     follow = command("follow", _follow, needs_data=False)
     follow.add_argument("job", choices=STREAMS)

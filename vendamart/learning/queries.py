@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vendamart.learning import freight, late_delivery, reviews, zones
 from vendamart.reconcile.layer import reconcile_folder
+from vendamart.sources.parquet_exports import find_extras
 from vendamart.star.views import DerivedStar
 
 
@@ -16,7 +17,8 @@ def review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic of each review comment: delivery, quality, price, service or other."""
-    return reviews.review_topics(reconcile_folder(spark, data_dir)["reviews"])
+    labelled = find_extras(spark, data_dir).get("labelled_comments")
+    return reviews.review_topics(reconcile_folder(spark, data_dir)["reviews"], labelled)
 
 
 def late_delivery_risk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vendamart.functions.classes import first_label
@@ -19,6 +19,7 @@ TERM_BUCKETS = 2**18
 # Weights are whole millionths, so that their sum does not depend on the order of adding.
 _WEIGHT_UNITS = 1_000_000
 
+OTHER = "other"
 # How Portuguese words for each topic begin, in lower case and without accents.
 TOPIC_STEMS = {
     "delivery": (
@@ -48,18 +49,14 @@ def review_sentiment(reviews: DataFrame, training_ends: datetime = TRAINING_ENDS
     """
     praise = F.expr("if(review_score IN (1, 2, 4, 5), review_score > 3, NULL)")
     in_training = praise.isNotNull() & (F.col("review_creation_date") < moment(training_ends))
-    terms = (
-        _comments(reviews)
-        .withColumn("words", F.regexp_extract_all("text", F.lit(r"[\p{L}\p{N}]+|\p{So}"), 0))
-        .withColumn("pairs", F.expr("transform(words, (w, i) -> w || ' ' || get(words, i + 1))"))
-        .select(
+    terms = _row_per_term(
+        _comments(reviews).select(
             "review_id",
             "review_score",
+            "text",
             praise.alias("praise"),
             F.coalesce(in_training, F.lit(False)).alias("is_training"),
-            F.explode_outer(F.array_compact(F.array_union("words", "pairs"))).alias("term"),
         )
-        .withColumn("term", F.expr(f"nvl2(term, pmod(hash(term), {TERM_BUCKETS}), NULL)"))
     )
     weights = F.broadcast(_term_weights(terms.where("is_training AND term IS NOT NULL")))
     # Terms are far from independent; damping by their number keeps long comments from saturating.
@@ -86,32 +83,77 @@ def _term_weights(training_terms: DataFrame) -> DataFrame:
     # Two imagined sightings, split like the classes, pull rare terms towards neutral.
     share = totals["good"] / (totals["good"] + totals["bad"])
     ratio = (F.col("good") / share + 2) / (F.col("bad") / (1 - share) + 2)
-    return counts.select("term", (F.log(ratio) * _WEIGHT_UNITS).cast("bigint").alias("weight"))
+    return counts.select("term", _in_units(F.log(ratio)).alias("weight"))
 
 
 def review_topics(
-    reviews: DataFrame, topic_stems: Mapping[str, Sequence[str]] = TOPIC_STEMS
+    reviews: DataFrame,
+    labelled: DataFrame | None = None,
+    topic_stems: Mapping[str, Sequence[str]] = TOPIC_STEMS,
 ) -> DataFrame:
-    """Give each comment the topic that most of its words point to, or `other` if none does.
+    """Give each comment its main topic, or `other`.
 
-    The earlier topic wins a tie. The count of each topic is kept, for comments that cover several.
+    With `labelled` rows of `comment_text` and `topic`, naive Bayes learns the topics from them.
+    Without any, the topic is the one whose stems begin most words. The earlier topic wins a tie.
+    Each topic's count of stems is kept either way, for comments that cover several.
     """
     mentions = {
         f"{topic}_mentions": F.regexp_count("text", F.lit(rf"(?<!\p{{L}})(?:{'|'.join(stems)})"))
         for topic, stems in topic_stems.items()
     }
     most = F.greatest(F.lit(1), *mentions)
-    topic = first_label({topic: F.col(f"{topic}_mentions") == most for topic in topic_stems})
+    topic = first_label({name: F.col(f"{name}_mentions") == most for name in topic_stems})
+    comments = _comments(reviews).withColumns(mentions).withColumn("topic", topic.otherwise(OTHER))
+    if labelled is not None:
+        comments = _with_learned_topics(comments, labelled, [*topic_stems, OTHER])
+    return comments.selectExpr(
+        "review_id", "order_id", "review_score", "topic AS rdl_review_category", *mentions
+    )
+
+
+def _with_learned_topics(comments: DataFrame, labelled: DataFrame, topics: list[str]) -> DataFrame:
+    """Labels are read without regard to case and blanks; those that name no topic are skipped."""
+    examples = labelled.select(
+        folded(F.col("comment_text")).alias("text"), F.trim(folded(F.col("topic"))).alias("label")
+    ).where(F.col("label").isin(topics))
+    counts, totals = materialize_measured(
+        _row_per_term(examples)
+        .where("term IS NOT NULL")
+        .groupBy("term")
+        .agg(*(F.count_if(F.col("label") == name).alias(name) for name in topics)),
+        **{name: F.sum(name) for name in topics},
+    )
+    seen = [name for name in topics if totals[name]]
+    if len(seen) < 2:
+        return comments
+    shares = {name: totals[name] / sum(totals[other] for other in seen) for name in seen}
+    # Two imagined sightings, split like the topics, keep a rare term from deciding alone.
+    logs = {name: F.log(F.col(name) / shares[name] + 2) for name in seen}
+    weights = counts.select("term", *(_in_units(logs[name]).alias(name) for name in seen))
+    scores = {
+        name: F.zeroifnull(F.sum(name)) + _in_units(F.log(F.lit(shares[name]))) for name in seen
+    }
+    best = first_label({name: scores[name] == F.greatest(*scores.values()) for name in seen})
+    learned = (
+        _row_per_term(comments.select("review_id", "text"))
+        .join(F.broadcast(weights), "term", "left")
+        .groupBy("review_id")
+        .agg(best.alias("topic"))
+    )
+    return comments.drop("topic").join(learned, "review_id")
+
+
+def _in_units(weight: Column) -> Column:
+    return (weight * _WEIGHT_UNITS).cast("bigint")
+
+
+def _row_per_term(rows: DataFrame) -> DataFrame:
+    """The bucket of each distinct word and word pair of `text`; one null if there is none."""
     return (
-        _comments(reviews)
-        .withColumns(mentions)
-        .select(
-            "review_id",
-            "order_id",
-            "review_score",
-            topic.otherwise("other").alias("rdl_review_category"),
-            *mentions,
-        )
+        rows.withColumn("words", F.regexp_extract_all("text", F.lit(r"[\p{L}\p{N}]+|\p{So}"), 0))
+        .withColumn("pairs", F.expr("transform(words, (w, i) -> w || ' ' || get(words, i + 1))"))
+        .withColumn("term", F.explode_outer(F.array_compact(F.array_union("words", "pairs"))))
+        .withColumn("term", F.expr(f"nvl2(term, pmod(hash(term), {TERM_BUCKETS}), NULL)"))
     )
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import functools
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _ROUTE = "_route"
@@ -71,6 +71,18 @@ def absent_from(batch: DataFrame, history: DataFrame, keys: Sequence[str | Colum
     return matched(batch, matched(history, batch, "asked", "left_semi"), "known", "left_anti")
 
 
+def as_of_join(rows: DataFrame, history: DataFrame, key: str, day: str, value: str) -> DataFrame:
+    """Add the `value` that `history` last set for each row's `key` on or before its `day`.
+
+    `history` has one row per key and day. The days asked for are merged into it, so a window holds
+    one row per calendar day however hot its key is, and the rows meet it in an equi-join.
+    """
+    timeline = history.unionByName(rows.select(key, day), allowMissingColumns=True)
+    in_force = F.last(F.max(value), ignorenulls=True).over(Window.partitionBy(key).orderBy(day))
+    answers = timeline.groupBy(key, day).agg(in_force.alias(value))
+    return skew_join(rows, answers, [key, day], "left")
+
+
 def flag_present(child: DataFrame, parent: DataFrame, on: str, flag: str) -> DataFrame:
     """Add the boolean column `flag`: some parent row has the child's key. Parents may repeat."""
     keys = parent.select(on).distinct().withColumn(flag, F.lit(True))

@@ -14,7 +14,7 @@ from vendamart.star.views import Star, StoredStar
 from vendamart.storage.warehouse import Warehouse
 from vendamart.tables import Tables
 
-# Each takes the reconciled layer and the star.
+# Each takes the reconciled layer, with any extra tables, and the star.
 ANALYSES: dict[str, Callable[[Tables, Star], DataFrame]] = {
     "sales_hierarchy_cube": lambda _, star: cube.sales_hierarchy_cube(star),
     "fact_grain_inflation": lambda _, star: cube.fact_grain_inflation(star),
@@ -43,13 +43,15 @@ ANALYSES: dict[str, Callable[[Tables, Star], DataFrame]] = {
     "category_hierarchy": lambda layer, _: catalogue.category_hierarchy(layer["products"]),
     "item_profit_estimate": lambda layer, _: catalogue.item_profit_estimate(layer),
     "review_sentiment": lambda layer, _: reviews.review_sentiment(layer["reviews"]),
-    "review_topics": lambda layer, _: reviews.review_topics(layer["reviews"]),
+    "review_topics": lambda layer, _: reviews.review_topics(
+        layer["reviews"], layer.get("labelled_comments")
+    ),
 }
 
 
-def run_analyses(warehouse: Warehouse, names: Iterable[str]) -> Tables:
+def run_analyses(warehouse: Warehouse, names: Iterable[str], **extras: DataFrame) -> Tables:
     """Save each named analysis under `analyses/<name>`, replacing the last; read them back."""
-    layer, star = dict(warehouse.reconciled()), StoredStar(dict(warehouse.star()))
+    layer, star = dict(warehouse.reconciled(), **extras), StoredStar(dict(warehouse.star()))
 
     def save(name: str) -> DataFrame:
         return warehouse.save_result("analyses", name, ANALYSES[name](layer, star))

@@ -26,17 +26,20 @@ ENRICHMENTS: dict[str, tuple[Callable[[Tables], DataFrame], ...]] = {
     "payments": (lambda layer: payment_order_totals(layer["payments"]),),
     "reviews": (
         lambda layer: review_sentiment(layer["reviews"]),
-        lambda layer: review_topics(layer["reviews"]),
+        lambda layer: review_topics(layer["reviews"], layer.get("labelled_comments")),
     ),
 }
 
 
-def enrich_layer(warehouse: Warehouse, tables: Iterable[str] = ENRICHMENTS) -> DataFrame:
+def enrich_layer(
+    warehouse: Warehouse, tables: Iterable[str] = ENRICHMENTS, **extras: DataFrame
+) -> DataFrame:
     """Rewrite the stored tables with those columns recomputed; return how well each is filled.
 
-    No row is added or lost, and load times and statuses stay as they were.
+    No row is added or lost, and load times and statuses stay as they were. `extras` are the
+    optional tables of costs, commission rates and labelled comments.
     """
-    layer = dict(warehouse.reconciled())
+    layer = dict(warehouse.reconciled(), **extras)
 
     def enrich(name: str) -> list[str]:
         rows, filled = layer[name], []

@@ -10,6 +10,13 @@ from vendamart.model.raw import BUSINESS_TABLES, SOURCES
 from vendamart.storage.files import find_files
 from vendamart.tables import LazyTables, Tables
 
+# Optional tables that make analyses more exact, with the names of their files.
+EXTRAS = {
+    "product_costs": "raw_product_costs",
+    "commission_rates": "raw_commission_rates",
+    "labelled_comments": "labelled_comments",
+}
+
 
 def read_exports(spark: SparkSession, data_dir: str, *lookups: str) -> Tables:
     """The seven business tables and the named lookups, each opened when first used."""
@@ -27,6 +34,12 @@ def read_extra(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def find_extras(spark: SparkSession, data_dir: str) -> Tables:
+    """Whichever of the `EXTRAS` the folder holds."""
+    present = [name for name in EXTRAS if find_files(spark, data_dir, f"{EXTRAS[name]}.parquet")]
+    return LazyTables(present, lambda name: read_extra(spark, data_dir, EXTRAS[name]))
+
+
 def _read(spark: SparkSession, data_dir: str, names: Iterable[str]) -> Tables:
     def read(name: str) -> DataFrame:
         return spark.read.schema(SOURCES[name].schema).parquet(f"{data_dir}/{_file_name(name)}")
