@@ -45,14 +45,16 @@ def exact_duplicates(
 def drop_exact_duplicates(
     docs: DataFrame, normalize: TextFunction = lower_ascii, digest: TextFunction = sha256
 ) -> DataFrame:
-    """The documents that `exact_duplicates` keeps: exactly one row for each distinct text."""
+    """The documents that `exact_duplicates` keeps: exactly one row for each distinct text.
+
+    Of rows with the same id and digest, one stays, the same on every run.
+    """
     keyed = _keyed(docs, normalize, digest)
     winners = _stored_winners(_combine(keyed)).withColumnRenamed("keep_id", "doc_id")
     # A struct as the key lets a null id match itself.
     key = F.struct("doc_id", "digest").alias("key")
     kept = keyed.select(key, "row").join(winners.select(key), "key", "left_semi")
-    content = normalize(F.coalesce(F.col("row.text"), F.lit("")))
-    repeats = Window.partitionBy("key", content).orderBy(F.xxhash64(F.to_json("row")))
+    repeats = Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string")))
     return kept.withColumn("nth", F.row_number().over(repeats)).where("nth = 1").select("row.*")
 
 
