@@ -14,7 +14,8 @@ from vendamart.functions.commerce import freight_percentage
 from vendamart.functions.geo import haversine_km
 from vendamart.functions.times import month_of
 from vendamart.model.raw import ORDER_CHILDREN, business_columns
-from vendamart.model.star import DIMENSIONS
+from vendamart.model.spec import TableSpec
+from vendamart.model.star import DIMENSIONS, FACT_SALES, FACT_SALES_ITEMS
 from vendamart.operators.dedupe import dedupe_keep_first, dedupe_keep_last
 from vendamart.operators.joins import present_in, skew_join, skew_left_join
 from vendamart.reconcile.orders import delivered_orders
@@ -38,24 +39,18 @@ def sales_rows(layer: Tables, dims: Tables) -> DataFrame:
     A row needs a valid customer and product, a known seller and a payment with a type. It carries
     the columns of those three dimensions and all measures.
     """
-    reviewed = skew_left_join(_orders(layer), layer["reviews"].selectExpr(*_REVIEW), "order_id")
-    payments = _typed_payments(layer).selectExpr(*_PAYMENT)
-    return order_lines(skew_join(_with_customer(reviewed, dims), payments, "order_id"), layer, dims)
+    return order_lines(_sales_heads(layer, dims), layer, dims)
 
 
 def item_grain_rows(layer: Tables, dims: Tables) -> DataFrame:
     """Like `sales_rows`, with only the first payment and the latest review of each order."""
-    payments = dedupe_keep_first(_typed_payments(layer), ["order_id"], ["payment_sequential"])
-    reviews = dedupe_keep_last(
-        layer["reviews"], ["order_id"], ["review_creation_date", "~source_row"]
-    )
-    # All three hold an order once, so plain joins can share one partitioning.
-    heads = (
-        _with_customer(_orders(layer), dims)
-        .join(payments.selectExpr(*_PAYMENT), "order_id")
-        .join(reviews.selectExpr(*_REVIEW), "order_id", "left")
-    )
-    return order_lines(heads, layer, dims)
+    return order_lines(_item_grain_heads(layer, dims), layer, dims)
+
+
+def keyed_sales(layer: Tables, dims: Tables, fact: TableSpec = FACT_SALES) -> DataFrame:
+    """The rows of one of the two facts with all five dimension keys, as they are stored."""
+    heads = _item_grain_heads if fact is FACT_SALES_ITEMS else _sales_heads
+    return order_lines(resolve_surrogate_keys(heads(layer, dims), dims), layer, dims)
 
 
 def sold_items(layer: Tables, dims: Tables) -> DataFrame:
@@ -91,21 +86,16 @@ def sale_measures(lines: DataFrame) -> DataFrame:
     return lines.withColumns(measures).drop(*_COORDINATES)
 
 
-def resolve_surrogate_keys(sales: DataFrame, dims: Tables) -> DataFrame:
-    """Look up the two keys that sales rows still lack: purchase day and payment term."""
+def resolve_surrogate_keys(heads: DataFrame, dims: Tables) -> DataFrame:
+    """Look up the keys of purchase day and payment term, before the items multiply the rows."""
     days = dims["dim_time"].selectExpr("full_date AS order_date", "time_key")
     # Structs compare null fields as equal, so an unknown number of installments finds its row.
     term = F.struct(*DIMENSIONS["dim_payment"].key)
     terms = dims["dim_payment"].select(term.alias("term"), "payment_key")
-    dated = skew_join(sales, days, "order_date")
+    dated = skew_join(heads, days, "order_date")
     return skew_join(dated.withColumn("term", term), terms, "term").drop("term")
 
 
-def keyed_sales(layer: Tables, dims: Tables) -> DataFrame:
-    """`sales_rows` with all five dimension keys, as the fact stores them."""
-    return resolve_surrogate_keys(sales_rows(layer, dims), dims)
-
-
 def of_orders(layer: Tables, orders: DataFrame) -> Tables:
     """The four tables that make up sales, narrowed to the given distinct orders."""
     return LazyTables(
@@ -113,6 +103,25 @@ def of_orders(layer: Tables, orders: DataFrame) -> Tables:
     )
 
 
+def _sales_heads(layer: Tables, dims: Tables) -> DataFrame:
+    reviewed = skew_left_join(_orders(layer), layer["reviews"].selectExpr(*_REVIEW), "order_id")
+    payments = _typed_payments(layer).selectExpr(*_PAYMENT)
+    return skew_join(_with_customer(reviewed, dims), payments, "order_id")
+
+
+def _item_grain_heads(layer: Tables, dims: Tables) -> DataFrame:
+    payments = dedupe_keep_first(_typed_payments(layer), ["order_id"], ["payment_sequential"])
+    reviews = dedupe_keep_last(
+        layer["reviews"], ["order_id"], ["review_creation_date", "~source_row"]
+    )
+    # All three hold an order once, so plain joins can share one partitioning.
+    return (
+        _with_customer(_orders(layer), dims)
+        .join(payments.selectExpr(*_PAYMENT), "order_id")
+        .join(reviews.selectExpr(*_REVIEW), "order_id", "left")
+    )
+
+
 def _orders(layer: Tables) -> DataFrame:
     purchase = F.col("order_purchase_timestamp")
     return delivered_orders(layer["orders"]).select(

@@ -10,19 +10,17 @@ from pyspark.sql import functions as F
 
 from vendamart.model.reconciled import ZIP_POINTS
 from vendamart.model.spec import TableSpec, conform_to_schema
-from vendamart.model.star import DIMENSIONS, FACT_SALES, FACT_SALES_ITEMS, surrogate_key
+from vendamart.model.star import DIMENSIONS, FACT_SALES, surrogate_key
 from vendamart.operators.joins import orphans
 from vendamart.operators.keys import surrogate_keys
 from vendamart.reconcile.geolocation import zip_points
 from vendamart.runtime import run_together, side_by_side
 from vendamart.star.dimensions import KEYED_BY_POSITION, SOURCE_OF, dim_geography, dimensions
-from vendamart.star.fact import item_grain_rows, resolve_surrogate_keys, sales_rows
+from vendamart.star.fact import keyed_sales
 from vendamart.storage.table import Table
 from vendamart.storage.warehouse import Warehouse
 from vendamart.tables import Tables
 
-_FACT_ROWS = {FACT_SALES.name: sales_rows, FACT_SALES_ITEMS.name: item_grain_rows}
-
 
 def rebuild_star(warehouse: Warehouse, layer: Tables) -> dict[str, int]:
     """Replace all seven star tables, geography first and the fact last; return the rows of each."""
@@ -31,8 +29,7 @@ def rebuild_star(warehouse: Warehouse, layer: Tables) -> dict[str, int]:
 
 def replace_fact(warehouse: Warehouse, layer: Tables, fact: TableSpec = FACT_SALES) -> int:
     """Rebuild one of the two facts with the keys of the stored dimensions; return its rows."""
-    dims = warehouse.star()
-    sales = _numbered(resolve_surrogate_keys(_FACT_ROWS[fact.name](layer, dims), dims), above=0)
+    sales = _numbered(keyed_sales(layer, warehouse.star(), fact), above=0)
     return warehouse.table(fact).replace(sales, highest_key=F.max("sales_key"))["rows"]
 
 
