@@ -78,5 +78,11 @@ def test_texts_made_of_anchors_take_linear_time(spark):
     assert [row.spans for row in result.collect()] == [[]] * len(values)
 
 
+def test_bytes_that_are_not_utf8(spark):
+    docs = spark.sql("SELECT 1 AS doc_id, string(X'FF') || ' a@b.c' AS text")
+    redacted = find_personal_data(docs, redact=True).first().text
+    assert redacted == "\N{REPLACEMENT CHARACTER} [EMAIL]"
+
+
 def test_empty_table(spark):
     assert find_personal_data(documents(spark, []), redact=True).count() == 0

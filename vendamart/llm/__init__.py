@@ -3,7 +3,8 @@
 They take a DataFrame of documents with the columns `doc_id` and `text`, and agree on these rules:
 
 - A word is a run of characters other than space, tab, line feed, vertical tab, form feed and
-  carriage return. A null text is an empty one. Texts are always processed whole.
+  carriage return. A null text is an empty one, and bytes that are not UTF-8 read as U+FFFD. Texts
+  are always processed whole.
 - A report has one row for each input row, also for repeated rows and rows without an id. An empty
   table gives an empty result with the same columns.
 - Further input columns never matter, whatever their names. Reports leave them out; functions that

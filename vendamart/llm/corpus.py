@@ -15,7 +15,7 @@ _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def whole_text() -> Column:
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
