@@ -8,6 +8,7 @@ import pytest
 from tests.llm import support
 from tests.llm.support import documents, listed, prose, text
 from vendamart.llm.substring_dedup import remove_repeated_passages
+from vendamart.runtime import settings
 
 
 def brute_force(rows: list[tuple], window: int) -> list[tuple]:
@@ -27,8 +28,9 @@ def brute_force(rows: list[tuple], window: int) -> list[tuple]:
     return result
 
 
-def assert_equals_brute_force(spark, rows, window=13, **options):
-    result = remove_repeated_passages(documents(spark, rows, partitions=5), window, **options)
+def assert_equals_brute_force(spark, rows, window=13, rows_per_batch=1000, **options):
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(rows_per_batch)}):
+        result = remove_repeated_passages(documents(spark, rows, partitions=5), window, **options)
     found = [(*row[:-1], list(map(tuple, row.removed))) for row in result.collect()]
     assert listed(found) == listed(brute_force(rows, window))
 
@@ -54,6 +56,12 @@ def test_a_language_of_two_words(spark, window):
     assert_equals_brute_force(spark, rows, window, group_bytes=3000)
 
 
+def test_a_text_that_repeats_itself_and_one_that_no_task_sees_with_it(spark):
+    rows = [(1, text("refrain", 15)), (2, " and ".join([text("refrain", 15)] * 3))]
+    rows += [(doc_id, " ".join(prose("loop", 5) * 9)) for doc_id in (3, 4)]
+    assert_equals_brute_force(spark, rows, rows_per_batch=1)
+
+
 def test_odd_rows(spark):
     passage, long = text("passage", 13), prose("long", 300_000)
     rows = [(1, None), (2, ""), (3, " \n"), *[(4, f"{passage} {passage}")] * 2]

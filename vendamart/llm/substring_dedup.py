@@ -105,9 +105,12 @@ def _deal_anchors(window: int, groups: int, batches: Batches) -> Iterator[pa.Rec
         stops = start[runs] + np.diff(runs, append=len(row))
         entries = _entries(batch["doc_id"].to_numpy()[row[runs]], start[runs], stops)
         entries = entries.append_column("key", pa.array(anchors[runs]))
-        distinct, firsts = np.unique(anchors[runs], return_index=True)
-        settled = entries.filter(_in_several_documents(entries))
-        yield from _pack(entries.take(firsts), distinct % groups, settled, groups)
+        is_settled = _in_several_documents(entries)
+        # Of a settled anchor, one entry is enough to tell the documents of other tasks.
+        goes_on = ~is_settled
+        goes_on[np.unique(anchors[runs], return_index=True)[1]] = True
+        group = anchors[runs][goes_on] % groups
+        yield from _pack(entries.filter(goes_on), group, entries.filter(is_settled), groups)
 
 
 def _passages(texts: DataFrame, suspects: DataFrame, window: int) -> DataFrame:
