@@ -4,7 +4,6 @@ import math
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm import support
 from tests.llm.support import documents, listed, prose, text
@@ -14,7 +13,6 @@ from vendamart.llm.quality import (
     assess_quality,
     drop_low_quality,
     fit_ngram_ratios,
-    ngram_buckets,
 )
 
 NEUTRAL = NgramRatios((0,) * BUCKETS)
@@ -78,7 +76,7 @@ def test_junk_goes_and_clean_text_stays_even_if_not_trusted(fitted):
     docs, model = fitted
     verdicts = assess_quality(docs, model).collect()
     assert sorted(row.doc_id for row in verdicts if row.kept) == [doc_id for doc_id, _ in CLEAN]
-    assert all(row.score < -0.25 for row in verdicts if row.doc_id in dict(JUNK))
+    assert all(row.score < -0.5 for row in verdicts if row.doc_id in dict(JUNK))
     kept = drop_low_quality(docs, model)
     assert listed(kept.select("doc_id", "text")) == listed(CLEAN)
     support.assert_extra_columns_intact(kept, docs)
@@ -86,7 +84,12 @@ def test_junk_goes_and_clean_text_stays_even_if_not_trusted(fitted):
 
 def test_score_is_the_mean_log_ratio_of_two_smoothed_multinomials(fitted):
     docs, model = fitted
-    buckets = dict(docs.dropna(subset="text").select("doc_id", ngram_buckets(F.col("text"))).collect())
+    hashed = docs.dropna(subset="text").selectExpr("doc_id", "split(text, ' ') AS w").selectExpr(
+        "doc_id",
+        """flatten(transform(w, (word, at) ->
+            array(hash(0, word), hash(1, word, get(w, at + 1)), hash(2, right(word, 2)))))""",
+    )
+    buckets = {doc_id: [value % BUCKETS for value in own] for doc_id, own in hashed.collect()}
     raw = Counter(bucket for own in buckets.values() for bucket in own)
     trusted = Counter(bucket for doc_id in range(50) for bucket in buckets[doc_id])
     uniform_share = 5 * BUCKETS / (trusted.total() + 5 * BUCKETS)

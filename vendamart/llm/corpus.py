@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from vendamart.runtime import settings
 
-BLANKS = " \t\n\x0b\x0c\r"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -24,10 +23,8 @@ def texts_of(docs: DataFrame) -> DataFrame:
 
 
 def words_of(text: Column) -> Column:
-    """The words of a text. Splitting at one plain character avoids the regex engine."""
-    for blank in BLANKS[1:]:
-        text = F.replace(text, F.lit(blank), F.lit(" "))
-    return F.array_remove(F.split(text, " "), "")
+    """The words of a text. Java's white space class is exactly our six blanks."""
+    return F.regexp_extract_all(text, F.lit(r"\S+"), 0)
 
 
 def lower_ascii(text: Column) -> Column:

@@ -1,10 +1,12 @@
 """Quality rules: plain text statistics, and a likelihood ratio against trusted documents.
 
-Tokens and token pairs are hashed into a fixed number of buckets (Xie et al., 2023). One multinomial
-over the buckets describes the trusted documents, another the whole corpus. A document's score is
-the mean log-ratio of the two over its n-grams, so its length does not matter.
+Words, word pairs and the last two characters of words, where markup and noise show first, are
+hashed into a fixed number of buckets (after Xie et al., 2023). One multinomial over the buckets
+describes the trusted documents, another the whole corpus. A document's score is the mean log-ratio
+of the two over its n-grams, so its length does not matter.
 
-Everything is a built-in expression. Fitting shuffles only bucket counts, and scoring nothing.
+Everything is a built-in expression. N-grams are exploded and summed within one generated loop,
+which is much faster than a lambda over an array, and only the sums are shuffled.
 """
 
 from __future__ import annotations
@@ -15,12 +17,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vendamart.llm.corpus import BLANKS, bounded_sample, let, texts_of, whole_text, words_of
+from vendamart.llm.corpus import bounded_sample, let, texts_of, whole_text, words_of
 
 BUCKETS = 2**16
 SYMBOLS = "#*$%&|<>"
-# Runs of punctuation are tokens of their own: markup and noise show in them first.
-_TOKEN = r"[^\x00-/:-@\[-`{-~]+|[!-/:-@\[-`{-~]+"
+STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _REPEAT_WINDOW = 3
 _MICRO = 1_000_000
 
@@ -31,25 +32,21 @@ class Thresholds:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    min_score: float = -0.25
+    min_score: float = -0.5
 
 
 @dataclass(frozen=True)
 class NgramRatios:
-    """log(trusted probability / corpus probability) for each bucket, in millionths of a nat."""
+    """log(trusted probability / corpus probability) for each bucket, in millionths of a nat.
+
+    Being integers, they add up alike in any order.
+    """
 
     log_ratios: tuple[int, ...]
 
-    def score(self, text: Column) -> Column:
-        """The mean log-ratio of a text's n-grams, summed in integers; 0 if it has none."""
+    def as_array(self) -> Column:
         # One string, folded to an array literal by the optimizer, keeps the plan a single node.
-        table = F.split(F.lit(",".join(map(str, self.log_ratios))), ",").cast("array<long>")
-
-        def mean(buckets: Column) -> Column:
-            total = F.aggregate(buckets, F.lit(0).cast("long"), lambda so_far, b: so_far + table[b])
-            return total / F.greatest(F.size(buckets), F.lit(1)) / _MICRO
-
-        return let(ngram_buckets(text), mean)
+        return F.split(F.lit(",".join(map(str, self.log_ratios))), ",").cast("array<long>")
 
 
 def fit_ngram_ratios(
@@ -65,11 +62,14 @@ def fit_ngram_ratios(
     counts = (
         texts_of(docs)
         .join(ids.withColumn("is_trusted", F.lit(True)), "doc_id", "left")
-        .select("is_trusted", F.explode(ngram_buckets(F.col("text"))).alias("bucket"))
+        .select("is_trusted", words_of(F.col("text")).alias("words"))
+        .transform(_row_per_word)
+        .select("is_trusted", F.explode(F.array(*_ngram_buckets())).alias("bucket"))
         .groupBy("bucket")
         .agg(F.count("is_trusted").alias("trusted"), F.count("*").alias("raw"))
         .collect()
     )
+    counts = [row for row in counts if row.bucket is not None]
     trusted_share = sum(row.trusted for row in counts) / max(sum(row.raw for row in counts), 1)
     log_ratios = [0] * BUCKETS
     for bucket, in_trusted, in_corpus in counts:
@@ -81,7 +81,7 @@ def fit_ngram_ratios(
 def assess_quality(
     docs: DataFrame, model: NgramRatios, limits: Thresholds = Thresholds()
 ) -> DataFrame:
-    """Per row: `doc_id`, its statistics, `base_failed`, `kept` and the model's `score`.
+    """Per row: `doc_id`, the `STATISTICS`, `base_failed`, `kept` and the model's `score`.
 
     `word_chars` counts the characters in words and `n_symbols` those of `SYMBOLS`. `n_dup_lines`
     counts lines with a word that equal an earlier line. `n_repeat_words` counts the words inside
@@ -90,84 +90,113 @@ def assess_quality(
 
     A null or empty text has zeros throughout and fails. Each row is judged by its text alone.
     """
-
-    def report(words: Column) -> Column:
-        return F.struct(
-            F.size(words).cast("long").alias("n_words"),
-            F.length(F.concat_ws("", words)).cast("long").alias("word_chars"),
-            F.regexp_count("text", F.lit(f"[{SYMBOLS}]")).cast("long").alias("n_symbols"),
-            _repeated_lines(F.col("text")).alias("n_dup_lines"),
-            _repeated_words(words).alias("n_repeat_words"),
-            model.score(F.col("text")).alias("score"),
-        )
-
-    measured = texts_of(docs).select(
-        "doc_id", F.inline(F.array(let(words_of(F.col("text")), report)))
-    )
-    failed = _fails_base(F.col("n_words"), F.col("n_repeat_words"), limits)
-    return measured.select(
-        *measured.columns[:-1],
-        failed.alias("base_failed"),
-        (~failed & (F.col("score") >= limits.min_score)).alias("kept"),
-        "score",
-    )
+    doc_id = F.explode(F.array_repeat("doc_id", F.col("copies").cast("int"))).alias("doc_id")
+    verdicts = _verdicts(docs, model, limits)
+    return verdicts.select(doc_id, *STATISTICS, "base_failed", "kept", "score")
 
 
 def drop_low_quality(
     docs: DataFrame, model: NgramRatios, limits: Thresholds = Thresholds()
 ) -> DataFrame:
     """The documents that `assess_quality` keeps."""
-    text = whole_text()
-    failed = let(
-        words_of(text),
-        lambda words: _fails_base(F.size(words).cast("long"), _repeated_words(words), limits),
+    rejected = _verdicts(docs, model, limits).where("NOT kept")
+    key = F.struct(F.col("doc_id").cast("long"), F.xxhash64(whole_text()).alias("text_hash"))
+    return (
+        docs.select(F.struct("*").alias("row"), key.alias("key"))
+        .join(rejected.select(F.struct("doc_id", "text_hash").alias("key")), "key", "left_anti")
+        .select("row.*")
     )
-    return docs.where(~failed & (model.score(text) >= limits.min_score))
-
 
-def ngram_buckets(text: Column) -> Column:
-    """The bucket of every token and of every pair of neighbouring tokens."""
-    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
 
-    def with_pairs(singles: Column) -> Column:
-        count = F.greatest(F.size(singles) - 1, F.lit(0))
-        pairs = F.zip_with(
-            F.slice(singles, 1, count),
-            F.slice(singles, 2, count),
-            lambda first, second: (first * 40_503 + second + 1).bitwiseAND(BUCKETS - 1),
+def _verdicts(docs: DataFrame, model: NgramRatios, limits: Thresholds) -> DataFrame:
+    """One row per distinct id and text, with the number of its `copies`."""
+    weights, buckets = model.as_array(), _ngram_buckets()
+    total = F.sum(sum(weights[bucket] for bucket in buckets))
+    score = F.coalesce(total / (F.count("word") * len(buckets)) / _MICRO, F.lit(0.0))
+    too_repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words")
+    return (
+        _row_per_word(_measured(docs))
+        .groupBy("doc_id", "text_hash")
+        .agg(
+            *(F.max(name).cast("long").alias(name) for name in STATISTICS),
+            score.alias("score"),
+            F.count_if(F.zeroifnull("at") == 0).alias("copies"),
         )
-        return F.concat(singles, pairs)
+        .withColumn("base_failed", (F.col("n_words") < limits.min_words) | too_repetitive)
+        .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= limits.min_score))
+    )
 
-    return let(F.transform(tokens, lambda t: F.crc32(t).bitwiseAND(BUCKETS - 1)), with_pairs)
 
+def _row_per_word(rows: DataFrame) -> DataFrame:
+    """Each of `words` as `word`, with its position `at`; a text without any gets one null."""
+    return rows.select("*", F.posexplode_outer("words").alias("at", "word"))
 
-def _fails_base(n_words: Column, n_repeat_words: Column, limits: Thresholds) -> Column:
-    too_repetitive = 100 * n_repeat_words > limits.max_repeat_percent * n_words
-    return (n_words < limits.min_words) | too_repetitive
 
+def _ngram_buckets() -> list[Column]:
+    word, following = F.col("word"), F.get("words", F.col("at") + 1)
+    ngrams = ([word], [word, following], [F.substring(word, -2, 2)])
+    return [
+        F.when(word.isNotNull(), F.hash(F.lit(kind), *ngram).bitwiseAND(BUCKETS - 1))
+        for kind, ngram in enumerate(ngrams)
+    ]
 
-def _repeated_lines(text: Column) -> Column:
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{BLANKS}]"))
-    return let(lines, lambda bound: F.size(bound) - F.size(F.array_distinct(bound))).cast("long")
+
+def _measured(docs: DataFrame) -> DataFrame:
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S"))
+    repeated_lines = let(lines, lambda bound: F.size(bound) - F.size(F.array_distinct(bound)))
+    words = F.col("words")
+    return (
+        texts_of(docs)
+        .select(
+            "doc_id",
+            F.xxhash64("text").alias("text_hash"),
+            words_of(F.col("text")).alias("words"),
+            F.regexp_count("text", F.lit(f"[{SYMBOLS}]")).alias("n_symbols"),
+            repeated_lines.alias("n_dup_lines"),
+        )
+        .withColumn("windows", _sorted_windows(words))
+        .withColumns(
+            {
+                "n_words": F.size("words"),
+                "word_chars": F.length(F.concat_ws("", "words")),
+                "n_repeat_words": _repeated_words(words, _sharing_a_hash(F.col("windows"))),
+            }
+        )
+    )
 
 
-def _repeated_words(words: Column) -> Column:
-    """Sorting the windows puts equal ones side by side, so the cost is n log n for n words."""
+def _sorted_windows(words: Column) -> Column:
+    """A number per window, its hash in the upper half and its position in the lower, in order."""
     count = F.greatest(F.size(words) - (_REPEAT_WINDOW - 1), F.lit(0))
+    windows = F.arrays_zip(*(F.slice(words, step + 1, count) for step in range(_REPEAT_WINDOW)))
+    return F.sort_array(F.transform(windows, lambda one, at: F.shiftleft(F.xxhash64(one), 32) + at))
+
+
+def _sharing_a_hash(windows: Column) -> Column:
+    """The positions of the few windows that may be repeats."""
+    alike = F.filter(
+        F.sequence(F.lit(0), F.size(windows)),
+        lambda at: F.shiftright(F.get(windows, at).bitwiseXOR(F.get(windows, at + 1)), 32) == 0,
+    )
+    pairs = F.flatten(F.transform(alike, lambda at: F.array(windows[at], windows[at + 1])))
+    return F.transform(F.array_distinct(pairs), lambda one: one.bitwiseAND(2**32 - 1).cast("int"))
 
-    def window(first: Column, at: Column) -> Column:
-        rest = [words[at + step] for step in range(1, _REPEAT_WINDOW)]
-        return F.struct(F.concat_ws(" ", first, *rest).alias("words"), at.alias("at"))
+
+def _repeated_words(words: Column, suspects: Column) -> Column:
+    """Compare the words of the suspect windows, and count those that the true repeats cover."""
+
+    def places(at: Column) -> list[Column]:
+        return [at + step for step in range(_REPEAT_WINDOW)]
+
+    def spelled(at: Column) -> Column:
+        text = F.concat_ws(" ", *(words[place] for place in places(at)))
+        return F.struct(text.alias("text"), at.alias("at"))
 
     def covered(ordered: Column) -> Column:
-        repeated = F.filter(
-            ordered,
-            lambda one, at: (one["words"] == F.get(ordered, at - 1)["words"])
-            | (one["words"] == F.get(ordered, at + 1)["words"]),
-        )
-        places = F.transform(
-            repeated, lambda one: F.array(*[one["at"] + step for step in range(_REPEAT_WINDOW)])
-        )
-        return F.size(F.array_distinct(F.flatten(places))).cast("long")
+        def is_repeat(one: Column, at: Column) -> Column:
+            return one["text"].isin(F.get(ordered, at - 1)["text"], F.get(ordered, at + 1)["text"])
+
+        covers = F.transform(F.filter(ordered, is_repeat), lambda one: F.array(*places(one["at"])))
+        return F.size(F.array_distinct(F.flatten(covers)))
 
-    return let(F.sort_array(F.transform(F.slice(words, 1, count), window)), covered)
+    return let(F.sort_array(F.transform(suspects, spelled)), covered)
