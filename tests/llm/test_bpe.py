@@ -64,6 +64,11 @@ def test_words_made_of_vocabulary_entries(ours, library):
     assert_same_tokens(ours, library, entries + joined)
 
 
+def test_every_latin_character_in_every_neighbourhood(ours, library):
+    characters = map(chr, range(0x21, 0x250))
+    assert_same_tokens(ours, library, [f"{c}a{c}{c}1{c}'{c}" for c in characters])
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.text())
 def test_any_text(ours, library, value):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from tokenizers import Tokenizer
@@ -33,7 +34,7 @@ def test_quality_has_the_defined_statistics_and_agrees_with_the_labels(spark, sa
 
 
 def test_toxicity_is_right_on_held_out_documents(spark, sample_dir):
-    larger = sample_dir.replace("sf0.01", "sf0.1")
+    larger = str(Path(sample_dir).with_name("sf0.1"))
     labels = dict(run_sql(larger, "SELECT doc_id, toxic FROM labels")[1])
     held_out = queries.document_toxicity(spark, larger).where("held_out").collect()
     outcomes = Counter((labels.get(row.doc_id), row.predicted) for row in held_out)

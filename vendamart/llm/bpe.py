@@ -42,7 +42,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, round_trip: bool = Fa
 
     The file is in the format of the `tokenizers` library and describes a lower-casing, byte-level
     BPE with an end-of-word suffix. The ids are those that the library gives without adding special
-    tokens; special tokens written in a text are recognized. Only the driver program reads the file.
+    tokens; special tokens written in a text are recognized. Executors need no copy of the file.
 
     A null, empty or blank text has no tokens. Each row is encoded on its own, whatever its id.
     """
