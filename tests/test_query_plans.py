@@ -104,3 +104,11 @@ def test_a_small_delivery_is_checked_against_history_without_shuffling_it(spark,
         plan = executed_plan(history.unseen(delivery))
     assert re.search(r"BroadcastHashJoin .*LeftSemi", plan)
     assert "ReadSchema: struct<seller_id:string>" in plan
+
+
+def test_the_ledger_is_read_only_for_the_status(spark, warehouse):
+    sellers = warehouse.reconciled_table("sellers")
+    sellers.append(shop(spark, sellers=[{}, {"seller_id": "s2"}])["sellers"])
+    sellers.mark_where(F.col("seller_id") == "s1")
+    assert "Join" not in executed_plan(sellers.read().where("rdl_is_valid").select("seller_id"))
+    assert "Join" in executed_plan(sellers.read())

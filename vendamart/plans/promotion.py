@@ -43,16 +43,16 @@ class Promoted(NamedTuple):
 def promote_new_rows(warehouse: Warehouse) -> dict[str, Promoted]:
     """Add the missing dimension rows, then the sales of new orders, and mark what was loaded."""
     added = extend_dimensions(warehouse, ChainMap(dict(warehouse.lookups()), warehouse.pending()))
-    for name in ("sellers", "geolocation"):
-        warehouse.reconciled_table(name).mark_all()
 
-    def finish(name: str) -> Promoted:
-        if name == "orders":
-            return promote_orders(warehouse)
-        statuses = warehouse.reconciled_table(name).mark_where(F.col("rdl_is_valid"))
-        return Promoted(**statuses, rows_added=added[_DIMENSION_OF[name]])
+    def finish(name: str) -> Promoted | None:
+        table = warehouse.reconciled_table(name)
+        if name in _DIMENSION_OF:
+            statuses = table.mark_where(F.col("rdl_is_valid"))
+            return Promoted(**statuses, rows_added=added[_DIMENSION_OF[name]])
+        return promote_orders(warehouse) if name == "orders" else table.mark_all()
 
-    return run_together(warehouse.spark, finish, PROMOTED_TABLES)
+    finished = run_together(warehouse.spark, finish, (*PROMOTED_TABLES, "sellers", "geolocation"))
+    return {name: finished[name] for name in PROMOTED_TABLES}
 
 
 def promote_orders(warehouse: Warehouse) -> Promoted:
