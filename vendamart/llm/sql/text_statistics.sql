@@ -9,7 +9,7 @@ repeated AS (
        range(3) steps(step)
   GROUP BY doc_id),
 lined AS (
-  SELECT *, list_filter(string_split(text, chr(10)), line -> regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+  SELECT *, list_filter(string_split(text, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
   FROM document_words)
 SELECT doc_id,
        len(words) AS n_words,
