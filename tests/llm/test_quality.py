@@ -7,15 +7,8 @@ import pytest
 
 from tests.llm import support
 from tests.llm.support import documents, listed, prose, text
-from vendamart.llm.quality import (
-    BUCKETS,
-    NgramRatios,
-    assess_quality,
-    drop_low_quality,
-    fit_ngram_ratios,
-)
-
-NEUTRAL = NgramRatios((0,) * BUCKETS)
+from vendamart.llm.quality import BUCKETS, assess_quality, drop_low_quality, fit_ngram_ratios
+
 CLEAN = [(doc_id, text(doc_id, 200)) for doc_id in range(120)]
 # Made-up junk: ordinary words drowned in markup.
 JUNK = [
@@ -59,7 +52,7 @@ def test_statistics_equal_brute_force(spark):
         " ".join(prose("long", 150_000, vocabulary=300)),
     ]
     rows = [*enumerate(values), (None, "no id"), (3, "one")]
-    result = assess_quality(documents(spark, rows), NEUTRAL)
+    result = assess_quality(documents(spark, rows), spark.sql("SELECT 0 AS bucket, 0 AS log_ratio"))
     support.assert_runs_no_python(result)
     expected = [(i, *statistics(value), not statistics(value)[-1], 0.0) for i, value in rows]
     assert listed(result) == listed(expected)
@@ -105,7 +98,8 @@ def test_score_is_the_mean_log_ratio_of_two_smoothed_multinomials(fitted):
 
 
 def test_without_trusted_text_only_the_base_rules_reject(spark):
-    assert fit_ngram_ratios(documents(spark, JUNK), documents(spark, [])) == NEUTRAL
+    model = fit_ngram_ratios(documents(spark, JUNK), documents(spark, []))
+    assert {row.log_ratio for row in model.collect()} == {0}
 
 
 def test_empty_table(spark):

@@ -11,13 +11,13 @@ which is much faster than a lambda over an array, and only the sums are shuffled
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vendamart.llm.corpus import bounded_sample, let, texts_of, whole_text, words_of
+from vendamart.runtime import materialize_measured
 
 BUCKETS = 2**16
 SYMBOLS = "#*$%&|<>"
@@ -35,51 +35,37 @@ class Thresholds:
     min_score: float = -0.5
 
 
-@dataclass(frozen=True)
-class NgramRatios:
-    """log(trusted probability / corpus probability) for each bucket, in millionths of a nat.
-
-    Being integers, they add up alike in any order.
-    """
-
-    log_ratios: tuple[int, ...]
-
-    def as_array(self) -> Column:
-        # One string, folded to an array literal by the optimizer, keeps the plan a single node.
-        return F.split(F.lit(",".join(map(str, self.log_ratios))), ",").cast("array<long>")
-
-
 def fit_ngram_ratios(
     docs: DataFrame, trusted: DataFrame, max_trusted: int = 100_000, smoothing: float = 5.0
-) -> NgramRatios:
-    """Count the n-grams of all `docs`, and in the same pass those whose `doc_id` is in `trusted`.
+) -> DataFrame:
+    """The model: each `bucket` with the `log_ratio` of its trusted to its corpus probability.
+
+    One pass counts the n-grams of all `docs` and of those whose `doc_id` is in `trusted`. Ratios
+    are in whole millionths of a nat, so that they add up alike in any order.
 
     The trusted model takes a fixed sample of at most `max_trusted` ids, each once; null and unknown
     ids name nothing. It gets `smoothing` extra counts per bucket, and the corpus model as many in
     proportion, so a bucket with little evidence weighs about 0. Without trusted text all do.
     """
     ids = bounded_sample(trusted.select("doc_id").dropna().distinct(), max_trusted)
-    counts = (
+    counts, totals = materialize_measured(
         texts_of(docs)
         .join(ids.withColumn("is_trusted", F.lit(True)), "doc_id", "left")
         .select("is_trusted", words_of(F.col("text")).alias("words"))
         .transform(_row_per_word)
         .select("is_trusted", F.explode(F.array(*_ngram_buckets())).alias("bucket"))
+        .where("bucket IS NOT NULL")
         .groupBy("bucket")
-        .agg(F.count("is_trusted").alias("trusted"), F.count("*").alias("raw"))
-        .collect()
+        .agg(F.count("is_trusted").alias("trusted"), F.count("*").alias("raw")),
+        trusted_share=F.try_divide(F.sum("trusted"), F.sum("raw")),
     )
-    counts = [row for row in counts if row.bucket is not None]
-    trusted_share = sum(row.trusted for row in counts) / max(sum(row.raw for row in counts), 1)
-    log_ratios = [0] * BUCKETS
-    for bucket, in_trusted, in_corpus in counts:
-        ratio = (in_trusted + smoothing) / (in_corpus * trusted_share + smoothing)
-        log_ratios[bucket] = round(math.log(ratio) * _MICRO)
-    return NgramRatios(tuple(log_ratios))
+    expected = F.col("raw") * (totals["trusted_share"] or 0.0)
+    log_ratio = F.log((F.col("trusted") + smoothing) / (expected + smoothing))
+    return counts.select("bucket", F.rint(log_ratio * _MICRO).cast("long").alias("log_ratio"))
 
 
 def assess_quality(
-    docs: DataFrame, model: NgramRatios, limits: Thresholds = Thresholds()
+    docs: DataFrame, model: DataFrame, limits: Thresholds = Thresholds()
 ) -> DataFrame:
     """Per row: `doc_id`, the `STATISTICS`, `base_failed`, `kept` and the model's `score`.
 
@@ -96,7 +82,7 @@ def assess_quality(
 
 
 def drop_low_quality(
-    docs: DataFrame, model: NgramRatios, limits: Thresholds = Thresholds()
+    docs: DataFrame, model: DataFrame, limits: Thresholds = Thresholds()
 ) -> DataFrame:
     """The documents that `assess_quality` keeps."""
     rejected = _verdicts(docs, model, limits).where("NOT kept")
@@ -108,15 +94,18 @@ def drop_low_quality(
     )
 
 
-def _verdicts(docs: DataFrame, model: NgramRatios, limits: Thresholds) -> DataFrame:
+def _verdicts(docs: DataFrame, model: DataFrame, limits: Thresholds) -> DataFrame:
     """One row per distinct id and text, with the number of its `copies`."""
-    weights, buckets = model.as_array(), _ngram_buckets()
-    total = F.sum(sum(weights[bucket] for bucket in buckets))
-    score = F.coalesce(total / (F.count("word") * len(buckets)) / _MICRO, F.lit(0.0))
+    words, buckets = _row_per_word(_measured(docs)), _ngram_buckets()
+    for kind, bucket in enumerate(buckets):
+        # The model has at most `BUCKETS` rows.
+        ratios = F.broadcast(model.toDF(f"bucket_{kind}", f"ratio_{kind}"))
+        words = words.withColumn(f"bucket_{kind}", bucket).join(ratios, f"bucket_{kind}", "left")
+    total = F.sum(sum(F.zeroifnull(f"ratio_{kind}") for kind in range(len(buckets))))
+    score = total / F.greatest(F.count("word") * len(buckets), F.lit(1)) / _MICRO
     too_repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words")
     return (
-        _row_per_word(_measured(docs))
-        .groupBy("doc_id", "text_hash")
+        words.groupBy("doc_id", "text_hash")
         .agg(
             *(F.max(name).cast("long").alias(name) for name in STATISTICS),
             score.alias("score"),
@@ -128,12 +117,14 @@ def _verdicts(docs: DataFrame, model: NgramRatios, limits: Thresholds) -> DataFr
 
 
 def _row_per_word(rows: DataFrame) -> DataFrame:
-    """Each of `words` as `word`, with its position `at`; a text without any gets one null."""
-    return rows.select("*", F.posexplode_outer("words").alias("at", "word"))
+    """Each `word` with its position `at` and the one `following`; nulls for a text without any."""
+    pairs = F.arrays_zip("words", F.slice("words", 2, F.size("words")).alias("following"))
+    exploded = rows.select("*", F.posexplode_outer(pairs).alias("at", "pair")).drop("words")
+    return exploded.selectExpr("*", "pair.words AS word", "pair.following")
 
 
 def _ngram_buckets() -> list[Column]:
-    word, following = F.col("word"), F.get("words", F.col("at") + 1)
+    word, following = F.col("word"), F.col("following")
     ngrams = ([word], [word, following], [F.substring(word, -2, 2)])
     return [
         F.when(word.isNotNull(), F.hash(F.lit(kind), *ngram).bitwiseAND(BUCKETS - 1))
