@@ -8,6 +8,7 @@ import pytest
 
 from tests.llm import support
 from tests.llm.support import documents, listed, prose, text
+from vendamart.llm import near_dedup
 from vendamart.llm.near_dedup import (
     Similarity,
     drop_near_duplicates,
@@ -59,6 +60,16 @@ def test_groups_equal_brute_force(spark, rule, part_shingles):
     assert listed(result) == listed(brute_force(rows, rule))
 
 
+def test_a_crowded_family_and_its_outliers_need_no_comparison_of_all_parts(spark, monkeypatch):
+    monkeypatch.delattr(near_dedup, "_part_against_part")
+    rows = [
+        (n, " ".join([text("base", 100), *(f"own{n}-{k}" for k in range(30 if n % 5 == 0 else 2))]))
+        for n in range(400)
+    ]
+    result = near_duplicates(documents(spark, rows), THREE_WORDS, part_shingles=10_000)
+    assert listed(result) == listed(brute_force(rows, THREE_WORDS))
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     run = [f"u{n}" for n in range(102)]
     long = prose("long", 200_000)
@@ -71,7 +82,8 @@ def test_odd_rows_and_the_exact_threshold(spark):
 
 
 def test_dropping_keeps_the_first_of_each_group_unchanged(spark):
-    rows = [(5, text(1, 200)), (2, text(1, 199)), (7, text(2, 200)), (None, text(1, 200)), (9, None)]
+    rows = [(5, text(1, 200)), (2, text(1, 199)), (7, text(2, 200))]
+    rows += [(None, text(1, 200)), (9, None)]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert listed(kept.select("doc_id", "text")) == listed(rows[1:])

@@ -5,7 +5,8 @@
 2. Overlapping buckets are merged into areas, so a text moves about once, not once per band.
 3. Tasks compare the full shingle sets of an area and return a spanning forest, never all pairs.
    A crowded area is first dealt into overlapping parts, which joins a large family of copies at
-   linear cost. What then still shares a bucket without being joined is compared part against part.
+   linear cost. Texts with too many shingles of their own are then ruled out, also at linear cost.
+   Only what still shares a bucket without being joined is compared part against part.
 4. Connected components of the forests are the groups.
 """
 
@@ -19,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vendamart.llm.batches import (
@@ -41,6 +42,7 @@ _BAND_PERMUTATIONS = 4
 _SLICE_BYTES = 2**19
 # Short documents count as this many shingles, which bounds the documents in a part as well.
 _LEAST_LOAD = 500
+_SEAT = ["area", "doc_id"]
 
 
 @dataclass(frozen=True)
@@ -113,22 +115,28 @@ def min_max_signatures(shingles: np.ndarray, starts: np.ndarray, permutations: i
 
 def _sign(rule: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, _SLICE_BYTES):
-        hashes, counts = hash_words([_padded_words(text, rule) for text in utf8_texts(batch)])
-        owner, _, places = window_places(counts, rule.shingle_words)
-        shingles = hash_windows(hashes, rule.shingle_words)[places]
-        starts = run_starts(owner)
-        for one_set in np.split(shingles, starts[1:]):
-            one_set.sort()
-        sizes = np.bincount(owner[run_starts(owner, shingles)], minlength=len(counts))
+        shingles, sizes = _hashed_sets(batch, rule)
+        starts = (np.cumsum(sizes) - sizes)[sizes > 0]
         signatures = min_max_signatures(shingles, starts, rule.bands * _BAND_PERMUTATIONS)
         bands = signatures.reshape(rule.bands, 2 * _BAND_PERMUTATIONS, len(starts))
         numbers = np.arange(rule.bands, dtype=np.uint64)[:, None].repeat(len(starts), axis=1)
         buckets = functools.reduce(extend_hashes, bands.swapaxes(0, 1), numbers)
-        offsets = np.concatenate([[0], np.cumsum(counts > 0) * rule.bands])
+        offsets = np.concatenate([[0], np.cumsum(sizes > 0) * rule.bands])
         listed = pa.ListArray.from_arrays(offsets, buckets.T.ravel().view(np.int64))
         yield pa.record_batch({"doc_id": batch["doc_id"], "n_shingles": sizes, "buckets": listed})
 
 
+def _hashed_sets(batch: pa.RecordBatch, rule: Similarity) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingle hashes of each text in turn, and how many each text has."""
+    hashes, counts = hash_words([_padded_words(text, rule) for text in utf8_texts(batch)])
+    owner, _, places = window_places(counts, rule.shingle_words)
+    shingles = hash_windows(hashes, rule.shingle_words)[places]
+    for one_set in np.split(shingles, run_starts(owner)[1:]):
+        one_set.sort()
+    distinct = run_starts(owner, shingles)
+    return shingles[distinct], np.bincount(owner[distinct], minlength=len(counts))
+
+
 def _padded_words(text: bytes, rule: Similarity) -> list[bytes]:
     words = text.lower().split()
     if words:
@@ -151,7 +159,7 @@ def _seats(signed: DataFrame, part_shingles: int) -> DataFrame:
     areas = shared.join(homes, "doc_id").groupBy("bucket").agg(F.min("home").alias("area"))
     seats = materialize(
         skew_join(shared, areas, "bucket")
-        .groupBy("area", "doc_id")
+        .groupBy(_SEAT)
         .agg(F.max("load").alias("load"), F.collect_set("bucket").alias("buckets"))
     )
     parts = seats.groupBy("area").agg(F.ceil(F.sum("load") / part_shingles).alias("parts"))
@@ -184,18 +192,47 @@ def _finish_crowded(
     seats: DataFrame, groups: DataFrame, texts: DataFrame, rule: Similarity, part_shingles: int
 ) -> DataFrame:
     """Compare whatever still shares a bucket across two groups, and merge the groups that link."""
-    entries = _with_component(seats, groups).withColumn("bucket", F.explode("buckets"))
-    unsettled, measured = materialize_measured(
-        present_in(entries, _mixed_buckets(entries, "component"), "bucket")
-        .select("area", "doc_id", "load", "component")
-        .distinct()
-    )
-    if not measured["rows"]:
+    seats = _unsettled(_with_component(seats, groups))
+    if not seats.isEmpty():
+        seats = _unsettled(materialize(seats.join(_loners(seats, texts, rule), _SEAT, "left_anti")))
+    if seats.isEmpty():
         return groups
-    links = _confirm(_part_against_part(unsettled, part_shingles), texts, rule)
+    links = _confirm(_part_against_part(seats, part_shingles), texts, rule)
     return connected_components(links.union(groups))
 
 
+def _unsettled(seats: DataFrame) -> DataFrame:
+    """The seats that share a bucket with one of another component."""
+    entries = seats.select(*_SEAT, "component", F.explode("buckets").alias("bucket"))
+    contested = present_in(entries, _mixed_buckets(entries, "component"), "bucket")
+    return materialize(seats.join(contested, _SEAT, "left_semi"))
+
+
+def _loners(seats: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
+    """The seats that share too few shingles even with all other texts of their area together."""
+
+    def one_row_per_shingle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, _SLICE_BYTES):
+            shingles, sizes = _hashed_sets(batch, rule)
+            rows = batch.select(_SEAT).append_column("size", pa.array(sizes))
+            repeated = rows.take(np.repeat(np.arange(len(sizes)), sizes))
+            yield repeated.append_column("shingle", pa.array(shingles.view(np.int64)))
+
+    # An id with several rows is never ruled out, as their shingles would be counted together.
+    rows_of_id = F.count("*").over(Window.partitionBy(*_SEAT))
+    return (
+        seats.join(texts, "doc_id")
+        .select("area", F.when(rows_of_id == 1, F.col("doc_id")).alias("doc_id"), "text")
+        .mapInArrow(one_row_per_shingle, "area long, doc_id long, size long, shingle long")
+        .groupBy("area", "shingle")
+        .agg(F.count("*").alias("texts"), *(F.max(name).alias(name) for name in ("doc_id", "size")))
+        .where("texts = 1")
+        .groupBy(*_SEAT, "size")
+        .count()
+        .where(100 * (F.col("size") - F.col("count")) < rule.percent * F.col("size"))
+    )
+
+
 def _part_against_part(seats: DataFrame, part_shingles: int) -> DataFrame:
     """Tiles in which every two documents meet, unless both are in the area's largest group."""
     layout = (
@@ -282,7 +319,7 @@ def _merge_similar(labels: np.ndarray, texts: Sequence[bytes], rule: Similarity)
 
 
 def _shingle_sets(texts: Sequence[bytes], rule: Similarity) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct pairs of a text and a shingle number, by text. Only equal shingles share a number."""
+    """Each text with each of its shingles, numbered so that only equal ones share a number."""
     words = [_padded_words(text, rule) for text in texts]
     word_numbers = _number(pa.array(itertools.chain.from_iterable(words), pa.large_binary()))
     owner, _, places = window_places(np.array([len(w) for w in words]), rule.shingle_words)
