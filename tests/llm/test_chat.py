@@ -106,8 +106,8 @@ def test_hostile_texts_and_roles_survive_the_round_trip(spark):
 
 def test_audit_joins_parts_in_order(spark):
     ask, answer = messages(EXCHANGE[:1]), messages(EXCHANGE[1:])
-    rows = [(1, None, answer), (1, 10, ask), (1, 2, ask), (1, 2, ask)]
-    rows += [(None, 0, answer), (2, 0, None)]
+    rows = [(1, 11, answer), (1, 10, ask), (1, 2, ask), (1, 2, ask)]
+    rows += [(None, None, answer), (2, 0, None)]
     whole = "user\nHi\n" * 3 + "assistant\nHello\n"
     assert listed(audit_chats(format_chats(records(spark, rows)))) == [
         (1, 4, support.sha256(whole), 5, support.sha256("Hello"), 72),
@@ -125,7 +125,7 @@ def test_rows_of_turns_with_nulls_ties_and_repeats(spark):
     assert {row.part: list(map(tuple, row.turns)) for row in chats.collect()} == {
         0: [("", "y"), ("b", "x"), ("b", "x")],
         1: [("b", "")],
-        None: [("a", "last")],
+        2**63 - 1: [("a", "last")],
     }
 
 

@@ -9,8 +9,9 @@ declarative `Layout`, which says where the turns are. The canonical turns are th
 with every control string inside a role or a text broken by a backslash, so that no text can pose as
 a turn and all of it can be read back.
 
-A conversation may come as several records, numbered by `part`. Each is formatted where it lies, and
-the formatted parts in order are the formatted conversation, so none is ever gathered in memory.
+A long conversation may come as several records, numbered by `part`; a record without a number is
+whole. Each is formatted where it lies, and the formatted parts in order are the formatted
+conversation, so none is ever gathered in memory.
 """
 
 from __future__ import annotations
@@ -27,8 +28,11 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from vendamart.llm.batches import slices
+from vendamart.llm.corpus import sha256
+from vendamart.operators.joins import present_in
 
 ROLE_START, ROLE_END, TURN_END = "<|", "|>\n", "</s>\n"
 # The template's own marks, and those that common tokenizers would take for control tokens.
@@ -36,7 +40,18 @@ CONTROL_STRINGS = ("<|", "|>", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<
 TRAINED_ROLE = "assistant"
 
 _SLICE_BYTES = 2**22
+_LAST_PART = 2**63 - 1
 _TURNS = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
+_AUDIT = pa.schema(
+    {
+        "conv_id": pa.int64(),
+        "n_turns": pa.int64(),
+        "turns_sha256": pa.string(),
+        "loss_chars": pa.int64(),
+        "loss_sha256": pa.string(),
+        "formatted_chars": pa.int64(),
+    }
+)
 _LONE_SURROGATE = re.compile("[\ud800-\udfff]")
 
 type Turn = tuple[str, str]
@@ -159,10 +174,17 @@ def records_from_turns(rows: DataFrame, turns_per_record: int = 32) -> DataFrame
         F.sort_array(F.collect_list(turn)),
         lambda one: F.struct(one["role"].alias("role"), one["content"].alias("content")),
     )
+    run = F.expr(f"coalesce(turn DIV {turns_per_record:d}, {_LAST_PART})")
+    placed = rows.withColumn("run", run)
+    runs = placed.select("conv_id", "run").distinct()
+    is_long = runs.groupBy("conv_id").count().where("count > 1")
+    parts = present_in(runs, is_long, "conv_id").withColumn("part", F.col("run"))
+    record = F.to_json(F.struct(F.col("turns").alias("messages")))
     return (
-        rows.groupBy("conv_id", F.expr(f"turn DIV {turns_per_record:d}").alias("part"))
+        placed.groupBy("conv_id", "run")
         .agg(in_order.alias("turns"))
-        .withColumn("record", F.to_json(F.struct(F.col("turns").alias("messages"))))
+        .join(parts, ["conv_id", "run"], "left")
+        .select("conv_id", "part", "turns", record.alias("record"))
     )
 
 
@@ -187,27 +209,30 @@ def trained_text(formatted: Column, loss_spans: Column) -> Column:
 def audit_chats(chats: DataFrame) -> DataFrame:
     """Read the output of `format_chats` back, and count and hash it per conversation.
 
-    Parts are taken by number, null last, and by their text where numbers tie. They stream through
-    the hashes, so a conversation of any length needs the memory of one batch.
+    A whole record gives a row of its own, and is hashed where it lies. Numbered parts are taken in
+    order, by their text where numbers tie, and stream through the hashes, so a conversation of any
+    length needs the memory of one batch.
     """
-    turns = parse_chat(F.col("formatted"))
-    lines = F.transform(turns, lambda one: F.concat_ws("\n", one["role"], one["text"], F.lit("")))
+
+    def hashed_if_whole(name: str) -> Column:
+        return F.when(F.col("part").isNull(), sha256(F.col(name))).otherwise(F.col(name))
+
+    read = chats.select(
+        "conv_id",
+        "part",
+        parse_chat(F.col("formatted")).alias("turns"),
+        trained_text(F.col("formatted"), F.col("loss_spans")).alias("trained"),
+        F.length("formatted").alias("formatted_chars"),
+    )
+    lines = F.transform("turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
     return (
-        chats.select("conv_id", "part", "formatted", "loss_spans")
+        read.withColumns({"n_turns": F.size("turns"), "loss_chars": F.length("trained")})
+        .withColumn("text", F.concat_ws("", lines))
+        .withColumns({name: hashed_if_whole(name) for name in ("text", "trained")})
+        .drop("turns")
         .repartition("conv_id")
-        .sortWithinPartitions("conv_id", F.asc_nulls_last("part"), "formatted")
-        .select(
-            "conv_id",
-            F.size(turns).alias("turns"),
-            F.concat_ws("", lines).alias("text"),
-            trained_text(F.col("formatted"), F.col("loss_spans")).alias("trained"),
-            F.length("formatted").alias("characters"),
-        )
-        .mapInArrow(
-            _audit,
-            "conv_id long, n_turns long, turns_sha256 string, "
-            "loss_chars long, loss_sha256 string, formatted_chars long",
-        )
+        .sortWithinPartitions("conv_id", "part", "text")
+        .mapInArrow(_audit, from_arrow_schema(_AUDIT))
     )
 
 
@@ -304,27 +329,23 @@ def _rendered(turns: Column) -> Column:
 
 
 def _audit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = (part for batch in slices(batches, _SLICE_BYTES) for part in batch.to_pylist())
-    conversations = itertools.groupby(parts, key=lambda part: part["conv_id"])
-    for rows in itertools.batched(itertools.starmap(_audit_one, conversations), 10_000):
-        batch = pa.RecordBatch.from_pylist(list(rows))
-        yield batch.set_column(0, "conv_id", batch["conv_id"].cast(pa.int64()))
+    def conversations() -> Iterator[dict]:
+        rows = (row for batch in slices(batches, _SLICE_BYTES) for row in batch.to_pylist())
+        grouped = itertools.groupby(rows, key=lambda row: (row["conv_id"], row["part"] is None))
+        for (conv_id, is_whole), group in grouped:
+            for row in group if is_whole else [_hash_parts(conv_id, group)]:
+                yield {**row, "turns_sha256": row["text"], "loss_sha256": row["trained"]}
+
+    for audited in itertools.batched(conversations(), 10_000):
+        yield pa.RecordBatch.from_pylist(list(audited), _AUDIT)
 
 
-def _audit_one(conv_id: int | None, parts: Iterable[dict]) -> dict:
-    said, trained = hashlib.sha256(), hashlib.sha256()
-    n_turns = loss_chars = formatted_chars = 0
+def _hash_parts(conv_id: int | None, parts: Iterable[dict]) -> dict:
+    hashes = {"text": hashlib.sha256(), "trained": hashlib.sha256()}
+    sums = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars"), 0)
     for part in parts:
-        said.update(part["text"].encode())
-        trained.update(part["trained"].encode())
-        n_turns += part["turns"]
-        loss_chars += len(part["trained"])
-        formatted_chars += part["characters"]
-    return {
-        "conv_id": conv_id,
-        "n_turns": n_turns,
-        "turns_sha256": said.hexdigest(),
-        "loss_chars": loss_chars,
-        "loss_sha256": trained.hexdigest(),
-        "formatted_chars": formatted_chars,
-    }
+        for name, running in hashes.items():
+            running.update(part[name].encode())
+        for name in sums:
+            sums[name] += part[name]
+    return {"conv_id": conv_id, **sums, **{name: hashes[name].hexdigest() for name in hashes}}
