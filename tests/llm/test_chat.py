@@ -20,6 +20,7 @@ from vendamart.llm.chat import (
     records_from_turns,
     trained_text,
 )
+from vendamart.runtime import settings
 
 EXCHANGE = [("user", "Hi"), ("assistant", "Hello")]
 
@@ -129,5 +130,23 @@ def test_rows_of_turns_with_nulls_ties_and_repeats(spark):
     }
 
 
+def test_tied_and_null_turn_numbers_make_no_large_record(spark):
+    talks = {
+        1: [(0, "first"), *[(3, "again")] * 300, *((None, f"{n:03d}") for n in range(600))],
+        None: [(0, f"{n:02d}") for n in range(40)],
+        2: [(0, "Hi"), (1, "Hello")],
+    }
+    given = [(conv_id, n, "user", text) for conv_id, talk in talks.items() for n, text in talk]
+    random.Random(3).shuffle(given)
+    rows = frame(spark, "conv_id long, turn long, role string, text string", *given).repartition(3)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = records_from_turns(rows, turns_per_record=8).collect()
+    assert max(len(record.turns) for record in found) == 8
+    assert [record.part for record in found if record.conv_id == 2] == [None]
+    for conv_id, talk in talks.items():
+        parts = sorted((r for r in found if r.conv_id == conv_id), key=lambda record: record.part)
+        assert [turn.content for part in parts for turn in part.turns] == [text for _, text in talk]
+
+
 def test_empty_table(spark):
     assert audit_chats(format_chats(records(spark, []))).count() == 0

@@ -32,7 +32,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from vendamart.llm.batches import slices
 from vendamart.llm.corpus import sha256
-from vendamart.operators.joins import present_in
+from vendamart.operators.joins import orphans, present_in
+from vendamart.runtime import materialize, materialize_measured
 
 ROLE_START, ROLE_END, TURN_END = "<|", "|>\n", "</s>\n"
 # The template's own marks, and those that common tokenizers would take for control tokens.
@@ -165,26 +166,30 @@ def records_from_turns(rows: DataFrame, turns_per_record: int = 32) -> DataFrame
     """Gather rows of `conv_id`, `turn`, `role` and `text` into records for `format_chats`.
 
     Turns go by number with null last, and by role and text where numbers tie. Repeated rows all
-    stay, and a null role or text is empty. The column `turns` holds what each `record` says.
+    stay, and a null role or text is empty. The column `turns` holds what each `record` says: at
+    most `turns_per_record` turns, however many share a number. A null id is an id like any other.
     """
     turn = F.expr(
         "struct(turn IS NULL, turn, coalesce(role, '') AS role, coalesce(text, '') AS content)"
     )
     in_order = F.transform(
-        F.sort_array(F.collect_list(turn)),
+        F.sort_array(F.collect_list("turn")),
         lambda one: F.struct(one["role"].alias("role"), one["content"].alias("content")),
     )
     run = F.expr(f"coalesce(turn DIV {turns_per_record:d}, {_LAST_PART})")
-    placed = rows.withColumn("run", run)
-    runs = placed.select("conv_id", "run").distinct()
-    is_long = runs.groupBy("conv_id").count().where("count > 1")
-    parts = present_in(runs, is_long, "conv_id").withColumn("part", F.col("run"))
+    # A struct as the key lets a null id match itself.
+    conversation = F.struct("conv_id").alias("conversation")
+    by_number = rows.select(conversation, turn.alias("turn"), run.alias("run"))
+    placed = _split_overfull_runs(by_number, turns_per_record)
+    runs = placed.select("conversation", "run").distinct()
+    is_long = runs.groupBy("conversation").count().where("count > 1")
+    parts = present_in(runs, is_long, "conversation").withColumn("part", F.col("run"))
     record = F.to_json(F.struct(F.col("turns").alias("messages")))
     return (
-        placed.groupBy("conv_id", "run")
+        placed.groupBy("conversation", "run")
         .agg(in_order.alias("turns"))
-        .join(parts, ["conv_id", "run"], "left")
-        .select("conv_id", "part", "turns", record.alias("record"))
+        .join(parts, ["conversation", "run"], "left")
+        .select("conversation.conv_id", "part", "turns", record.alias("record"))
     )
 
 
@@ -236,6 +241,22 @@ def audit_chats(chats: DataFrame) -> DataFrame:
     )
 
 
+def _split_overfull_runs(placed: DataFrame, most: int) -> DataFrame:
+    """Cut by position, not by number, each conversation that has a run of over `most` turns."""
+    overfull = placed.groupBy("conversation", "run").count().where(F.col("count") > most)
+    crowded, found = materialize_measured(overfull.select("conversation").distinct())
+    if not found["rows"]:
+        return placed
+    # A global sort gives each task a range of the turns; the origin lets it divide equal ones too.
+    by_position = materialize(
+        present_in(placed, crowded, "conversation")
+        .withColumn("origin", F.spark_partition_id())
+        .orderBy("conversation", "turn", "origin")
+        .selectExpr("conversation", "turn", f"monotonically_increasing_id() DIV {most:d} AS run")
+    )
+    return orphans(placed, crowded, "conversation").unionByName(by_position)
+
+
 def _convert(
     records: Iterable[str], layouts: Sequence[Layout]
 ) -> Iterator[tuple[str | None, str | None, list[Turn]]]:
