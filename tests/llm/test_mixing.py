@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm import support
 from tests.llm.support import documents, listed
 from vendamart.llm.mixing import Recipe, cyclic_weights, mix_sources, plan_mix
+from vendamart.runtime import settings
 
 COUNTS = {"B": 1500, "a": 400, "b": 6, "c": 300, "é": 130, None: 250}
 
@@ -58,6 +59,20 @@ def test_targets_are_capped_and_reshared_and_nearly_met(plan):
     assert taken == pytest.approx(targets, rel=0.03)
 
 
+def test_thousands_of_sources_are_weighed_over_many_tasks(spark):
+    chance = random.Random(8)
+    names = [*sorted(f"site {n}" for n in range(2000)), None]
+    sizes = {name: int(chance.lognormvariate(2, 1.5)) for name in names}
+    weights = {name: place % 3 + 1 for place, name in enumerate(names)}
+    docs = documents(spark, [(n, "w " * sizes[name], name) for n, name in enumerate(names)])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = cyclic_weights(docs)
+    assert len(found.inputFiles()) > 1
+    assert dict(found.collect()) == weights
+    targets = dict(plan_mix(docs, found).select("source", "target").collect())
+    assert targets == pytest.approx(water_filling(sizes, weights))
+
+
 def test_the_mix_holds_the_planned_copies_however_it_is_partitioned(docs, plan):
     mixed = mix_sources(docs.repartition(7), cyclic_weights(docs))
     expected = [(row.doc_id, row.copies) for row in plan if row.copies]

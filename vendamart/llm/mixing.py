@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from vendamart.llm.corpus import whole_text, words_of
 from vendamart.operators.joins import skew_join
-from vendamart.runtime import materialize
+from vendamart.runtime import materialize, materialize_measured
 
 
 @dataclass(frozen=True)
@@ -34,9 +34,18 @@ class Recipe:
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataFrame:
     """A `weight` for each `source`: the values of `cycle` in turn, by name with null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.array(*map(F.lit, cycle))[place % len(cycle)]
-    return docs.select("source").distinct().withColumn("weight", weight)
+    numbered = materialize(
+        docs.select("source")
+        .distinct()
+        .orderBy(F.asc_nulls_last("source"))
+        .selectExpr("source", "spark_partition_id() AS task", "monotonically_increasing_id() AS id")
+    )
+    # Each task numbers a range of the names. Closing the gaps between them takes one row per task.
+    shift = F.sum(F.count("*")).over(Window.orderBy("task")) - F.max("id") - 1
+    shifts = numbered.groupBy("task").agg(shift.alias("shift"))
+    turn = ((F.col("id") + F.col("shift")) % len(cycle)).cast("int")
+    weight = F.array(*map(F.lit, cycle))[turn]
+    return numbered.join(shifts, "task").select("source", weight.alias("weight"))
 
 
 def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
@@ -95,30 +104,36 @@ def _allocate(frame: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame
 
 
 def _targets(strata: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
-    """Water-filling in closed form, on one row per source.
-
-    Suppose that the k sources which fill first are full and the others share the rest by weight.
-    No k gives more words per weight than the true one, so the true level is the highest.
-    """
+    """Each source's size, and its weight's worth of words up to its cap."""
     wanted = (
         weights.where("weight > 0")
         .groupBy(F.struct(F.col("source").cast("string").alias("source")).alias("origin"))
         .agg(F.max("weight").cast("double").alias("weight"))
     )
-    sources = strata.groupBy("origin").agg(F.sum("words").alias("source_size"))
-    cap = F.col("source_size") * recipe.max_copies
-    filling = Window.orderBy(cap / F.col("weight"), "origin")
-    everyone = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    before = filling.rowsBetween(Window.unboundedPreceding, -1)
-    from_here = Window.orderBy(F.desc(cap / F.col("weight")), F.desc("origin"))
-    filled = F.coalesce(F.sum(F.when(F.col("weight").isNotNull(), cap)).over(before), F.lit(0))
-    rest = F.sum("source_size").over(everyone) * float(recipe.share) - filled
-    by_weight = F.coalesce(F.col("weight") * F.max("level").over(everyone), F.lit(0.0))
-    return (
-        sources.join(wanted, "origin", "left")
-        .withColumn("level", rest / F.sum("weight").over(from_here))
-        .select("origin", "source_size", F.least(cap, by_weight).alias("target"))
+    sizes = strata.groupBy("origin").agg(F.sum("words").alias("source_size"))
+    sources, measured = materialize_measured(
+        sizes.join(wanted, "origin", "left").fillna(0.0, "weight"), words=F.sum("source_size")
     )
+    cap = F.col("source_size") * recipe.max_copies
+    level = _words_per_weight(sources, cap, (measured["words"] or 0) * recipe.share)
+    target = F.least(cap, F.col("weight") * level)
+    return sources.select("origin", "source_size", target.alias("target"))
+
+
+def _words_per_weight(sources: DataFrame, cap: Column, words: float) -> float:
+    """Water-filling: share out what the full sources leave, until no further one fills.
+
+    Each pass is one aggregation and a step of Newton's method, so a few do for many sources.
+    """
+    level = 0.0
+    while True:
+        is_full = F.col("weight") * level > cap
+        filled, open_weight = sources.agg(
+            F.sum(F.when(is_full, cap).otherwise(0)), F.sum(F.when(~is_full, F.col("weight")))
+        ).first()
+        if not open_weight or (words - filled) / open_weight <= level:
+            return level
+        level = (words - filled) / open_weight
 
 
 def _allocate_source(strata: pa.Table) -> pa.Table:
