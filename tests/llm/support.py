@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import random
 import re
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests.support import frame
+
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
     "row key content digest salt size kept score words bucket component stratum copies spans "
-    "ranges ids hits toxic target rank cutoff turns formatted nth"
+    "ranges ids hits toxic target rank cutoff turns formatted nth version position depth chunk "
+    "origin fault cost"
 ).split()
 
 
@@ -27,6 +32,45 @@ def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -
     return spark.createDataFrame(table).repartition(partitions).withColumns(extra)
 
 
+def conversations(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -> DataFrame:
+    """Rows of (conv_id, turn, role, text), plus columns of the clashing names."""
+    turns = frame(spark, "conv_id long, turn long, role string, text string", *rows)
+    return turns.repartition(partitions).withColumns({n: F.lit(f"own {n}") for n in CLASHING_NAMES})
+
+
+def in_turn_order(rows: Iterable[tuple]) -> dict[int, list[tuple]]:
+    """Each conversation's (turn, role, text): null turns first, ties by role and text."""
+    found = defaultdict(list)
+    for conv_id, turn, role, value in rows:
+        if conv_id is not None:
+            found[conv_id].append((turn, role or "", value or ""))
+    return {
+        conv_id: sorted(turns, key=lambda row: (row[0] is not None, row[0] or 0, *row[1:]))
+        for conv_id, turns in found.items()
+    }
+
+
+def plain_maximal_repeats(texts: list[tuple[int, Sequence]], window: int) -> dict[Sequence, list]:
+    """Each maximal repeat with its (doc_id, start) pairs, found by trying every length in turn."""
+    found = {}
+    places = [(row, at) for row, (_, value) in enumerate(texts) for at in range(len(value))]
+    for length in itertools.count(window):
+        groups = defaultdict(list)
+        for row, at in places:
+            if at + length <= len(texts[row][1]):
+                groups[texts[row][1][at : at + length]].append((row, at))
+        repeated = {repeat: group for repeat, group in groups.items() if len(group) > 1}
+        places = [place for group in repeated.values() for place in group]
+        for repeat, group in repeated.items():
+            # Where a text ends, its row number stands for a symbol that no other text has.
+            before = {texts[row][1][at - 1 : at] or row for row, at in group}
+            after = {texts[row][1][at + length : at + length + 1] or row for row, at in group}
+            if len(before) > 1 and len(after) > 1:
+                found[repeat] = [(texts[row][0], at) for row, at in group]
+        if not places:
+            return found
+
+
 def prose(seed: object, length: int, vocabulary: int = 5000) -> list[str]:
     """Made-up words, some far more common than others."""
     chance = random.Random(str(seed))

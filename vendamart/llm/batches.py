@@ -3,28 +3,50 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+type Batches = Iterable[pa.RecordBatch]
+
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
-def slices(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, into pieces of about `text_bytes`, to bound working memory."""
+def _text_bytes(batch: pa.RecordBatch) -> pa.Array:
+    return pc.binary_length(batch["text"])
+
+
+def slices(
+    batches: Batches, size: int, sizes: Callable[[pa.RecordBatch], pa.Array] = _text_bytes
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows to bound working memory, by default at `size` bytes of text."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
-        pieces = max(1, round(ends[-1] / text_bytes))
+        ends = np.cumsum(sizes(batch).to_numpy(), dtype=np.int64)
+        pieces = max(1, round(ends[-1] / size))
         cuts = np.searchsorted(ends, np.arange(1, pieces) * ends[-1] / pieces) + 1
         for start, stop in itertools.pairwise(np.unique([0, *cuts, batch.num_rows])):
             yield batch.slice(start, stop - start)
 
 
+def whole_groups(batches: Batches, column: str) -> Iterator[pa.RecordBatch]:
+    """Recut batches that are sorted by `column`, so that no run of equal values is divided."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        values = batch[column]
+        last_run = run_starts(values.to_numpy())[-1]
+        if last_run or (held and held[-1][column][0] != values[0]):
+            yield pa.concat_batches([*held, batch.slice(0, last_run)])
+            held = []
+        held.append(batch.slice(last_run))
+    if held:
+        yield pa.concat_batches(held)
+
+
 def utf8_texts(batch: pa.RecordBatch) -> list[bytes]:
     """The texts as bytes, whose `split` finds exactly our words and whose `lower` is A to Z."""
     return batch["text"].cast(pa.large_binary()).to_pylist()
@@ -46,22 +68,27 @@ def extend_hashes(hashes: np.ndarray, following: np.ndarray) -> np.ndarray:
 
 
 def hash_windows(hashes: np.ndarray, width: int) -> np.ndarray:
-    """A hash of the `width` words from every position that has so many left."""
-    count = max(len(hashes) - width + 1, 0)
-    windows = hashes[:count]
-    for step in range(1, width):
-        windows = extend_hashes(windows, hashes[step : step + count])
-    return windows
+    """A hash of the `width` items from every position that has so many left."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        hashes = extend_hashes(hashes[:-step], hashes[step:])
+        covered += step
+    return hashes
 
 
 def window_places(counts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each window inside a text: that text, its start in the text and among all words."""
-    windows = np.maximum(counts - width + 1, 0)
-    text = np.repeat(np.arange(len(counts)), windows)
-    start = np.arange(len(text)) - (np.cumsum(windows) - windows)[text]
+    text, start = count_up(np.maximum(counts - width + 1, 0))
     return text, start, start + (np.cumsum(counts) - counts)[text]
 
 
+def count_up(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each index of `counts` as often as it says, and beside it 0, 1, 2 and so on."""
+    owner = np.repeat(np.arange(len(counts)), counts)
+    return owner, np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """Where each run of equal rows begins."""
     begins = np.zeros(len(columns[0]), bool)
@@ -71,11 +98,27 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
-def distinct_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """The distinct words, each word's index among them, and where each text's words begin.
+def run_bounds(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every row, where its run of equal rows starts and stops."""
+    starts = run_starts(*columns)
+    sizes = np.diff(starts, append=len(columns[0]))
+    return np.repeat(starts, sizes), np.repeat(starts + sizes, sizes)
+
 
-    An empty text, or a blank at either end of one, shows as the empty word.
-    """
-    split = pc.ascii_split_whitespace(texts)
+def merge_ranges(owner: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Join each owner's ranges where they touch: the index of each union's first, and its stop."""
+    # Lifting each owner above the one before lets one running maximum serve all of them.
+    lift = owner.astype(np.int64) << 32
+    order = np.argsort(lift + start)
+    begins = np.ones(len(owner), bool)
+    begins[1:] = (lift + start)[order][1:] > np.maximum.accumulate((lift + stop)[order])[:-1]
+    return order[begins], np.maximum.reduceat(stop[order], np.flatnonzero(begins))
+
+
+def distinct_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The distinct words, each word's index among them, and where each text's words begin."""
+    # Splitting would find an empty word in an empty text, and beyond a blank at either end.
+    trimmed = pc.ascii_trim_whitespace(texts)
+    split = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
     coded = split.flatten().dictionary_encode()
     return coded.dictionary.to_pylist(), coded.indices.to_numpy(), split.offsets.to_numpy()

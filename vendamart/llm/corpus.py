@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import itertools
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from vendamart.llm.batches import Batches
 from vendamart.runtime import settings
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_ROWS_PER_BATCH = 2048
 
 
-def whole_text() -> Column:
-    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
+def whole_text(column: str = "text") -> Column:
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
@@ -54,3 +60,28 @@ def bounded_sample(labels: DataFrame, most: int) -> DataFrame:
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, a job's shuffle files go as soon as its result is written."""
     return settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
+def stream_rows(
+    rows: DataFrame, convert: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
+) -> DataFrame:
+    """Pass each task's rows, as tuples and a batch at a time, through a generator of tuples."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def converted(batches: Batches) -> Iterator[pa.RecordBatch]:
+        tuples = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+        for some in itertools.batched(convert(tuples), _ROWS_PER_BATCH):
+            yield pa.record_batch(list(zip(*some, strict=True)), arrow_schema)
+
+    return rows.mapInArrow(converted, schema)
+
+
+def stream_sorted(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    convert: Callable[[Iterator[tuple]], Iterable[tuple]],
+    schema: str,
+) -> DataFrame:
+    """`stream_rows` with each key's rows together and in order. Spark's sort spills as needed."""
+    return stream_rows(rows.repartition(*keys).sortWithinPartitions(*keys, *order), convert, schema)
