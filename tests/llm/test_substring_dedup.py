@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm import support
 from tests.llm.support import documents, listed, prose, text
-from vendamart.llm.substring_dedup import remove_repeated_passages
+from vendamart.llm.substring_dedup import maximal_repeats, remove_repeated_passages
 from vendamart.runtime import settings
 
 
@@ -35,8 +35,8 @@ def assert_equals_brute_force(spark, rows, window=13, rows_per_batch=1000, **opt
     assert listed(found) == listed(brute_force(rows, window))
 
 
-@pytest.mark.parametrize("group_bytes", [2**24, 4000], ids=["short prefixes", "long prefixes"])
-def test_shared_passages_of_every_length(spark, group_bytes):
+@pytest.mark.parametrize("group_words", [2**19, 300], ids=["short prefixes", "long prefixes"])
+def test_shared_passages_of_every_length(spark, group_words):
     chance = random.Random(8)
     common = prose("common", 400)
     rows = []
@@ -46,14 +46,14 @@ def test_shared_passages_of_every_length(spark, group_bytes):
             start = chance.choice([0, chance.randrange(380)])
             words += common[start : start + chance.randint(11, 30)] + prose(chance.random(), 2)
         rows.append((doc_id, "".join(word + chance.choice([" ", "\n", "\t "]) for word in words)))
-    assert_equals_brute_force(spark, rows, group_bytes=group_bytes)
+    assert_equals_brute_force(spark, rows, group_words=group_words)
 
 
 @pytest.mark.parametrize("window", [1, 4, 13])
 def test_a_language_of_two_words(spark, window):
     chance = random.Random(window)
     rows = [(n, " ".join(chance.choices(["a", "aa"], k=60))) for n in range(60)]
-    assert_equals_brute_force(spark, rows, window, group_bytes=3000)
+    assert_equals_brute_force(spark, rows, window, group_words=2000)
 
 
 def test_a_text_that_repeats_itself_and_one_that_no_task_sees_with_it(spark):
@@ -62,12 +62,38 @@ def test_a_text_that_repeats_itself_and_one_that_no_task_sees_with_it(spark):
     assert_equals_brute_force(spark, rows, rows_per_batch=1)
 
 
+@pytest.mark.parametrize("group_words", [2**19, 400], ids=["short prefixes", "long prefixes"])
+def test_nodes_are_the_maximal_repeats_with_their_true_lengths(spark, group_words):
+    chance = random.Random(2)
+    common = prose("common", 70, vocabulary=30)
+    rows = [(-1, " ".join(["la"] * 30)), (-2, " ".join(["la", "di"] * 12 + ["la"] * 9))]
+    for doc_id in range(60):
+        start = chance.choice([0, 0, chance.randrange(50)])
+        ends = [chance.choices("abc", k=chance.randrange(8)) for _ in range(2)]
+        words = [*ends[0], *common[start : chance.choice([70, start + 20])], *ends[1]]
+        rows += [(doc_id + 100 * copy, " ".join(words)) for copy in range(chance.choice([1, 1, 3]))]
+    texts = [(doc_id, tuple(value.split())) for doc_id, value in rows]
+    expected = [
+        (" ".join(repeat), len(repeat), len(places), min(places)[0])
+        for repeat, places in support.plain_maximal_repeats(texts, 5).items()
+    ]
+    assert listed(maximal_repeats(documents(spark, rows), 5, group_words)) == listed(expected)
+    assert_equals_brute_force(spark, rows, 5, group_words=group_words)
+
+
+def test_passages_from_two_documents_stay_two_repeats_where_they_touch(spark):
+    one, other = text("one", 13), text("other", 20)
+    docs = documents(spark, [(1, one), (2, other), (3, f"{one} {other}")])
+    assert listed(maximal_repeats(docs)) == listed([(one, 13, 2, 1), (other, 20, 2, 2)])
+
+
 def test_odd_rows(spark):
     passage, long = text("passage", 13), prose("long", 300_000)
     rows = [(1, None), (2, ""), (3, " \n"), *[(4, f"{passage} {passage}")] * 2]
     rows += [(5, passage), (5, passage), (5, "short"), (6, passage.upper()), (None, passage)]
     rows += [(7, passage.rpartition(" ")[0]), (8, "é\xa0🙂 " * 14), (9, "x " + "é\xa0🙂\r\n" * 13)]
     rows += [(2**62, " ".join(long)), (10, " ".join(long[1000:250_000])), (11, "y" * 100_000)]
+    rows += [(5, text("found nowhere else", 30)), (12, "ha " * 50_000), (13, "ha " * 20)]
     assert_equals_brute_force(spark, rows)
 
 

@@ -1,339 +1,161 @@
 """Substring deduplication with prefix-partitioned suffix trees (after Mansour et al., 2011).
 
-The tree is that of all word suffixes of all documents, cut at the depth of one window. An internal
-node at that depth is a repeated word sequence, and its leaves are the occurrences. Those outside
-the node's first document are removed; consecutive ones chain into the maximal repeats.
+The tree is that of the word suffixes of all documents. Only its part below the depth of one window
+matters, and only the subtrees whose suffixes are not all preceded by the same word.
 
-1. Most suffixes branch off near the root, and need not be moved to learn that. Winnowing (Schleimer
-   et al., 2003) gives equal windows the same anchor, so only the passages whose anchors occur in
-   two documents go on. This can let a suffix through in vain, but cannot lose one.
-2. Each suffix goes to the subtree of its shortest prefix that is rare enough to fit in memory.
-3. A subtree is held as its leaves in order, and its deep nodes are read off neighbouring leaves.
-   The words themselves are compared here: no hash decides a removal.
-
-Before either shuffle a task settles the repeats within its own rows and sends each on only once,
-so a passage that a third of the corpus shares crowds no group.
+1. `SuffixGroups` divides those suffixes by variable-length prefixes into groups that fit in memory.
+2. A task builds its groups' subtrees from the top down, a path at a time, to their full depth.
+3. An internal node whose leaves are not all preceded by the same word is a maximal repeat. Each of
+   its occurrences outside its first document is removed.
 """
 
 from __future__ import annotations
 
 import functools
-import itertools
-import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vendamart.llm.batches import (
-    extend_hashes,
-    hash_windows,
-    hash_words,
-    run_starts,
-    slices,
-    utf8_texts,
-    window_places,
-)
-from vendamart.llm.corpus import releasing_shuffles, texts_of
-from vendamart.runtime import materialize, materialize_measured
+from vendamart.llm.batches import run_bounds, run_starts
+from vendamart.llm.corpus import releasing_shuffles
+from vendamart.llm.passages import Words, cut_ranges, find_passages
+from vendamart.llm.suffix_groups import EDGE, Suffixes, SuffixGroups
+from vendamart.operators.joins import skew_join
+from vendamart.runtime import materialize
+
+_ROOT = 0
 
-type Batches = Iterable[pa.RecordBatch]
 
-_SLICE_BYTES = 2**20
-# Prefixes are counted in this many hashed cells, which bounds the table that every task gets.
-# Sharing a cell can only make a prefix longer than it had to be.
-_PREFIX_CELLS = 2**22
-_RESULT = (
-    "doc_id long, n_words long, n_removed long, text string, "
-    "removed array<struct<start: int, stop: int>>"
-)
+class _Nodes(NamedTuple):
+    """Internal nodes, the root first. `leaf` is one suffix below each, which spells its path."""
+
+    parent: np.ndarray
+    depth: np.ndarray
+    leaf: np.ndarray
+    occurrences: np.ndarray
+    first_doc: np.ndarray
+    is_left_diverse: np.ndarray
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 13, group_bytes: int = 16 * 2**20
+    docs: DataFrame, window: int = 13, group_words: int = 2**19
 ) -> DataFrame:
     """Per row: `doc_id`, `n_words`, `n_removed`, the `text` left and the word ranges `removed`.
 
     A word goes if it lies in `window` consecutive words that also occur in a document with a
     smaller id, judged on the input. Repeats within one document stay. The words left are joined by
-    one space. A task holds about `group_bytes` of suffixes at a time.
+    one space. A task holds about `group_words` words at a time, or two of the longest texts.
 
-    Texts shorter than a window lose nothing. Rows that share an id never cut each other, and lose
-    the same positions. A row without an id neither cuts nor is cut.
+    Null, empty and short texts lose nothing. Rows that share an id never cut each other, and a row
+    without an id neither cuts nor is cut. Further columns are ignored, and no rows give no rows.
     """
-    texts = texts_of(docs)
     with releasing_shuffles(docs.sparkSession):
-        suspects = materialize(_suspects(texts.where("doc_id IS NOT NULL"), window, group_bytes))
-        passages, measured = materialize_measured(
-            _passages(texts, suspects, window), size=F.sum(F.octet_length("text"))
-        )
-        suffix_bytes = window * (measured["size"] or 0)
-        crowded = _crowded_prefixes(passages, window, suffix_bytes, group_bytes / 8)
-        groups = _group_count(passages, suffix_bytes, group_bytes)
-        leaves = passages.mapInArrow(
-            functools.partial(_deal_leaves, window, crowded, groups), _packed_schema("binary")
-        )
-        repeats = materialize(_settle(leaves, _later_occurrences))
-    return texts.join(repeats, "doc_id", "left").mapInArrow(
-        functools.partial(_cut, window), _RESULT
+        passages = find_passages(docs.where("doc_id IS NOT NULL"), Words(window))
+        groups = SuffixGroups(passages, Words(window), group_words)
+        found = groups.map(functools.partial(_longest_repeats, window), "length long, seen_by long")
+        ranges = materialize(groups.locate(found).where("doc_id > seen_by"))
+    return cut_ranges(docs, ranges, Words(window)).selectExpr(
+        "doc_id", "size AS n_words", "n_removed", "string(kept) AS text", "removed"
     )
 
 
-def _suspects(texts: DataFrame, window: int, group_bytes: int) -> DataFrame:
-    """Per document, the windows whose anchor another document has too."""
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    deal = functools.partial(_deal_anchors, window, _group_count(texts, size, group_bytes))
-    return _settle(texts.mapInArrow(deal, _packed_schema("long")), _in_several_documents)
-
-
-def _deal_anchors(window: int, groups: int, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """A window's anchor is the lowest hash of its half-length stretches; neighbours share it."""
-    half = (window + 1) // 2
-    for batch in slices(batches, _SLICE_BYTES):
-        hashes, counts = hash_words([text.split() for text in utf8_texts(batch)])
-        row, start, places = window_places(counts, window)
-        if not len(row):
-            continue
-        halves = hash_windows(hashes, half)
-        shifted = (halves[step : step + places[-1] + 1] for step in range(window - half + 1))
-        anchors = functools.reduce(np.minimum, shifted)[places].view(np.int64)
-        runs = run_starts(row, anchors)
-        stops = start[runs] + np.diff(runs, append=len(row))
-        entries = _entries(batch["doc_id"].to_numpy()[row[runs]], start[runs], stops)
-        entries = entries.append_column("key", pa.array(anchors[runs]))
-        is_settled = _in_several_documents(entries)
-        # Of a settled anchor, one entry is enough to tell the documents of other tasks.
-        goes_on = ~is_settled
-        goes_on[np.unique(anchors[runs], return_index=True)[1]] = True
-        group = anchors[runs][goes_on] % groups
-        yield from _pack(entries.filter(goes_on), group, entries.filter(is_settled), groups)
+def maximal_repeats(docs: DataFrame, window: int = 13, group_words: int = 2**19) -> DataFrame:
+    """Each repeat of `window` words or more that cannot grow without losing an occurrence.
 
-
-def _passages(texts: DataFrame, suspects: DataFrame, window: int) -> DataFrame:
-    """The suspect stretches of text. Similar ones are brought together, to be settled locally."""
-    return (
-        texts.join(suspects, "doc_id")
-        .mapInArrow(
-            functools.partial(_extract, window), "doc_id long, start int, text binary, kin long"
-        )
-        .hint("rebalance", "kin")
-        .sortWithinPartitions("kin")
-        .drop("kin")
+    A row has its `text`, `n_words`, `n_occurrences` and the `first_doc_id` that holds it. Odd rows
+    count as in `remove_repeated_passages`. Order by occurrences to see a corpus's boilerplate.
+    """
+    passages = find_passages(docs.where("doc_id IS NOT NULL"), Words(window))
+    found = SuffixGroups(passages, Words(window), group_words).map(
+        functools.partial(_deep_nodes, window),
+        "n_words long, n_occurrences long, first_doc_id long",
+    )
+    words = passages.distinct.selectExpr("passage", "split(string(text), ' ') AS words")
+    text = F.expr("concat_ws(' ', slice(words, int(start) + 1, int(n_words))) AS text")
+    return skew_join(found, words, "passage").select(text, *found.columns[-3:])
+
+
+def _deep_nodes(window: int, suffixes: Suffixes) -> Iterator[pa.RecordBatch]:
+    nodes, _ = _build_subtrees(suffixes)
+    is_repeat = nodes.is_left_diverse & (nodes.depth >= window)
+    yield suffixes.rows(
+        nodes.leaf[is_repeat],
+        n_words=nodes.depth[is_repeat],
+        n_occurrences=nodes.occurrences[is_repeat],
+        first_doc_id=nodes.first_doc[is_repeat],
     )
 
 
-def _extract(window: int, batches: Batches) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, _SLICE_BYTES):
-        words = [text.split() for text in utf8_texts(batch)]
-        row, start, stop = _covered(batch["ranges"], words, window)
-        stretches = [words[r][a:b] for r, a, b in zip(row, start, stop, strict=True)]
-        hashes, counts = hash_words(stretches)
-        owner, _, places = window_places(counts, window)
-        lowest = np.minimum.reduceat(hash_windows(hashes, window)[places], run_starts(owner))
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(row),
-                "start": start.astype(np.int32),
-                "text": pa.array(map(b" ".join, stretches), pa.binary()),
-                "kin": lowest.view(np.int64),
-            }
-        )
-
-
-class _Suffixes:
-    """The suffixes of a batch of passages that reach the depth of a window."""
-
-    def __init__(self, passages: pa.RecordBatch, window: int):
-        texts = utf8_texts(passages)
-        self._window = window
-        self._hashes, counts = hash_words([text.split() for text in texts])
-        row, start, self._places = window_places(counts, window)
-        self._doc_ids = passages["doc_id"].to_numpy()[row]
-        self._starts = passages["start"].to_numpy()[row] + start
-        self._text = b" " + b" ".join(texts) + b" "
-        blanks = np.flatnonzero(np.frombuffer(self._text, np.uint8) == ord(" "))
-        self._first_byte = blanks[self._places] + 1
-        self.sizes = blanks[self._places + window] - self._first_byte
-
-    def prefixes(self) -> Iterator[np.ndarray]:
-        """The hash of every suffix's first word, then of its first two, and so on."""
-        words = (self._hashes[self._places + depth] for depth in range(self._window))
-        return itertools.accumulate(words, extend_hashes)
-
-    def subtrees(self, crowded: np.ndarray) -> np.ndarray:
-        """The hash of every suffix's shortest prefix that is not crowded."""
-        subtree = self._hashes[self._places]
-        growing = np.arange(len(subtree))
-        for depth in range(1, self._window):
-            growing = growing[crowded[_cell(subtree[growing])]]
-            following = self._hashes[self._places[growing] + depth]
-            subtree[growing] = extend_hashes(subtree[growing], following)
-        return subtree
-
-    def leaves(self) -> pa.Table:
-        """One entry per suffix, whose key is its path from the root."""
-        bounds = map(slice, self._first_byte.tolist(), (self._first_byte + self.sizes).tolist())
-        paths = pa.array(map(self._text.__getitem__, bounds), pa.binary(), size=len(self.sizes))
-        return _entries(self._doc_ids, self._starts, self._starts + 1).append_column("key", paths)
-
-
-def _cell(prefixes: np.ndarray) -> np.ndarray:
-    return prefixes.view(np.int64) & (_PREFIX_CELLS - 1)
-
-
-def _crowded_prefixes(passages: DataFrame, window: int, total: int, limit: float) -> Broadcast:
-    """A flag per cell, set for every prefix whose suffixes take more than `limit` bytes.
+def _longest_repeats(window: int, suffixes: Suffixes) -> Iterator[pa.RecordBatch]:
+    """The longest maximal repeats at each leaf, with an id by which they had been seen.
 
-    A task reports only the cells that fill its share of half the limit, so less than the other
-    half goes unreported.
+    A leaf's later copies lose the longest of all. Those in its first document lose only the longest
+    that a still earlier document has.
     """
-    least_share = limit / 2 / max(total, 1)
-
-    def weigh(batches: Batches) -> Iterator[pa.RecordBatch]:
-        sizes = np.zeros(_PREFIX_CELLS, np.int64)
-        for batch in slices(batches, _SLICE_BYTES):
-            suffixes = _Suffixes(batch, window)
-            for prefixes in suffixes.prefixes():
-                np.add.at(sizes, _cell(prefixes), suffixes.sizes)
-        cells = np.flatnonzero(sizes > least_share * sizes.sum() / window)
-        yield pa.record_batch({"cell": cells, "size": sizes[cells]})
-
-    weighed = passages.mapInArrow(weigh, "cell long, size long").groupBy("cell").sum("size")
-    found = weighed.where(F.col("sum(size)") > limit / 2).select("cell").toArrow()
-    crowded = np.zeros(_PREFIX_CELLS, bool)
-    crowded[found["cell"].to_numpy()] = True
-    return passages.sparkSession.sparkContext.broadcast(crowded)
-
-
-def _deal_leaves(
-    window: int, crowded: Broadcast, groups: int, batches: Batches
-) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, _SLICE_BYTES):
-        suffixes = _Suffixes(batch, window)
-        leaves = suffixes.leaves()
-        group = suffixes.subtrees(crowded.value).view(np.int64) % groups
-        is_later = _later_occurrences(leaves)
-        yield from _pack(
-            leaves.filter(~is_later), group[~is_later], leaves.filter(is_later), groups
-        )
+    nodes, above = _build_subtrees(suffixes)
+    length = nodes.depth[_climb(nodes.parent, nodes.is_left_diverse & (nodes.depth >= window))]
+    older = nodes.parent[_climb(nodes.parent, nodes.first_doc[nodes.parent] < nodes.first_doc)]
+    inherited = np.where(nodes.first_doc[above] < suffixes.first_doc, above, older[above])
+    leaves, copied = np.arange(len(above)), np.flatnonzero(suffixes.copies > 1)
+    yield suffixes.ranges(copied, length[above[copied]], seen_by=suffixes.first_doc)
+    yield suffixes.ranges(leaves, length[inherited], seen_by=suffixes.first_doc - 1)
 
 
-def _deep_nodes(leaves: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """For each leaf, the first and the last document under the deepest node on its path.
+def _build_subtrees(suffixes: Suffixes) -> tuple[_Nodes, np.ndarray]:
+    """The internal nodes of all buckets' subtrees under one root, and the node above each leaf.
 
-    With the leaves in order, such a node spans the neighbours whose paths agree to the end.
+    In each step every open branch lays the path of its longest suffix. The others leave that path
+    at the depths that become its nodes, and those that leave by the same word are a new branch.
     """
-    order = pc.sort_indices(leaves["key"]).to_numpy()
-    paths = leaves["key"].take(order)
-    branches = np.ones(len(order), bool)
-    branches[1:] = pc.not_equal(paths[1:], paths[:-1]).to_numpy()
-    node = np.empty(len(order), np.int64)
-    node[order] = np.cumsum(branches) - 1
-    doc_ids, nodes = leaves["doc_id"].to_numpy()[order], np.flatnonzero(branches)
-    return np.minimum.reduceat(doc_ids, nodes)[node], np.maximum.reduceat(doc_ids, nodes)[node]
-
-
-def _later_occurrences(leaves: pa.Table) -> np.ndarray:
-    first, _ = _deep_nodes(leaves)
-    return leaves["doc_id"].to_numpy() > first
-
-
-def _in_several_documents(anchors: pa.Table) -> np.ndarray:
-    first, last = _deep_nodes(anchors)
-    return first < last
-
-
-def _entries(doc_ids: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Table:
-    """Ranges of windows, each named by the position of its first word."""
-    return pa.table(
-        {"doc_id": doc_ids, "start": starts.astype(np.int32), "stop": stops.astype(np.int32)}
-    )
-
-
-def _group_count(rows: DataFrame, size: int, group_bytes: int) -> int:
-    return max(math.ceil(size / group_bytes), rows.sparkSession.sparkContext.defaultParallelism)
-
-
-def _packed_schema(key: str) -> str:
-    return f"group long, doc_id array<long>, start array<int>, stop array<int>, key array<{key}>"
-
-
-def _pack(
-    open_entries: pa.Table, group: np.ndarray, settled: pa.Table, groups: int
-) -> Iterator[pa.RecordBatch]:
-    """One row of arrays per group. Settled ranges ride along without a key, spread by document."""
-    ranges = _entries(*_merge(*(settled[name].to_numpy() for name in ("doc_id", "start", "stop"))))
-    group = np.concatenate([group, ranges["doc_id"].to_numpy() % groups])
-    order = np.argsort(group, kind="stable")
-    entries = pa.concat_tables([open_entries, ranges], promote_options="default").take(order)
-    starts = run_starts(group[order])
-    offsets = np.append(starts, len(order))
-    arrays = {
-        name: pa.ListArray.from_arrays(offsets, entries[name].combine_chunks())
-        for name in entries.column_names
-    }
-    yield pa.record_batch({"group": group[order[starts]], **arrays})
-
-
-def _settle(packed: DataFrame, choose: Callable[[pa.Table], np.ndarray]) -> DataFrame:
-    """Per document, the `ranges` that came settled or that `choose` picks within their group."""
-
-    def settle_group(rows: pa.Table) -> pa.Table:
-        entries = pa.table({name: pc.list_flatten(rows[name]) for name in rows.column_names[1:]})
-        chosen = np.array(entries["key"].is_null())
-        chosen[~chosen] = choose(entries.drop_null())
-        return entries.drop_columns("key").filter(chosen)
-
-    return (
-        packed.groupBy("group")
-        .applyInArrow(settle_group, "doc_id long, start int, stop int")
-        .repartition("doc_id")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
-    )
-
-
-def _merge(owner: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Join each owner's ranges where they touch or overlap."""
-    order = np.lexsort((start, owner))
-    owner, start, stop = owner[order], start[order], stop[order]
-    # Lifting each owner above the one before lets one running maximum serve all of them.
-    lift = np.unique(owner, return_inverse=True)[1] << 32
-    begins = np.ones(len(owner), bool)
-    begins[1:] = (lift + start)[1:] > np.maximum.accumulate(lift + stop)[:-1]
-    return owner[begins], start[begins], np.maximum.reduceat(stop, np.flatnonzero(begins))
+    doc_ids, doc_rank = np.unique(suffixes.first_doc, return_inverse=True)
+    leaves = np.lexsort((suffixes.start - suffixes.end, suffixes.bucket))
+    first, stop = run_bounds(suffixes.bucket[leaves])
+    above = np.full(len(leaves), _ROOT)
+    paths = [_Nodes([_ROOT], [0], [0], [suffixes.copies.sum()], doc_ids[:1], [True])]
+    while (is_open := stop - first > 1).any():
+        leaves, guides = leaves[is_open], leaves[first[is_open]]
+        depth = suffixes.common_length(leaves, guides)
+        word = suffixes.symbol_at(leaves, depth)
+        # Each path is taken from its deep end, so that running totals are those of subtrees.
+        upwards = np.lexsort((word, -depth, first[is_open]))
+        leaves, depth, word = leaves[upwards], depth[upwards], word[upwards]
+        first, stop = run_bounds(guides)
+        # The guide, which comes first, hangs from the deepest node that another leaf makes.
+        depth[first] = depth[first + 1]
+        starts = run_starts(first, depth)
+        sizes = np.diff(starts, append=len(leaves))
+        last, ids = starts + sizes - 1, sum(len(p.depth) for p in paths) + np.arange(len(starts))
+        before = suffixes.before[leaves]
+        differs = (before != suffixes.before[guides]) | (before == EDGE)
+        earliest = np.minimum.accumulate(doc_rank[leaves] - first * len(doc_ids)) % len(doc_ids)
+        paths.append(
+            _Nodes(
+                parent=np.where(last + 1 < stop[last], ids + 1, above[leaves[last]]),
+                depth=depth[last],
+                leaf=leaves[last],
+                occurrences=_running_sums(suffixes.copies[leaves], first)[last],
+                first_doc=doc_ids[earliest[last]],
+                is_left_diverse=_running_sums(differs, first)[last] > 0,
+            )
+        )
+        above[leaves] = np.repeat(ids, sizes)
+        first, stop = run_bounds(above[leaves], np.where(word == EDGE, ~leaves, word))
+    return _Nodes(*map(np.concatenate, zip(*paths, strict=True))), above
 
 
-def _covered(ranges: pa.ListArray, words: list[list[bytes]], window: int) -> tuple[np.ndarray, ...]:
-    """The row, start and stop of each maximal stretch of words under the rows' windows."""
-    row = pc.list_parent_indices(ranges).to_numpy()
-    start, stop = (field.to_numpy() for field in ranges.flatten().flatten())
-    stop = np.minimum(stop + window - 1, np.array([len(text) for text in words])[row])
-    fits = stop - start >= window
-    return _merge(row[fits], start[fits], stop[fits])
+def _running_sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The sum of each value and those before it, from its own `first` place on."""
+    sums = np.cumsum(values)
+    return sums - (sums - values)[first]
 
 
-def _cut(window: int, batches: Batches) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, _SLICE_BYTES):
-        words = [text.split() for text in utf8_texts(batch)]
-        n_words = np.array([len(text) for text in words])
-        row, start, stop = _covered(batch["ranges"], words, window)
-        for at in reversed(range(len(row))):
-            del words[row[at]][start[at] : stop[at]]
-        spans = pa.StructArray.from_arrays(
-            [start.astype(np.int32), stop.astype(np.int32)], ["start", "stop"]
-        )
-        offsets = np.searchsorted(row, np.arange(len(words) + 1))
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "n_words": n_words,
-                "n_removed": n_words - [len(text) for text in words],
-                "text": pa.array(map(b" ".join, words), pa.binary()).view(pa.string()),
-                "removed": pa.ListArray.from_arrays(offsets, spans),
-            }
-        )
+def _climb(parent: np.ndarray, is_wanted: np.ndarray) -> np.ndarray:
+    """For each node, the nearest wanted one at or above it, or else the root."""
+    nearest = np.where(is_wanted, np.arange(len(parent)), parent)
+    while ((further := nearest[nearest]) != nearest).any():
+        nearest = further
+    return nearest
