@@ -17,9 +17,13 @@ REPORTS = {
         queries.source_mix,
         queries.document_toxicity,
         queries.repeated_passages,
+        queries.repeated_bytes,
         queries.leaked_secrets,
         queries.personal_data,
         queries.token_round_trip,
+        queries.formatted_chats,
+        queries.shared_openings,
+        queries.conversation_repairs,
     )
 }
 
@@ -28,7 +32,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one report over the whole corpus and write it as Parquet."""
     parser = argparse.ArgumentParser(prog="vendamart.llm", description=main.__doc__)
     parser.add_argument("report", choices=REPORTS)
-    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("data", help="folder with the Parquet tables that the report reads")
     parser.add_argument("output", help="a new folder")
     options = parser.parse_args(argv)
     REPORTS[options.report](build_session(), options.data).write.parquet(options.output)

@@ -1,4 +1,4 @@
-"""One-call reports on the corpus in a folder of Parquet tables: `documents` and its `labels`.
+"""One-call reports on a folder of Parquet tables: `documents`, `labels` and `conversations`.
 
 Long outputs, such as texts and token ids, are given as SHA-256 digests, for comparing runs.
 """
@@ -12,15 +12,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendamart.llm.bpe import encode_documents
+from vendamart.llm.chat import audit_chats, format_chats, records_from_turns
 from vendamart.llm.corpus import sha256
 from vendamart.llm.exact_dedup import exact_duplicates
 from vendamart.llm.mixing import cyclic_weights, plan_mix
 from vendamart.llm.near_dedup import Similarity, near_duplicates
 from vendamart.llm.personal_data import find_personal_data
+from vendamart.llm.prefix_trie import NODE, PrefixTrie, prefix_trie
 from vendamart.llm.quality import assess_quality, fit_ngram_ratios
 from vendamart.llm.secret_scan import STRONG_KINDS, scan_secrets
+from vendamart.llm.structure_repair import repair_conversations, repair_summary
 from vendamart.llm.substring_dedup import remove_repeated_passages
+from vendamart.llm.suffix_array_dedup import remove_repeated_bytes
 from vendamart.llm.toxicity import fit_toxicity, score_toxicity
+from vendamart.llm.turns import joined_sha256
 from vendamart.sources.parquet_exports import read_extra
 
 
@@ -68,6 +73,17 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 400-byte strings that occur twice anywhere."""
+    return remove_repeated_bytes(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        sha256(F.col("kept")).alias("kept_sha256"),
+    )
+
+
 def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's credentials, with counts of the kinds that need no linked part."""
     return span_report(scan_secrets(read_documents(spark, data_dir)), STRONG_KINDS)
@@ -85,6 +101,26 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_report(encoded).drop("ids")
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation in the training format, counted and hashed as it reads back."""
+    return chat_report(records_from_turns(read_conversations(spark, data_dir)))
+
+
+def shared_openings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct sequence of first turns, with the conversations that share it."""
+    return trie_report(prefix_trie(read_conversations(spark, data_dir)))
+
+
+def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation's faults, and the cheapest edits that make its turns alternate."""
+    rows = read_conversations(spark, data_dir)
+    return repair_report(repair_conversations(rows), rows)
+
+
+def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_extra(spark, data_dir, "conversations")
+
+
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_extra(spark, data_dir, "documents")
 
@@ -124,3 +160,36 @@ def span_report(found: DataFrame, counted: Sequence[str]) -> DataFrame:
         sha256(listed(of_kinds(*counted))).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def chat_report(records: DataFrame) -> DataFrame:
+    return audit_chats(format_chats(records))
+
+
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """The nodes, each with a digest of the ids that end there, and a byte taken for a token."""
+    # Neighbouring ids are joined side by side first, so a hot node's hash has few pieces to read.
+    listed = F.concat_ws(",", F.sort_array(F.collect_list("member")).cast("array<string>"))
+    nearby = F.shiftright("member", 12).alias("nearby")
+    pieces = trie.ends.groupBy(*NODE, nearby).agg(listed.alias("piece"))
+    ends = joined_sha256(pieces, NODE, "nearby", ",")
+    nodes = trie.nodes.withColumnRenamed("saved_bytes", "saved_tokens")
+    digest = F.coalesce("digest", sha256(F.lit(""))).alias("ends_sha256")
+    return nodes.join(ends, list(NODE), "left").select(*nodes.columns, digest)
+
+
+def repair_report(edits: DataFrame, conversations: DataFrame) -> DataFrame:
+    """For every `conv_id` in `conversations`, the summary and a digest of the repaired turns."""
+    lines = edits.where("edit <> 'D'").withColumn("piece", F.concat_ws(":", "role", "text"))
+    summary = repair_summary(edits)
+    digest = F.coalesce("digest", sha256(F.lit(""))).alias("repaired_sha256")
+    return (
+        conversations.select("conv_id")
+        .dropna()
+        .distinct()
+        .join(summary, "conv_id", "left")
+        .join(joined_sha256(lines, ["conv_id"], "step", "\n"), "conv_id", "left")
+        .select(*summary.columns, digest)
+        .fillna(0)
+        .fillna("")
+    )
