@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm import support
 from tests.llm.support import documents, listed, prose, text
-from vendamart.llm import near_dedup
+from vendamart.llm import crowded_areas
 from vendamart.llm.near_dedup import (
     Similarity,
     drop_near_duplicates,
@@ -60,14 +60,41 @@ def test_groups_equal_brute_force(spark, rule, part_shingles):
     assert listed(result) == listed(brute_force(rows, rule))
 
 
-def test_a_crowded_family_and_its_outliers_need_no_comparison_of_all_parts(spark, monkeypatch):
-    monkeypatch.delattr(near_dedup, "_part_against_part")
+@pytest.fixture
+def copies_compared(monkeypatch) -> list[int]:
+    """How many rows each comparison of parts was sent."""
+    sent, compare = [], crowded_areas._compare
+    monkeypatch.setattr(crowded_areas, "_compare", lambda t: sent.append(t.count()) or compare(t))
+    return sent
+
+
+def templated_pages(count: int) -> list[tuple]:
+    """Made-up pages whose slots are filled from small pools, so none has a shingle of its own."""
+    chance, rows = random.Random(count), []
+    for doc_id in range(count):
+        words = [f"t{place}" for place in range(100)]
+        words[5::12] = [f"slot{chance.randrange(12)}" for _ in words[5::12]]
+        rows.append((doc_id, " ".join(words)))
+    return rows
+
+
+def test_templated_pages_are_divided_rather_than_sent_to_every_part(spark, copies_compared):
+    rows = templated_pages(1000)
+    result = listed(near_duplicates(documents(spark, rows), THREE_WORDS, part_shingles=10_000))
+    assert result == listed(brute_force(rows, THREE_WORDS))
+    assert not all(kept for *_, kept in result)
+    # The pages fill fifty parts.
+    assert sum(copies_compared) < 10 * len(rows)
+
+
+def test_a_crowded_family_and_its_outliers_need_no_comparison_of_parts(spark, copies_compared):
     rows = [
         (n, " ".join([text("base", 100), *(f"own{n}-{k}" for k in range(30 if n % 5 == 0 else 2))]))
         for n in range(400)
     ]
     result = near_duplicates(documents(spark, rows), THREE_WORDS, part_shingles=10_000)
     assert listed(result) == listed(brute_force(rows, THREE_WORDS))
+    assert copies_compared == [0]
 
 
 def test_odd_rows_and_the_exact_threshold(spark):

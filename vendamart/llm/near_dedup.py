@@ -5,8 +5,8 @@
 2. Overlapping buckets are merged into areas, so a text moves about once, not once per band.
 3. Tasks compare the full shingle sets of an area and return a spanning forest, never all pairs.
    A crowded area is first dealt into overlapping parts, which joins a large family of copies at
-   linear cost. Texts with too many shingles of their own are then ruled out, also at linear cost.
-   Only what still shares a bucket without being joined is compared part against part.
+   linear cost. If several groups remain, `crowded_areas` divides it on the shingles that its texts
+   do not all share. Either way, two texts are linked exactly if they share an area and are similar.
 4. Connected components of the forests are the groups.
 """
 
@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vendamart.llm.batches import (
@@ -33,6 +33,7 @@ from vendamart.llm.batches import (
     window_places,
 )
 from vendamart.llm.corpus import releasing_shuffles, texts_of
+from vendamart.llm.crowded_areas import links_within, merge_linked
 from vendamart.operators.components import connected_components
 from vendamart.operators.joins import present_in, skew_join
 from vendamart.runtime import materialize, materialize_measured
@@ -42,7 +43,6 @@ _BAND_PERMUTATIONS = 4
 _SLICE_BYTES = 2**19
 # Short documents count as this many shingles, which bounds the documents in a part as well.
 _LEAST_LOAD = 500
-_SEAT = ["area", "doc_id"]
 
 
 @dataclass(frozen=True)
@@ -70,7 +70,7 @@ def near_duplicates(
 
     A to Z are lower-cased. A text shorter than a shingle is one shingle. A text without words, or
     a row without an id, links to nothing and is kept. Rows that share an id share a group.
-    A task holds about twice `part_shingles` shingles at a time.
+    A task holds about twice `part_shingles` shingles at a time; that does not change the result.
     """
     texts = texts_of(docs)
     with releasing_shuffles(docs.sparkSession):
@@ -145,7 +145,7 @@ def _padded_words(text: bytes, rule: Similarity) -> list[bytes]:
 
 
 def _seats(signed: DataFrame, part_shingles: int) -> DataFrame:
-    """One row per area and document in it, with its shared `buckets` and the area's `parts`.
+    """One row per area and document in it, with the number of the area's `parts`.
 
     A bucket's area is the smallest id within two steps of it, so no bucket is ever divided.
     """
@@ -154,108 +154,55 @@ def _seats(signed: DataFrame, part_shingles: int) -> DataFrame:
         F.greatest("n_shingles", F.lit(_LEAST_LOAD)).alias("load"),
         F.explode("buckets").alias("bucket"),
     )
-    shared = materialize(skew_join(entries, _mixed_buckets(entries, "doc_id"), "bucket"))
+    shared = materialize(skew_join(entries, _mixed(entries, "bucket", "doc_id"), "bucket"))
     homes = shared.groupBy("doc_id").agg(F.min("lowest").alias("home"))
     areas = shared.join(homes, "doc_id").groupBy("bucket").agg(F.min("home").alias("area"))
     seats = materialize(
-        skew_join(shared, areas, "bucket")
-        .groupBy(_SEAT)
-        .agg(F.max("load").alias("load"), F.collect_set("bucket").alias("buckets"))
+        skew_join(shared, areas, "bucket").groupBy("area", "doc_id").agg(F.expr("max(load) load"))
     )
     parts = seats.groupBy("area").agg(F.ceil(F.sum("load") / part_shingles).alias("parts"))
     return skew_join(seats, parts, "area")
 
 
-def _mixed_buckets(entries: DataFrame, column: str) -> DataFrame:
-    """The buckets whose entries differ in `column`, with its `lowest` value."""
+def _mixed(rows: DataFrame, key: str, column: str) -> DataFrame:
+    """The keys whose rows differ in `column`, with its `lowest` value."""
     return (
-        entries.groupBy("bucket")
+        rows.groupBy(key)
         .agg(F.min(column).alias("lowest"), F.max(column).alias("highest"))
         .where("lowest < highest")
         .drop("highest")
     )
 
 
-def _part(parts: str, draw: int = 0) -> Column:
-    return F.pmod(F.xxhash64("doc_id", F.lit(draw)), F.col(parts))
-
-
 def _overlapping_parts(seats: DataFrame) -> DataFrame:
     """Each document in two random parts of its area, which ties a family's parts together."""
-    tiles = F.array_distinct(F.array(_part("parts", 0), _part("parts", 1)))
-    return seats.select(
-        "area", F.explode(tiles).alias("tile"), "doc_id", F.col("doc_id").alias("component")
-    )
+    parts = F.array(*(F.pmod(F.xxhash64("doc_id", F.lit(draw)), "parts") for draw in range(2)))
+    tile = F.explode(F.array_distinct(parts)).alias("tile")
+    return seats.select("area", tile, "doc_id", F.col("doc_id").alias("component"))
 
 
 def _finish_crowded(
     seats: DataFrame, groups: DataFrame, texts: DataFrame, rule: Similarity, part_shingles: int
 ) -> DataFrame:
-    """Compare whatever still shares a bucket across two groups, and merge the groups that link."""
-    seats = _unsettled(_with_component(seats, groups))
-    if not seats.isEmpty():
-        seats = _unsettled(materialize(seats.join(_loners(seats, texts, rule), _SEAT, "left_anti")))
-    if seats.isEmpty():
-        return groups
-    links = _confirm(_part_against_part(seats, part_shingles), texts, rule)
-    return connected_components(links.union(groups))
-
-
-def _unsettled(seats: DataFrame) -> DataFrame:
-    """The seats that share a bucket with one of another component."""
-    entries = seats.select(*_SEAT, "component", F.explode("buckets").alias("bucket"))
-    contested = present_in(entries, _mixed_buckets(entries, "component"), "bucket")
-    return materialize(seats.join(contested, _SEAT, "left_semi"))
-
-
-def _loners(seats: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
-    """The seats that share too few shingles even with all other texts of their area together."""
+    """Search the areas that still hold several groups, and merge the groups that link."""
 
-    def one_row_per_shingle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shingled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, _SLICE_BYTES):
             shingles, sizes = _hashed_sets(batch, rule)
-            rows = batch.select(_SEAT).append_column("size", pa.array(sizes))
-            repeated = rows.take(np.repeat(np.arange(len(sizes)), sizes))
-            yield repeated.append_column("shingle", pa.array(shingles.view(np.int64)))
+            sets = pa.ListArray.from_arrays(np.cumsum([0, *sizes]), shingles.view(np.int64))
+            yield batch.drop_columns("text").append_column("shingles", sets).filter(sizes > 0)
 
-    # An id with several rows is never ruled out, as their shingles would be counted together.
-    rows_of_id = F.count("*").over(Window.partitionBy(*_SEAT))
-    return (
-        seats.join(texts, "doc_id")
-        .select("area", F.when(rows_of_id == 1, F.col("doc_id")).alias("doc_id"), "text")
-        .mapInArrow(one_row_per_shingle, "area long, doc_id long, size long, shingle long")
-        .groupBy("area", "shingle")
-        .agg(F.count("*").alias("texts"), *(F.max(name).alias(name) for name in ("doc_id", "size")))
-        .where("texts = 1")
-        .groupBy(*_SEAT, "size")
-        .count()
-        .where(100 * (F.col("size") - F.col("count")) < rule.percent * F.col("size"))
-    )
-
-
-def _part_against_part(seats: DataFrame, part_shingles: int) -> DataFrame:
-    """Tiles in which every two documents meet, unless both are in the area's largest group."""
-    layout = (
-        seats.groupBy("area", "component")
-        .agg(F.sum("load").alias("load"))
-        .groupBy("area")
-        .agg(
-            F.max_by("component", F.struct("load", "component")).alias("largest"),
-            F.ceil(F.max("load") / part_shingles).alias("inner_parts"),
-            F.ceil((F.sum("load") - F.max("load")) / part_shingles).alias("outer_parts"),
-        )
-    )
-    is_inner = F.col("component") == F.col("largest")
-    all_parts = F.col("outer_parts") + F.col("inner_parts")
-    own = F.when(is_inner, F.col("outer_parts") + _part("inner_parts"))
-    partners = F.when(is_inner, F.col("outer_parts")).otherwise(all_parts)
-    tile = F.least("own", "partner") * all_parts + F.greatest("own", "partner")
-    return (
-        skew_join(seats, layout, "area")
-        .withColumn("own", own.otherwise(_part("outer_parts")))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .select("area", tile.alias("tile"), "doc_id", "component")
+    seats = materialize(_with_component(seats, groups))
+    unsettled, found = materialize_measured(_mixed(seats, "area", "component"))
+    if not found["rows"]:
+        return groups
+    sets = (
+        present_in(seats, unsettled, "area")
+        .join(texts, "doc_id")
+        .select("area", "component", "text")
+        .mapInArrow(shingled, "area long, component long, shingles array<long>")
     )
+    return connected_components(links_within(sets, rule.percent, part_shingles).union(groups))
 
 
 def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
@@ -293,29 +240,9 @@ def _confirm_tiles(rule: Similarity, batches: Iterable[pa.RecordBatch]) -> Itera
 def _merge_similar(labels: np.ndarray, texts: Sequence[bytes], rule: Similarity) -> np.ndarray:
     """Give texts that are similar, directly or through others, the smallest of their labels."""
     owner, shingles = _shingle_sets(texts, rule)
-    sizes = np.bincount(owner, minlength=len(texts))
-    # A text that has too many shingles all to itself can link to nothing here.
-    is_shared = np.bincount(shingles)[shingles] > 1
-    can_link = 100 * np.bincount(owner[is_shared], minlength=len(texts)) >= rule.percent * sizes
-    relevant = is_shared & can_link[owner]
-    owner, shingles = owner[relevant], shingles[relevant]
-    starts = run_starts(owner)
-    members, sets = owner[starts], np.split(shingles, starts[1:])
-    waiting = np.arange(len(members))
-    while True:
-        waiting_labels = labels[members[waiting]]
-        _, firsts, counts = np.unique(waiting_labels, return_index=True, return_counts=True)
-        if len(counts) < 2:
-            return labels
-        # Taking from the smallest group spares the members of the largest their turns.
-        turn = waiting[firsts[counts.argmin()]]
-        waiting = waiting[waiting != turn]
-        held = np.zeros(len(is_shared), bool)
-        held[sets[turn]] = True
-        common = np.add.reduceat(held[shingles], starts, dtype=np.int64)
-        union = sizes[members] + sizes[members[turn]] - common
-        linked = labels[[members[turn], *members[100 * common >= rule.percent * union]]]
-        labels[np.isin(labels, linked)] = linked.min()
+    # Counting an empty text as one shingle keeps it from linking to another.
+    need = rule.percent * np.maximum(np.bincount(owner, minlength=len(texts)), 1)
+    return merge_linked(labels, need, owner, shingles, np.full(len(owner), 100 + rule.percent))
 
 
 def _shingle_sets(texts: Sequence[bytes], rule: Similarity) -> tuple[np.ndarray, np.ndarray]:
