@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
+import math
 import random
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -10,23 +13,23 @@ from hypothesis import strategies as st
 
 from tests.llm.support import documents, prose, text
 from vendamart.llm.fuzzy_lexicon import FuzzyLexicon, allowed_edits
-from vendamart.llm.toxicity import fit_toxicity, score_toxicity
+from vendamart.llm.toxicity import ToxicityModel, context_of, fit_toxicity, score_toxicity
 from vendamart.tables import records_frame
 
 INSULTS = ["blorker", "snivelwort", "grubnik"]
 
 
-def edit_distance(a: str, b: str) -> int:
+def edit_distance(a: str, b: str) -> float:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
-        above, row = row, [i]
+        above, row, swap = row, [i], 1 if x.isalpha() else 0.5
         for j, y in enumerate(b, 1):
-            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (x != y)))
+            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + swap * (x != y)))
     return row[-1]
 
 
 @settings(max_examples=200, deadline=None, database=None)
-@given(st.lists(st.text("ab", min_size=1, max_size=12)), st.lists(st.text("abc", max_size=13)))
+@given(st.lists(st.text("ab", min_size=1, max_size=12)), st.lists(st.text("abc0", max_size=13)))
 def test_automaton_finds_what_brute_force_finds(terms, words):
     lexicon = FuzzyLexicon(terms)
     for word in [*words, *(term[1:] + "c" for term in terms), *(term[:-1] for term in terms)]:
@@ -94,6 +97,60 @@ def test_context_separates_quotation_from_abuse(spark, model):
     assert quoted < 0.5 < addressed
 
 
+def test_abuse_is_not_excused_by_its_wrapping_but_a_quotation_is(spark):
+    abuse = ["you blorker", "I said you blorker", 'you are a "blorker"', "you d0lt"]
+    mentions = ['They said "you blorker"', '"you dolt" it ran', 'you wrote "dolt"', "you doll"]
+    found = scores(spark, ToxicityModel({"blorker": 1, "dolt": 1}), abuse + mentions)
+    assert [score >= 0.5 for score in found] == [True] * len(abuse) + [False] * len(mentions)
+
+
+def test_a_contexts_factor_follows_the_labels(spark, model):
+    rows = labelled(range(500))
+    rows += [(n, f'{text(n, 80)} "grubnik" {text(-n, 3)}', 1) for n in range(500, 800)]
+    labels = labels_of(spark, [(doc_id, toxic) for doc_id, _, toxic in rows])
+    quoted, *others = fit_toxicity(documents(spark, [row[:2] for row in rows]), labels).factors
+    assert quoted > 5 * model.factors[0]
+    assert others == pytest.approx(model.factors[1:])
+
+
+def test_a_rare_look_alike_stays_harmless_among_any_number_of_clean_words(spark):
+    crowd = " ".join(f"c{number}" for number in range(120_000))
+    rows = [(n, f"{text(n, 30)} grubnik", 1) for n in range(30)]
+    rows += [(n, text(n, 30), 0) for n in range(30, 90)]
+    rows += [(n, f"{text(n, 30)} grubnit", 0) for n in (90, 91)]
+    rows += [(n, crowd.replace(" ", f" x{n} "), 0) for n in (92, 93, 94)]
+    labels = labels_of(spark, [(doc_id, toxic) for doc_id, _, toxic in rows])
+    assert "grubnit" in fit_toxicity(documents(spark, [row[:2] for row in rows]), labels).harmless
+
+
+def test_lexicon_hits_and_scores_equal_plain_python(spark):
+    rows = labelled(range(300))
+    labels = labels_of(spark, [(doc_id, toxic) for doc_id, _, toxic in rows])
+    fitted = fit_toxicity(documents(spark, [row[:2] for row in rows]), labels)
+    counts = Counter((word, toxic) for _, value, toxic in rows for word in set(value.split()))
+    ratios = {w: counts[w, 1] / 60 / ((counts[w, 0] + 0.5) / 241) for w, _ in list(counts)}
+    terms = {w: math.log10(r / 10) for w, r in ratios.items() if r >= 20 and counts[w, 1] >= 3}
+    assert fitted.terms == pytest.approx(terms)
+
+    def plain_score(value: str) -> float:
+        words, evidence = value.split(), 0
+        for at, word in enumerate(words):
+            token = word.strip('"').lower()
+            edits, term = min((edit_distance(token, term), term) for term in terms)
+            if edits <= allowed_edits(term) and token not in fitted.harmless:
+                context = context_of(words[max(at - 8, 0) : at + 9], min(at, 8))
+                trust = 0.6 / (1 + (term == "blorker"))
+                factor = math.prod(itertools.compress(fitted.factors, context))
+                evidence += terms[term] * trust**edits * factor
+        features = (1, math.log1p(evidence), math.log1p(len(words) / 100))
+        return 1 / (1 + math.exp(-math.sumprod(fitted.curve, features)))
+
+    chance = random.Random(9)
+    pool = [*INSULTS, "Bl0rker", "grubnk", "blocker", '"so', 'so"', "I", "you", "said", "\n", "a"]
+    values = [" ".join(chance.choices(pool, k=chance.randrange(25))) for _ in range(300)]
+    assert scores(spark, fitted, values) == pytest.approx(list(map(plain_score, values)))
+
+
 def test_odd_rows(spark, model):
     long = text("long", 200_000) + " blorker"
     rows = [(1, None), (2, ""), (3, "grubnik"), (3, "grubnik"), (None, "grubnik"), (4, long)]

@@ -7,17 +7,21 @@ a word costs one lookup per letter, and most words run out of states after three
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 
-type Reach = frozenset[tuple[int, int]]
+type Reach = frozenset[tuple[int, float]]
+
+# A digit or symbol in place of a letter counts as so much of an edit.
+MASKING = 0.5
 
 _MOST_MOVES = 300_000
 _DEAD, _START = 0, 1
 
 
-def allowed_edits(term: str) -> int:
-    """None for short terms, whose neighbours are mostly other words; two from ten letters on."""
-    return min(len(term) // 5, 2)
+def allowed_edits(term: str) -> float:
+    """Two from ten letters on; under five just a mask, as the neighbours are other words."""
+    return max(min(len(term) // 5, 2), MASKING * (len(term) > 2))
 
 
 class FuzzyLexicon:
@@ -32,7 +36,7 @@ class FuzzyLexicon:
             self._insert(term)
         self._forget_states()
 
-    def match(self, word: str) -> tuple[int, str] | None:
+    def match(self, word: str) -> tuple[float, str] | None:
         """The number of edits and the nearest term, the first in order of several; else None."""
         if self._move_count > _MOST_MOVES:
             self._forget_states()
@@ -62,7 +66,7 @@ class FuzzyLexicon:
         self._numbers: dict[Reach, int] = {}
         self._reaches: list[Reach] = []
         self._moves: list[dict[str, int]] = []
-        self._accepted: list[tuple[int, str] | None] = []
+        self._accepted: list[tuple[float, str] | None] = []
         self._move_count = 0
         self._state([])
         self._state([(0, 0)])
@@ -70,20 +74,21 @@ class FuzzyLexicon:
     def _step(self, state: int, letter: str) -> int:
         """The letter is an extra one, the term's next, or stands in for the term's next."""
         self._move_count += 1
-        reached = []
+        reached, swap = [], 1 if letter.isalpha() else MASKING
         for node, edits in self._reaches[state]:
             reached.append((node, edits + 1))
-            reached += [(to, edits + (due != letter)) for due, to in self._children[node].items()]
+            children = self._children[node].items()
+            reached += [(child, edits + swap * (due != letter)) for due, child in children]
         return self._state(reached)
 
-    def _state(self, reached: list[tuple[int, int]]) -> int:
+    def _state(self, reached: list[tuple[int, float]]) -> int:
         """Number the state of these nodes, and of those that skipping letters of a term reaches."""
-        fewest: dict[int, int] = {}
+        fewest: dict[int, float] = {}
         while reached:
             node, edits = reached.pop()
-            if edits < fewest.get(node, self._budget[node] + 1):
+            if edits <= self._budget[node] and edits < fewest.get(node, math.inf):
                 fewest[node] = edits
-                if edits < self._budget[node]:
+                if edits + 1 <= self._budget[node]:
                     reached += [(child, edits + 1) for child in self._children[node].values()]
         reach = frozenset(fewest.items())
         if reach not in self._numbers:

@@ -2,40 +2,45 @@
 
 The lexicon is learned from labelled documents: its terms are the words far more common in the toxic
 ones. `FuzzyLexicon` finds them in a text even when misspelled. The words around each hit then tell
-quotation from abuse: a term in quotation marks or after a reporting word counts little, and one
-addressed to somebody counts more. A logistic curve turns a document's evidence into a probability.
+quotation from abuse: being quoted, reported and addressed to somebody each multiply its worth by a
+factor of their own. A logistic curve turns a document's evidence into a probability, and is fitted
+together with those factors.
 
 Learning reads a bounded sample. Scoring reads every document where it lies, without a shuffle.
 """
 
 from __future__ import annotations
 
+import dataclasses
+import itertools
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from vendamart.llm.batches import distinct_words, slices
-from vendamart.llm.corpus import bounded_sample, let, texts_of, words_of
+from vendamart.llm.corpus import bounded_sample, let, stream_rows, texts_of, words_of
 from vendamart.llm.fuzzy_lexicon import FuzzyLexicon
 from vendamart.operators.dedupe import dedupe_keep_first
 from vendamart.runtime import materialize, materialize_measured
 
 CONTEXT_WORDS = 8
-# What a hit is worth for each edit, and in each kind of context, against a plain one.
-PER_EDIT, QUOTED, REPORTED, ADDRESSED = 0.6, 0.1, 0.4, 2.0
+CONTEXTS = ("quoted", "reported", "addressed")
+# What a hit is worth for each edit, against an exact one.
+PER_EDIT = 0.6
 # Cues in English, German, French, Spanish and Portuguese.
 REPORTING_WORDS = frozenset(
     "said says wrote called calling quoted word term insult slur sagte schrieb nannte wort "
     "disait écrit mot dijo escribió llamó palabra disse escreveu chamou palavra".split()
 )
 ADDRESSING_WORDS = frozenset("you your yourself dich dein bist toi vous tu tú eres você".split())
+OWN_VOICE_WORDS = frozenset("i we ich wir je nous yo eu".split())
 
 _TOKEN = r"[\p{L}\p{N}]+(?:[@$*!][\p{L}\p{N}]+)*+"
 _TOKENS = regex.compile(_TOKEN)
@@ -45,37 +50,31 @@ _CUE_WORDS = 3
 _SLICE_BYTES = 2**23
 # A term is in this many toxic documents, and this many times likelier there than in clean ones.
 _LEAST_DOCUMENTS, _LEAST_RATIO = 3, 20
-_HITS = pa.list_(
-    pa.struct(
-        [("at", pa.int64()), ("term", pa.string()), ("edits", pa.int64()), ("worth", pa.float64())]
-    )
-)
+_HIT = {"at": pa.int64(), "term": pa.string(), "edits": pa.float64(), "worth": pa.float64()}
+_HITS = pa.list_(pa.struct(_HIT | dict.fromkeys(CONTEXTS, pa.bool_())))
+_COMBINATIONS = list(itertools.product((False, True), repeat=len(CONTEXTS)))
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class ToxicityModel:
-    """Terms with their weights, harmless look-alikes of them, and the logistic curve.
+    """Terms with their weights, harmless look-alikes of them, and what makes hits into a score.
 
-    The curve's coefficients are those of 1, log(1 + evidence) and log(1 + words / 100).
+    The curve's coefficients are those of 1, log(1 + evidence) and log(1 + words / 100), and there
+    is a factor for each of the `CONTEXTS`. The defaults of both are the prior of a fit.
     """
 
     terms: Mapping[str, float]
     harmless: frozenset[str] = frozenset()
     curve: tuple[float, float, float] = (-2.5, 4.0, -1.5)
+    factors: tuple[float, float, float] = (0.1, 0.4, 2.0)
 
 
-def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_labelled: int = 40_000,
-    max_terms: int = 5_000,
-    max_harmless: int = 100_000,
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 40_000) -> ToxicityModel:
     """Learn from a fixed sample of at most `max_labelled` rows of `doc_id` and `toxic` (0 or 1).
 
-    The lexicon takes the `max_terms` strongest terms. The `max_harmless` commonest words of clean
-    documents are never read as misspellings. The curve is fitted on a quarter of the sample, with
-    a lexicon from the other three, as a lexicon looks too good on the documents it came from.
+    That is the only bound: every word of the sample is judged, and none that is commoner in clean
+    documents is read as a misspelling. Curve and factors are fitted on a quarter of the sample,
+    with a lexicon from the other three, as a lexicon looks too good on the documents it came from.
 
     Null labels and ids are skipped, and an id labelled both ways is toxic. Without both kinds of
     label there are no terms, and all documents score about alike.
@@ -91,21 +90,22 @@ def fit_toxicity(
         .agg(*(count.alias(name) for name, count in _label_counts(folds).items()))
         .where("all_toxic + all_clean > 1")
     )
-    final, trial = (_lexicon(counts, sizes, fold, max_terms, max_harmless) for fold in folds)
+    final, trial = (_lexicon(counts, sizes, fold) for fold in folds)
     held_back = sample.where("calibrates").select("toxic", "text")
-    observed = _with_hits(held_back, trial).select("toxic", *_features()).collect()
-    curve = _fit_curve(np.array(sorted(observed), float).reshape(-1, 4), np.array(final.curve))
-    return ToxicityModel(final.terms, final.harmless, curve)
+    unweighted = _with_hits(held_back, dataclasses.replace(trial, factors=(1, 1, 1)))
+    observed = unweighted.select("toxic", _length(), *map(_evidence, _COMBINATIONS))
+    table = np.array(sorted(observed.collect()), float).reshape(-1, len(observed.columns))
+    return _calibrated(final, labels=table[:, 0], length=table[:, 1], evidence=table[:, 2:])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per row: `doc_id`, a `score` between 0 and 1, and the `hits` that explain it.
 
-    A hit has its word's position `at`, the `term`, the `edits` and its `worth` in its context.
+    A hit has its word's position `at`, the `term`, the `edits`, its `worth` and its `CONTEXTS`.
     A null or empty text has no hits and the score of any such text. Only the text is scored.
     """
-    logit = sum(weight * feature for weight, feature in zip(model.curve, _features(), strict=True))
-    score = 1 / (1 + F.exp(-logit))
+    base, per_evidence, per_length = model.curve
+    score = 1 / (1 + F.exp(-(base + per_evidence * F.log1p(_evidence()) + per_length * _length())))
     return _with_hits(texts_of(docs), model).select("doc_id", score.alias("score"), "hits")
 
 
@@ -134,39 +134,57 @@ def _label_counts(folds: Mapping[str, Column]) -> dict[str, Column]:
     }
 
 
-def _lexicon(
-    counts: DataFrame, sizes: Mapping[str, int], fold: str, max_terms: int, max_harmless: int
-) -> ToxicityModel:
+def _lexicon(counts: DataFrame, sizes: Mapping[str, int], fold: str) -> ToxicityModel:
     toxic, clean = F.col(f"{fold}_toxic"), F.col(f"{fold}_clean")
     clean_rate = (clean + 0.5) / (sizes[f"{fold}_clean"] + 1)
     rated = counts.withColumn("ratio", toxic / max(sizes[f"{fold}_toxic"], 1) / clean_rate)
     strong = rated.where((toxic >= _LEAST_DOCUMENTS) & (F.col("ratio") >= _LEAST_RATIO))
-    strongest = strong.orderBy(F.desc("ratio"), "word").limit(max_terms).collect()
-    terms = {term.word: math.log10(term.ratio / 10) for term in strongest}
-    common = rated.where(clean > toxic).orderBy(clean.desc(), "word").select("word")
-    lexicon = FuzzyLexicon(terms)
-    words = common.limit(max_harmless).toArrow()["word"].to_pylist()
-    return ToxicityModel(terms, frozenset(filter(lexicon.match, words)).difference(terms))
+    terms = {term.word: math.log10(term.ratio / 10) for term in sorted(strong.collect())}
+
+    def look_alikes(words: Iterable[tuple[str]]) -> Iterator[tuple[str]]:
+        lexicon = FuzzyLexicon(terms)
+        return (row for row in words if lexicon.match(*row))
+
+    near = stream_rows(counts.where(clean > toxic).select("word"), look_alikes, "word string")
+    return ToxicityModel(terms, frozenset(row.word for row in near.collect()).difference(terms))
+
+
+def _evidence(context: Sequence[bool] = ()) -> Column:
+    """The worth of all hits, or of those in one combination of contexts."""
 
+    def add(so_far: Column, hit: Column) -> Column:
+        fits = [(hit[name] == flag).cast("int") for name, flag in zip(CONTEXTS, context)]
+        return so_far + math.prod(fits, start=hit["worth"])
 
-def _features() -> list[Column]:
-    evidence = F.aggregate("hits", F.lit(0.0), lambda so_far, hit: so_far + hit["worth"])
-    return [F.lit(1.0), F.log1p(evidence), F.log1p(F.col("n_words") / 100)]
+    return F.aggregate("hits", F.lit(0.0), add)
 
 
-def _fit_curve(observed: np.ndarray, prior: np.ndarray) -> tuple[float, ...]:
-    """Logistic regression pulled towards `prior`, by reweighted steps that cannot overshoot.
+def _length() -> Column:
+    return F.log1p(F.col("n_words") / 100)
 
-    Each step maximizes the quadratic lower bound of Jaakkola and Jordan (2000).
+
+def _calibrated(
+    model: ToxicityModel, labels: np.ndarray, length: np.ndarray, evidence: np.ndarray
+) -> ToxicityModel:
+    """Logistic regression of the curve and the factors' logarithms, pulled towards the model's.
+
+    The Gauss-Newton steps use the cautious weights of Jaakkola and Jordan's bound (2000).
     """
-    labels, features = observed[:, 0], observed[:, 1:]
-    curve = prior
+    fitted = prior = np.array([*model.curve, *np.log(model.factors)])
+    contexts = np.array(_COMBINATIONS, float)
     for _ in range(500):
-        margins = np.maximum(np.abs(features @ curve), 1e-6)
+        weighted = evidence * np.exp(contexts @ fitted[3:])
+        total = weighted.sum(axis=1)
+        features = np.column_stack([np.ones_like(total), np.log1p(total), length])
+        slopes = np.hstack([features, fitted[1] * weighted @ contexts / (1 + total)[:, None]])
+        logits = features @ fitted[:3]
+        margins = np.maximum(np.abs(logits), 1e-6)
         weights = np.tanh(margins / 2) / (2 * margins)
-        bound = features.T * weights @ features + np.eye(len(prior))
-        curve = np.linalg.solve(bound, features.T @ (labels - 0.5) + prior)
-    return tuple(curve.tolist())
+        gradient = slopes.T @ (labels - 0.5 - weights * logits) + prior - fitted
+        bound = slopes.T * weights @ slopes + np.eye(len(prior))
+        fitted = fitted + np.linalg.solve(bound, gradient)
+    curve, factors = fitted[:3].tolist(), np.exp(fitted[3:]).tolist()
+    return dataclasses.replace(model, curve=tuple(curve), factors=tuple(factors))
 
 
 def _with_hits(texts: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -180,11 +198,8 @@ def _with_hits(texts: DataFrame, model: ToxicityModel) -> DataFrame:
             others = batch.drop_columns("text")
             yield others.append_column("n_words", n_words).append_column("hits", hits)
 
-    schema = (
-        f"{texts.drop('text').schema.toDDL()}, n_words long, "
-        "hits array<struct<at: long, term: string, edits: long, worth: double>>"
-    )
-    return texts.mapInArrow(scan, schema)
+    others, hits = texts.drop("text").schema.toDDL(), from_arrow_type(_HITS).simpleString()
+    return texts.mapInArrow(scan, f"{others}, n_words long, hits {hits}")
 
 
 def _find_hits(
@@ -195,7 +210,7 @@ def _find_hits(
     The more harmless look-alikes a term has, the likelier an unknown one is harmless too.
     """
     words, occurrences, bounds = distinct_words(texts)
-    matches: dict[int, list[tuple[int, str]]] = {}
+    matches: dict[int, list[tuple[float, str]]] = {}
     for number, word in enumerate(map(str.lower, words)):
         for token in (word,) if word.isalpha() else _TOKENS.findall(word):
             if (match := lexicon.match(token)) and token not in model.harmless:
@@ -206,26 +221,41 @@ def _find_hits(
     for place, row in zip(places.tolist(), rows.tolist(), strict=True):
         first = max(place - CONTEXT_WORDS, bounds[row])
         stop = min(place + CONTEXT_WORDS + 1, bounds[row + 1])
-        context = _context_score([words[n] for n in occurrences[first:stop]], place - first)
+        context = context_of([words[n] for n in occurrences[first:stop]], place - first)
+        factor = math.prod(itertools.compress(model.factors, context))
         for edits, term in matches[occurrences[place]]:
-            worth = model.terms[term] * (PER_EDIT / (1 + look_alikes[term])) ** edits * context
-            hits[row].append((place - bounds[row], term, edits, worth))
+            worth = model.terms[term] * (PER_EDIT / (1 + look_alikes[term])) ** edits * factor
+            hits[row].append((place - bounds[row], term, edits, worth, *context))
     return pa.array(np.diff(bounds), pa.int64()), pa.array(hits, _HITS)
 
 
-def _context_score(window: Sequence[str], at: int) -> float:
-    """How much the word at `at` is used to abuse, rather than mentioned."""
-    is_open = False
-    for place, word in enumerate(window[: at + 1]):
-        is_open = is_open or bool(_OPENS_QUOTE.match(word))
-        if place < at and _CLOSES_QUOTE.search(word):
-            is_open = False
-    if is_open and any(map(_CLOSES_QUOTE.search, window[at:])):
-        return QUOTED
-    before, after = (
-        set(_TOKENS.findall(" ".join(words).lower()))
-        for words in (window[max(at - _CUE_WORDS, 0) : at], window[at : at + _CUE_WORDS + 1])
-    )
-    if before & REPORTING_WORDS:
-        return REPORTED
-    return ADDRESSED if (before | after) & ADDRESSING_WORDS else 1.0
+def context_of(window: Sequence[str], at: int) -> tuple[bool, bool, bool]:
+    """Whether the word at `at` is quoted, reported and addressed to somebody.
+
+    An address inside a quotation is not the writer's, while one outside makes the marks mere scare
+    quotes. What writers report of themselves they still say, and a "you" that reports is no target.
+    """
+    opening, closing = _quotation_around(window, at)
+    is_reported = is_addressed = False
+    previous: set[str] = set()
+    for place in range(max(at - _CUE_WORDS - 1, 0), min(at + _CUE_WORDS + 1, len(window))):
+        tokens = set(_TOKENS.findall(window[place].lower()))
+        if at - place <= _CUE_WORDS and not opening <= place <= closing:
+            if place < at and tokens & REPORTING_WORDS and not previous & OWN_VOICE_WORDS:
+                is_reported, is_addressed = True, False
+            is_addressed = is_addressed or bool(tokens & ADDRESSING_WORDS)
+        previous = tokens
+    return opening <= closing and (is_reported or not is_addressed), is_reported, is_addressed
+
+
+def _quotation_around(window: Sequence[str], at: int) -> tuple[int, int]:
+    """The first and last word of the quotation that holds the word at `at`; else an empty range."""
+    opening = None
+    for place, word in enumerate(window):
+        if opening is None and place <= at and _OPENS_QUOTE.match(word):
+            opening = place
+        if opening is not None and _CLOSES_QUOTE.search(word):
+            if place >= at:
+                return opening, place
+            opening = None
+    return 0, -1
