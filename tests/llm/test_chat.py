@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm import support
 from tests.llm.support import documents, listed
-from tests.support import frame
+from tests.support import frame, run_sql
 from vendamart.llm.chat import (
     CONTROL_STRINGS,
     Layout,
@@ -20,6 +20,7 @@ from vendamart.llm.chat import (
     records_from_turns,
     trained_text,
 )
+from vendamart.llm.queries import formatted_chats
 from vendamart.runtime import settings
 
 EXCHANGE = [("user", "Hi"), ("assistant", "Hello")]
@@ -150,3 +151,25 @@ def test_tied_and_null_turn_numbers_make_no_large_record(spark):
 
 def test_empty_table(spark):
     assert audit_chats(format_chats(records(spark, []))).count() == 0
+
+
+def test_a_record_of_very_many_turns_is_formatted_in_one_pass(spark):
+    (chat,) = format_chats(records(spark, [(1, 0, messages(EXCHANGE * 100_000))])).collect()
+    assert [chat.formatted[start:end] for start, end in chat.loss_spans] == ["Hello"] * 100_000
+
+
+def test_bytes_that_are_not_utf8_read_as_the_replacement_character(spark):
+    # Deliberately corrupted.
+    damaged = F.lit(b'{"prompt": "a\xff", "completion": "b"}').cast("string")
+    (chat,) = format_chats(records(spark, [(1, 0, "")]).withColumn("record", damaged)).collect()
+    assert chat.turns[0].text == "a\N{REPLACEMENT CHARACTER}"
+
+
+def test_the_sample_conversations_read_back_as_they_were_given(spark, sample_dir):
+    rows = run_sql(sample_dir, "SELECT conv_id, turn, role, text FROM conversations")[1]
+    expected = []
+    for conv_id, turns in support.in_turn_order(rows).items():
+        said = support.sha256("".join(f"{role}\n{text}\n" for _, role, text in turns))
+        trained = "".join(text for _, role, text in turns if role == "assistant")
+        expected.append((conv_id, len(turns), said, len(trained), support.sha256(trained)))
+    assert listed(formatted_chats(spark, sample_dir).drop("formatted_chars")) == listed(expected)

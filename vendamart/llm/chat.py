@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from vendamart.llm.batches import slices
-from vendamart.llm.corpus import sha256
+from vendamart.llm.corpus import sha256, whole_text
 from vendamart.operators.joins import orphans, present_in
 from vendamart.runtime import materialize, materialize_measured
 
@@ -43,6 +43,7 @@ TRAINED_ROLE = "assistant"
 _SLICE_BYTES = 2**22
 _LAST_PART = 2**63 - 1
 _TURNS = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
+_SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 _AUDIT = pa.schema(
     {
         "conv_id": pa.int64(),
@@ -53,6 +54,9 @@ _AUDIT = pa.schema(
         "formatted_chars": pa.int64(),
     }
 )
+_NEEDS_ESCAPE = re.compile(
+    "|".join([r"\\", *(f"{re.escape(c[0])}(?={re.escape(c[1:])})" for c in CONTROL_STRINGS)])
+)
 _LONE_SURROGATE = re.compile("[\ud800-\udfff]")
 
 type Turn = tuple[str, str]
@@ -136,12 +140,14 @@ def format_chats(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> Dat
     A null role or text is empty. A record that is null, is no JSON or fits no layout has a null
     `layout` and no turns; group such rows by `fingerprint` to see which layouts are missing.
     Repeated rows and rows without an id are formatted like any other; further columns are ignored.
+    Bytes that are not UTF-8 read as U+FFFD. The time taken is linear in a record's length.
     """
 
     def convert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, _SLICE_BYTES):
             converted = _convert(batch["text"].to_pylist(), layouts)
             fingerprints, names, turns = zip(*converted, strict=True)
+            formatted, spans = zip(*map(_render, turns), strict=True)
             yield pa.record_batch(
                 {
                     "conv_id": batch["conv_id"],
@@ -149,17 +155,18 @@ def format_chats(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> Dat
                     "fingerprint": pa.array(fingerprints, pa.string()),
                     "layout": pa.array(names, pa.string()),
                     "turns": pa.array(turns, _TURNS),
+                    "formatted": pa.array(formatted, pa.string()),
+                    "loss_spans": pa.array(spans, _SPANS),
                 }
             )
 
-    canonical = records.selectExpr(
-        "CAST(conv_id AS LONG)", "CAST(part AS LONG)", "coalesce(record, '') AS text"
-    ).mapInArrow(
+    ids = (F.col(name).cast("long") for name in ("conv_id", "part"))
+    return records.select(*ids, whole_text("record").alias("text")).mapInArrow(
         convert,
         "conv_id long, part long, fingerprint string, layout string, "
-        "turns array<struct<role: string, text: string>>",
+        "turns array<struct<role: string, text: string>>, "
+        "formatted string, loss_spans array<struct<start: int, end: int>>",
     )
-    return canonical.select("*", F.inline(F.transform(F.array(_escaped_turns()), _rendered)))
 
 
 def records_from_turns(rows: DataFrame, turns_per_record: int = 32) -> DataFrame:
@@ -311,44 +318,28 @@ def _as_text(value: Any) -> str:
     return json.dumps(value)
 
 
-def _escape(text: Column) -> Column:
+def _render(turns: Iterable[Turn]) -> tuple[str, list[tuple[int, int]]]:
+    """The formatted text and the spans of it that are trained on, in one pass over the turns."""
+    pieces, spans, length = [], [], 0
+    for role, text in turns:
+        head, body = ROLE_START + _escape(role) + ROLE_END, _escape(text)
+        start = length + len(head)
+        if role == TRAINED_ROLE:
+            spans.append((start, start + len(body)))
+        pieces += [head, body, TURN_END]
+        length = start + len(body) + len(TURN_END)
+    return "".join(pieces), spans
+
+
+def _escape(text: str) -> str:
     """Put a backslash after each backslash, and after the first character of a control string."""
-    openings = [rf"\Q{control[0]}\E(?=\Q{control[1:]}\E)" for control in CONTROL_STRINGS]
-    return F.regexp_replace(text, "|".join([r"\\", *openings]), r"$0\\")
+    return _NEEDS_ESCAPE.sub(r"\g<0>\\", text)
 
 
 def _unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"\\(.)", "$1")
 
 
-def _escaped_turns() -> Column:
-    return F.transform(
-        "turns",
-        lambda turn: F.struct(
-            F.concat(F.lit(ROLE_START), _escape(turn["role"]), F.lit(ROLE_END)).alias("head"),
-            _escape(turn["text"]).alias("body"),
-            (turn["role"] == TRAINED_ROLE).alias("is_trained"),
-        ),
-    )
-
-
-def _rendered(turns: Column) -> Column:
-    def advance(so_far: Column, turn: Column) -> Column:
-        start = so_far["length"] + F.length(turn["head"])
-        end = start + F.length(turn["body"])
-        more = F.array_append(so_far["spans"], F.struct(start.alias("start"), end.alias("end")))
-        spans = F.when(turn["is_trained"], more).otherwise(so_far["spans"])
-        return F.struct((end + len(TURN_END)).alias("length"), spans.alias("spans"))
-
-    no_spans = F.array().cast("array<struct<start: int, end: int>>")
-    nothing = F.struct(F.lit(0).alias("length"), no_spans.alias("spans"))
-    marked = F.transform(turns, lambda turn: F.concat(turn["head"], turn["body"], F.lit(TURN_END)))
-    return F.struct(
-        F.concat_ws("", marked).alias("formatted"),
-        F.aggregate(turns, nothing, advance)["spans"].alias("loss_spans"),
-    )
-
-
 def _audit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def conversations() -> Iterator[dict]:
         rows = (row for batch in slices(batches, _SLICE_BYTES) for row in batch.to_pylist())
