@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder.
 All but the last return rows of the documents unchanged, with whatever columns they have. A null
-text counts as empty, and an empty table stays empty.
+text counts as empty, a very long one is processed whole, and an empty table stays empty. Repeated
+rows share a verdict in every stage but exact dedup, which keeps one.
 """
 
 from __future__ import annotations

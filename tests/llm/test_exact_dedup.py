@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import random
+from collections import defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,3 +69,16 @@ def test_a_text_that_fills_a_third_of_the_table(spark):
 def test_empty_table(spark):
     assert exact_duplicates(documents(spark, [])).count() == 0
     assert drop_exact_duplicates(documents(spark, [])).count() == 0
+
+
+def test_random_texts_equal_plain_grouping(spark):
+    chance, groups = random.Random(1), defaultdict(list)
+    rows = [(n, "".join(chance.choices("aAéÉ ", k=n % 5)) or None) for n in range(3000)]
+    for doc_id, value in rows:
+        groups[support.lower_ascii(value)].append(doc_id)
+    expected = [
+        (doc_id, max(ids), len(ids), doc_id == max(ids), support.sha256(value))
+        for value, ids in groups.items()
+        for doc_id in ids
+    ]
+    assert listed(exact_duplicates(documents(spark, rows))) == listed(expected)

@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -112,3 +112,28 @@ def test_odd_rows(spark):
 def test_nothing_to_mix(spark, rows):
     docs = documents(spark, rows)
     assert listed(plan_mix(docs, cyclic_weights(docs))) == [(1, 0, 0, 0.0, 0, 0, None)] * len(rows)
+
+
+def test_the_lowest_pareto_ranks_are_the_ones_drawn(docs, plan):
+    hashes = dict(docs.select("doc_id", F.xxhash64("doc_id", F.lit(Recipe().seed))).collect())
+    strata, sampled = defaultdict(list), 0
+    for row in plan:
+        strata[row.source, row.size.bit_length()].append(row)
+    for rows in strata.values():
+        certain, words = min(row.copies for row in rows), sum(row.size for row in rows)
+        if drawn := {row.doc_id for row in rows if row.copies > certain}:
+            share, ranks = len(drawn) / len(rows), {}
+            for row in rows:
+                uniform = hashes[row.doc_id] % 2**64 / 2**64
+                chance = share + min(share, 1 - share) * (row.size * len(rows) / words - 1)
+                ranks[row.doc_id] = uniform / (1 - uniform) / (chance / (1 - chance))
+            assert set(sorted(ranks, key=ranks.get)[: len(drawn)]) == drawn
+            sampled += 1
+    assert sampled > 20
+
+
+def test_rows_that_tie_at_the_cut_off_are_taken_together(spark):
+    docs = documents(spark, [(None, "w w", "a")] * 4 + [(7, "w w", "b")] * 4)
+    weights = docs.selectExpr("source", "1 AS weight")
+    plan = plan_mix(docs, weights, Recipe(share=0.5))
+    assert set(listed(plan.select("target", "copies"))) == {(4.0, 1)}

@@ -86,3 +86,42 @@ def test_bytes_that_are_not_utf8(spark):
 
 def test_empty_table(spark):
     assert find_personal_data(documents(spark, []), redact=True).count() == 0
+
+
+def announced_values(chance: random.Random) -> list[tuple]:
+    """For each added kind a random value with its surroundings, and whether it is a valid one."""
+
+    def digits(count: int) -> str:
+        return "".join(chance.choices("0123456789", k=count))
+
+    def check_digit(value: str) -> str:
+        rest = sum(int(digit) * weight for weight, digit in enumerate(value[::-1], 2)) % 11
+        return str(11 - rest if rest > 1 else 0)
+
+    bank, cpf, slip, length = digits(18), digits(9), chance.randrange(2), chance.randint(4, 22)
+    cpf += check_digit(cpf)
+    area = chance.choice(["000", "666", "912", "123"])
+    return [
+        ("iban", "IBAN ", f"DE{98 - int(f'{bank}131400') % 97 - slip:02d}{bank}", "", not slip),
+        ("cpf", "cpf: ", f"{cpf}{(int(check_digit(cpf)) + slip) % 10}", "", not slip),
+        ("ssn", "SSN ", f"{area}-1{digits(1)}-1{digits(3)}", "", area == "123"),
+        ("account", "Acct no. ", digits(length), "", 6 <= length <= 20),
+        ("local_phone", "hotel "[2 * slip :], digits(length), "", slip and 7 <= length <= 15),
+        ("spelled_email", "", f"a{digits(2)} (at) example{' (dot) org' * slip}", "", slip),
+        ("url_login", "ssh://", f"u{digits(3)}", "/@"[slip] + "host", slip),
+        ("street_address", "", f"{digits(3)} {'eE'[slip]}lm Street", "", slip),
+    ]
+
+
+def test_added_kinds_are_found_exactly_where_valid_values_were_put(spark):
+    chance, values, expected = random.Random(6), [], []
+    for _ in range(300):
+        value, spans = "", set()
+        for kind, cue, said, ending, is_valid in chance.sample(announced_values(chance), 6):
+            value += cue + said
+            spans |= {(kind, len(value) - len(said), len(value))} if is_valid else set()
+            value += ending + chance.choice(["; ", ";\n", "! 🙂 "])
+        values.append(value)
+        expected.append(spans)
+    found = find_personal_data(documents(spark, enumerate(values))).orderBy("doc_id").collect()
+    assert [{tuple(s) for s in row.spans if s.kind not in PATTERNS} for row in found] == expected

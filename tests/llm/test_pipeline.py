@@ -2,6 +2,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tests.llm import support
 from tests.llm.support import documents, prose, text
@@ -46,3 +48,31 @@ def test_an_empty_corpus_runs_through(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_folder(spark, tmp_path, []))
     assert result.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"]
     assert result.count() == 0
+
+
+def test_a_filled_corpus_comes_out_as_the_tokens_of_its_clean_documents(spark, tmp_path):
+    rows = CLEAN + [row for listed in UNWANTED.values() for row in listed]
+    result = corpus_pipeline.run(spark, write_folder(spark, tmp_path, rows))
+    copies = ids(result.where("n_tokens > 100"))
+    assert copies.total() == result.count() == 90
+    assert all(copies[doc_id] == 2 for doc_id in range(60, 90))
+    assert copies.keys() <= set(range(90))
+
+
+@pytest.mark.parametrize(
+    ("stage", "left"),
+    [
+        ("quality_rules", [103, 104, 104, 105]),
+        ("exact_dedup", [102, 103, 105]),
+        ("near_dedup", [101, 102, 103, 104, 104]),
+        ("source_mixing", [103, 104, 104, 105]),
+        ("bpe_encoding", [101, 102, 103, 104, 104, 105]),
+    ],
+)
+def test_each_stage_meets_null_long_tied_and_repeated_rows(spark, tmp_path, stage, left):
+    odd = [(101, None), (102, ""), (103, text("long", 100_000))]
+    odd += [(doc_id, text("same", 100)) for doc_id in (104, 104, 105)]
+    folder = write_folder(spark, tmp_path, [row[:2] for row in CLEAN] + odd)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, folder)
+    assert ids(result.where("doc_id > 100")) == Counter(left)

@@ -8,7 +8,7 @@ import re
 from tests.llm import support
 from tests.llm.support import documents, listed
 from vendamart.llm.queries import span_report
-from vendamart.llm.secret_scan import STRONG_KINDS, scan_secrets
+from vendamart.llm.secret_scan import DETECTORS, STRONG_KINDS, scan_secrets
 
 ACCESS = "AKIA" + "MADEUP01" * 2
 OPAQUE = "madeUp/Key0" * 4
@@ -77,3 +77,31 @@ def test_weak_parts_are_reported_only_with_a_complement(spark):
 
 def test_empty_table(spark):
     assert scan_secrets(documents(spark, [])).count() == 0
+
+
+def plain_spans(value: str, reach: int) -> set[tuple]:
+    """Try every two parts of the text against each other."""
+    breaks = [match.start() for match in re.finditer(r"\n *(?=\n|\[\w+\]\n|---)", value)]
+    parts = []
+    for one in DETECTORS:
+        for match in re.finditer(one.pattern, value, re.ASCII):
+            tests = ((one.kind, one.strong), (one.weak_kind, one.weak))
+            if kinds := [kind for kind, test in tests if kind and re.search(test, match[0])]:
+                scope = sum(at <= match.start() for at in breaks)
+                parts.append((kinds[0], *match.span(), one.role == "secret", scope))
+    return {
+        (kind, start, end)
+        for kind, start, end, is_secret, scope in parts
+        for _, begins, ends, *other in parts
+        if kind in STRONG_KINDS
+        or (other == [not is_secret, scope] and 0 <= max(begins - end, start - ends) <= reach)
+    }
+
+
+def test_linking_equals_trying_all_pairs_of_parts(spark):
+    chance = random.Random(3)
+    pieces = [ACCESS, OPAQUE, "password=abcd", "user=ana", "host: db.example", "ftp://example.org"]
+    pieces += ["\n\n", "\n", "\n[other]\n", "\n---", "filler " * 3, "so", "🙂"]
+    values = [" ".join(chance.choices(pieces, k=14)) for _ in range(500)]
+    found = scan_secrets(documents(spark, enumerate(values)), reach=25).orderBy("doc_id").collect()
+    assert [set(map(tuple, row.spans)) for row in found] == [plain_spans(v, 25) for v in values]
