@@ -12,10 +12,10 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, rows_of, run_sql, values_of
+from tests.support import assert_same_rows, executed_plan, frame, rows_of, run_sql, values_of
 from vendamart.model.raw import business_columns, business_fields
 from vendamart.runtime import settings
-from vendamart.sources import queries
+from vendamart.sources import csv_exports, queries
 from vendamart.sources.csv_drops import (
     dropped_rows_table,
     ingest_drops,
@@ -144,6 +144,43 @@ def test_exports_return_any_text_unchanged_and_in_file_order(spark, tmp_path, li
     assert reviews.where("landed_at IS NULL OR source_row IS NULL").count() == 0
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_file_with_line_breaks_gives_the_same_rows_in_many_tasks(
+    spark, tmp_path, monkeypatch, line_end
+):
+    records = random_reviews(random.Random(3), 1500)
+    records[700][4] = "a field over many splits,\n" * 900 + '"\n,"\n' * 900
+    stray = f'bare,5" disk,5,a"b,c",,{line_end}{line_end}'
+    content = as_csv(records, lineterminator=line_end).replace(line_end, line_end + stray, 1)
+    (tmp_path / "all reviews.csv").write_bytes((BYTE_ORDER_MARK + content).encode())
+    tasks, whole_records = set(), csv_exports.whole_records
+
+    def watched(lines):
+        tasks.update(rows_of(lines, F.spark_partition_id()))
+        return whole_records(lines)
+
+    monkeypatch.setattr(csv_exports, "whole_records", watched)
+    readings = []
+    for split in ("2000", "7001"):
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": split}):
+            reviews = read_sources(spark, str(tmp_path), ["reviews"])["reviews"]
+        readings.append(rows_of(reviews.orderBy("source_row"), "source_row", *TEXT_COLUMNS))
+    assert len(tasks) > 20
+    assert readings[0] == readings[1]
+    expected = [("bare", '5" disk', 'a"b', 'c"'), *expected_texts(records)]
+    assert [row[1:] for row in readings[0]] == expected
+
+
+def test_large_files_must_share_their_header_and_need_no_shuffle_without_breaks(spark, tmp_path):
+    (tmp_path / "sellers_a.csv").write_text(f'{SELLER_HEADER}\ns1,1,"a ""b"", c",SP\ns2,2')
+    sellers = read_sources(spark, str(tmp_path), ["sellers"], task_bytes=0)["sellers"]
+    assert values_of(sellers, "seller_city") == ['a "b", c', None]
+    assert "collect_list(struct(line" not in executed_plan(sellers)
+    (tmp_path / "sellers_b.csv").write_text(",".join(business_columns("sellers")[::-1]))
+    with pytest.raises(Exception, match="The header differs"):
+        read_sources(spark, str(tmp_path), ["sellers"], task_bytes=0)["sellers"].collect()
+
+
 def test_split_files_are_numbered_by_name_and_position(spark, tmp_path):
     for name, ids in (("sellers_b.csv", range(10, 3000)), ("sellers_a.csv", range(10))):
         (tmp_path / name).write_text("\n".join([SELLER_HEADER, *[f"{n},01001,x,SP" for n in ids]]))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +15,12 @@ def find_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def existence_test(spark: SparkSession, folder: str) -> Callable[[str], bool]:
+    """A test of whether a folder holds a name, which does not list the folder."""
+    file_system, path = _locate(spark, folder)
+    return lambda name: file_system.exists(path.suffix(f"/{name}"))
+
+
 def create_file(spark: SparkSession, file: str, content: str = "") -> None:
     """Create a small file, and its folder if need be; fail if the file exists."""
     file_system, path = _locate(spark, file)
@@ -35,13 +42,18 @@ def read_file(spark: SparkSession, file: str) -> str:
 
 
 def rename(spark: SparkSession, folder: str, new_name: str) -> None:
-    """Give a folder a path that is not in use."""
+    """Give a file or a folder a path that is not in use."""
     (file_system, source), (_, target) = _locate(spark, folder), _locate(spark, new_name)
     file_system.mkdirs(target.getParent())
     if file_system.exists(target) or not file_system.rename(source, target):
         raise OSError(f"Cannot rename {folder} to {new_name}")
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """The most that Spark lets one task read of a file that it can split."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def _locate(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
