@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -105,6 +106,18 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> str:
     return str(folder)
 
 
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Deliberately corrupt some files for the length of a block, to show that it opens none."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file in contents:
+        file.write_bytes(b"deliberately unreadable")
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows in the order in which the frame gives them."""
     return [tuple(row) for row in (result.select(*columns) if columns else result).collect()]

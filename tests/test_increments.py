@@ -11,7 +11,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows_of, shop, source, values_of
+from tests.support import assert_same_rows, rows_of, shop, source, unreadable, values_of
 from vendamart.model.raw import LOOKUPS, ORDER_CHILDREN
 from vendamart.model.reconciled import RECONCILED, STATUS
 from vendamart.model.star import DIMENSIONS, FACT_SALES
@@ -62,17 +62,15 @@ def test_a_promotion_opens_no_old_file_of_the_fact_or_the_orders(spark, warehous
     run_validated_load(warehouse, shop(spark, orders=three, order_items=three)).raise_on_failure()
     large = [FACT_SALES, *(RECONCILED[name] for name in ("orders", *ORDER_CHILDREN))]
     assert [len(data_files(warehouse, spec)) for spec in large] == [1] * len(large)
-    old = {file: file.read_bytes() for spec in large for file in data_files(warehouse, spec)}
+    old = [file for spec in large for file in data_files(warehouse, spec)]
     fresh = {"order_id": "o2"}
     delivery = {name: source(spark, name, fresh, first_row=9) for name in ("orders", "order_items")}
     payments = source(spark, "payments", fresh, {"order_id": "unpaid"}, first_row=9)
     load_delivery(warehouse, delivery | {"payments": payments})
 
-    for file in old:
-        file.write_bytes(b"deliberately unreadable")
-    assert promote_new_rows(warehouse)["orders"] == Promoted(marked=2, still_new=1, rows_added=2)
-    for file, content in old.items():
-        file.write_bytes(content)
+    with unreadable(old):
+        promoted = promote_new_rows(warehouse)
+    assert promoted["orders"] == Promoted(marked=2, still_new=1, rows_added=2)
 
     assert len(set(rows_of(warehouse.star()["fact_sales"], "sales_key"))) == 3
     orders = warehouse.reconciled_table("orders")
@@ -100,7 +98,7 @@ def plain_history(reports: list[dict]) -> list[tuple]:
         for version, (row, following) in enumerate(itertools.pairwise([*openings, {}]), 1):
             period = (row["landed_at"], following.get("landed_at"), not following)
             address = (1001, row["customer_city"], "SP")
-            history.append((row["source_row"], customer, version, *address, *period))
+            history.append((customer, version, *address, *period))
     return history
 
 
@@ -125,4 +123,18 @@ def test_address_history_is_the_same_however_deliveries_come(spark, warehouse, m
     last_write = warehouse.table(ADDRESS_HISTORY).last_write()
     assert merge_addresses(warehouse, first) == 0
     assert warehouse.table(ADDRESS_HISTORY).last_write() == last_write
-    assert_same_rows(rows_of(address_history(warehouse)), plain_history(reports))
+    history = rows_of(address_history(warehouse))
+    assert_same_rows([row[1:] for row in history], plain_history(reports))
+    assert len({row[0] for row in history} - {None}) == len(history)
+
+
+def test_a_version_keeps_its_key_when_earlier_rows_come_late(spark, warehouse):
+    def keys_after(number: int, day: int, city: str) -> list[int]:
+        row = {"landed_at": datetime(2018, 1, day), "customer_city": city}
+        merge_addresses(warehouse, source(spark, "customers", row, first_row=number))
+        return values_of(address_history(warehouse), "version_key", by="version")
+
+    (key,) = keys_after(20, day=9, city="vila")
+    assert keys_after(21, day=3, city="vila") == [key]
+    first, moved, returned = keys_after(22, day=6, city="porto")
+    assert first == key and len({first, moved, returned}) == 3

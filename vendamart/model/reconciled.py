@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from vendamart.functions.geo import LATITUDE, LONGITUDE
-from vendamart.model.raw import ORDER_CHILDREN, ORDER_TIMES, SOURCES
+from vendamart.model.raw import ORDER_TIMES, SOURCES
 from vendamart.model.spec import UTC_NOW, Field, TableSpec
 
 STATUS = "rdl_processing_status"
 NEW = "new"
 PROCESSED = "processed"
 SOURCE_SYSTEM = "marketplace"
+IS_SALE = "rdl_is_valid AND order_status <=> 'delivered' AND order_purchase_timestamp IS NOT NULL"
 
 _SCORE = "decimal(3,2)"
 _PARSED_TYPES = {
@@ -42,8 +43,10 @@ def _parsed_fields(source: str) -> tuple[Field, ...]:
 
 def _reconciled(name: str, comment: str, *added: Field) -> TableSpec:
     fields = (*_parsed_fields(name), *added, *AUDIT_FIELDS)
-    order = "order_id" if name in ("orders", *ORDER_CHILDREN) else None
-    return TableSpec("rdl", name, comment, fields, SOURCES[name].key, sorted_by=order)
+    key = SOURCES[name].key
+    # Nearly every delivery has points in nearly every zip prefix, but few on the same latitudes.
+    selective = "geolocation_lat" if name == "geolocation" else key[0]
+    return TableSpec("rdl", name, comment, fields, key, clustered_by=selective)
 
 
 # The defaults are the placeholders that a trusted load, which runs no checks, leaves behind.

@@ -27,7 +27,7 @@ class Field(NamedTuple):
 class TableSpec:
     """A table: its layer, columns, natural key and, if stored in parts, partition column.
 
-    Each file is ordered by `sorted_by`, so that a filter on that column skips most of it.
+    Rows are stored in order of `clustered_by`, so that looking up some values skips the others.
     """
 
     layer: str
@@ -36,7 +36,7 @@ class TableSpec:
     fields: tuple[Field, ...]
     key: tuple[str, ...] = ()
     partition: str | None = None
-    sorted_by: str | None = None
+    clustered_by: str | None = None
 
     def declaration(self) -> dict[str, Any]:
         """All of the above as plain values, to be stored as JSON."""

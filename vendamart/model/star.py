@@ -13,7 +13,10 @@ CREATED = Field("created_date", "timestamp_ntz", "When the row was stored, in UT
 
 def _dimension(subject: str, comment: str, key: tuple[str, ...], *fields: Field) -> TableSpec:
     surrogate = Field(f"{subject}_key", "bigint", "Surrogate key")
-    return TableSpec("dw", f"dim_{subject}", comment, (surrogate, *fields, CREATED), key)
+    # The dimensions that have ids grow with the business; the others stay small.
+    order = key[0] if key == (f"{subject}_id",) else None
+    columns = (surrogate, *fields, CREATED)
+    return TableSpec("dw", f"dim_{subject}", comment, columns, key, clustered_by=order)
 
 
 def _party(role: str, comment: str) -> TableSpec:

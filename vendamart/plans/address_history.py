@@ -9,7 +9,8 @@ from vendamart.functions.times import month_of
 from vendamart.model.raw import LANDED_AT, SOURCE_ROW
 from vendamart.model.spec import Field, TableSpec
 from vendamart.operators.dedupe import dedupe_keep_last
-from vendamart.operators.joins import absent_from, orphans, present_in, skew_join
+from vendamart.operators.joins import absent_from, as_of_join, orphans, present_in, skew_join
+from vendamart.operators.keys import surrogate_keys
 from vendamart.operators.rules import apply_rules
 from vendamart.reconcile.keys import has_key
 from vendamart.reconcile.parties import customer_rules
@@ -30,13 +31,14 @@ REPORTED_ADDRESSES = TableSpec(
     "Every usable customer row, from which a late one's effect on the history is worked out",
     (SOURCE_ROW, _CUSTOMER, *_ADDRESS, LANDED_AT),
     key=("source_row", "customer_id"),
+    clustered_by="customer_id",
 )
 ADDRESS_HISTORY = TableSpec(
     "dw",
     "customer_address_history",
     "One row per customer and period at one address",
     (
-        Field("version_key", "bigint", "Surrogate key: the source_row that opened the version"),
+        Field("version_key", "bigint", "Surrogate key"),
         _CUSTOMER,
         Field("version", "int", "From 1"),
         *_ADDRESS,
@@ -47,6 +49,7 @@ ADDRESS_HISTORY = TableSpec(
     ),
     key=("customer_id", "version"),
     partition="opened_month",
+    clustered_by="customer_id",
 )
 
 
@@ -55,6 +58,7 @@ def merge_addresses(warehouse: Warehouse, raw_customers: DataFrame) -> int:
 
     Rows need an id and a valid state. Deliveries may come in any order and more than once. Only the
     customers with new rows are worked out again, and only months with a changed version rewritten.
+    A version keeps its key when a late row renumbers it, ends it or makes it begin earlier.
     """
     reported = warehouse.table(REPORTED_ADDRESSES)
     usable = apply_rules(raw_customers, customer_rules()).where(
@@ -63,7 +67,7 @@ def merge_addresses(warehouse: Warehouse, raw_customers: DataFrame) -> int:
     fresh, found = materialize_measured(reported.unseen(usable.select(*reported.spec.columns)))
     if found["rows"]:
         customers = fresh.select("customer_id").distinct()
-        known = present_in(reported.read(), customers, "customer_id")
+        known = present_in(reported.lookup(fresh), customers, "customer_id")
         versions = materialize(address_versions(known.unionByName(fresh)))
         _replace_versions(warehouse.table(ADDRESS_HISTORY), customers, versions)
         # Remembered last, so that after a stop in between the same rows are merged again.
@@ -94,7 +98,6 @@ def address_versions(reports: DataFrame) -> DataFrame:
         openings.where("coalesce(moves, begins_with_move)")
         .withColumns(
             {
-                "version_key": F.col("source_row"),
                 "version": (F.col("moves_before") + F.row_number().over(in_day)).cast("int"),
                 "valid_from": F.col("landed_at"),
                 "valid_to": F.coalesce(F.lead("landed_at").over(in_day), "next_move"),
@@ -102,7 +105,7 @@ def address_versions(reports: DataFrame) -> DataFrame:
             }
         )
         .withColumn("is_current", F.col("valid_to").isNull())
-        .select(*ADDRESS_HISTORY.columns)
+        .select(*ADDRESS_HISTORY.columns[1:])
     )
 
 
@@ -134,11 +137,31 @@ def _days(rows: DataFrame) -> DataFrame:
 
 
 def _replace_versions(history: Table, customers: DataFrame, versions: DataFrame) -> None:
-    month, columns, stored = history.spec.partition, history.spec.columns, history.read()
-    theirs = present_in(stored, customers, "customer_id")
+    month, columns = history.spec.partition, versions.columns
+    theirs = materialize(present_in(history.lookup(customers), customers, "customer_id"))
     outdated, found = materialize_measured(
         absent_from(theirs, versions, columns), months=F.collect_set(month)
     )
-    kept = orphans(stored.where(F.col(month).isin(found["months"])), outdated, "version_key")
-    merged = kept.unionByName(absent_from(versions, theirs, columns))
-    history.replace_partitions(merged.hint("rebalance", month), found["months"])
+    changed = history.read().where(F.col(month).isin(found["months"]))
+    added = _with_inherited_keys(absent_from(versions, theirs, columns), outdated)
+    merged = orphans(changed, outdated, "version_key").unionByName(added).hint("rebalance", month)
+    highest = history.last_metrics().get("highest_key", 0)
+    history.replace_partitions(
+        surrogate_keys(merged, "version_key", highest),
+        found["months"],
+        highest_key=F.greatest(F.max("version_key"), F.lit(highest)),
+    )
+
+
+def _with_inherited_keys(added: DataFrame, outdated: DataFrame) -> DataFrame:
+    """A version takes the key of the first outdated one that began during it at its address."""
+    address = [field.name for field in _ADDRESS]
+    stay = F.struct("customer_id", "heir_from", *address).alias("stay")
+    added = added.withColumn("heir_from", F.col("valid_from"))
+    starts = added.select("customer_id", "valid_from", "heir_from")
+    keys = (
+        as_of_join(outdated, starts, "customer_id", "valid_from", "heir_from")
+        .groupBy(stay)
+        .agg(F.min_by("version_key", "valid_from").alias("version_key"))
+    )
+    return added.select("*", stay).join(keys, "stay", "left").drop("stay", "heir_from")

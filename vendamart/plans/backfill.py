@@ -23,6 +23,7 @@ from vendamart.plans.star_refresh import STAR_REFRESH
 from vendamart.reconcile.keys import identity
 from vendamart.reconcile.layer import reconcile
 from vendamart.runtime import materialize, materialize_measured, run_together
+from vendamart.star.dimensions import KEYED_BY_POSITION
 from vendamart.star.fact import keyed_sales, of_orders
 from vendamart.star.store import merge_dimensions, store_sales
 from vendamart.storage.logs import COMPLETED, ProcessLog
@@ -63,7 +64,9 @@ def _take_in(warehouse: Warehouse, sources: Tables) -> None:
 
     def merge(name: str) -> None:
         table = warehouse.table(RECONCILED[name])
-        refuse_reused_positions(table, late[name])
+        if name in KEYED_BY_POSITION:
+            unstored = table.unseen(late[name], [*identity(name), "source_row"])
+            refuse_reused_positions(table, unstored)
         merge_rows(table, stamp_load_metadata(late[name], utc_now()), identity(name), operator.lt)
 
     run_together(warehouse.spark, merge, late)

@@ -63,7 +63,6 @@ def _remembered_numbers(warehouse: Warehouse, source: str, files: list[str]) ->
 
 def _last_number(warehouse: Warehouse, seen_files: TableSpec) -> int:
     """The highest range in use, whether by a remembered file or by rows that came another way."""
-    stored = warehouse.table((LOOKUP_TABLES | RECONCILED)[seen_files.name]).written_after("")
-    in_rows = stored.selectExpr(f"source_row DIV {POSITIONS_PER_FILE} AS number")
-    in_use = in_rows.union(warehouse.table(seen_files).read().select("number"))
-    return in_use.agg(F.max("number")).first()[0] or 0
+    writes = warehouse.table((LOOKUP_TABLES | RECONCILED)[seen_files.name]).version().writes
+    remembered = warehouse.table(seen_files).read().agg(F.max("number")).first()[0] or 0
+    return max([remembered, *((write.positions[1] or 0) // POSITIONS_PER_FILE for write in writes)])

@@ -1,8 +1,9 @@
 """Move new reconciled rows into the star.
 
 Each step adds only what is missing, and rows are marked last. A promotion that stops anywhere is
-finished by running it again. It reads the rows that are still new and the dimensions, and of the
-fact only what was written since orders were last marked.
+finished by running it again. Marking the orders also notes which versions of the other tables they
+were tried against, so the next promotion tries only the orders that something written since bears
+on. It looks up their waiting rows and dimension rows by key, and opens no old file of the fact.
 """
 
 from __future__ import annotations
@@ -11,25 +12,29 @@ import logging
 from collections import ChainMap
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vendamart.model.raw import ORDER_CHILDREN
-from vendamart.model.reconciled import PROCESSED, STATUS
+from vendamart.model.reconciled import PROCESSED, RECONCILED, STATUS
 from vendamart.model.star import DIMENSIONS, FACT_SALES
-from vendamart.operators.joins import orphans
+from vendamart.operators.joins import orphans, present_in, stacked
 from vendamart.reconcile.layer import lookup_rows
 from vendamart.reconcile.orders import is_sale
-from vendamart.runtime import run_together
-from vendamart.star.dimensions import dim_geography
-from vendamart.star.fact import keyed_sales
-from vendamart.star.store import extend_dimensions, store_sales
+from vendamart.runtime import materialize, run_together
+from vendamart.star.dimensions import USED_BY, dim_geography
+from vendamart.star.fact import keyed_sales, of_orders
+from vendamart.star.store import dimensions_for, extend_dimensions, store_sales
+from vendamart.storage.clustering import key_filter
 from vendamart.storage.warehouse import Warehouse
+from vendamart.tables import LazyTables
 
 logger = logging.getLogger(__name__)
 
 _DIMENSION_OF = {"customers": "dim_customer", "products": "dim_product"}
 PROMOTED_TABLES = (*_DIMENSION_OF, "orders")
+# Rows of these tables can complete a sale; a review cannot.
+_COMPLETING = ("orders", "order_items", "payments")
 
 
 class Promoted(NamedTuple):
@@ -47,8 +52,7 @@ def promote_new_rows(warehouse: Warehouse) -> dict[str, Promoted]:
     def finish(name: str) -> Promoted | None:
         table = warehouse.reconciled_table(name)
         if name in _DIMENSION_OF:
-            statuses = table.mark_where(F.col("rdl_is_valid"))
-            return Promoted(**statuses, rows_added=added[_DIMENSION_OF[name]])
+            return Promoted(**table.mark_waiting(), rows_added=added[_DIMENSION_OF[name]])
         return promote_orders(warehouse) if name == "orders" else table.mark_all()
 
     finished = run_together(warehouse.spark, finish, (*PROMOTED_TABLES, "sellers", "geolocation"))
@@ -59,39 +63,73 @@ def promote_orders(warehouse: Warehouse) -> Promoted:
     """Append the fact rows of new orders, whose dimension rows must be stored already.
 
     An order without fact rows, say because its payment has not arrived, stays new and is tried
-    again next time. An order with fact rows never gains more; that takes a backfill.
+    again when more of it has. An order with fact rows never gains more; that takes a backfill.
     """
-    fact, layer = warehouse.table(FACT_SALES), warehouse.pending()
-    # Only a write that no marking has seen can hold sales of an order that is still new.
-    marked_through = warehouse.reconciled_table("orders").last_marking().get("fact_write", "")
+    fact, seen = warehouse.table(FACT_SALES), _last_seen(warehouse)
+    watched = [*(RECONCILED[name] for name in _COMPLETING), *(DIMENSIONS[name] for name in USED_BY)]
+    versions = {spec.name: warehouse.table(spec).last_write() for spec in watched}
+    layer, dims, is_due = warehouse.pending(), warehouse.star(), None
+    if seen:
+        due = materialize(_due_orders(warehouse, seen))
+        is_due = key_filter(due, "order_id")
+        waiting = LazyTables(layer, lambda n: warehouse.reconciled_table(n).waiting_rows(is_due))
+        layer = of_orders(waiting, due)
+        dims = dimensions_for(warehouse, layer)
 
     def sold() -> DataFrame:
-        return fact.written_after(marked_through).select("order_id")
+        # Only a write that no marking has seen can hold sales of an order that is still new.
+        return fact.written_after(seen.get(FACT_SALES.name, 0)).select("order_id")
 
     unsold = ChainMap({"orders": orphans(layer["orders"], sold().distinct(), "order_id")}, layer)
-    added = store_sales(fact, keyed_sales(unsold, warehouse.star()))
-    never_sold = layer["orders"].where(~is_sale()).select("order_id")
-    return Promoted(**_mark_orders(warehouse, sold(), never_sold), rows_added=added)
+    added = store_sales(fact, keyed_sales(unsold, dims))
+    versions[FACT_SALES.name] = fact.last_write()
+    return Promoted(**_mark_orders(warehouse, sold(), is_due, versions), rows_added=added)
 
 
-def _mark_orders(warehouse: Warehouse, sold: DataFrame, never_sold: DataFrame) -> dict[str, int]:
+def untried_orders(warehouse: Warehouse) -> DataFrame:
+    """At least the orders that were stored since the last promotion."""
+    orders = warehouse.reconciled_table("orders")
+    return orders.written_after(_last_seen(warehouse).get("orders", 0))
+
+
+def _last_seen(warehouse: Warehouse) -> dict[str, int]:
+    """The table versions that the last promotion saw; empty if every order must be tried."""
+    return warehouse.reconciled_table("orders").last_marking().get("seen", {})
+
+
+def _due_orders(warehouse: Warehouse, seen: dict[str, int]) -> DataFrame:
+    """The orders with a row written since, and the waiting ones with a new dimension row."""
+    own = (FACT_SALES, *(RECONCILED[name] for name in _COMPLETING))
+    touched = [warehouse.table(spec).written_after(seen[spec.name]) for spec in own]
+    for name, user in USED_BY.items():
+        dimension = warehouse.table(DIMENSIONS[name])
+        if added := [write for write in dimension.version().writes if write.last > seen[name]]:
+            key = F.struct(*dimension.spec.key).alias("key")
+            waiting = warehouse.pending()[user].select("order_id", key)
+            touched.append(present_in(waiting, dimension.rows_of(added).select(key), "key"))
+    return stacked(rows.select("order_id") for rows in touched).dropna().distinct()
+
+
+def _mark_orders(
+    warehouse: Warehouse, sold: DataFrame, is_due: Column | None, seen: dict[str, int]
+) -> dict[str, int]:
     """Mark the sold orders, and the items, payments and reviews that no promotion needs again."""
-    fact_write = warehouse.table(FACT_SALES).last_write()
+    never_sold = untried_orders(warehouse).where(~is_sale()).select("order_id")
 
     def mark(name: str) -> dict[str, int]:
         done = sold if name == "orders" else sold.union(never_sold)
-        return warehouse.reconciled_table(name).mark_keys(done, "order_id", fact_write=fact_write)
+        return warehouse.reconciled_table(name).mark_keys(done, "order_id", is_due, seen=seen)
 
     return run_together(warehouse.spark, mark, ("orders", *ORDER_CHILDREN))["orders"]
 
 
 def settle_stragglers(warehouse: Warehouse) -> dict[str, int]:
-    """Mark the items, payments and reviews that came after their order's promotion; count them.
+    """Mark the items, payments and reviews that came after their order was settled; count them.
 
     Telling them from rows that came before their order takes all orders, so this is upkeep to run
     now and then rather than a step of every load. A backfill finds them whatever their status.
     """
-    done = warehouse.reconciled()["orders"].where(F.col(STATUS) == PROCESSED)
+    done = warehouse.reconciled()["orders"].where((F.col(STATUS) == PROCESSED) | ~is_sale())
 
     def settle(name: str) -> int:
         return warehouse.reconciled_table(name).mark_keys(done, "order_id")["marked"]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 from typing import Any
 
@@ -33,19 +33,24 @@ def load_step_name(table: str) -> str:
 def load_reconciled(warehouse: Warehouse, name: str, rows: DataFrame) -> dict[str, int]:
     """Stamp and append the reconciled rows whose key is not stored; count `rows` and `valid`."""
     table = warehouse.table(RECONCILED[name])
-    refuse_reused_positions(table, rows)
     fresh = stamp_load_metadata(table.unseen(rows, identity(name)), utc_now())
-    return table.append(fresh, valid=F.count_if("rdl_is_valid"))
+    staged = table.stage_append(fresh, valid=F.count_if("rdl_is_valid"))
+    if name in KEYED_BY_POSITION:
+        refuse_reused_positions(table, table.rows_of([staged.write]), staged.write.positions)
+    return staged.publish()
 
 
-def refuse_reused_positions(table: Table, rows: DataFrame) -> None:
-    """Refuse an export that restarts `source_row` where that number becomes a dimension's key."""
-    if table.spec.name not in KEYED_BY_POSITION or not table.is_written():
-        return
-    (key,) = table.spec.key
-    holders = table.read().selectExpr("source_row", f"{key} AS holder")
-    if clash := rows.join(holders, "source_row").where(f"{key} <> holder").select(key).first():
-        raise ValueError(f"{key} {clash[0]} has the source_row of another, stored row")
+def refuse_reused_positions(table: Table, fresh: DataFrame, positions: Sequence = ()) -> None:
+    """Refuse rows that are not stored but whose `source_row` is, as it becomes a dimension's key.
+
+    Only writes whose range of positions overlaps theirs are opened, and only for that column.
+    """
+    lowest, highest = positions or fresh.agg(F.min("source_row"), F.max("source_row")).first()
+    if rivals := [write for write in table.version().writes if write.overlaps(lowest, highest)]:
+        (key,) = table.spec.key
+        taken = table.rows_of(rivals).where(F.col("source_row").between(lowest, highest))
+        if clash := fresh.join(taken.select("source_row"), "source_row").select(key).first():
+            raise ValueError(f"{key} {clash[0]} has the source_row of another, stored row")
 
 
 def load_delivery(

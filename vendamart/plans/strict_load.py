@@ -74,7 +74,7 @@ def enforce_key(table: Table, offered: DataFrame) -> None:
     complete = has_key(table.spec.name)
     incomplete, repeated = (
         offered.select(*key)
-        .unionByName(table.read().select(*key).where(complete))
+        .unionByName(table.lookup(offered).select(*key).where(complete))
         .groupBy(*key)
         .count()
         .agg(F.sum(F.when(~complete, F.col("count"))), F.sum(F.when(complete, F.col("count") - 1)))

@@ -11,6 +11,7 @@ from vendamart.functions.commerce import freight_percentage
 from vendamart.functions.numbers import total
 from vendamart.functions.times import parse_timestamp, rounded_hours_between, whole_days_between
 from vendamart.model.raw import ORDER_TIMES
+from vendamart.model.reconciled import IS_SALE
 from vendamart.operators.joins import skew_join
 from vendamart.operators.rules import Rule, apply_rules, flag_date_sequence, flag_missing
 from vendamart.reconcile.keys import accepted_rows, first_rows
@@ -113,9 +114,7 @@ def review_features(reviews: DataFrame) -> DataFrame:
 
 def is_sale() -> Column:
     """True for a reconciled order that is valid, delivered and has a purchase time; never null."""
-    return F.expr(
-        "rdl_is_valid AND order_status <=> 'delivered' AND order_purchase_timestamp IS NOT NULL"
-    )
+    return F.expr(IS_SALE)
 
 
 def delivered_orders(orders: DataFrame) -> DataFrame:

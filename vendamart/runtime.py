@@ -43,14 +43,17 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a `with` block."""
-    before = {key: spark.conf.get(key) for key in changed}
+    before = {key: spark.conf.get(key, None) for key in changed}
     for key, value in changed.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -69,12 +72,17 @@ def _single_machine_scratch() -> tempfile.TemporaryDirectory:
 
 
 def write_measured(
-    rows: DataFrame, folder: str, partition: str | None = None, **metrics: Column
+    rows: DataFrame,
+    folder: str,
+    partition: str | None = None,
+    options: Mapping[str, str] | None = None,
+    **metrics: Column,
 ) -> dict[str, Any]:
     """Write Parquet to a new folder; return the count `rows` and `metrics` from the same pass."""
     observation = Observation()
     measures = [measure.alias(name) for name, measure in {"rows": F.count("*"), **metrics}.items()]
-    rows.observe(observation, *measures).write.parquet(folder, partitionBy=partition)
+    writer = rows.observe(observation, *measures).write.options(**(options or {}))
+    writer.parquet(folder, partitionBy=partition)
     return observation.get
 
 

@@ -32,6 +32,13 @@ SOURCE_OF = {
     "dim_time": "orders",
     "dim_payment": "payments",
 }
+# The reconciled table whose rows name a dimension's natural key.
+USED_BY = {
+    "dim_customer": "orders",
+    "dim_product": "order_items",
+    "dim_seller": "order_items",
+    "dim_payment": "payments",
+}
 KEYED_BY_POSITION = ("customers", "products", "sellers")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Callable, Iterable
 from datetime import date
 
@@ -15,7 +16,13 @@ from vendamart.operators.joins import orphans
 from vendamart.operators.keys import surrogate_keys
 from vendamart.reconcile.geolocation import zip_points
 from vendamart.runtime import run_together, side_by_side
-from vendamart.star.dimensions import KEYED_BY_POSITION, SOURCE_OF, dim_geography, dimensions
+from vendamart.star.dimensions import (
+    KEYED_BY_POSITION,
+    SOURCE_OF,
+    USED_BY,
+    dim_geography,
+    dimensions,
+)
 from vendamart.star.fact import keyed_sales
 from vendamart.storage.table import Table
 from vendamart.storage.warehouse import Warehouse
@@ -51,6 +58,16 @@ def _numbered(sales: DataFrame, above: int) -> DataFrame:
     return surrogate_keys(sales.hint("rebalance", "order_month"), "sales_key", above)
 
 
+def dimensions_for(warehouse: Warehouse, layer: Tables) -> Tables:
+    """The stored star, its large dimensions narrowed to what the layer's orders and items name."""
+
+    def look_up(name: str) -> DataFrame:
+        return warehouse.table(DIMENSIONS[name]).lookup(layer[USED_BY[name]])
+
+    large = [name for name, spec in DIMENSIONS.items() if spec.clustered_by]
+    return ChainMap(run_together(warehouse.spark, look_up, large), warehouse.star())
+
+
 def replace_dimensions(warehouse: Warehouse, layer: Tables) -> dict[str, int]:
     """Rebuild the dimensions from a reconciled layer; return the rows of each."""
     return _write_dimensions(warehouse, layer, Table.replace)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from vendamart.storage.files import find_files
-from vendamart.storage.table import stored_manifest
+from vendamart.storage.versions import latest_version
 from vendamart.storage.warehouse import Warehouse
 from vendamart.tables import records_frame
 
@@ -18,7 +18,7 @@ _CATALOG = (
 def read_catalog(warehouse: Warehouse) -> DataFrame:
     """One row per column of every table under the root, empty or not. No data file is opened."""
     spark = warehouse.spark
-    manifests = [stored_manifest(spark, path) for path in find_files(spark, warehouse.root, "*/*")]
+    versions = [latest_version(spark, path) for path in find_files(spark, warehouse.root, "*/*")]
     columns = [
         {
             "layer": table["layer"],
@@ -31,7 +31,7 @@ def read_catalog(warehouse: Warehouse) -> DataFrame:
             "default_value": field["default"],
             "column_comment": field["comment"],
         }
-        for table in (manifest["table"] for manifest in manifests if manifest)
+        for table in (version.table for version in versions if version.number)
         for position, field in enumerate(table["fields"], 1)
     ]
     return records_frame(spark, columns, _CATALOG)

@@ -39,7 +39,7 @@ def merge_rows(
     stored = table.read()
     part = F.col(partition) if partition else F.lit("whole table")
     offered = incoming.withColumn("merge_key", F.struct(*keys))
-    rivals = stored.select(
+    rivals = table.lookup(incoming).select(
         F.struct(*keys).alias("merge_key"),
         F.col("source_row").alias("stored_row"),
         part.alias("stored_in"),

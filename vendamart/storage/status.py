@@ -4,13 +4,16 @@ Marking a row as processed never rewrites it. Most rows are processed by the fir
 them, so a ledger beside the table records only the exceptions: a copy of each row that stayed new,
 and later the key of each such row that was processed after all. The new rows are then those written
 since the last marking plus the ledger's open entries, however long the history has grown.
+
+Rows whose own values bar them from the star stay new for good. The ledger parks them in a partition
+of their own and keeps their count, so that no promotion reads them again.
 """
 
 from __future__ import annotations
 
 import dataclasses
+import itertools
 import logging
-from collections.abc import Callable
 from datetime import datetime
 from typing import Any
 
@@ -18,9 +21,12 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from vendamart.functions.times import moment
-from vendamart.model.reconciled import NEW, PROCESSED, SOURCE_SYSTEM, STATUS
-from vendamart.operators.joins import flag_present
+from vendamart.model.reconciled import IS_SALE, NEW, PROCESSED, SOURCE_SYSTEM, STATUS
+from vendamart.operators.joins import flag_present, stacked
 from vendamart.storage.table import WRITE, Table
+from vendamart.storage.versions import Write
+
+PARKED = "parked"
 
 logger = logging.getLogger(__name__)
 
@@ -29,13 +35,14 @@ class StatusTable(Table):
     """A reconciled table. Replacing its rows stores their statuses and ends the ledger."""
 
     def read(self) -> DataFrame:
-        ledger = self._ledger()
+        ledger, writes = self._ledger(), self.version().writes
         through = ledger.last_metrics().get("through")
         if not through:
-            return super().read()
-        waiting = self._open_entries(ledger).select(self._entry())
-        rows = self._rows_by_write().select("*", self._entry())
-        status = F.when((F.col(WRITE) > through) | F.col("waits"), F.col(STATUS))
+            return self.rows_of(writes)
+        waiting = self._open_entries(ledger, NEW, PARKED).select(self._entry())
+        rows = self._rows_by_write(writes).select("*", self._entry())
+        is_unmarked = F.col(WRITE).isin([write.name for write in writes if write.last > through])
+        status = F.when(is_unmarked | F.col("waits"), F.col(STATUS))
         return (
             flag_present(rows, waiting, "entry", "waits")
             .withColumn(STATUS, status.otherwise(PROCESSED))
@@ -44,18 +51,33 @@ class StatusTable(Table):
 
     def new_rows(self) -> DataFrame:
         """The rows that are not processed. No write that a marking has seen is opened."""
-        return self._pending(self._ledger()).drop("in_ledger")
+        return self._pending(NEW, PARKED).drop("in_ledger")
+
+    def waiting_rows(self, among: Column | None = None) -> DataFrame:
+        """The new rows that are not parked. Of the ledger's, only those that pass a key filter."""
+        return self._pending(NEW, among=among).drop("in_ledger")
 
     def mark_where(self, condition: Column) -> dict[str, int]:
         """Mark the new rows that meet a condition; count those `marked` and those `still_new`.
 
         The statuses change in one write, or not at all.
         """
-        return self._mark(lambda rows: rows.withColumn("done", F.coalesce(condition, F.lit(False))))
+        done = F.coalesce(condition, F.lit(False))
+        return self._mark(self._pending(NEW, PARKED).withColumn("done", done))
 
-    def mark_keys(self, done: DataFrame, key: str, **notes: str) -> dict[str, int]:
-        """Like `mark_where`, for rows whose `key` is in `done`. `last_marking` gives `notes`."""
-        return self._mark(lambda rows: flag_present(rows, done, key, "done"), **notes)
+    def mark_waiting(self) -> dict[str, int]:
+        """Like `mark_where`, for all `waiting_rows` that can load; the others are parked."""
+        return self._mark(self._pending(NEW).withColumn("done", self._can_load()))
+
+    def mark_keys(
+        self, done: DataFrame, key: str, among: Column | None = None, **notes: Any
+    ) -> dict[str, int]:
+        """Like `mark_where`, for waiting rows whose `key` is in `done`, as all pass `among`.
+
+        `last_marking` gives the `notes` back.
+        """
+        judged = flag_present(self._pending(NEW, among=among), done, key, "done")
+        return self._mark(judged, **notes)
 
     def mark_all(self) -> None:
         """Mark every new row, without reading any."""
@@ -66,46 +88,62 @@ class StatusTable(Table):
         """The notes of the last marking since the rows were last replaced."""
         return self._ledger().last_metrics()
 
-    def _mark(self, judge: Callable[[DataFrame], DataFrame], **notes: str) -> dict[str, int]:
-        if not self.is_written():
+    def compact(self) -> None:
+        """Also store the statuses with the rows, which rids the ledger of its closed entries."""
+        if len(self.version().writes) > 1:
+            self.replace(self.read())
+
+    def _mark(self, judged: DataFrame, **notes: Any) -> dict[str, int]:
+        if not self.version().writes:
             return {"marked": 0, "still_new": 0}
-        ledger, notes = self._ledger(), {"through": self.last_write(), **notes}
-        counts = Observation()
-        judged = judge(self._pending(ledger)).observe(
-            counts, F.expr("count_if(done) AS marked"), F.expr("count_if(NOT done) AS still_new")
-        )
-        key = self._entry_columns()
+        ledger, marked, key = self._ledger(), Observation(), self._entry_columns()
         values = [name for name in self.spec.columns if name not in (*key, STATUS)]
+        state = F.when(F.col("done"), PROCESSED).when(self._can_load(), NEW).otherwise(PARKED)
         # A row opens an entry if it has none and stays new, and closes the one it has when done.
-        entries = judged.where("done = in_ledger").selectExpr(
-            *key,
-            *[f"if(done, NULL, {name}) AS {name}" for name in values],
-            f"if(done, '{PROCESSED}', '{NEW}') AS {STATUS}",
+        entries = (
+            judged.observe(marked, F.expr("count_if(done) AS marked"))
+            .where("done = in_ledger")
+            .withColumns({STATUS: state} | {n: F.expr(f"if(done, NULL, {n})") for n in values})
         )
-        ledger.append(entries, **{name: F.lit(value) for name, value in notes.items()})
-        logger.info("Marked %d rows of %s as processed", counts.get["marked"], self.spec.name)
-        return counts.get
+        balance = F.expr(f"count(*) - 2 * count_if({STATUS} = '{PROCESSED}')")
+        still_new = balance + ledger.last_metrics().get("still_new", 0)
+        written = ledger.append(entries, through=self.last_write(), still_new=still_new, **notes)
+        logger.info("Marked %d rows of %s as processed", marked.get["marked"], self.spec.name)
+        return {**marked.get, "still_new": written["still_new"]}
+
+    def _mergeable_runs(self) -> list[list[Write]]:
+        """The writes that a marking has seen are kept apart from the others."""
+        writes, through = self.version().writes, self.last_marking().get("through", 0)
+        return [list(run) for _, run in itertools.groupby(writes, lambda w: w.last > through)]
 
     def _ledger(self) -> Table:
-        # Lying in the oldest live write, the ledger is retired together with the rows it describes.
-        first = min(self._live_writes(), default="")
-        spec = dataclasses.replace(self.spec, partition=STATUS, sorted_by=None)
-        return Table(self.spark, spec, f"{self._folder(first)}/_ledger")
+        order = "order_id" if "order_id" in self.spec.columns else None
+        spec = dataclasses.replace(self.spec, partition=STATUS, clustered_by=order)
+        return Table(self.spark, spec, f"{self.path}/_ledger/{self.version().rewritten}")
 
-    def _pending(self, ledger: Table) -> DataFrame:
-        unseen = self.written_after(ledger.last_metrics().get("through", ""))
+    def _pending(self, *states: str, among: Column | None = None) -> DataFrame:
+        ledger = self._ledger()
+        unseen = self.written_after(ledger.last_metrics().get("through", 0))
         rows = unseen.where(f"{STATUS} = '{NEW}'").selectExpr("*", "false AS in_ledger")
         if ledger.is_written():
-            rows = rows.unionByName(self._open_entries(ledger).selectExpr("*", "true AS in_ledger"))
+            entries = self._open_entries(ledger, *states, among=among)
+            rows = rows.unionByName(entries.selectExpr("*", "true AS in_ledger"))
         return rows
 
-    def _open_entries(self, ledger: Table) -> DataFrame:
-        closed = ledger.read_partition(PROCESSED).select(self._entry())
-        opened = ledger.read_partition(NEW).select("*", self._entry())
-        return opened.join(closed, "entry", "left_anti").drop("entry")
+    def _open_entries(self, ledger: Table, *states: str, among: Column | None = None) -> DataFrame:
+        def entries(state: str) -> DataFrame:
+            stored = ledger.read_partition(state).select("*", self._entry())
+            return stored if among is None else stored.where(among)
+
+        still_open = stacked(map(entries, states)).join(entries(PROCESSED), "entry", "left_anti")
+        return still_open.drop("entry").withColumn(STATUS, F.lit(NEW))
+
+    def _can_load(self) -> Column:
+        return F.expr(IS_SALE if self.spec.name == "orders" else "rdl_is_valid")
 
     def _entry_columns(self) -> tuple[str, ...]:
-        return ("source_row", *self.spec.key)
+        order = {"order_id"}.intersection(self.spec.columns).difference(self.spec.key)
+        return ("source_row", *self.spec.key, *order)
 
     def _entry(self) -> Column:
         return F.struct(*self._entry_columns()).alias("entry")

@@ -1,16 +1,15 @@
 """A Parquet table that changes wholly or not at all.
 
 Overwriting in place loses a table when the job dies, and cannot read what it replaces. So each
-write goes to a folder of its own, `write=<number>`, and counts only once an empty `_PUBLISHED`
-file stands beside its data and its manifest. A write may retire everything before it, or only some
-partitions. Nothing is ever deleted. Apart from appends to a log, a table has one writer at a time.
+write goes to a folder of its own, `write=<name>`, and counts only once a new version names it. A
+write may retire everything before it, or only some partitions. Small writes are merged as they pile
+up. Nothing is ever deleted. Apart from appends to a log, a table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import json
+import dataclasses
 import uuid
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from typing import Any, NamedTuple
 
@@ -21,20 +20,19 @@ from pyspark.sql.types import StringType, StructField, StructType
 from vendamart.model.spec import TableSpec, conform_to_schema
 from vendamart.operators.joins import absent_from
 from vendamart.runtime import write_measured
-from vendamart.storage.files import create_file, find_files, read_file
+from vendamart.storage.clustering import allow_key_filters, clustered, key_filter, write_options
+from vendamart.storage.files import find_files
+from vendamart.storage.versions import Version, Write, latest_version, publish_version
 from vendamart.tables import records_frame
 
 WRITE = "write"
-_MANIFEST = "_MANIFEST.json"
-_PUBLISHED = "_PUBLISHED"
-_NO_DATA = "_NO_DATA"
-_RETIRES_ALL = "_RETIRES_ALL"
-_RETIRES_PARTITION = "_RETIRES-"
+_LEAST_MERGED = 8
 
 
 class Staged(NamedTuple):
     """A finished write, which changes its table only when `publish` is called."""
 
+    write: Write
     metrics: dict[str, Any]
     publish: Callable[[], dict[str, Any]]
 
@@ -42,8 +40,8 @@ class Staged(NamedTuple):
 class Table:
     """Reads and writes one declared table.
 
-    Every write returns the number of `rows` written and any further aggregates passed as
-    `metrics`, measured in the same pass. Its manifest keeps them, and the table's declaration.
+    Every write returns the number of `rows` written and any further `metrics`: aggregates, measured
+    in the same pass, or plain values. The new version keeps them, and the table's declaration.
     """
 
     def __init__(self, spark: SparkSession, spec: TableSpec, path: str):
@@ -51,156 +49,200 @@ class Table:
         self.spec = spec
         self.path = path
 
+    def version(self) -> Version:
+        return latest_version(self.spark, self.path)
+
     def read(self) -> DataFrame:
         """The rows as they are now; later writes do not change the returned frame."""
-        return self.written_after("")
+        return self.written_after(0)
+
+    def written_after(self, version: int) -> DataFrame:
+        """The rows stored since `last_write` gave this value, and any merged with them."""
+        return self.rows_of([write for write in self.version().writes if write.last > version])
 
-    def written_after(self, write: str) -> DataFrame:
-        """The rows stored since `last_write` gave this value. No older file is listed or opened."""
-        return self._rows_by_write(write).drop(WRITE)
+    def appended_since(self, version: int) -> DataFrame | None:
+        """Exactly what has changed since that version; None unless that is just added rows."""
+        now = self.version()
+        added = [write for write in now.writes if write.last > version]
+        is_exact = now.rewritten <= version and all(write.first > version for write in added)
+        return self.rows_of(added) if is_exact else None
 
     def read_partition(self, value: str) -> DataFrame:
         """One partition. Unlike a filter, this lists no other file, so Spark knows its size."""
-        writes = self._live_writes(f"{_RETIRES_PARTITION}{value}")
-        folders = find_files(self.spark, self.path, f"{WRITE}=*/{self.spec.partition}={value}")
-        return self._scan([path for path in folders if _write_of(path) in writes]).drop(WRITE)
+        holders = [write for write in self.version().writes if value in write.partitions]
+        folders = [f"{self._folder(write.name)}/{self.spec.partition}={value}" for write in holders]
+        return self._scan(folders).drop(WRITE)
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """At least the rows, as written, that share their clustering value with one of `wanted`."""
+        rows, column = self.written_after(0), self.spec.clustered_by
+        return rows.where(key_filter(wanted, column)) if column else rows
+
+    def rows_of(self, writes: Sequence[Write]) -> DataFrame:
+        """The live rows of some writes. No other file is listed or opened."""
+        return self._rows_by_write(writes).drop(WRITE)
 
     def is_written(self) -> bool:
         """Whether anything was written since the table was last created."""
-        return any(_NO_DATA not in marks for marks in self._live_writes().values())
+        return self.version().is_written
 
-    def last_write(self) -> str:
-        return max(_published_writes(self.spark, self.path), default="")
+    def last_write(self) -> int:
+        return self.version().number
 
     def last_metrics(self) -> dict[str, Any]:
         """What the last write measured, without reading any rows."""
-        return stored_manifest(self.spark, self.path).get("metrics", {})
+        return self.version().metrics
 
     def recreate(self, **metrics: Any) -> None:
         """Start the table afresh, declared but without rows."""
-        self._publish(self._next_folder(), [_RETIRES_ALL, _NO_DATA], metrics)
+        self._publish(None, lambda _: [], metrics)
 
-    def append(self, rows: DataFrame, **metrics: Column) -> dict[str, Any]:
+    def append(self, rows: DataFrame, **metrics: Any) -> dict[str, Any]:
         """Add rows, leaving the stored ones alone."""
-        return self._stage(rows, [], metrics).publish()
+        return self.stage_append(rows, **metrics).publish()
 
-    def replace(self, rows: DataFrame, **metrics: Column) -> dict[str, Any]:
+    def stage_append(self, rows: DataFrame, **metrics: Any) -> Staged:
+        """The slow half of `append`, for a job that checks the written rows before they count."""
+        self.merge_small_writes()
+        return self._stage(rows, lambda writes: writes, metrics)
+
+    def replace(self, rows: DataFrame, **metrics: Any) -> dict[str, Any]:
         """Replace all stored rows. `rows` may be computed from them."""
         return self.stage_replacement(rows, **metrics).publish()
 
-    def stage_replacement(self, rows: DataFrame, **metrics: Column) -> Staged:
+    def stage_replacement(self, rows: DataFrame, **metrics: Any) -> Staged:
         """The slow half of `replace`, for a job that changes several tables or none."""
-        return self._stage(rows, [_RETIRES_ALL], metrics)
+        return self._stage(rows, lambda _: [], metrics)
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Iterable[object], **metrics: Column
+        self, rows: DataFrame, partitions: Iterable[object], **metrics: Any
     ) -> dict[str, Any]:
         """Retire the stored rows of `partitions` and add `rows`, of any partition, in one step."""
-        marks = [f"{_RETIRES_PARTITION}{value}" for value in partitions]
-        return self._stage(rows, marks, metrics).publish()
+        gone = set(map(str, partitions))
+
+        def kept(writes: list[Write]) -> list[Write]:
+            return [write.without(gone) for write in writes if {*write.partitions} - gone]
+
+        self.merge_small_writes()
+        return self._stage(rows, kept, metrics).publish()
 
     def unseen(self, rows: DataFrame, keys: Sequence[str | Column] = ()) -> DataFrame:
-        """The rows whose key, by default the declared one, is not stored yet."""
-        if not self.is_written():
+        """The rows whose key, by default the declared one, is not stored yet.
+
+        The key must include the clustering column, by which a small batch reads just its pages.
+        """
+        if not self.version().writes:
             return rows
-        return absent_from(rows, self.written_after(""), keys or self.spec.key)
+        return absent_from(rows, self.lookup(rows), keys or self.spec.key)
 
     def insert_if_absent(self, rows: DataFrame) -> dict[str, Any]:
         """Append those of `rows`, one per key, whose key is not stored; a retry adds nothing."""
         return self.append(self.unseen(rows))
 
+    def merge_small_writes(self) -> None:
+        """Merge eight or more writes when the oldest has no more rows than the others together.
+
+        Both the live writes and a row's rewrites then grow only with the logarithm of the table.
+        """
+        for run in self._mergeable_runs():
+            for start in range(len(run) - _LEAST_MERGED + 1):
+                if run[start].rows <= sum(write.rows for write in run[start + 1 :]):
+                    self._merge(run[start:])
+                    break
+
     def compact(self) -> None:
         """Rewrite a table that is spread over several writes as one, in well-sized files."""
-        if len(self._live_writes()) < 2:
-            return
-        if self.spec.sorted_by:
-            self.replace(self.read().orderBy(self.spec.sorted_by))
-        else:
-            self.replace(self.read().hint("rebalance", *filter(None, [self.spec.partition])))
+        if len(writes := self.version().writes) > 1:
+            self._merge(writes)
 
     def retired_folders(self) -> list[str]:
-        """The replaced and the failed writes, for a retention policy to expire."""
-        live = self._live_writes()
+        """The replaced, merged, empty and failed writes, for a retention policy to expire."""
+        now = self.version()
         folders = find_files(self.spark, self.path, f"{WRITE}=*")
-        others = {folder.rpartition("=")[2] for folder in folders} - live.keys()
-        return [self._folder(write) for write in sorted(others) if write < max(live, default="")]
-
-    def _rows_by_write(self, after: str = "") -> DataFrame:
-        writes = self._live_writes()
-        wanted = [w for w, marks in writes.items() if w > after and _NO_DATA not in marks]
-        rows = self._scan([self._folder(write) for write in wanted])
-        for write, values in _last_retirements(writes).items():
+        found = {folder.rpartition("=")[2] for folder in folders}
+        others = sorted(found - {write.name for write in now.writes})
+        return [self._folder(name) for name in others if int(name.partition("-")[0]) < now.number]
+
+    def _mergeable_runs(self) -> list[list[Write]]:
+        return [self.version().writes]
+
+    def _merge(self, writes: list[Write]) -> None:
+        rows = self.rows_of(writes)
+        if self.spec.partition or not self.spec.clustered_by:
+            rows = rows.hint("rebalance", *filter(None, [self.spec.partition]))
+        written, _ = self._write(rows, {})
+        merged = dataclasses.replace(written, first=writes[0].first, last=writes[-1].last)
+
+        def changes(version: Version) -> dict[str, Any]:
+            others = [write for write in version.writes if write not in writes]
+            # Another writer of a log may have merged the same writes meanwhile.
+            if len(others) + len(writes) != len(version.writes):
+                return {}
+            return {"writes": sorted([*others, merged], key=lambda write: write.first)}
+
+        publish_version(self.spark, self.path, changes)
+
+    def _rows_by_write(self, writes: Sequence[Write]) -> DataFrame:
+        rows = self._scan([self._folder(write.name) for write in writes])
+        for write in (write for write in writes if write.retired):
             # Both are partition columns, so retired files are never opened.
-            retired = F.col(self.spec.partition).cast("string").isin(values)
-            rows = rows.where(~retired | (F.col(WRITE) >= write))
+            rows = rows.where((F.col(WRITE) != write.name) | ~self._partition().isin(write.retired))
         return rows
 
     def _scan(self, folders: list[str]) -> DataFrame:
         schema = StructType([*self.spec.schema.fields, StructField(WRITE, StringType())])
         if not folders:
             return records_frame(self.spark, [], schema)
+        if self.spec.clustered_by:
+            allow_key_filters(self.spark)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
-    def _stage(self, rows: DataFrame, marks: list[str], metrics: dict[str, Column]) -> Staged:
-        folder = self._next_folder()
-        if self.spec.sorted_by:
-            rows = rows.sortWithinPartitions(self.spec.sorted_by)
-        fitted = conform_to_schema(rows, self.spec).to(self.spec.schema)
-        measured = write_measured(fitted, folder, self.spec.partition, **metrics)
-        return Staged(measured, lambda: self._publish(folder, marks, measured))
-
-    def _publish(self, folder: str, marks: list[str], metrics: dict[str, Any]) -> dict[str, Any]:
-        manifest = {"table": self.spec.declaration(), "metrics": metrics}
-        create_file(self.spark, f"{folder}/{_MANIFEST}", json.dumps(manifest, default=str))
-        for mark in (*marks, _PUBLISHED):
-            create_file(self.spark, f"{folder}/{mark}")
+    def _stage(
+        self, rows: DataFrame, kept: Callable[[list[Write]], list[Write]], metrics: dict[str, Any]
+    ) -> Staged:
+        write, measured = self._write(rows, metrics)
+        return Staged(write, measured, lambda: self._publish(write, kept, measured))
+
+    def _write(self, rows: DataFrame, metrics: dict[str, Any]) -> tuple[Write, dict[str, Any]]:
+        # The suffix keeps a retry clear of the folder that a failed attempt left behind.
+        spec, name = self.spec, f"{self.last_write() + 1:09d}-{uuid.uuid4().hex[:8]}"
+        position = F.col("source_row") if "source_row" in spec.columns else F.lit(0)
+        measured = metrics | write_measured(
+            clustered(conform_to_schema(rows, spec), spec).to(spec.schema),
+            self._folder(name),
+            spec.partition,
+            write_options(spec),
+            lowest=F.min(position),
+            highest=F.max(position),
+            partitions=F.collect_set(self._partition()),
+            **{key: value for key, value in metrics.items() if isinstance(value, Column)},
+        )
+        positions = [measured.pop("lowest"), measured.pop("highest")]
+        partitions = sorted(measured.pop("partitions"))
+        return Write(name, measured["rows"], positions, partitions), measured
+
+    def _publish(
+        self, write: Write | None, kept: Callable[[list[Write]], list[Write]], metrics: dict
+    ) -> dict[str, Any]:
+        def changes(version: Version) -> dict[str, Any]:
+            number, writes = version.number, kept(version.writes)
+            rewritten = version.rewritten if writes == version.writes else number
+            if write and write.rows:
+                writes = [*writes, dataclasses.replace(write, first=number, last=number)]
+            return {
+                "rewritten": rewritten,
+                "is_written": write is not None,
+                "writes": writes,
+                "table": self.spec.declaration(),
+                "metrics": metrics,
+            }
+
+        publish_version(self.spark, self.path, changes)
         return metrics
 
-    def _folder(self, write: str) -> str:
-        return f"{self.path}/{WRITE}={write}"
+    def _partition(self) -> Column:
+        """A row's partition as text, which is empty for null and in a table without any."""
+        return F.expr(f"coalesce(CAST({self.spec.partition or 'NULL'} AS string), '')")
 
-    def _next_folder(self) -> str:
-        # The suffix keeps a retry clear of the folder that a failed attempt left behind.
-        number = int(self.last_write().partition("-")[0] or 0) + 1
-        return self._folder(f"{number:09d}-{uuid.uuid4().hex[:8]}")
-
-    def _live_writes(self, *also_retiring: str) -> dict[str, set[str]]:
-        """The published writes from the last one on that carries a retiring mark."""
-        writes = _published_writes(self.spark, self.path)
-        retiring = {_RETIRES_ALL, *also_retiring}
-        start = max((write for write, marks in writes.items() if marks & retiring), default="")
-        return {write: marks for write, marks in writes.items() if write >= start}
-
-
-def stored_manifest(spark: SparkSession, path: str) -> dict[str, Any]:
-    """The declared `table` and the `metrics` of the last write to a table's folder, if any."""
-    last = max(_published_writes(spark, path), default=None)
-    files = find_files(spark, f"{path}/{WRITE}={last}", _MANIFEST) if last else []
-    return json.loads(read_file(spark, files[0])) if files else {}
-
-
-def _published_writes(spark: SparkSession, path: str) -> dict[str, set[str]]:
-    """The marks of each published write, oldest first."""
-    marks = defaultdict(set)
-    for file in find_files(spark, path, f"{WRITE}=*/{{{_PUBLISHED},{_NO_DATA},_RETIRES*}}"):
-        marks[_write_of(file)].add(file.rpartition("/")[2])
-    return {write: found for write, found in marks.items() if _PUBLISHED in found}
-
-
-def _write_of(path: str) -> str:
-    """The write in whose folder a mark or a partition lies."""
-    return path.split("/")[-2].removeprefix(f"{WRITE}=")
-
-
-def _last_retirements(writes: dict[str, set[str]]) -> dict[str, list[str]]:
-    """For each write, the partition values that it was the last to retire."""
-    last = {
-        mark.removeprefix(_RETIRES_PARTITION): write
-        for write, marks in writes.items()
-        for mark in marks
-        if mark.startswith(_RETIRES_PARTITION)
-    }
-    values = defaultdict(list)
-    for value, write in sorted(last.items()):
-        values[write].append(value)
-    return values
+    def _folder(self, name: str) -> str:
+        return f"{self.path}/{WRITE}={name}"

@@ -53,8 +53,8 @@ class Warehouse:
         return self._read(RECONCILED)
 
     def pending(self) -> Tables:
-        """Like `reconciled`, but only the rows that are still new."""
-        return LazyTables(RECONCILED, lambda name: self.reconciled_table(name).new_rows())
+        """Like `reconciled`, but only the rows that are still new, and not parked as unloadable."""
+        return LazyTables(RECONCILED, lambda name: self.reconciled_table(name).waiting_rows())
 
     def lookups(self) -> Tables:
         """Those of the stored lookups that some delivery has filled."""

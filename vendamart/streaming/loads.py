@@ -1,7 +1,8 @@
 """Load arriving orders into the reconciled layer and on into the star.
 
 An order can be sent again at any time, so no watermark could bound the state of a streaming
-deduplication. The stored table is the memory instead: a batch adds only the keys that it lacks.
+deduplication. The stored table is the memory instead: a batch adds only the keys that it lacks,
+and reads only the pages on which its own keys would lie.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from vendamart.model.star import DIMENSIONS
-from vendamart.plans.promotion import promote_orders
+from vendamart.plans.promotion import promote_orders, untried_orders
 from vendamart.plans.reconciled_load import load_reconciled
 from vendamart.reconcile.orders import reconcile_orders
 from vendamart.star.dimensions import dim_time
@@ -29,7 +30,7 @@ def stream_sales(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     """Like `stream_orders`, and promote the orders into the fact, each sale exactly once.
 
     The other sources and their dimensions are loaded separately. An order that cannot be completed
-    yet is tried again with each later batch.
+    yet is tried again by the first batch after more of it has been stored.
     """
     orders = feed.read(warehouse.spark, "orders")
     writer = for_each_batch(orders, lambda batch, _label: store_sales(warehouse, batch))
@@ -44,6 +45,6 @@ def store_orders(warehouse: Warehouse, raw_orders: DataFrame) -> None:
 def store_sales(warehouse: Warehouse, raw_orders: DataFrame) -> None:
     """The work of `stream_sales` on one batch."""
     store_orders(warehouse, raw_orders)
-    days = dim_time(warehouse.pending()["orders"])
+    days = dim_time(untried_orders(warehouse))
     warehouse.table(DIMENSIONS["dim_time"]).insert_if_absent(days)
     promote_orders(warehouse)

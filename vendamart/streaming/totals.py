@@ -7,6 +7,7 @@ replayed in between, the label stops it from counting twice; afterwards, the key
 from __future__ import annotations
 
 import functools
+from collections import ChainMap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,17 +15,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vendamart.functions.numbers import MONEY_TOTAL
 from vendamart.functions.times import parse_timestamp, utc_now
-from vendamart.model.raw import ORDER_CHILDREN
 from vendamart.model.reconciled import RECONCILED
 from vendamart.model.spec import Field, TableSpec
 from vendamart.model.summaries import CATEGORY_PERFORMANCE
 from vendamart.operators.dedupe import dedupe_keep_first
-from vendamart.operators.joins import absent_from
 from vendamart.reconcile.keys import has_key
 from vendamart.reconcile.orders import reconcile_order_items
-from vendamart.runtime import materialize, materialize_measured
+from vendamart.runtime import materialize
 from vendamart.star.fact import of_orders, sales_rows
+from vendamart.star.store import dimensions_for
 from vendamart.star.summaries import category_sums, rated_categories
+from vendamart.storage.clustering import key_filter
 from vendamart.storage.status import stamp_load_metadata
 from vendamart.storage.table import Table
 from vendamart.storage.warehouse import Warehouse
@@ -40,6 +41,15 @@ COUNTED_ORDERS = TableSpec(
     "The orders that the daily counts have seen",
     (Field("order_id", "string"),),
     key=("order_id",),
+    clustered_by="order_id",
+)
+ORDER_SCORES = TableSpec(
+    "dw",
+    "order_scores",
+    "The review scores by order, as the reconciled reviews are stored by their own id",
+    (Field("order_id", "string"), Field("review_id", "string"), Field("review_score", "int")),
+    key=("review_id",),
+    clustered_by="order_id",
 )
 DAILY_ORDERS = TableSpec(
     "dw",
@@ -120,20 +130,30 @@ def stream_category_totals(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
 def add_category_sales(warehouse: Warehouse, raw_items: DataFrame, label: str) -> None:
     """The work of `stream_category_totals` on one batch."""
     items = warehouse.table(RECONCILED["order_items"])
-    batch, ids = materialize_measured(
-        reconcile_order_items(raw_items), lowest=F.min("order_id"), highest=F.max("order_id")
-    )
-    # These tables are stored in order of the id, so Parquet skips what lies outside the batch's.
-    in_range = F.col("order_id").between(ids["lowest"], ids["highest"])
-    stored = warehouse.reconciled()
-    nearby = {name: stored[name].where(in_range) for name in ("orders", *ORDER_CHILDREN)}
-    fresh = materialize(absent_from(batch, nearby["order_items"], items.spec.key))
-    layer = {**of_orders(nearby, fresh.select("order_id").distinct()), "order_items": fresh}
-    share = sales_rows(layer, warehouse.star()).groupBy(*CATEGORY_TOTALS.key).agg(*category_sums())
+    fresh = materialize(items.unseen(reconcile_order_items(raw_items)))
+    tables = {name: warehouse.reconciled_table(name) for name in ("orders", "payments")}
+    tables["reviews"] = _current_scores(warehouse)
+    in_batch = key_filter(fresh, "order_id")
+    nearby = {name: table.written_after(0).where(in_batch) for name, table in tables.items()}
+    layer = ChainMap({"order_items": fresh}, of_orders(nearby, fresh.select("order_id").distinct()))
+    sales = sales_rows(layer, dimensions_for(warehouse, layer))
+    share = sales.groupBy(*CATEGORY_TOTALS.key).agg(*category_sums())
     add_to_totals(warehouse.table(CATEGORY_TOTALS), share, label)
     items.append(stamp_load_metadata(fresh, utc_now()))
 
 
+def _current_scores(warehouse: Warehouse) -> Table:
+    """The scores by order, first brought in step with the reviews."""
+    scores, reviews = warehouse.table(ORDER_SCORES), warehouse.reconciled_table("reviews")
+    copied, current = scores.last_metrics().get("reviews", 0), reviews.last_write()
+    if copied != current:
+        if (added := reviews.appended_since(copied)) is None:
+            scores.replace(reviews.written_after(0), reviews=current)
+        else:
+            scores.append(added, reviews=current)
+    return scores
+
+
 def category_summary(warehouse: Warehouse) -> DataFrame:
     """The current category summary, in the columns of its batch counterpart."""
     return rated_categories(warehouse.table(CATEGORY_TOTALS).read())
