@@ -92,7 +92,8 @@ def test_exports_and_audits_show_exactly_the_stored_rows(warehouse, tmp_path):
     exported = [pq.read_table(file) for file in (target / "dw/fact_sales").rglob("*.parquet")]
     assert sorted(key for part in exported for key in part["sales_key"].to_pylist()) == [-1, 1]
     assert exported[0].column_names == fact.spec.columns
-    (earlier,) = target.glob("_earlier/*/dw/fact_sales")
+    (earlier,) = target.parent.glob(f"{target.name}_earlier/*/dw/fact_sales")
+    assert {f.relative_to(target).parts[0] for f in target.rglob("*.parquet")} == {"dw", "rdl"}
     assert pq.read_table(earlier).num_rows == 1
 
     (tmp_path / "other/dw/dim_time").mkdir(parents=True)

@@ -29,7 +29,7 @@ def export_tables(warehouse: Warehouse, target: str, names: Iterable[str] = EXPO
     """Make `<target>/<layer>/<table>` one flat folder with exactly the table's current rows.
 
     All tables are written before any folder is swapped. Nothing is deleted: a table's earlier
-    export is kept under `<target>/_earlier`, and a folder that no export made is refused.
+    export moves to `<target>_earlier`, beside the target. A folder that no export made is refused.
     """
     spark, run = warehouse.spark, f"{utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     specs = {_place(name): EXPORTED[name] for name in names}
@@ -46,7 +46,7 @@ def export_tables(warehouse: Warehouse, target: str, names: Iterable[str] = EXPO
     run_together(spark, write, specs)
     for place in specs:
         if place in taken:
-            rename(spark, f"{target}/{place}", f"{target}/_earlier/{run}/{place}")
+            rename(spark, f"{target}/{place}", f"{target.rstrip('/')}_earlier/{run}/{place}")
         rename(spark, f"{target}/_incoming/{run}/{place}", f"{target}/{place}")
 
 
