@@ -18,6 +18,7 @@ from vendamart.plans.backfill import backfill
 from vendamart.plans.deliveries import open_delivery
 from vendamart.plans.enrichment import enrich_layer
 from vendamart.plans.full_load import run_full_load
+from vendamart.plans.nightly_load import NIGHT_SCHEMA, run_nightly_load
 from vendamart.plans.promotion import settle_stragglers
 from vendamart.plans.star_refresh import refresh_star
 from vendamart.plans.validated_load import load_summary, run_validated_load
@@ -41,7 +42,7 @@ from vendamart.storage.warehouse import LAYER_TABLES, Warehouse
 from vendamart.streaming import loads, quality_monitor, totals
 from vendamart.streaming.feeds import Feed, watch
 from vendamart.streaming.payment_match import stream_payment_matches
-from vendamart.tables import Tables
+from vendamart.tables import Tables, records_frame
 
 SHOWN_ROWS = 40
 
@@ -86,6 +87,12 @@ def _load(warehouse: Warehouse, options: Namespace) -> Tables:
     return {"Stored, valid and loaded": load_summary(warehouse)}
 
 
+def _nightly(warehouse: Warehouse, options: Namespace) -> Tables:
+    """Load a delivery and bring the sales summaries up to date, reading only what it touches."""
+    night = run_nightly_load(warehouse, _delivery(warehouse, options))
+    return {"Night": records_frame(warehouse.spark, [night._asdict()], NIGHT_SCHEMA)}
+
+
 def _inspect(warehouse: Warehouse, options: Namespace) -> Tables:
     """Count a complete delivery's constraint violations and quarantine the rows a load rejects."""
     sources = _delivery(warehouse, options)
@@ -230,6 +237,7 @@ def _parser() -> argparse.ArgumentParser:
     for delivery in (
         command("full-load", _full_load, needs_data=False),
         command("load", _load, needs_data=False),
+        command("nightly", _nightly, needs_data=False),
         command("inspect", _inspect, needs_data=False),
         command("backfill", _backfill),
         command("addresses", _addresses, needs_data=False),
@@ -240,7 +248,7 @@ def _parser() -> argparse.ArgumentParser:
             nargs="*",
             choices=SOURCES,
             default=list(SOURCES),
-            help="the CSV sources whose fields may hold line breaks; the others' files are split",
+            help="the CSV sources whose fields may hold line breaks; the others are read faster",
         )
     command("refresh", _refresh)
     command("audit", _audit)

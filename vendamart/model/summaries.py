@@ -1,4 +1,4 @@
-"""Stored aggregates, each refreshed whole."""
+"""Stored aggregates."""
 
 from __future__ import annotations
 
@@ -36,6 +36,25 @@ CATEGORY_PERFORMANCE = TableSpec(
     key=("product_category_name", "product_category_name_english"),
 )
 
+SALES_TOTALS = TableSpec(
+    "dw",
+    "sales_totals",
+    "The sums and counts behind both sales summaries, to which a load adds its share",
+    (
+        *(Field(name, "string") for name in (*GEOGRAPHIC_SALES.key, *CATEGORY_PERFORMANCE.key)),
+        Field("total_sales", "bigint", "Fact rows"),
+        Field("total_revenue", MONEY_TOTAL),
+        Field("score_sum", "bigint"),
+        Field("score_count", "bigint"),
+        Field("cross_state_sales", "bigint"),
+        Field("distance_sum", "double", "Kilometres"),
+        Field("distance_count", "bigint"),
+        Field("freight_sum", MONEY_TOTAL),
+        Field("freight_count", "bigint"),
+    ),
+    key=(*GEOGRAPHIC_SALES.key, *CATEGORY_PERFORMANCE.key),
+)
+
 ETL_AUDIT = TableSpec(
     "dw",
     "mv_etl_audit",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,11 +12,11 @@ from vendamart.model.raw import LOOKUP_OF
 from vendamart.model.reconciled import RECONCILED
 from vendamart.operators.joins import stacked
 from vendamart.plans.lookups import has_lookup
-from vendamart.plans.promotion import promote_new_rows
+from vendamart.plans.promotion import Promoted, promote_new_rows
 from vendamart.plans.reconciled_load import load_delivery
 from vendamart.quality.report import dq_summary
 from vendamart.star.views import StoredStar
-from vendamart.storage.logs import ProcessLog, describe
+from vendamart.storage.logs import ProcessLog, QualityEntry, describe
 from vendamart.storage.warehouse import Warehouse
 from vendamart.tables import Tables
 
@@ -26,10 +27,12 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadOutcome:
-    """The tables a load skipped for lack of input, and the error that stopped it, if one did."""
+    """The tables a load skipped for lack of input, and its error or else its counts."""
 
     skipped: tuple[str, ...]
     error: Exception | None = None
+    entries: Sequence[QualityEntry] = ()
+    orders: Promoted | None = None
 
     @property
     def succeeded(self) -> bool:
@@ -56,11 +59,12 @@ def run_validated_load(warehouse: Warehouse, sources: Tables) -> LoadOutcome:
         with ProcessLog(warehouse) as log, log.step(VALIDATED_LOAD, skipped=skipped) as run:
             entries = load_delivery(warehouse, sources, tables)
             run.records_rejected = sum(entry.invalid_records for entry in entries)
-            run.records_processed = promote_new_rows(warehouse)["orders"].rows_added
+            orders = promote_new_rows(warehouse)["orders"]
+            run.records_processed = orders.rows_added
     except Exception as error:
         logger.error("The load failed with %s", describe(error))
         return LoadOutcome(skipped, error)
-    return LoadOutcome(skipped)
+    return LoadOutcome(skipped, entries=entries, orders=orders)
 
 
 def load_summary(warehouse: Warehouse) -> DataFrame:
