@@ -57,7 +57,7 @@ def remove_repeated_passages(
         passages = find_passages(docs.where("doc_id IS NOT NULL"), Words(window))
         groups = SuffixGroups(passages, Words(window), group_words)
         found = groups.map(functools.partial(_longest_repeats, window), "length long, seen_by long")
-        ranges = materialize(groups.locate(found).where("doc_id > seen_by"))
+        ranges = materialize(groups.locate_ranges(found).where("doc_id > seen_by"))
     return cut_ranges(docs, ranges, Words(window)).selectExpr(
         "doc_id", "size AS n_words", "n_removed", "string(kept) AS text", "removed"
     )

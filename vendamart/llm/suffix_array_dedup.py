@@ -52,8 +52,8 @@ def remove_repeated_bytes(
     """
     with releasing_shuffles(docs.sparkSession):
         blocks = _blocks(docs, window, block_bytes)
-        covered = blocks.locate(blocks.map(functools.partial(_covered, window), "length long"))
-        ranges = materialize(covered)
+        covered = blocks.map(functools.partial(_covered, window), "length long")
+        ranges = materialize(blocks.locate_ranges(covered))
     return cut_ranges(docs, ranges, Bytes(window)).withColumnRenamed("size", "n_bytes")
 
 

@@ -16,14 +16,13 @@ Every repeat of a window or more is thus seen in exactly one group, with all its
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vendamart.llm.batches import (
@@ -126,11 +125,29 @@ class SuffixGroups:
 
     def locate(self, found: DataFrame) -> DataFrame:
         """Each row of `map` once for each copy, with its `doc_id`, `version` and `start` there."""
-        held = skew_join(stacked(self._holders), found, ["passage", "cell"]).drop("passage", "cell")
+        return self._in_documents(self._held(found))
+
+    def locate_ranges(self, found: DataFrame) -> DataFrame:
+        """`locate` for `Suffixes.ranges`. A passage's ranges are joined before it is multiplied."""
+        alike = ["holder", *found.drop("passage", "cell", "start", "length").columns]
+        in_text = Window.partitionBy(*alike).orderBy("start", "length")
+        stop = F.col("start") + F.col("length")
+        reached = F.max(stop).over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+        return self._in_documents(
+            self._held(found)
+            .withColumn("union", F.count_if(F.col("start") > reached).over(in_text))
+            .groupBy(*alike, "union")
+            .agg(F.min("start").alias("start"), (F.max(stop) - F.min("start")).alias("length"))
+        )
+
+    def _held(self, found: DataFrame) -> DataFrame:
+        held = skew_join(stacked(self._holders), found, ["passage", "cell"])
+        return held.withColumn("start", F.expr("start + shift")).drop("passage", "cell", "shift")
+
+    def _in_documents(self, held: DataFrame) -> DataFrame:
         places = self._passages.places.withColumnRenamed("passage", "holder")
         located = skew_join(places, held, "holder")
-        start = F.expr("start + shift + offset")
-        return located.withColumn("start", start).drop("holder", "shift", "offset")
+        return located.withColumn("start", F.expr("start + offset")).drop("holder", "offset")
 
     def _seat(self, runs: DataFrame) -> DataFrame | None:
         """Keep the groups that fit. Return the others, if any, dealt into parts with the leader."""
