@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import regex
+
 from tests.llm import support
 from tests.llm.support import documents, listed
 from vendamart.llm.queries import span_report
@@ -86,7 +88,7 @@ def plain_spans(value: str, reach: int) -> set[tuple]:
     for one in DETECTORS:
         for match in re.finditer(one.pattern, value, re.ASCII):
             tests = ((one.kind, one.strong), (one.weak_kind, one.weak))
-            if kinds := [kind for kind, test in tests if kind and re.search(test, match[0])]:
+            if kinds := [kind for kind, test in tests if kind and regex.search(test, match[0])]:
                 scope = sum(at <= match.start() for at in breaks)
                 parts.append((kinds[0], *match.span(), one.role == "secret", scope))
     return {
