@@ -163,7 +163,9 @@ def _with_ranges(texts: DataFrame, ranges: DataFrame) -> DataFrame:
         .groupBy("row")
         .agg(F.collect_list("range").alias("ranges"))
     )
-    return texts.select("*", F.expr(_ROW)).join(listed, "row", "left").drop("row")
+    # Hashing the ranges spares sorting the texts, and ranges grow with the corpus: no broadcast.
+    joined = texts.select("*", F.expr(_ROW)).join(listed.hint("shuffle_hash"), "row", "left")
+    return joined.drop("row")
 
 
 def _merged_ranges(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
