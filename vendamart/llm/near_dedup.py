@@ -197,8 +197,7 @@ def _finish_crowded(
     if not found["rows"]:
         return groups
     sets = (
-        present_in(seats, unsettled, "area")
-        .join(texts, "doc_id")
+        _with_texts(present_in(seats, unsettled, "area"), texts)
         .select("area", "component", "text")
         .mapInArrow(shingled, "area long, component long, shingles array<long>")
     )
@@ -210,10 +209,15 @@ def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "doc_id"))
 
 
+def _with_texts(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    # Hashing the rows spares sorting the texts, and the rows grow with the corpus: no broadcast.
+    return rows.hint("shuffle_hash").join(texts, "doc_id")
+
+
 def _confirm(tiles: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
     """Links (`a`, `b`) that span the components which are similar within a tile."""
     return (
-        tiles.join(texts, "doc_id")
+        _with_texts(tiles, texts)
         .select("area", "tile", "component", "text")
         .repartition("area", "tile")
         .sortWithinPartitions("area", "tile")
