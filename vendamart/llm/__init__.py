@@ -1,6 +1,7 @@
 """Operators that turn a raw corpus into training data for language models.
 
-They take a DataFrame of documents with the columns `doc_id` and `text`, and agree on these rules:
+They take a DataFrame of documents with the columns `doc_id` and `text`, or of conversations with
+`conv_id`, `turn`, `role` and `text`. Those for documents agree on these rules:
 
 - A word is a run of characters other than space, tab, line feed, vertical tab, form feed and
   carriage return. A null text is an empty one, and bytes that are not UTF-8 read as U+FFFD. Texts
