@@ -23,7 +23,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vendamart.llm.corpus import stream_sorted
+from vendamart.llm.corpus import releasing_shuffles, stream_sorted
 from vendamart.llm.spilling_queue import SpillingQueue
 from vendamart.llm.turns import numbered_turns, turn_digest
 from vendamart.operators.joins import skew_join
@@ -67,14 +67,14 @@ def prefix_trie(
     Turns are equal if role and whole text are, with null as empty. A repeated row is one more turn.
     Rows without an id and further columns are ignored. Without conversations there is no root.
     """
-    turns = numbered_turns(rows)
-    ids = turns.select("conv_id")
-    if conversations is not None:
-        ids = ids.union(conversations.select("conv_id").dropna())
-    steps, counted = materialize_measured(_steps(turns, ids.distinct()))
-    shard_turns = shard_turns or math.isqrt(counted["rows"]) + 1
-    visits = materialize(_visits(steps, shard_turns))
-    nodes = _with_totals(materialize(_nodes(visits)), queue_entries)
+    with releasing_shuffles(rows.sparkSession):
+        turns = numbered_turns(rows)
+        ids = turns.select("conv_id")
+        if conversations is not None:
+            ids = ids.union(conversations.select("conv_id").dropna())
+        steps, counted = materialize_measured(_steps(turns, ids.distinct()))
+        visits = materialize(_visits(steps, shard_turns or math.isqrt(counted["rows"]) + 1))
+        nodes = _with_totals(materialize(_nodes(visits)), queue_entries)
     said = turns.selectExpr("conv_id", "position + 1 AS depth", "role", "text")
     return PrefixTrie(
         nodes=nodes.select(*NODE, "parent_conv_id", "n_convs", *_TOTALS),

@@ -6,11 +6,13 @@ import hashlib
 import itertools
 from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vendamart.llm.batches import Batches, run_bounds
 from vendamart.llm.corpus import sha256, stream_sorted, whole_text
-from vendamart.operators.joins import skew_join
 from vendamart.runtime import materialize
 
 _TURN_ORDER = ("conv_id", "turn", "role", "text")
@@ -28,18 +30,24 @@ def numbered_turns(rows: DataFrame) -> DataFrame:
         # With its origin in the sort key, even a row that is repeated without end fills many tasks.
         F.spark_partition_id().alias("origin"),
     )
-    ranged = materialize(
-        known.orderBy(*_TURN_ORDER, "origin").select(
-            *_TURN_ORDER,
-            F.spark_partition_id().alias("stretch"),
-            F.monotonically_increasing_id().alias("serial"),
-        )
-    )
+    in_order = known.orderBy(*_TURN_ORDER, "origin").drop("origin")
+    counted = in_order.mapInArrow(_count_in_task, f"{in_order.schema.toDDL()}, nth long")
+    ranged = materialize(counted.withColumn("stretch", F.spark_partition_id()))
+    # Only a task's first conversation can have begun in another, so this has a row a task at most.
     so_far = F.sum(F.count("*")).over(Window.partitionBy("conv_id").orderBy("stretch"))
-    shifts = ranged.groupBy("conv_id", "stretch").agg((so_far - 1 - F.max("serial")).alias("shift"))
-    return skew_join(ranged, shifts, ["conv_id", "stretch"]).select(
-        *_TURN_ORDER, F.expr("serial + shift AS position")
-    )
+    shifts = ranged.groupBy("conv_id", "stretch").agg((so_far - F.count("*")).alias("shift"))
+    continued = F.broadcast(materialize(shifts.where("shift > 0")))
+    position = F.expr("nth + zeroifnull(shift) AS position")
+    return ranged.join(continued, ["conv_id", "stretch"], "left").select(*_TURN_ORDER, position)
+
+
+def _count_in_task(batches: Batches) -> Iterator[pa.RecordBatch]:
+    last_id, seen = None, 0
+    for batch in batches:
+        ids = batch["conv_id"].to_numpy()
+        nth = np.arange(len(ids)) - run_bounds(ids)[0] + seen * (ids == last_id)
+        last_id, seen = ids[-1], nth[-1] + 1
+        yield batch.append_column("nth", pa.array(nth))
 
 
 def turn_digest() -> Column:
