@@ -26,7 +26,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vendamart.llm.corpus import stream_rows, stream_sorted
+from vendamart.llm.corpus import releasing_shuffles, stream_rows, stream_sorted
 from vendamart.llm.turns import numbered_turns, turn_digest
 from vendamart.operators.joins import skew_join
 from vendamart.runtime import materialize, materialize_measured
@@ -43,7 +43,7 @@ _DUE = {
 }
 _LEGAL_PAIRS = ("su", "ua", "au")
 _BLANKS = " \t\n\v\f\r"
-_CHUNK = ["conv_id", "chunk"]
+_CHUNK, _ROW = ["conv_id", "chunk"], ["conv_id", "position"]
 
 # All that the search needs of a row: its role's initial and its fault's, or a dash for either.
 type Symbol = str
@@ -83,21 +83,12 @@ def repair_conversations(
     `numbered_turns`, so a null text is blank, a repeated row is a duplicate, and rows without an id
     and further columns are ignored. No rows give no edits. `chunk_rows` does not change the result.
     """
-    turns = materialize(_with_faults(numbered_turns(rows)))
-    chunks = _converge(_chunks(turns, chunk_rows), costs)
-    true_ends = _stitch(chunks, "reaches", F.desc("chunk"), _Search(costs).final)
-    traces = materialize(_traces(chunks.join(true_ends, _CHUNK), costs))
-    entered = traces.join(_stitch(traces, "exits", F.asc("chunk"), (_START,)), _CHUNK)
-    script = F.col("scripts")[F.col("incoming")[0]]
-    edits = entered.select(*_CHUNK, F.posexplode(script).alias("nth", "move")).selectExpr(
-        "conv_id",
-        "shiftleft(chunk, 32) + nth AS step",
-        f"chunk * {chunk_rows:d} + move.row AS position",
-        "move.edit",
-        "move.cost",
-        "move.role AS new_role",
-    )
-    of_rows = edits.where("edit <> 'I'").join(turns, ["conv_id", "position"])
+    with releasing_shuffles(rows.sparkSession):
+        turns = numbered_turns(rows)
+        judged = materialize(_with_faults(turns))
+        edits = materialize(_cheapest_edits(judged, costs, chunk_rows))
+    texts = turns.select(*_ROW, "text")
+    of_rows = edits.where("edit <> 'I'").join(judged, _ROW).join(texts, _ROW)
     return of_rows.unionByName(edits.where("edit = 'I'"), allowMissingColumns=True).selectExpr(
         "conv_id",
         "step",
@@ -144,15 +135,33 @@ def repair_summary(edits: DataFrame) -> DataFrame:
 
 
 def _with_faults(turns: DataFrame) -> DataFrame:
-    said = turns.withColumn("said", turn_digest())
-    firsts = said.groupBy("conv_id", "said").agg(F.min("position").alias("first_said"))
+    """The rows with their `fault` in place of their text."""
     ending = F.right(F.rtrim("text", F.lit(_BLANKS)), F.lit(1))
+    said = materialize(turns.withColumns({"said": turn_digest(), "ending": ending}).drop("text"))
+    firsts = said.groupBy("conv_id", "said").agg(F.min("position").alias("first_said"))
     fault = (
-        F.when(ending == "", "blank")
+        F.when(F.col("ending") == "", "blank")
         .when(F.col("position") > F.col("first_said"), "duplicate")
-        .when(~ending.isin(".", "!", "?"), "truncated")
+        .when(~F.col("ending").isin(".", "!", "?"), "truncated")
+    )
+    judged = skew_join(said, firsts, ["conv_id", "said"])
+    return judged.select(*_ROW, "turn", "role", fault.alias("fault"))
+
+
+def _cheapest_edits(turns: DataFrame, costs: EditCosts, chunk_rows: int) -> DataFrame:
+    chunks = _converge(_chunks(turns, chunk_rows), costs)
+    true_ends = _stitch(chunks, "reaches", F.desc("chunk"), _Search(costs).final)
+    traces = materialize(_traces(chunks.join(true_ends, _CHUNK), costs))
+    entered = traces.join(_stitch(traces, "exits", F.asc("chunk"), (_START,)), _CHUNK)
+    script = F.col("scripts")[F.col("incoming")[0]]
+    return entered.select(*_CHUNK, F.posexplode(script).alias("nth", "move")).selectExpr(
+        "conv_id",
+        "shiftleft(chunk, 32) + nth AS step",
+        f"chunk * {chunk_rows:d} + move.row AS position",
+        "move.edit",
+        "move.cost",
+        "move.role AS new_role",
     )
-    return skew_join(said, firsts, ["conv_id", "said"]).select(*turns.columns, fault.alias("fault"))
 
 
 def _chunks(turns: DataFrame, chunk_rows: int) -> DataFrame:
