@@ -106,8 +106,24 @@ def test_opening_a_table_costs_little_more_after_many_replacements(spark, wareho
 
     monkeypatch.setattr(versions, "existence_test", counted)
     monkeypatch.delattr("vendamart.storage.table.find_files")
-    assert rows_of(table.read()) == [("last",)]
-    assert len(asked) < 20
+    reopened = Warehouse(spark, warehouse.root).table(TAGS)
+    assert rows_of(reopened.read()) == [("last",)]
+    assert 0 < len(asked) < 20
+
+    asked.clear()
+    monkeypatch.delattr(versions, "read_file")
+    assert reopened.last_write() == 301
+    assert asked == ["301.json", "302.json"]
+
+
+def test_a_table_sees_any_number_of_versions_that_another_handle_wrote(spark, warehouse):
+    ours, theirs = warehouse.table(TAGS), Warehouse(spark, warehouse.root).table(TAGS)
+    written = 0
+    for burst in range(10):
+        for _ in range(burst):
+            theirs.recreate(burst=burst)
+        written += burst
+        assert (ours.last_write(), ours.last_metrics().get("burst", 0)) == (written, burst)
 
 
 def test_appends_are_merged_as_they_pile_up_and_leave_a_large_write_alone(spark, warehouse):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from vendamart.storage.files import find_files
-from vendamart.storage.versions import latest_version
+from vendamart.storage.versions import VersionLog
 from vendamart.storage.warehouse import Warehouse
 from vendamart.tables import records_frame
 
@@ -18,7 +18,8 @@ _CATALOG = (
 def read_catalog(warehouse: Warehouse) -> DataFrame:
     """One row per column of every table under the root, empty or not. No data file is opened."""
     spark = warehouse.spark
-    versions = [latest_version(spark, path) for path in find_files(spark, warehouse.root, "*/*")]
+    folders = find_files(spark, warehouse.root, "*/*")
+    versions = [VersionLog(spark, folder).latest() for folder in folders]
     columns = [
         {
             "layer": table["layer"],

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import re
 from collections.abc import Callable
 
@@ -18,7 +19,8 @@ def find_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 def existence_test(spark: SparkSession, folder: str) -> Callable[[str], bool]:
     """A test of whether a folder holds a name, which does not list the folder."""
     file_system, path = _locate(spark, folder)
-    return lambda name: file_system.exists(path.suffix(f"/{name}"))
+    path_of = functools.lru_cache(maxsize=4)(lambda name: path.suffix(f"/{name}"))
+    return lambda name: file_system.exists(path_of(name))
 
 
 def create_file(spark: SparkSession, file: str, content: str = "") -> None:

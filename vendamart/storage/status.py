@@ -34,6 +34,8 @@ logger = logging.getLogger(__name__)
 class StatusTable(Table):
     """A reconciled table. Replacing its rows stores their statuses and ends the ledger."""
 
+    _opened_ledger: Table | None = None
+
     def read(self) -> DataFrame:
         ledger, writes = self._ledger(), self.version().writes
         through = ledger.last_metrics().get("through")
@@ -117,9 +119,12 @@ class StatusTable(Table):
         return [list(run) for _, run in itertools.groupby(writes, lambda w: w.last > through)]
 
     def _ledger(self) -> Table:
-        order = "order_id" if "order_id" in self.spec.columns else None
-        spec = dataclasses.replace(self.spec, partition=STATUS, clustered_by=order)
-        return Table(self.spark, spec, f"{self.path}/_ledger/{self.version().rewritten}")
+        path = f"{self.path}/_ledger/{self.version().rewritten}"
+        if not self._opened_ledger or self._opened_ledger.path != path:
+            order = "order_id" if "order_id" in self.spec.columns else None
+            spec = dataclasses.replace(self.spec, partition=STATUS, clustered_by=order)
+            self._opened_ledger = Table(self.spark, spec, path)
+        return self._opened_ledger
 
     def _pending(self, *states: str, among: Column | None = None) -> DataFrame:
         ledger = self._ledger()

@@ -22,7 +22,7 @@ from vendamart.operators.joins import absent_from
 from vendamart.runtime import write_measured
 from vendamart.storage.clustering import allow_key_filters, clustered, key_filter, write_options
 from vendamart.storage.files import find_files
-from vendamart.storage.versions import Version, Write, latest_version, publish_version
+from vendamart.storage.versions import Version, VersionLog, Write
 from vendamart.tables import records_frame
 
 WRITE = "write"
@@ -48,9 +48,10 @@ class Table:
         self.spark = spark
         self.spec = spec
         self.path = path
+        self._versions = VersionLog(spark, path)
 
     def version(self) -> Version:
-        return latest_version(self.spark, self.path)
+        return self._versions.latest()
 
     def read(self) -> DataFrame:
         """The rows as they are now; later writes do not change the returned frame."""
@@ -180,7 +181,7 @@ class Table:
                 return {}
             return {"writes": sorted([*others, merged], key=lambda write: write.first)}
 
-        publish_version(self.spark, self.path, changes)
+        self._versions.publish(changes)
 
     def _rows_by_write(self, writes: Sequence[Write]) -> DataFrame:
         rows = self._scan([self._folder(write.name) for write in writes])
@@ -237,7 +238,7 @@ class Table:
                 "metrics": metrics,
             }
 
-        publish_version(self.spark, self.path, changes)
+        self._versions.publish(changes)
         return metrics
 
     def _partition(self) -> Column:

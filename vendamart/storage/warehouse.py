@@ -25,11 +25,12 @@ LAYER_TABLES = (
 
 
 class Warehouse:
-    """A handle on `<root>/<layer>/<table>`. It holds no state: all of that is in the files."""
+    """A handle on `<root>/<layer>/<table>`. It sees what any other handle has written."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._opened: dict[TableSpec, Table] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -42,8 +43,10 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """A declared table; one that was never written reads as empty."""
-        kind = StatusTable if spec is RECONCILED.get(spec.name) else Table
-        return kind(self.spark, spec, f"{self.root}/{spec.layer}/{spec.name}")
+        if spec not in self._opened:
+            kind = StatusTable if spec == RECONCILED.get(spec.name) else Table
+            self._opened[spec] = kind(self.spark, spec, f"{self.root}/{spec.layer}/{spec.name}")
+        return self._opened[spec]
 
     def reconciled_table(self, name: str) -> StatusTable:
         return self.table(RECONCILED[name])
