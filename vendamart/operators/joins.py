@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _ROUTE = "_route"
+_VALUES = "_values"
 
 
 def skew_join(
@@ -55,6 +56,23 @@ def orphans(child: DataFrame, parent: DataFrame, on: str | Sequence[str]) -> Dat
     return skew_join(child, parent, on, "left_anti")
 
 
+def matching(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows that equal one of `others` in all of its columns. Null matches null."""
+    return _by_all_columns(rows, others, "left_semi")
+
+
+def not_matching(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows that `matching` leaves out."""
+    return _by_all_columns(rows, others, "left_anti")
+
+
+def _by_all_columns(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    # Equal numbers of different types would not be routed alike.
+    typed = (F.col(name).cast(rows.schema[name].dataType).alias(name) for name in others.columns)
+    values = F.struct(*typed).alias(_VALUES)
+    return skew_join(rows.select("*", values), others.select(values), _VALUES, how).drop(_VALUES)
+
+
 def absent_from(batch: DataFrame, history: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     """The rows of a batch whose key is not in a far larger history. Null matches null.
 

@@ -25,12 +25,13 @@ from vendamart.reconcile.layer import reconcile
 from vendamart.runtime import materialize, materialize_measured, run_together
 from vendamart.star.dimensions import KEYED_BY_POSITION
 from vendamart.star.fact import keyed_sales, of_orders
-from vendamart.star.store import merge_dimensions, store_sales
+from vendamart.star.store import dimensions_for, merge_dimensions, store_sales
+from vendamart.storage.clustering import key_filter
 from vendamart.storage.logs import COMPLETED, ProcessLog
 from vendamart.storage.merge import merge_rows
 from vendamart.storage.status import stamp_load_metadata
 from vendamart.storage.warehouse import Warehouse
-from vendamart.tables import Tables
+from vendamart.tables import LazyTables, Tables
 
 BACKFILL = "Backfill late rows"
 
@@ -107,7 +108,8 @@ def _replace_sales(
 ) -> tuple[DataFrame, DataFrame]:
     """Swap the old fact rows of `orders` for new ones and return both.
 
-    Only the months that hold old ones are rewritten.
+    The orders' rows and dimension rows are looked up by key, and only the months that hold old
+    sales are rewritten.
     """
     fact = warehouse.table(FACT_SALES)
     stored = fact.read()
@@ -115,7 +117,9 @@ def _replace_sales(
         present_in(stored.select(*FACT_SALES.key, "order_month", "price"), orders, "order_id"),
         months=F.collect_set("order_month"),
     )
-    sales = keyed_sales(of_orders(layer, orders), warehouse.star())
+    is_touched = key_filter(orders, "order_id")
+    touched = of_orders(LazyTables(layer, lambda name: layer[name].where(is_touched)), orders)
+    sales = keyed_sales(touched, dimensions_for(warehouse, touched))
     new = materialize(conform_to_schema(sales, FACT_SALES))
     kept = orphans(stored.where(F.col("order_month").isin(found["months"])), orders, "order_id")
     store_sales(fact, kept.unionByName(new), found["months"])

@@ -40,7 +40,7 @@ def _update_totals(warehouse: Warehouse) -> None:
     """Add the new fact rows. After a backfill or a refresh, which replace rows, start afresh."""
     totals, fact = warehouse.table(SALES_TOTALS), warehouse.table(FACT_SALES)
     dimensions = (warehouse.table(DIMENSIONS[f"dim_{subject}"]) for subject in _SUBJECTS)
-    now = {"fact": fact.last_write(), "rewrites": [d.version().rewritten for d in dimensions]}
+    now = {"fact": fact.last_write(), "rewrites": [d.version().revised for d in dimensions]}
     covered = totals.last_metrics()
     is_continued = covered.get("rewrites") == now["rewrites"]
     gained = fact.appended_since(covered["fact"]) if is_continued else None

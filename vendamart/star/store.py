@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vendamart.model.reconciled import ZIP_POINTS
-from vendamart.model.spec import TableSpec, conform_to_schema
+from vendamart.model.spec import TableSpec
 from vendamart.model.star import DIMENSIONS, FACT_SALES, surrogate_key
-from vendamart.operators.joins import orphans
 from vendamart.operators.keys import surrogate_keys
 from vendamart.reconcile.geolocation import zip_points
-from vendamart.runtime import run_together, side_by_side
+from vendamart.runtime import materialize_measured, run_together, side_by_side
 from vendamart.star.dimensions import (
     KEYED_BY_POSITION,
     SOURCE_OF,
@@ -81,18 +80,18 @@ def extend_dimensions(warehouse: Warehouse, layer: Tables) -> dict[str, int]:
 def merge_dimensions(warehouse: Warehouse, changed: Tables) -> None:
     """Like `extend_dimensions`, for reconciled rows that may have taken the place of others.
 
-    A dimension is rewritten only if one of its rows came from a row that has been displaced.
+    A dimension's file is rewritten only if one of its rows came from a row that has been displaced.
     """
 
     def merge(table: Table, rows: DataFrame) -> dict:
-        name, stored = table.spec.name, table.read()
+        name = table.spec.name
         if SOURCE_OF[name] in KEYED_BY_POSITION:
-            (key,) = table.spec.key
+            (key,), surrogate = table.spec.key, surrogate_key(name)
             holders = changed[SOURCE_OF[name]].select(key, "source_row")
-            displaced = stored.join(holders, key).where(f"{surrogate_key(name)} <> source_row")
-            if not displaced.isEmpty():
-                kept = orphans(stored, holders, key)
-                return table.replace(kept.unionByName(conform_to_schema(rows, table.spec)))
+            rivals = table.lookup(holders).join(holders, key).where(f"{surrogate} <> source_row")
+            displaced, found = materialize_measured(rivals.select(key, surrogate))
+            if found["rows"]:
+                return table.exchange_rows(displaced, table.unseen(rows, [key, surrogate]))
         return table.insert_if_absent(rows)
 
     _write_dimensions(warehouse, changed, merge)

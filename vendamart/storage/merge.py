@@ -1,4 +1,4 @@
-"""Merge rows into a table. A partition, or a table without, is rewritten only to replace a row."""
+"""Merge rows into a table. Replacing a row rewrites only its partition, or else only its file."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vendamart.model.spec import conform_to_schema
-from vendamart.operators.joins import orphans, present_in
+from vendamart.operators.joins import not_matching, present_in
 from vendamart.runtime import materialize_measured
 from vendamart.storage.table import Table
 
@@ -36,7 +36,6 @@ def merge_rows(
     layout = [partition] if partition else []
     if not table.is_written():
         return Merged(table.append(incoming.hint("rebalance", *layout))["rows"], 0)
-    stored = table.read()
     part = F.col(partition) if partition else F.lit("whole table")
     offered = incoming.withColumn("merge_key", F.struct(*keys))
     rivals = table.lookup(incoming).select(
@@ -51,12 +50,14 @@ def merge_rows(
         updated=F.count("stored_row"),
         parts=F.collect_set("stored_in"),
     )
-    if found["rows"]:
-        replaced = changes.selectExpr("stored_row AS source_row")
-        kept = orphans(stored.where(part.isin(found["parts"])), replaced, "source_row")
-        merged = kept.unionByName(conform_to_schema(changes, table.spec)).hint("rebalance", *layout)
-        if found["updated"] and not partition:
-            table.replace(merged)
-        else:
-            table.replace_partitions(merged, found["parts"])
+    displaced = changes.where("stored_row IS NOT NULL")
+    old = displaced.select(*table.spec.key, F.col("stored_row").alias("source_row"))
+    new = conform_to_schema(changes, table.spec)
+    if found["updated"] and partition:
+        kept = not_matching(table.read().where(part.isin(found["parts"])), old)
+        table.replace_partitions(kept.unionByName(new).hint("rebalance", partition), found["parts"])
+    elif found["updated"]:
+        table.exchange_rows(old, new)
+    elif found["rows"]:
+        table.append(new.hint("rebalance", *layout))
     return Merged(found["rows"] - found["updated"], found["updated"])

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from vendamart.functions.times import moment
 from vendamart.model.reconciled import IS_SALE, NEW, PROCESSED, SOURCE_SYSTEM, STATUS
-from vendamart.operators.joins import flag_present, stacked
+from vendamart.operators.joins import flag_present, matching, stacked
 from vendamart.storage.table import WRITE, Table
 from vendamart.storage.versions import Write
 
@@ -87,9 +87,23 @@ class StatusTable(Table):
             self._ledger().recreate(through=self.last_write())
 
     def last_marking(self) -> dict[str, Any]:
-        """The notes of the last marking since the rows were last replaced."""
+        """The notes of the last marking since any rows were last replaced or exchanged."""
         return self._ledger().last_metrics()
 
+    def exchange_rows(self, old: DataFrame, new: DataFrame) -> dict[str, Any]:
+        """The other rows keep their statuses, and the ledger goes on without the old ones.
+
+        Their entries are closed first, so that no stop leaves one open whose row is gone.
+        """
+        staged, ledger = self._stage_exchange(old, new), self._ledger()
+        if ledger.is_written():
+            entries = matching(self._open_entries(ledger, NEW, PARKED, among=self._near(old)), old)
+            closed = entries.select(*self._entry_columns()).withColumn(STATUS, F.lit(PROCESSED))
+            noted = ledger.last_metrics()
+            still_new = noted["still_new"] - F.count("*")
+            ledger.append(closed, through=noted["through"], still_new=still_new)
+        return staged.publish()
+
     def compact(self) -> None:
         """Also store the statuses with the rows, which rids the ledger of its closed entries."""
         if len(self.version().writes) > 1:

@@ -2,8 +2,8 @@
 
 Overwriting in place loses a table when the job dies, and cannot read what it replaces. So each
 write goes to a folder of its own, `write=<name>`, and counts only once a new version names it. A
-write may retire everything before it, or only some partitions. Small writes are merged as they pile
-up. Nothing is ever deleted. Apart from appends to a log, a table has one writer at a time.
+write may retire everything before it, or only some partitions or files. Small writes are merged as
+they pile up. Nothing is ever deleted. Except for a log's appends, a table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from vendamart.model.spec import TableSpec, conform_to_schema
-from vendamart.operators.joins import absent_from
+from vendamart.operators.joins import absent_from, matching, not_matching
 from vendamart.runtime import write_measured
 from vendamart.storage.clustering import allow_key_filters, clustered, key_filter, write_options
 from vendamart.storage.files import find_files
@@ -26,8 +26,12 @@ from vendamart.storage.versions import Version, VersionLog, Write
 from vendamart.tables import records_frame
 
 WRITE = "write"
+_FILE = "_metadata.file_name"
 _LEAST_MERGED = 8
 
+# Given the live writes, those that stay live beside a new one.
+type _Kept = Callable[[list[Write]], list[Write]]
+
 
 class Staged(NamedTuple):
     """A finished write, which changes its table only when `publish` is called."""
@@ -65,7 +69,7 @@ class Table:
         """Exactly what has changed since that version; None unless that is just added rows."""
         now = self.version()
         added = [write for write in now.writes if write.last > version]
-        is_exact = now.rewritten <= version and all(write.first > version for write in added)
+        is_exact = now.revised <= version and all(write.first > version for write in added)
         return self.rows_of(added) if is_exact else None
 
     def read_partition(self, value: str) -> DataFrame:
@@ -76,8 +80,7 @@ class Table:
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """At least the rows, as written, that share their clustering value with one of `wanted`."""
-        rows, column = self.written_after(0), self.spec.clustered_by
-        return rows.where(key_filter(wanted, column)) if column else rows
+        return self.written_after(0).where(self._near(wanted))
 
     def rows_of(self, writes: Sequence[Write]) -> DataFrame:
         """The live rows of some writes. No other file is listed or opened."""
@@ -96,7 +99,7 @@ class Table:
 
     def recreate(self, **metrics: Any) -> None:
         """Start the table afresh, declared but without rows."""
-        self._publish(None, lambda _: [], metrics)
+        self._publish(None, lambda _: [], metrics, "rewritten")
 
     def append(self, rows: DataFrame, **metrics: Any) -> dict[str, Any]:
         """Add rows, leaving the stored ones alone."""
@@ -127,6 +130,15 @@ class Table:
         self.merge_small_writes()
         return self._stage(rows, kept, metrics).publish()
 
+    def exchange_rows(self, old: DataFrame, new: DataFrame) -> dict[str, Any]:
+        """Take out the rows that equal one of `old` in all its columns, and add `new`, in one step.
+
+        This is for tables without partitions, and `old` must include the clustering column. Only
+        the files that lose a row are rewritten. Their other rows keep their place in the table's
+        history, so no later increment takes them for news.
+        """
+        return self._stage_exchange(old, new).publish()
+
     def unseen(self, rows: DataFrame, keys: Sequence[str | Column] = ()) -> DataFrame:
         """The rows whose key, by default the declared one, is not stored yet.
 
@@ -164,6 +176,28 @@ class Table:
         others = sorted(found - {write.name for write in now.writes})
         return [self._folder(name) for name in others if int(name.partition("-")[0]) < now.number]
 
+    def _near(self, wanted: DataFrame) -> Column:
+        column = self.spec.clustered_by
+        return key_filter(wanted, column) if column else F.lit(True)
+
+    def _stage_exchange(self, old: DataFrame, new: DataFrame) -> Staged:
+        self.merge_small_writes()
+        if not (live := {write.name: write for write in self.version().writes}):
+            return self.stage_append(new)
+        stored = self._rows_by_write(list(live.values())).withColumn("_file", F.col(_FILE))
+        holders = matching(stored.where(self._near(old)), old).groupBy(WRITE)
+        left = {}
+        # One row for each live write at most.
+        for name, files, taken in holders.agg(F.collect_set("_file"), F.count("*")).collect():
+            others = not_matching(stored.where(F.col("_file").isin(files)), old)
+            remainder, _ = self._write(others, {})
+            left[name] = live[name].patched(files, taken, remainder)
+
+        def kept(writes: list[Write]) -> list[Write]:
+            return [part for write in writes for part in left.get(write.name, [write])]
+
+        return self._stage(new, kept, {}, "patched")
+
     def _mergeable_runs(self) -> list[list[Write]]:
         return [self.version().writes]
 
@@ -185,6 +219,9 @@ class Table:
 
     def _rows_by_write(self, writes: Sequence[Write]) -> DataFrame:
         rows = self._scan([self._folder(write.name) for write in writes])
+        if retired_files := [file for write in writes for file in write.retired_files]:
+            # Spark applies this to its listing, and opens none of them.
+            rows = rows.where(~F.col(_FILE).isin(retired_files))
         for write in (write for write in writes if write.retired):
             # Both are partition columns, so retired files are never opened.
             rows = rows.where((F.col(WRITE) != write.name) | ~self._partition().isin(write.retired))
@@ -199,10 +236,11 @@ class Table:
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
     def _stage(
-        self, rows: DataFrame, kept: Callable[[list[Write]], list[Write]], metrics: dict[str, Any]
+        self, rows: DataFrame, kept: _Kept, metrics: dict[str, Any], change: str = "rewritten"
     ) -> Staged:
+        """`change` is the field of `Version` that notes it if any stored row does not stay."""
         write, measured = self._write(rows, metrics)
-        return Staged(write, measured, lambda: self._publish(write, kept, measured))
+        return Staged(write, measured, lambda: self._publish(write, kept, measured, change))
 
     def _write(self, rows: DataFrame, metrics: dict[str, Any]) -> tuple[Write, dict[str, Any]]:
         # The suffix keeps a retry clear of the folder that a failed attempt left behind.
@@ -222,16 +260,14 @@ class Table:
         partitions = sorted(measured.pop("partitions"))
         return Write(name, measured["rows"], positions, partitions), measured
 
-    def _publish(
-        self, write: Write | None, kept: Callable[[list[Write]], list[Write]], metrics: dict
-    ) -> dict[str, Any]:
+    def _publish(self, write: Write | None, kept: _Kept, metrics: dict, change: str) -> dict:
         def changes(version: Version) -> dict[str, Any]:
             number, writes = version.number, kept(version.writes)
-            rewritten = version.rewritten if writes == version.writes else number
+            noted = {} if writes == version.writes else {change: number}
             if write and write.rows:
                 writes = [*writes, dataclasses.replace(write, first=number, last=number)]
             return {
-                "rewritten": rewritten,
+                **noted,
                 "is_written": write is not None,
                 "writes": writes,
                 "table": self.spec.declaration(),
