@@ -88,6 +88,14 @@ def test_rows_that_never_converge_take_few_passes(spark, monkeypatch):
     assert 1 < len(passes) <= 5
 
 
+def test_a_long_conversation_is_summed_across_tied_null_and_missing_turns(spark):
+    pick = random.Random(8).choice
+    roles = ["user", "assistant"] * 3 + ["system", "", "\n", "🙂"]
+    turns = [None] * 300 + [number // 7 * 3 for number in range(900)] + [5000] * 600
+    rows = [(1, turn, pick(roles), pick([f"{n}.", str(n), "No!"])) for n, turn in enumerate(turns)]
+    assert_equals_search(spark, rows, chunk_rows=100)
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None, None), (1, None, "user", " \t\n"), (2, None, "user", "Hi\xa0")]
     rows += [(2, 0, None, "Who?"), (2, 0, "assistant", "Me.\x0b"), (2, 0, "assistant", "Me.\x0b")]

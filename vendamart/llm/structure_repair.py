@@ -23,7 +23,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vendamart.llm.corpus import releasing_shuffles, stream_rows, stream_sorted
@@ -41,9 +41,13 @@ _DUE = {
     _AFTER_USER: ("assistant", _AFTER_ASSISTANT),
     _AFTER_ASSISTANT: ("user", _AFTER_USER),
 }
-_LEGAL_PAIRS = ("su", "ua", "au")
+# In a string of role initials, one that may not be followed by the next.
+_ILLEGAL = "(?s)(?!su|ua|au).(?=.)"
 _BLANKS = " \t\n\v\f\r"
-_CHUNK, _ROW = ["conv_id", "chunk"], ["conv_id", "position"]
+_CHUNK = ["conv_id", "chunk"]
+# A row's own edit, with up to two insertions before it and, if it is the last, two after it.
+_STEPS_PER_ROW = 5
+_SUMMED_STEPS = 256 * _STEPS_PER_ROW
 
 # All that the search needs of a row: its role's initial and its fault's, or a dash for either.
 type Symbol = str
@@ -85,21 +89,22 @@ def repair_conversations(
     """
     with releasing_shuffles(rows.sparkSession):
         turns = numbered_turns(rows)
-        judged = materialize(_with_faults(turns))
-        edits = materialize(_cheapest_edits(judged, costs, chunk_rows))
-    texts = turns.select(*_ROW, "text")
-    of_rows = edits.where("edit <> 'I'").join(judged, _ROW).join(texts, _ROW)
-    return of_rows.unionByName(edits.where("edit = 'I'"), allowMissingColumns=True).selectExpr(
+        scripts = _cheapest_scripts(_chunks(turns, chunk_rows), costs)
+    # Hashing the scripts spares sorting the texts, and scripts grow with the input: no broadcast.
+    scripted = turns.select("*", _chunk(chunk_rows)).join(scripts.hint("shuffle_hash"), _CHUNK)
+    row = F.expr(f"int(position % {chunk_rows:d})")
+    initial = F.col("symbols")[row].substr(2, 1)
+    fault = F.coalesce(*(F.when(initial == name[0], name) for name in FAULTS)).alias("fault")
+    moves = F.posexplode(F.col("script")[row]).alias("nth", "move")
+    own = {"position": "position", "turn": "turn", "old_role": "role", "fault": "fault"}
+    return scripted.select(*turns.columns, fault, moves).selectExpr(
         "conv_id",
-        "step",
-        "edit",
-        "cost",
-        "coalesce(new_role, role) AS role",
-        "coalesce(text, '') AS text",
-        "position",
-        "turn",
-        "role AS old_role",
-        "fault",
+        f"position * {_STEPS_PER_ROW} + nth AS step",
+        "move.edit",
+        "move.cost",
+        "coalesce(move.role, role) AS role",
+        "if(move.edit = 'I', '', text) AS text",
+        *(f"if(move.edit = 'I', NULL, {column}) AS {name}" for name, column in own.items()),
     )
 
 
@@ -113,62 +118,81 @@ def repair_summary(edits: DataFrame) -> DataFrame:
     def spelled(order: str, letters: str) -> Column:
         return F.concat_ws("", F.sort_array(F.collect_list(F.struct(order, letters)))[letters])
 
-    rows = edits.where("edit <> 'I'")
-    before = rows.selectExpr("conv_id", "position + 1 AS position", "old_role AS role_before")
-    pair = F.expr("concat(left(role_before, 1), left(old_role, 1))")
-    found = (
-        rows.join(before, ["conv_id", "position"], "left")
-        .groupBy("conv_id")
+    blocks = (
+        edits.withColumn("initial", _initial("old_role"))
+        .groupBy("conv_id", F.expr(f"step DIV {_SUMMED_STEPS} AS block"))
         .agg(
-            F.expr("zeroifnull(max(turn) - min(turn) + 1 - count(DISTINCT turn)) AS gaps"),
+            F.min("turn").alias("first_turn"),
+            F.max("turn").alias("last_turn"),
+            F.size(F.collect_set("turn")).alias("turns"),
             *(F.count_if(F.col("fault") == fault).alias(fault) for fault in FAULTS),
-            F.count_if(~pair.isin(*_LEGAL_PAIRS)).alias("illegal"),
+            spelled("step", "initial").alias("initials"),
+            F.sum("cost").alias("cost"),
+            spelled("step", "edit").alias("audit"),
         )
     )
-    audits = (
-        edits.groupBy("conv_id", F.shiftright("step", 32).alias("chunk"))
-        .agg(F.sum("cost").alias("cost"), spelled("step", "edit").alias("audit"))
+    # All that a block needs of the one before it is its last turn number and its last role.
+    in_order = Window.partitionBy("conv_id").orderBy("block")
+    initials = F.concat_ws("", F.right(F.lag("initials").over(in_order), F.lit(1)), "initials")
+    across = {
+        "continues_turn": F.lag("last_turn").over(in_order) == F.col("first_turn"),
+        "illegal": F.regexp_count(initials, F.lit(_ILLEGAL)),
+    }
+    numbers = F.sum("turns") - F.count_if("continues_turn")
+    return (
+        blocks.withColumns(across)
         .groupBy("conv_id")
-        .agg(F.sum("cost").alias("cost"), spelled("chunk", "audit").alias("audit"))
+        .agg(
+            F.zeroifnull(F.max("last_turn") - F.min("first_turn") + 1 - numbers).alias("gaps"),
+            *(F.sum(name).alias(name) for name in (*FAULTS, "illegal", "cost")),
+            spelled("block", "audit").alias("audit"),
+        )
     )
-    return found.join(audits, "conv_id")
 
 
-def _with_faults(turns: DataFrame) -> DataFrame:
-    """The rows with their `fault` in place of their text."""
+def _initial(role: str) -> Column:
+    return F.rpad(role, 1, "-")
+
+
+def _chunk(chunk_rows: int) -> Column:
+    return F.expr(f"position DIV {chunk_rows:d} AS chunk")
+
+
+def _chunks(turns: DataFrame, chunk_rows: int) -> DataFrame:
+    """The `symbols` of each chunk's rows.
+
+    Copies of a row fold to the first, whose position goes to its chunk. A chunk's other rows are
+    its duplicates, so no row is joined to its copies, however many they are.
+    """
     ending = F.right(F.rtrim("text", F.lit(_BLANKS)), F.lit(1))
-    said = materialize(turns.withColumns({"said": turn_digest(), "ending": ending}).drop("text"))
-    firsts = said.groupBy("conv_id", "said").agg(F.min("position").alias("first_said"))
-    fault = (
-        F.when(F.col("ending") == "", "blank")
-        .when(F.col("position") > F.col("first_said"), "duplicate")
-        .when(~F.col("ending").isin(".", "!", "?"), "truncated")
-    )
-    judged = skew_join(said, firsts, ["conv_id", "said"])
-    return judged.select(*_ROW, "turn", "role", fault.alias("fault"))
+    own_fault = F.when(ending.isin(".", "!", "?"), "-").when(ending == "", "b").otherwise("t")
+    row = F.struct("position", _initial("role").alias("initial"), own_fault.alias("fault"))
+    firsts = turns.groupBy("conv_id", turn_digest()).agg(F.min("position").alias("position"))
 
+    def symbol(row: Column) -> Column:
+        is_copy = (row["fault"] != "b") & ~F.array_contains("firsts", row["position"])
+        return F.concat(row["initial"], F.when(is_copy, "d").otherwise(row["fault"]))
 
-def _cheapest_edits(turns: DataFrame, costs: EditCosts, chunk_rows: int) -> DataFrame:
-    chunks = _converge(_chunks(turns, chunk_rows), costs)
-    true_ends = _stitch(chunks, "reaches", F.desc("chunk"), _Search(costs).final)
-    traces = materialize(_traces(chunks.join(true_ends, _CHUNK), costs))
-    entered = traces.join(_stitch(traces, "exits", F.asc("chunk"), (_START,)), _CHUNK)
-    script = F.col("scripts")[F.col("incoming")[0]]
-    return entered.select(*_CHUNK, F.posexplode(script).alias("nth", "move")).selectExpr(
-        "conv_id",
-        "shiftleft(chunk, 32) + nth AS step",
-        f"chunk * {chunk_rows:d} + move.row AS position",
-        "move.edit",
-        "move.cost",
-        "move.role AS new_role",
+    return (
+        turns.select("conv_id", "position", row.alias("row"))
+        .unionByName(firsts.select("conv_id", "position"), allowMissingColumns=True)
+        .groupBy("conv_id", _chunk(chunk_rows))
+        .agg(
+            F.sort_array(F.collect_list("row")).alias("rows"),
+            F.collect_list(F.when(F.col("row").isNull(), F.col("position"))).alias("firsts"),
+        )
+        .select(*_CHUNK, F.transform("rows", symbol).alias("symbols"))
     )
 
 
-def _chunks(turns: DataFrame, chunk_rows: int) -> DataFrame:
-    symbol = F.expr("concat(rpad(role, 1, '-'), left(coalesce(fault, '-'), 1)) AS symbol")
-    in_order = F.sort_array(F.collect_list(F.struct("position", symbol)))["symbol"]
-    chunk = F.expr(f"position DIV {chunk_rows:d} AS chunk")
-    return turns.groupBy("conv_id", chunk).agg(in_order.alias("symbols"))
+def _cheapest_scripts(chunks: DataFrame, costs: EditCosts) -> DataFrame:
+    """Add to each chunk its `script`, which lists the edits of each of its rows."""
+    chunks = _converge(chunks, costs)
+    true_ends = _stitch(chunks.where("chunk > 0"), "reaches", -1, _Search(costs).final)
+    traces = materialize(_traces(chunks.join(true_ends, _CHUNK, "left"), costs))
+    entries = _stitch(traces.where("NOT closes"), "exits", 1, (_START,))
+    script = F.col("scripts")[F.coalesce(F.col("incoming")[0], F.lit(_START))]
+    return traces.join(entries, _CHUNK, "left").select(*_CHUNK, "symbols", script.alias("script"))
 
 
 def _converge(chunks: DataFrame, costs: EditCosts) -> DataFrame:
@@ -210,43 +234,44 @@ def _unsettled(chunks: DataFrame) -> DataFrame:
 def _traces(chunks: DataFrame, costs: EditCosts) -> DataFrame:
     """For each state in which a chunk may be entered, its script and the state that it `exits` in.
 
-    The last chunk also gets the insertions that close the conversation.
+    A chunk that was handed no vector is the last, and also closes the conversation.
     """
 
     def trace(rows: Iterable[tuple]) -> Iterator[tuple]:
         search = _Search(costs)
-        for conv_id, chunk, symbols, end, last_chunk in rows:
-            vectors = search.backward(symbols, tuple(end))
-            states, closes = _STATES if chunk else [_START], chunk == last_chunk
+        for conv_id, chunk, symbols, end in rows:
+            vectors = search.backward(symbols, tuple(end or search.final))
+            states, closes = _STATES if chunk else [_START], end is None
             traced = [search.trace(symbols, vectors, state, closes) for state in states]
             exits = [([state], [after]) for state, (_, after) in zip(states, traced, strict=True)]
-            yield conv_id, chunk, [script for script, _ in traced], exits
+            yield conv_id, chunk, symbols, closes, [script for script, _ in traced], exits
 
-    lasts = chunks.groupBy("conv_id").agg(F.max("chunk").alias("last_chunk"))
     return stream_rows(
-        skew_join(chunks, lasts, "conv_id").select(*_CHUNK, "symbols", "incoming", "last_chunk"),
+        chunks.select(*_CHUNK, "symbols", "incoming"),
         trace,
-        "conv_id long, chunk long, "
-        "scripts array<array<struct<row: int, edit: string, role: string, cost: long>>>, "
+        "conv_id long, chunk long, symbols array<string>, closes boolean, "
+        "scripts array<array<array<struct<edit: string, role: string, cost: long>>>>, "
         "exits array<array<array<int>>>",
     )
 
 
-def _stitch(chunks: DataFrame, pairs: str, order: Column, first: tuple[int, ...]) -> DataFrame:
+def _stitch(senders: DataFrame, pairs: str, direction: int, first: tuple[int, ...]) -> DataFrame:
     """Hand a value from chunk to chunk, as their `pairs` of in and out say, and note it `incoming`.
 
-    Only these few integers per chunk are read in order; the rows stay where they are.
+    `senders` are the chunks with a neighbour in that `direction`. Only these few integers per
+    border are read in order; the rows stay where they are.
     """
 
     def hand_on(rows: Iterable[tuple]) -> Iterator[tuple]:
         for _, conversation in itertools.groupby(rows, key=lambda row: row[0]):
             value = list(first)
-            for *chunk, known in conversation:
-                yield *chunk, value
+            for conv_id, chunk, known in conversation:
                 value = next(after for before, after in known if before == value)
+                yield conv_id, chunk + direction, value
 
+    given, order = senders.select(*_CHUNK, pairs), [F.col("chunk") * direction]
     schema = "conv_id long, chunk long, incoming array<int>"
-    return stream_sorted(chunks.select(*_CHUNK, pairs), ["conv_id"], [order], hand_on, schema)
+    return materialize(stream_sorted(given, ["conv_id"], order, hand_on, schema))
 
 
 class _Search:
@@ -275,17 +300,20 @@ class _Search:
 
     def trace(
         self, symbols: list[Symbol], vectors: list[Vector], state: int, closes: bool
-    ) -> tuple[list[tuple], int]:
-        """The edits as row, initial, new role and cost, and the state after them."""
-        script, row = [], 0
-        while row < len(symbols) or (closes and self.final[state]):
-            if row < len(symbols):
-                move = self._step(symbols[row], vectors[row + 1])[1][state]
-            else:
-                move = self._insertion(state)
-            script.append((None if move.edit == "I" else row, move.edit, move.role, move.cost))
-            row, state = row + (move.edit != "I"), move.state
-        return script, state
+    ) -> tuple[list[list[tuple]], int]:
+        """Each row's edits, as initial, new role and cost, and the state after all of them."""
+        script = []
+        for symbol, after in zip(symbols, vectors[1:], strict=True):
+            best = self._step(symbol, after)[1]
+            moves = [best[state]]
+            while moves[-1].edit == "I":
+                moves.append(best[moves[-1].state])
+            script.append(moves)
+            state = moves[-1].state
+        while closes and self.final[state]:
+            script[-1].append(move := self._insertion(state))
+            state = move.state
+        return [[(move.edit, move.role, move.cost) for move in moves] for moves in script], state
 
     def _work_out_step(self, symbol: Symbol, after: Vector) -> tuple[Vector, list[_Move]]:
         """The vector before a row, and each state's best move; ties go by the edit's initial."""
