@@ -79,6 +79,15 @@ def test_an_order_with_most_of_the_reviews_is_split_in_the_fact_join(spark):
     assert tasks.total() == 40_000 and max(tasks.values()) < 10_000
 
 
+def test_orders_are_reconciled_and_shuffled_once_for_reviewed_and_unreviewed_sales(spark, odd_dir):
+    with settings(spark, AS_IF_LARGE):
+        sales = DerivedStar.from_folder(spark, odd_dir, *LOOKUPS).sales()
+        plan = executed_plan(sales.select("order_month", "review_score"))
+    final = plan.partition("== Initial Plan ==")[0]
+    assert re.search(r"ReusedExchange .*hashpartitioning\(_route#\w+, order_id#", final)
+    assert len(re.findall(r"Exchange hashpartitioning\(order_id#\w+, anonymous_row", final)) == 1
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_reports_need_no_broadcast_product_or_python(spark, sample_dir, name):
     with settings(spark, AS_IF_LARGE):

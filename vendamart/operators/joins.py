@@ -12,6 +12,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_FOUND = "_found"
 _ROUTE = "_route"
 _VALUES = "_values"
 
@@ -41,9 +42,14 @@ def skew_left_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
     """A left join whose hot keys are on the right, where Spark would not split them.
 
     The matches come from an inner join, which it does split. `left` should hold each key once.
+    If its key is known not to be null, it is computed and shuffled once for both halves.
     """
-    unmatched = left.join(right.select(on).distinct(), on, "left_anti")
-    return skew_join(left, right, on).unionByName(unmatched, allowMissingColumns=True)
+    keys = [_ROUTE, on]
+    left, right = (side.withColumn(_ROUTE, F.xxhash64(on)) for side in (left, right))
+    present = right.select(*keys).distinct().withColumn(_FOUND, F.lit(True))
+    # An anti join would be pushed below the route, and so need a shuffle of its own.
+    unmatched = left.join(present, keys, "left").where(F.isnull(_FOUND)).drop(_FOUND)
+    return left.join(right, keys).unionByName(unmatched, allowMissingColumns=True).drop(_ROUTE)
 
 
 def present_in(rows: DataFrame, other: DataFrame, on: str | Sequence[str]) -> DataFrame:
