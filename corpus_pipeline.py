@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vendamart.llm.bpe import encode_documents
+from vendamart.llm.bpe import encode_runs
 from vendamart.llm.exact_dedup import drop_exact_duplicates
 from vendamart.llm.mixing import cyclic_weights, mix_sources
 from vendamart.llm.near_dedup import drop_near_duplicates
@@ -41,7 +41,7 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row its token ids, their count, and digests of the ids and of their decoding."""
-    return token_report(encode_documents(docs, tokenizer_file(), round_trip=True))
+    return token_report(encode_runs(docs, tokenizer_file(), round_trip=True))
 
 
 STAGES = [

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import hashlib
 import itertools
 import random
 from pathlib import Path
@@ -11,8 +12,9 @@ from tokenizers import Tokenizer
 
 from tests.llm import support
 from tests.llm.support import documents, listed, text
-from vendamart.llm.bpe import WordTokenizer, decode_documents, encode_documents
-from vendamart.llm.queries import tokenizer_file
+from vendamart import runtime
+from vendamart.llm.bpe import WordTokenizer, decode_documents, encode_documents, encode_runs
+from vendamart.llm.queries import token_report, tokenizer_file
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +54,30 @@ def test_documents_encode_and_decode_as_the_library_does(spark, library):
     assert listed(decoded) == listed((doc_id, value) for doc_id, _, value in expected)
 
 
+@pytest.mark.parametrize(
+    ("batch_rows", "runs"),
+    [
+        (100, [[1, 1, 1, None, 2], [3, 4], [5], [6]]),
+        (4, [[1, 1, 1, None], [2], [3, 4], [5], [6]]),
+    ],
+)
+def test_neighbouring_copies_are_encoded_once_and_all_come_out(spark, library, batch_rows, runs):
+    rows = [(doc_id, "said again") for doc_id in (1, 1, 1, None, 2)]
+    rows += [(3, None), (4, ""), (5, "said again"), (6, "said again!")]
+    expected = []
+    for doc_id, value in rows:
+        ids = library.encode(value or "", add_special_tokens=False).ids
+        hashed = (" ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False))
+        digests = (hashlib.sha256(one.encode()).hexdigest() for one in hashed)
+        expected.append((doc_id, len(ids), *digests, ids))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    batch_limit = {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}
+    with runtime.settings(spark, batch_limit):
+        encoded = encode_runs(docs, tokenizer_file(), round_trip=True)
+        assert [run.doc_ids for run in encoded.collect()] == runs
+        assert listed(token_report(encoded)) == listed(expected)
+
+
 def test_words_that_are_prefixes_of_one_another(ours, library):
     words = ["".join(w) for n in range(1, 8) for w in itertools.product("aen", repeat=n)]
     assert_same_tokens(ours, library, words + [c * n for c in "!.o-" for n in range(1, 70)])

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from vendamart.llm.batches import distinct_words, slices
+from vendamart.llm.batches import Batches, distinct_words, slices
 from vendamart.llm.corpus import texts_of
 
 _TRIE_BYTES = 2**23
@@ -44,12 +44,22 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, round_trip: bool = Fa
     BPE with an end-of-word suffix. The ids are those that the library gives without adding special
     tokens; special tokens written in a text are recognized. Executors need no copy of the file.
 
-    A null, empty or blank text has no tokens. Each row is encoded on its own, whatever its id.
+    A null, empty or blank text has no tokens, and a long one is encoded whole. Every row comes out,
+    a repeated one and one without an id too. Further columns are ignored.
+    """
+    return each_copy(encode_runs(docs, tokenizer_file, round_trip))
+
+
+def encode_runs(docs: DataFrame, tokenizer_file: str, round_trip: bool = False) -> DataFrame:
+    """Like `encode_documents`, but neighbours with one text share a row that lists their `doc_ids`.
+
+    A mix repeats documents side by side. They are encoded once here, and so is whatever the caller
+    derives before `each_copy`. A run ends with its Arrow batch at the latest, so no list is long.
     """
     tokenizer = WordTokenizer(tokenizer_file)
 
-    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, _TRIE_BYTES):
+    def encode(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in slices(map(_fold_runs, filter(len, batches)), _TRIE_BYTES):
             words, occurrences, bounds = distinct_words(batch["text"])
             encodings = tokenizer.encode_words(words)
             for rows in slices([batch], _OUTPUT_BYTES):
@@ -57,12 +67,24 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, round_trip: bool = Fa
                 by_word = encodings.take(occurrences[own[0] : own[-1]])
                 ids = pa.ListArray.from_arrays(by_word.offsets.take(own - own[0]), by_word.values)
                 decoded = {"decoded": tokenizer.decode(ids)} if round_trip else {}
-                yield pa.record_batch({"doc_id": rows["doc_id"], "ids": ids, **decoded})
+                yield pa.record_batch({"doc_ids": rows["doc_ids"], "ids": ids, **decoded})
 
-    schema = "doc_id long, ids array<int>"
+    schema = "doc_ids array<long>, ids array<int>"
     return texts_of(docs).mapInArrow(encode, f"{schema}, decoded string" if round_trip else schema)
 
 
+def each_copy(runs: DataFrame) -> DataFrame:
+    """A row for each of a run's `doc_ids`: that `doc_id`, and the run's other columns."""
+    return runs.select(F.explode("doc_ids").alias("doc_id"), *runs.drop("doc_ids").columns)
+
+
+def _fold_runs(batch: pa.RecordBatch) -> pa.RecordBatch:
+    texts = batch["text"]
+    firsts = np.flatnonzero(np.append(True, pc.not_equal(texts[1:], texts[:-1])))
+    doc_ids = pa.ListArray.from_arrays(np.append(firsts, len(batch)), batch["doc_id"])
+    return pa.record_batch({"doc_ids": doc_ids, "text": texts.take(firsts)})
+
+
 def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """Per row: `doc_id` and its `ids` `decoded`, as their tokens joined by one space.
 
@@ -71,7 +93,7 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     tokenizer = WordTokenizer(tokenizer_file)
     size = len(tokenizer.spellings)
 
-    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decode(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             decoded = tokenizer.decode(batch["ids"])
             yield pa.record_batch({"doc_id": batch["doc_id"], "decoded": decoded})

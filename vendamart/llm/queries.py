@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vendamart.llm.bpe import encode_documents
+from vendamart.llm.bpe import each_copy, encode_runs
 from vendamart.llm.chat import audit_chats, format_chats, records_from_turns
 from vendamart.llm.corpus import sha256
 from vendamart.llm.exact_dedup import exact_duplicates
@@ -97,8 +97,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoding."""
-    encoded = encode_documents(read_documents(spark, data_dir), tokenizer_file(), round_trip=True)
-    return token_report(encoded).drop("ids")
+    runs = encode_runs(read_documents(spark, data_dir), tokenizer_file(), round_trip=True)
+    return token_report(runs).drop("ids")
 
 
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,14 +134,16 @@ def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def token_report(encoded: DataFrame) -> DataFrame:
-    return encoded.select(
-        "doc_id",
+def token_report(runs: DataFrame) -> DataFrame:
+    """Each document's `ids`, their count and two digests, all worked out once for each run."""
+    digested = runs.select(
+        "doc_ids",
         F.size("ids").cast("long").alias("n_tokens"),
         sha256(F.concat_ws(" ", F.col("ids").cast("array<string>"))).alias("ids_sha256"),
         sha256(F.col("decoded")).alias("decoded_sha256"),
         "ids",
     )
+    return each_copy(digested)
 
 
 def span_report(found: DataFrame, counted: Sequence[str]) -> DataFrame:
