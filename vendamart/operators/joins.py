@@ -75,8 +75,11 @@ def not_matching(rows: DataFrame, others: DataFrame) -> DataFrame:
 def _by_all_columns(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
     # Equal numbers of different types would not be routed alike.
     typed = (F.col(name).cast(rows.schema[name].dataType).alias(name) for name in others.columns)
-    values = F.struct(*typed).alias(_VALUES)
-    return skew_join(rows.select("*", values), others.select(values), _VALUES, how).drop(_VALUES)
+    wanted = others.select(F.struct(*typed).alias(_VALUES))
+    # No cast here: optimized away, it would add the columns' comments to the struct's type, and
+    # Spark then fails to push the join through a union.
+    offered = rows.withColumn(_VALUES, F.struct(*others.columns))
+    return skew_join(offered, wanted, _VALUES, how).drop(_VALUES)
 
 
 def absent_from(batch: DataFrame, history: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
