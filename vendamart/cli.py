@@ -11,7 +11,7 @@ from vendamart.functions.times import utc_now
 from vendamart.model.logs import PROCESS_LOG, QUALITY_LOG
 from vendamart.model.raw import BUSINESS_TABLES, SOURCES
 from vendamart.model.star import FACT_SALES_ITEMS
-from vendamart.model.summaries import SUMMARIES
+from vendamart.model.summaries import SALES_TOTALS, SUMMARIES
 from vendamart.plans.address_history import address_history, merge_addresses
 from vendamart.plans.analyses import ANALYSES, run_analyses
 from vendamart.plans.backfill import backfill
@@ -22,6 +22,7 @@ from vendamart.plans.nightly_load import NIGHT_SCHEMA, run_nightly_load
 from vendamart.plans.promotion import settle_stragglers
 from vendamart.plans.star_refresh import refresh_star
 from vendamart.plans.validated_load import load_summary, run_validated_load
+from vendamart.plans.wait_list import WAIT_LIST
 from vendamart.quality.constraints import check_constraints, verify_star
 from vendamart.quality.key_audit import audit_natural_keys
 from vendamart.quality.layers import geography_coverage, geography_reconciliation
@@ -148,7 +149,7 @@ def _enrich(warehouse: Warehouse, options: Namespace) -> Tables:
 def _compact(warehouse: Warehouse, _options: Namespace) -> Tables:
     """Settle late rows, merge small writes and print the folders that are no longer read."""
     settle_stragglers(warehouse)
-    for spec in (*LAYER_TABLES, QUALITY_LOG, PROCESS_LOG):
+    for spec in (*LAYER_TABLES, SALES_TOTALS, WAIT_LIST, QUALITY_LOG, PROCESS_LOG):
         table = warehouse.table(spec)
         table.compact()
         for folder in table.retired_folders():

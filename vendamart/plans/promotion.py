@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from vendamart.model.raw import ORDER_CHILDREN
 from vendamart.model.reconciled import PROCESSED, RECONCILED, STATUS
 from vendamart.model.star import DIMENSIONS, FACT_SALES
-from vendamart.operators.joins import orphans, present_in, stacked
+from vendamart.operators.joins import orphans, stacked
+from vendamart.plans.wait_list import WAIT_LIST, missing_rows, woken_orders
 from vendamart.reconcile.layer import lookup_rows
 from vendamart.reconcile.orders import is_sale
-from vendamart.runtime import materialize, run_together
+from vendamart.runtime import materialize, run_together, side_by_side
 from vendamart.star.dimensions import USED_BY, dim_geography
 from vendamart.star.fact import keyed_sales, of_orders
 from vendamart.star.store import dimensions_for, extend_dimensions, store_sales
@@ -81,7 +82,10 @@ def promote_orders(warehouse: Warehouse) -> Promoted:
         return fact.written_after(seen.get(FACT_SALES.name, 0)).select("order_id")
 
     unsold = ChainMap({"orders": orphans(layer["orders"], sold().distinct(), "order_id")}, layer)
-    added = store_sales(fact, keyed_sales(unsold, dims))
+    sales, missing = keyed_sales(unsold, dims), missing_rows(layer, dims)
+    # Trying every order shows all that is missing, so the wait list can shed its settled entries.
+    note = warehouse.table(WAIT_LIST).append if seen else warehouse.table(WAIT_LIST).replace
+    added, _ = side_by_side(fact.spark, lambda: store_sales(fact, sales), lambda: note(missing))
     versions[FACT_SALES.name] = fact.last_write()
     return Promoted(**_mark_orders(warehouse, sold(), is_due, versions), rows_added=added)
 
@@ -101,12 +105,7 @@ def _due_orders(warehouse: Warehouse, seen: dict[str, int]) -> DataFrame:
     """The orders with a row written since, and the waiting ones with a new dimension row."""
     own = (FACT_SALES, *(RECONCILED[name] for name in _COMPLETING))
     touched = [warehouse.table(spec).written_after(seen[spec.name]) for spec in own]
-    for name, user in USED_BY.items():
-        dimension = warehouse.table(DIMENSIONS[name])
-        if added := [write for write in dimension.version().writes if write.last > seen[name]]:
-            key = F.struct(*dimension.spec.key).alias("key")
-            waiting = warehouse.pending()[user].select("order_id", key)
-            touched.append(present_in(waiting, dimension.rows_of(added).select(key), "key"))
+    touched.append(woken_orders(warehouse, seen))
     return stacked(rows.select("order_id") for rows in touched).dropna().distinct()
 
 
