@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
@@ -179,6 +180,27 @@ def run_queries(spark: SparkSession, queries: Mapping[str, Callable], data_dir:
     return outcome
 
 
+def bytes_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
+    """What all the Spark jobs of a call write to their shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+
+
+def one_shuffle_of(rows: DataFrame) -> int:
+    """The bytes that it takes to shuffle the rows once."""
+    writer = rows.repartition(8, rows.columns[0]).write.format("noop").mode("overwrite")
+    return bytes_shuffled(rows.sparkSession, writer.save)
+
+
 def executed_plan(result: DataFrame) -> str:
     """The physical plan as adaptive execution finally ran it."""
     result.collect()

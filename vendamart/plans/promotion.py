@@ -12,23 +12,24 @@ import logging
 from collections import ChainMap
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vendamart.model.raw import ORDER_CHILDREN
 from vendamart.model.reconciled import PROCESSED, RECONCILED, STATUS
 from vendamart.model.star import DIMENSIONS, FACT_SALES
-from vendamart.operators.joins import orphans, stacked
+from vendamart.operators.joins import orphans, present_in, stacked
+from vendamart.operators.sieve import sifted
 from vendamart.plans.wait_list import WAIT_LIST, missing_rows, woken_orders
 from vendamart.reconcile.layer import lookup_rows
 from vendamart.reconcile.orders import is_sale
-from vendamart.runtime import materialize, run_together, side_by_side
+from vendamart.runtime import materialize, run_together
 from vendamart.star.dimensions import USED_BY, dim_geography
-from vendamart.star.fact import keyed_sales, of_orders
+from vendamart.star.fact import keyed_sales
 from vendamart.star.store import dimensions_for, extend_dimensions, store_sales
 from vendamart.storage.clustering import key_filter
 from vendamart.storage.warehouse import Warehouse
-from vendamart.tables import LazyTables
+from vendamart.tables import Tables
 
 logger = logging.getLogger(__name__)
 
@@ -69,25 +70,42 @@ def promote_orders(warehouse: Warehouse) -> Promoted:
     fact, seen = warehouse.table(FACT_SALES), _last_seen(warehouse)
     watched = [*(RECONCILED[name] for name in _COMPLETING), *(DIMENSIONS[name] for name in USED_BY)]
     versions = {spec.name: warehouse.table(spec).last_write() for spec in watched}
-    layer, dims, is_due = warehouse.pending(), warehouse.star(), None
-    if seen:
-        due = materialize(_due_orders(warehouse, seen))
-        is_due = key_filter(due, "order_id")
-        waiting = LazyTables(layer, lambda n: warehouse.reconciled_table(n).waiting_rows(is_due))
-        layer = of_orders(waiting, due)
-        dims = dimensions_for(warehouse, layer)
+    tables = {name: warehouse.reconciled_table(name) for name in ("orders", *ORDER_CHILDREN)}
+    opened = {name: table.last_write() for name, table in tables.items()}
+    due = materialize(_due_orders(warehouse, seen)) if seen else None
+    is_due = key_filter(due, "order_id") if seen else None
+    layer = {name: table.waiting_rows(is_due) for name, table in tables.items()}
+    dims = dimensions_for(warehouse, layer) if seen else warehouse.star()
+
+    def of_due(rows: DataFrame) -> DataFrame:
+        return present_in(rows, due, "order_id") if seen else rows
 
     def sold() -> DataFrame:
         # Only a write that no marking has seen can hold sales of an order that is still new.
         return fact.written_after(seen.get(FACT_SALES.name, 0)).select("order_id")
 
-    unsold = ChainMap({"orders": orphans(layer["orders"], sold().distinct(), "order_id")}, layer)
-    sales, missing = keyed_sales(unsold, dims), missing_rows(layer, dims)
+    orders = layer["orders"].where(is_sale())
+    tried = {name: sifted(layer[name], orders, "order_id") for name in ORDER_CHILDREN}
+    tried["orders"] = orphans(of_due(orders), sold().distinct(), "order_id")
+    added = store_sales(fact, keyed_sales(tried, dims))
+    versions[FACT_SALES.name] = fact.last_write()
+
+    never_sold = untried_orders(warehouse).where(~is_sale()).select("order_id")
+    unsold = materialize(_unsold_orders(layer, sold(), never_sold))
+    hopeful = unsold.where("NOT never_sold").select("order_id")
+    missing = missing_rows({name: sifted(layer[name], hopeful, "order_id") for name in layer}, dims)
     # Trying every order shows all that is missing, so the wait list can shed its settled entries.
     note = warehouse.table(WAIT_LIST).append if seen else warehouse.table(WAIT_LIST).replace
-    added, _ = side_by_side(fact.spark, lambda: store_sales(fact, sales), lambda: note(missing))
-    versions[FACT_SALES.name] = fact.last_write()
-    return Promoted(**_mark_orders(warehouse, sold(), is_due, versions), rows_added=added)
+    note(of_due(missing))
+
+    def mark(name: str) -> dict[str, int]:
+        """Mark the sold orders, or the items, payments or reviews that are not needed again."""
+        done, undone = (sold(), unsold) if name == "orders" else (sold().union(never_sold), hopeful)
+        # Rows that another load has stored meanwhile were not counted among the unsold.
+        undone = undone if tables[name].last_write() == opened[name] else None
+        return tables[name].mark_keys(done, "order_id", is_due, undone, seen=versions)
+
+    return Promoted(**run_together(warehouse.spark, mark, tables)["orders"], rows_added=added)
 
 
 def untried_orders(warehouse: Warehouse) -> DataFrame:
@@ -109,17 +127,15 @@ def _due_orders(warehouse: Warehouse, seen: dict[str, int]) -> DataFrame:
     return stacked(rows.select("order_id") for rows in touched).dropna().distinct()
 
 
-def _mark_orders(
-    warehouse: Warehouse, sold: DataFrame, is_due: Column | None, seen: dict[str, int]
-) -> dict[str, int]:
-    """Mark the sold orders, and the items, payments and reviews that no promotion needs again."""
-    never_sold = untried_orders(warehouse).where(~is_sale()).select("order_id")
+def _unsold_orders(layer: Tables, sold: DataFrame, never_sold: DataFrame) -> DataFrame:
+    """Each `order_id` of the layer that is not `sold`, and whether it is `never_sold`."""
 
-    def mark(name: str) -> dict[str, int]:
-        done = sold if name == "orders" else sold.union(never_sold)
-        return warehouse.reconciled_table(name).mark_keys(done, "order_id", is_due, seen=seen)
+    def named(rows: DataFrame, is_sold: bool = False, is_never_sold: bool = False) -> DataFrame:
+        return rows.selectExpr("order_id", f"{is_sold} AS sold", f"{is_never_sold} AS never_sold")
 
-    return run_together(warehouse.spark, mark, ("orders", *ORDER_CHILDREN))["orders"]
+    mentions = [*map(named, layer.values()), named(sold, True), named(never_sold, False, True)]
+    verdicts = (F.expr(f"any({name}) AS {name}") for name in ("sold", "never_sold"))
+    return stacked(mentions).groupBy("order_id").agg(*verdicts).where("NOT sold").drop("sold")
 
 
 def settle_stragglers(warehouse: Warehouse) -> dict[str, int]:

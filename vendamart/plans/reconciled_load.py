@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 from typing import Any
@@ -15,7 +16,7 @@ from vendamart.model.raw import LOOKUP_OF
 from vendamart.model.reconciled import LOOKUP_TABLES, RECONCILED
 from vendamart.plans.lookups import with_all_lookups
 from vendamart.reconcile.keys import identity
-from vendamart.reconcile.layer import lookup_rows, reconcile
+from vendamart.reconcile.layer import keyed_rows, lookup_rows, reconcile_for_storage
 from vendamart.runtime import run_together, side_by_side
 from vendamart.star.dimensions import KEYED_BY_POSITION
 from vendamart.storage.logs import ProcessLog, QualityEntry, quality_log_rows
@@ -30,10 +31,16 @@ def load_step_name(table: str) -> str:
     return f"Load to rdl.{table}"
 
 
-def load_reconciled(warehouse: Warehouse, name: str, rows: DataFrame) -> dict[str, int]:
-    """Stamp and append the reconciled rows whose key is not stored; count `rows` and `valid`."""
+def load_reconciled(
+    warehouse: Warehouse, name: str, rows: DataFrame, raw: DataFrame | None = None
+) -> dict[str, int]:
+    """Stamp and append the reconciled rows whose key is not stored; count `rows` and `valid`.
+
+    Given the `raw` rows that they come from, they are not reconciled again just for their keys.
+    """
     table = warehouse.table(RECONCILED[name])
-    fresh = stamp_load_metadata(table.unseen(rows, identity(name)), utc_now())
+    origin = None if raw is None else keyed_rows(name, raw)
+    fresh = stamp_load_metadata(table.unseen(rows, identity(name), origin), utc_now())
     staged = table.stage_append(fresh, valid=F.count_if("rdl_is_valid"))
     if name in KEYED_BY_POSITION:
         refuse_reused_positions(table, table.rows_of([staged.write]), staged.write.positions)
@@ -67,7 +74,8 @@ def load_delivery(
 
     def load(given: Tables, name: str) -> None:
         with log.step(load_step_name(name), **details) as step:
-            written = load_reconciled(warehouse, name, reconcile(given)[name])
+            rows = reconcile_for_storage(given)[name]
+            written = load_reconciled(warehouse, name, rows, sources[name])
             # Parquet answers a count from its footers.
             received, appended, valid = sources[name].count(), written["rows"], written["valid"]
             step.records_processed, step.records_rejected = appended, received - appended
@@ -93,15 +101,15 @@ def load_delivery(
 
 
 def replace_layer(
-    warehouse: Warehouse, sources: Tables, build: Callable[[Tables], Tables] = reconcile
+    warehouse: Warehouse, sources: Tables, build: Callable[[Tables], Tables] = reconcile_for_storage
 ) -> None:
     """Replace the stored tables and lookups by those that `build` makes of the given sources.
 
     All are written before any is published, so a source that cannot be read changes nothing.
     """
-    layer, loaded_at = build(sources), utc_now()
+    loaded_at = utc_now()
 
-    def stage_table(name: str) -> Staged:
+    def stage_table(layer: Tables, name: str) -> Staged:
         with log.step(load_step_name(name)) as step:
             rows = stamp_load_metadata(layer[name], loaded_at)
             staged = warehouse.table(RECONCILED[name]).stage_replacement(rows)
@@ -112,8 +120,23 @@ def replace_layer(
         rows = lookup_rows(name, sources[name])
         return warehouse.table(LOOKUP_TABLES[name]).stage_replacement(rows)
 
-    jobs = [partial(stage_table, name) for name in layer]
-    jobs += [partial(stage_lookup, name) for name in LOOKUP_TABLES if name in sources]
+    def stage_all(given: Tables, enriched: bool) -> list[Staged]:
+        layer = build(given)
+        chosen = [name for name in layer if (name in LOOKUP_OF) == enriched]
+        return list(run_together(warehouse.spark, partial(stage_table, layer), chosen).values())
+
+    def stage_enriched() -> list[Staged]:
+        # Spark knows the size of a written lookup, and shuffles no rows to meet a small one.
+        lookups = run_together(warehouse.spark, stage_lookup, LOOKUP_TABLES.keys() & set(sources))
+        written = {
+            LOOKUP_TABLES[name].name: warehouse.table(LOOKUP_TABLES[name]).rows_of([staged.write])
+            for name, staged in lookups.items()
+        }
+        return [*stage_all(ChainMap(written, sources), enriched=True), *lookups.values()]
+
     with ProcessLog(warehouse) as log:
-        for staged in side_by_side(warehouse.spark, *jobs):
+        plain, enriched = side_by_side(
+            warehouse.spark, lambda: stage_all(sources, enriched=False), stage_enriched
+        )
+        for staged in (*plain, *enriched):
             staged.publish()

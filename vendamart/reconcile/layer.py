@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from vendamart.reconcile.keys import accepted_rows, first_rows
 from vendamart.reconcile.orders import (
     coerce_timestamps,
     order_delays,
+    reconcile_gathered_payments,
     reconcile_order_items,
     reconcile_orders,
     reconcile_payments,
@@ -27,6 +29,7 @@ from vendamart.reconcile.products import (
     translate_category,
     validate_products,
 )
+from vendamart.reconcile.ranges import in_key_ranges
 from vendamart.sources.parquet_exports import read_exports
 from vendamart.tables import LazyTables, Tables
 
@@ -78,6 +81,29 @@ def reconcile(sources: Tables) -> Tables:
     return _layer(sources, build)
 
 
+def reconcile_for_storage(
+    sources: Tables, offered: Callable[[DataFrame], DataFrame] = lambda raw: raw
+) -> Tables:
+    """`reconcile` of each source's `offered` rows, in the key ranges in which they are stored.
+
+    A source with a very frequent key is left to fold its copies first, and is sorted afterwards.
+    """
+
+    def build(name: str) -> DataFrame:
+        ranged = in_key_ranges(sources[name], name)
+        raw = offered(sources[name] if ranged is None else ranged)
+        if name == "payments" and ranged is not None:
+            return reconcile_gathered_payments(raw)
+        return reconcile(ChainMap({name: raw}, sources))[name]
+
+    return _layer(sources, build)
+
+
+def keyed_rows(source: str, raw: DataFrame) -> DataFrame:
+    """Raw rows with at least the keys that the reconciled ones have, found without a shuffle."""
+    return located_points(raw) if source == "geolocation" else raw
+
+
 def lookup_rows(source: str, raw: DataFrame, *earlier: DataFrame) -> DataFrame:
     """The one row per zip prefix or category that enrichment uses, of `raw` and `earlier` ones."""
     if source == "geolocation":

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vendamart.functions.commerce import freight_percentage
-from vendamart.functions.numbers import total
+from vendamart.functions.numbers import MONEY_TOTAL, total
 from vendamart.functions.times import parse_timestamp, rounded_hours_between, whole_days_between
 from vendamart.model.raw import ORDER_TIMES
 from vendamart.model.reconciled import IS_SALE
@@ -93,6 +93,18 @@ def reconcile_payments(raw: DataFrame) -> DataFrame:
     return skew_join(payments, payment_order_totals(payments), "order_id", "left")
 
 
+def reconcile_gathered_payments(raw: DataFrame) -> DataFrame:
+    """`reconcile_payments` without a shuffle, where each order's rows are in one task already."""
+    order = Window.partitionBy("order_id")
+    return accepted_rows(raw, "payments").withColumns(
+        {
+            "rdl_total_order_value": F.sum("payment_value").over(order).cast(MONEY_TOTAL),
+            "rdl_payment_method_count": F.size(F.collect_set("payment_type").over(order)),
+            "rdl_is_multi_payment": F.count("*").over(order) > 1,
+        }
+    )
+
+
 def reconcile_reviews(raw: DataFrame) -> DataFrame:
     """The first row of each review, always valid, with its features."""
     return review_features(accepted_rows(raw, "reviews"))

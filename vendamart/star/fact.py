@@ -3,6 +3,9 @@
 Everything that belongs to an order as a whole is combined first. The items, by far the largest
 table, then meet the order id in a single join, which also drops those of orders that do not qualify
 or that a report filters out. Only the rest go on to the product and seller joins.
+
+A stored fact takes nearly all items, so there they trade their product and seller ids for keys
+first, and the columns of their orders pass through neither join.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from vendamart.model.spec import TableSpec
 from vendamart.model.star import DIMENSIONS, FACT_SALES, FACT_SALES_ITEMS
 from vendamart.operators.dedupe import dedupe_keep_first, dedupe_keep_last
 from vendamart.operators.joins import present_in, skew_join, skew_left_join
+from vendamart.operators.sieve import sifted
 from vendamart.reconcile.orders import delivered_orders
 from vendamart.tables import LazyTables, Tables
 
@@ -50,7 +54,8 @@ def item_grain_rows(layer: Tables, dims: Tables) -> DataFrame:
 def keyed_sales(layer: Tables, dims: Tables, fact: TableSpec = FACT_SALES) -> DataFrame:
     """The rows of one of the two facts with all five dimension keys, as they are stored."""
     heads = _item_grain_heads if fact is FACT_SALES_ITEMS else _sales_heads
-    return order_lines(resolve_surrogate_keys(heads(layer, dims), dims), layer, dims)
+    keyed = resolve_surrogate_keys(heads(layer, dims), dims)
+    return sale_measures(skew_join(_with_goods(_items(layer), dims), keyed, "order_id"))
 
 
 def sold_items(layer: Tables, dims: Tables) -> DataFrame:
@@ -62,11 +67,7 @@ def sold_items(layer: Tables, dims: Tables) -> DataFrame:
 
 def order_lines(heads: DataFrame, layer: Tables, dims: Tables) -> DataFrame:
     """Each row of an order's `heads` with each of its items that has a product and a seller."""
-    needed = ("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
-    items = layer["order_items"].where("rdl_is_valid").selectExpr(*needed)
-    lines = skew_join(items, heads, "order_id")
-    lines = skew_join(lines, attributes(dims["dim_product"]), "product_id")
-    return sale_measures(skew_join(lines, _party(dims, "seller"), "seller_id"))
+    return sale_measures(_with_goods(skew_join(_items(layer), heads, "order_id"), dims))
 
 
 def sale_measures(lines: DataFrame) -> DataFrame:
@@ -97,16 +98,33 @@ def resolve_surrogate_keys(heads: DataFrame, dims: Tables) -> DataFrame:
 
 
 def of_orders(layer: Tables, orders: DataFrame) -> Tables:
-    """The four tables that make up sales, narrowed to the given distinct orders."""
-    return LazyTables(
-        ("orders", *ORDER_CHILDREN), lambda name: present_in(layer[name], orders, "order_id")
-    )
+    """The four tables that make up sales, narrowed to give just those of the distinct `orders`.
+
+    A few items, payments and reviews of other orders remain, which the join to the orders drops.
+    """
+
+    def narrowed(name: str) -> DataFrame:
+        rows = sifted(layer[name], orders, "order_id")
+        return present_in(rows, orders, "order_id") if name == "orders" else rows
+
+    return LazyTables(("orders", *ORDER_CHILDREN), narrowed)
+
+
+def _items(layer: Tables) -> DataFrame:
+    needed = ("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
+    return layer["order_items"].where("rdl_is_valid").selectExpr(*needed)
+
+
+def _with_goods(items: DataFrame, dims: Tables) -> DataFrame:
+    """The items that have a product and a seller, with the columns of both."""
+    lines = skew_join(items, attributes(dims["dim_product"]), "product_id")
+    return skew_join(lines, _party(dims, "seller"), "seller_id")
 
 
 def _sales_heads(layer: Tables, dims: Tables) -> DataFrame:
-    reviewed = skew_left_join(_orders(layer), layer["reviews"].selectExpr(*_REVIEW), "order_id")
-    payments = _typed_payments(layer).selectExpr(*_PAYMENT)
-    return skew_join(_with_customer(reviewed, dims), payments, "order_id")
+    orders = _with_customer(_orders(layer), dims)
+    reviewed = skew_left_join(orders, layer["reviews"].selectExpr(*_REVIEW), "order_id")
+    return skew_join(reviewed, _typed_payments(layer).selectExpr(*_PAYMENT), "order_id")
 
 
 def _item_grain_heads(layer: Tables, dims: Tables) -> DataFrame:

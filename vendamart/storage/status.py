@@ -14,6 +14,7 @@ from __future__ import annotations
 import dataclasses
 import itertools
 import logging
+from collections.abc import Callable
 from datetime import datetime
 from typing import Any
 
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from vendamart.functions.times import moment
 from vendamart.model.reconciled import IS_SALE, NEW, PROCESSED, SOURCE_SYSTEM, STATUS
 from vendamart.operators.joins import flag_present, matching, stacked
+from vendamart.operators.sieve import flag_few
 from vendamart.storage.table import WRITE, Table
 from vendamart.storage.versions import Write
 
@@ -37,6 +39,13 @@ class StatusTable(Table):
     _opened_ledger: Table | None = None
 
     def read(self) -> DataFrame:
+        # The optimizer drops this join for a job that does not use the status.
+        return self._with_statuses(flag_present)
+
+    def read_whole(self) -> DataFrame:
+        return self._with_statuses(flag_few)
+
+    def _with_statuses(self, flagged: Callable[..., DataFrame]) -> DataFrame:
         ledger, writes = self._ledger(), self.version().writes
         through = ledger.last_metrics().get("through")
         if not through:
@@ -46,7 +55,7 @@ class StatusTable(Table):
         is_unmarked = F.col(WRITE).isin([write.name for write in writes if write.last > through])
         status = F.when(is_unmarked | F.col("waits"), F.col(STATUS))
         return (
-            flag_present(rows, waiting, "entry", "waits")
+            flagged(rows, waiting, "entry", "waits")
             .withColumn(STATUS, status.otherwise(PROCESSED))
             .to(self.spec.schema)
         )
@@ -72,13 +81,24 @@ class StatusTable(Table):
         return self._mark(self._pending(NEW).withColumn("done", self._can_load()))
 
     def mark_keys(
-        self, done: DataFrame, key: str, among: Column | None = None, **notes: Any
+        self,
+        done: DataFrame,
+        key: str,
+        among: Column | None = None,
+        undone: DataFrame | None = None,
+        **notes: Any,
     ) -> dict[str, int]:
         """Like `mark_where`, for waiting rows whose `key` is in `done`, as all pass `among`.
 
-        `last_marking` gives the `notes` back.
+        `undone` says the same the other way round: it has every waiting key that is not in `done`,
+        and none that is. With it, only rows that stay new are shuffled. `last_marking` gives the
+        `notes` back.
         """
-        judged = flag_present(self._pending(NEW, among=among), done, key, "done")
+        pending = self._pending(NEW, among=among)
+        if undone is None:
+            return self._mark(flag_present(pending, done, key, "done"), **notes)
+        is_done = F.col(key).isNotNull() & ~F.col("stays")
+        judged = flag_few(pending, undone, key, "stays").withColumn("done", is_done)
         return self._mark(judged, **notes)
 
     def mark_all(self) -> None:

@@ -18,9 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from vendamart.model.spec import TableSpec, conform_to_schema
-from vendamart.operators.joins import absent_from, matching, not_matching
-from vendamart.runtime import write_measured
-from vendamart.storage.clustering import allow_key_filters, clustered, key_filter, write_options
+from vendamart.operators.joins import absent_from, matching, not_matching, without_keys
+from vendamart.runtime import materialize, write_measured
+from vendamart.storage.clustering import (
+    allow_key_filters,
+    clustered,
+    key_filter,
+    listed_keys,
+    write_options,
+)
 from vendamart.storage.files import find_files
 from vendamart.storage.versions import Version, VersionLog, Write
 from vendamart.tables import records_frame
@@ -61,6 +67,10 @@ class Table:
         """The rows as they are now; later writes do not change the returned frame."""
         return self.written_after(0)
 
+    def read_whole(self) -> DataFrame:
+        """The rows of `read`, planned for a job that uses every column."""
+        return self.read()
+
     def written_after(self, version: int) -> DataFrame:
         """The rows stored since `last_write` gave this value, and any merged with them."""
         return self.rows_of([write for write in self.version().writes if write.last > version])
@@ -139,14 +149,29 @@ class Table:
         """
         return self._stage_exchange(old, new).publish()
 
-    def unseen(self, rows: DataFrame, keys: Sequence[str | Column] = ()) -> DataFrame:
+    def unseen(
+        self, rows: DataFrame, keys: Sequence[str | Column] = (), origin: DataFrame | None = None
+    ) -> DataFrame:
         """The rows whose key, by default the declared one, is not stored yet.
 
         The key must include the clustering column, by which a small batch reads just its pages.
+        `origin` has at least the keys of `rows`, and is read for them in their place.
         """
         if not self.version().writes:
             return rows
-        return absent_from(rows, self.lookup(rows), keys or self.spec.key)
+        keys, column = keys or self.spec.key, self.spec.clustered_by
+        origin = rows if origin is None else origin
+        near = listed_keys(origin, column) if column else F.lit(True)
+        if near is None:
+            return without_keys(rows, self._sharing_digests(origin, keys), keys)
+        return absent_from(rows, self.written_after(0).where(near), keys)
+
+    def rivals(self, rows: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
+        """The key, position and partition of at least the stored rows with a key of `rows`."""
+        column = self.spec.clustered_by
+        if column and (near := listed_keys(rows, column)) is not None:
+            return self.written_after(0).where(near)
+        return self._sharing_digests(rows, keys)
 
     def insert_if_absent(self, rows: DataFrame) -> dict[str, Any]:
         """Append those of `rows`, one per key, whose key is not stored; a retry adds nothing."""
@@ -180,6 +205,19 @@ class Table:
         column = self.spec.clustered_by
         return key_filter(wanted, column) if column else F.lit(True)
 
+    def _sharing_digests(self, rows: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
+        """`rivals` of a large batch. Only 64-bit digests of both sides' keys are shuffled."""
+        stored = self.written_after(0)
+        values = [F.col(key) if isinstance(key, str) else key for key in keys]
+        kinds = [field.dataType for field in stored.select(*values).schema]
+        digest = F.xxhash64(*(value.cast(kind) for value, kind in zip(values, kinds, strict=True)))
+        ours, theirs = (side.select(digest.alias("_digest")) for side in (stored, rows))
+        shared = materialize(ours.join(theirs.distinct(), "_digest", "left_semi"))
+        named = {*self.spec.key, self.spec.partition, "source_row"}
+        named.update(key for key in keys if isinstance(key, str))
+        found = stored.join(shared, digest == F.col("_digest"), "left_semi")
+        return materialize(found.select(*(name for name in stored.columns if name in named)))
+
     def _stage_exchange(self, old: DataFrame, new: DataFrame) -> Staged:
         self.merge_small_writes()
         if not (live := {write.name: write for write in self.version().writes}):

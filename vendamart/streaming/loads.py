@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vendamart.model.star import DIMENSIONS
 from vendamart.plans.promotion import promote_orders, untried_orders
 from vendamart.plans.reconciled_load import load_reconciled
-from vendamart.reconcile.orders import reconcile_orders
+from vendamart.reconcile.layer import reconcile_for_storage
 from vendamart.star.dimensions import dim_time
 from vendamart.storage.warehouse import Warehouse
 from vendamart.streaming.feeds import Feed, for_each_batch
@@ -39,7 +39,8 @@ def stream_sales(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
 
 def store_orders(warehouse: Warehouse, raw_orders: DataFrame) -> None:
     """The work of `stream_orders` on one batch."""
-    load_reconciled(warehouse, "orders", reconcile_orders(raw_orders))
+    orders = reconcile_for_storage({"orders": raw_orders})["orders"]
+    load_reconciled(warehouse, "orders", orders, raw_orders)
 
 
 def store_sales(warehouse: Warehouse, raw_orders: DataFrame) -> None:
