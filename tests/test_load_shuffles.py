@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, bytes_shuffled, one_shuffle_of, rows_of, source
+from vendamart.plans.backfill import _take_in
 from vendamart.plans.reconciled_load import load_delivery, replace_layer
 from vendamart.reconcile.layer import reconcile
 from vendamart.runtime import materialize, settings
@@ -54,3 +55,12 @@ def test_stored_payments_have_the_totals_of_derived_ones(spark, warehouse, odd_d
     replace_layer(warehouse, sources)
     derived, stored = reconcile(sources)["payments"], warehouse.reconciled()["payments"]
     assert_same_rows(rows_of(stored, *derived.columns), rows_of(derived))
+
+
+def test_late_rows_are_shuffled_only_to_reconcile_and_to_store_them(spark, warehouse):
+    replace_layer(warehouse, {"order_items": many(spark, "order_items", 0, 20_000)})
+    late = many(spark, "order_items", 19_990, 40_000)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        shuffled = bytes_shuffled(spark, lambda: _take_in(warehouse, {"order_items": late}))
+    assert shuffled < 2.8 * one_shuffle_of(late)
+    assert warehouse.reconciled()["order_items"].count() == 40_000

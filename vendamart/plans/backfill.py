@@ -21,7 +21,7 @@ from vendamart.plans.lookups import with_all_lookups
 from vendamart.plans.reconciled_load import refuse_reused_positions
 from vendamart.plans.star_refresh import STAR_REFRESH
 from vendamart.reconcile.keys import identity
-from vendamart.reconcile.layer import reconcile
+from vendamart.reconcile.layer import keyed_rows, reconcile_for_storage
 from vendamart.runtime import materialize, materialize_measured, run_together
 from vendamart.star.dimensions import KEYED_BY_POSITION
 from vendamart.star.fact import keyed_sales, of_orders
@@ -61,14 +61,15 @@ def backfill(warehouse: Warehouse, late_sources: Tables) -> DataFrame:
 
 def _take_in(warehouse: Warehouse, sources: Tables) -> None:
     """Merge rather than append: a late row that comes first in export order takes its key over."""
-    late = reconcile(with_all_lookups(warehouse, sources))
+    late = reconcile_for_storage(with_all_lookups(warehouse, sources))
 
     def merge(name: str) -> None:
-        table = warehouse.table(RECONCILED[name])
+        table, origin = warehouse.table(RECONCILED[name]), keyed_rows(name, sources[name])
         if name in KEYED_BY_POSITION:
-            unstored = table.unseen(late[name], [*identity(name), "source_row"])
+            unstored = table.unseen(late[name], [*identity(name), "source_row"], origin)
             refuse_reused_positions(table, unstored)
-        merge_rows(table, stamp_load_metadata(late[name], utc_now()), identity(name), operator.lt)
+        rows = stamp_load_metadata(late[name], utc_now())
+        merge_rows(table, rows, identity(name), operator.lt, origin)
 
     run_together(warehouse.spark, merge, late)
 

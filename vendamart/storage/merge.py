@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vendamart.model.spec import conform_to_schema
-from vendamart.operators.joins import not_matching, present_in
+from vendamart.operators.joins import not_matching
 from vendamart.runtime import materialize_measured
 from vendamart.storage.table import Table
 
@@ -26,11 +26,12 @@ def merge_rows(
     incoming: DataFrame,
     keys: Sequence[str | Column],
     wins: Callable[[Column, Column], Column],
+    origin: DataFrame | None = None,
 ) -> Merged:
     """Insert unknown keys, and replace a stored row where `wins(incoming, stored)` holds.
 
     `incoming` has one row per key; `wins` compares the two `source_row` values. The table changes
-    in one write, or not at all.
+    in one write, or not at all. `origin` is as for `Table.unseen`.
     """
     partition = table.spec.partition
     layout = [partition] if partition else []
@@ -38,13 +39,13 @@ def merge_rows(
         return Merged(table.append(incoming.hint("rebalance", *layout))["rows"], 0)
     part = F.col(partition) if partition else F.lit("whole table")
     offered = incoming.withColumn("merge_key", F.struct(*keys))
-    rivals = table.lookup(incoming).select(
+    rivals = table.rivals(incoming if origin is None else origin, keys).select(
         F.struct(*keys).alias("merge_key"),
         F.col("source_row").alias("stored_row"),
         part.alias("stored_in"),
     )
     changes, found = materialize_measured(
-        offered.join(present_in(rivals, offered, "merge_key"), "merge_key", "left")
+        offered.join(rivals, "merge_key", "left")
         .where(F.col("stored_row").isNull() | wins(F.col("source_row"), F.col("stored_row")))
         .drop("merge_key"),
         updated=F.count("stored_row"),
