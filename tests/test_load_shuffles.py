@@ -11,6 +11,7 @@ from vendamart.plans.reconciled_load import load_delivery, replace_layer
 from vendamart.reconcile.layer import reconcile
 from vendamart.runtime import materialize, settings
 from vendamart.sources.parquet_exports import read_exports
+from vendamart.storage.export import export_tables
 
 SMALL_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "20k"}
 
@@ -64,3 +65,15 @@ def test_late_rows_are_shuffled_only_to_reconcile_and_to_store_them(spark, wareh
         shuffled = bytes_shuffled(spark, lambda: _take_in(warehouse, {"order_items": late}))
     assert shuffled < 2.8 * one_shuffle_of(late)
     assert warehouse.reconciled()["order_items"].count() == 40_000
+
+
+def test_an_export_shuffles_only_the_rows_that_are_still_new(spark, warehouse, tmp_path):
+    raw, items = many(spark, "order_items", 0, 20_000), warehouse.reconciled_table("order_items")
+    replace_layer(warehouse, {"order_items": raw})
+    items.mark_where(F.col("source_row") >= 100)
+    target = str(tmp_path / "export")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffled = bytes_shuffled(spark, lambda: export_tables(warehouse, target, ["order_items"]))
+    assert shuffled < one_shuffle_of(raw) / 5
+    exported = spark.read.parquet(f"{target}/rdl/order_items")
+    assert sorted(rows_of(exported)) == sorted(rows_of(items.read()))

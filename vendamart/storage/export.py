@@ -14,7 +14,7 @@ from vendamart.functions.times import utc_now
 from vendamart.model.reconciled import PROCESSED, RECONCILED, STATUS
 from vendamart.model.star import STAR
 from vendamart.operators.joins import stacked
-from vendamart.runtime import run_together
+from vendamart.runtime import PARQUET_CODEC, run_together
 from vendamart.storage.files import create_file, find_files, rename
 from vendamart.storage.warehouse import Warehouse
 
@@ -40,7 +40,7 @@ def export_tables(warehouse: Warehouse, target: str, names: Iterable[str] = EXPO
 
     def write(place: str) -> None:
         spec, folder = specs[place], f"{target}/_incoming/{run}/{place}"
-        warehouse.table(spec).read().write.parquet(folder)
+        warehouse.table(spec).read_whole().write.parquet(folder, compression=PARQUET_CODEC)
         create_file(spark, f"{folder}/{_DECLARATION}", json.dumps(spec.declaration(), indent=1))
 
     run_together(spark, write, specs)
