@@ -20,7 +20,7 @@ from vendamart.model.spec import Field, TableSpec
 from vendamart.model.summaries import CATEGORY_PERFORMANCE
 from vendamart.operators.dedupe import dedupe_keep_first
 from vendamart.reconcile.keys import has_key
-from vendamart.reconcile.orders import reconcile_order_items
+from vendamart.reconcile.layer import reconcile_for_storage
 from vendamart.runtime import materialize
 from vendamart.star.fact import of_orders, sales_rows
 from vendamart.star.store import dimensions_for
@@ -130,7 +130,8 @@ def stream_category_totals(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
 def add_category_sales(warehouse: Warehouse, raw_items: DataFrame, label: str) -> None:
     """The work of `stream_category_totals` on one batch."""
     items = warehouse.table(RECONCILED["order_items"])
-    fresh = materialize(items.unseen(reconcile_order_items(raw_items)))
+    offered = reconcile_for_storage({"order_items": raw_items})["order_items"]
+    fresh = materialize(items.unseen(offered, origin=raw_items))
     tables = {name: warehouse.reconciled_table(name) for name in ("orders", "payments")}
     tables["reviews"] = _current_scores(warehouse)
     in_batch = key_filter(fresh, "order_id")
