@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from vendamart.model.spec import TableSpec
 from vendamart.model.star import CREATED, DIMENSIONS, FACT_SALES, FACT_SALES_ITEMS
 from vendamart.model.summaries import CATEGORY_PERFORMANCE, ETL_AUDIT, GEOGRAPHIC_SALES
-from vendamart.reconcile.layer import reconcile_folder
-from vendamart.sources.parquet_exports import read_extra
+from vendamart.reconcile.layer import reconcile_for_storage
+from vendamart.sources.parquet_exports import read_exports, read_extra
 from vendamart.star import summaries
 from vendamart.star.store import replace_dimensions, replace_fact
 from vendamart.star.views import DerivedStar, star_join
@@ -112,7 +112,7 @@ def _stored_dimension(star: DerivedStar, subject: str) -> DataFrame:
 
 def _stored_fact(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
-    layer = reconcile_folder(spark, data_dir)
+    layer = reconcile_for_storage(read_exports(spark, data_dir))
     replace_dimensions(warehouse, layer)
     replace_fact(warehouse, layer, spec)
     fact = warehouse.table(spec).read()
