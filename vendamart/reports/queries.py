@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vendamart.reconcile.layer import reconcile_folder
+from vendamart.reconcile.layer import reconcile_for_storage
 from vendamart.reports import by_place, by_product, over_time
 from vendamart.reports.suite import report_totals, run_reports
+from vendamart.sources.parquet_exports import read_exports
 from vendamart.star.store import rebuild_star
 from vendamart.star.views import DerivedStar
 from vendamart.storage.warehouse import Warehouse
@@ -80,7 +81,8 @@ def weekend_vs_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
 def olap_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a star, save all thirteen reports on it and give each one's rows and revenue."""
     warehouse = Warehouse.scratch(spark)
-    rebuild_star(warehouse, reconcile_folder(spark, data_dir, "category_translation"))
+    sources = read_exports(spark, data_dir, "category_translation")
+    rebuild_star(warehouse, reconcile_for_storage(sources))
     return report_totals(run_reports(warehouse))
 
 
