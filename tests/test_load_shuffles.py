@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, bytes_shuffled, one_shuffle_of, rows_of, source
 from vendamart.plans.backfill import _take_in
 from vendamart.plans.reconciled_load import load_delivery, replace_layer
+from vendamart.plans.strict_load import load_with_retry
 from vendamart.reconcile.layer import reconcile
 from vendamart.runtime import materialize, settings
 from vendamart.sources.parquet_exports import read_exports
@@ -77,3 +78,13 @@ def test_an_export_shuffles_only_the_rows_that_are_still_new(spark, warehouse, t
     assert shuffled < one_shuffle_of(raw) / 5
     exported = spark.read.parquet(f"{target}/rdl/order_items")
     assert sorted(rows_of(exported)) == sorted(rows_of(items.read()))
+
+
+def test_a_retried_load_shuffles_whole_rows_once(spark, warehouse):
+    raw = many(spark, "order_items", 0, 20_000)
+    raw = raw.union(raw.where("source_row = 0").withColumn("source_row", F.lit(20_000)))
+    sources = {"order_items": raw}
+    shuffled = bytes_shuffled(spark, lambda: load_with_retry(warehouse, sources, sources))
+    # Each of the two attempts also checks the keys.
+    assert shuffled < 1.3 * one_shuffle_of(raw) + 2 * one_shuffle_of(raw.select("order_id"))
+    assert warehouse.reconciled()["order_items"].count() == 20_000

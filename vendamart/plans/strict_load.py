@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections import ChainMap
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from vendamart.operators.dedupe import dedupe_keep_first
 from vendamart.plans.lookups import with_all_lookups
 from vendamart.plans.reconciled_load import load_step_name
 from vendamart.reconcile.keys import has_key
-from vendamart.reconcile.layer import reconcile
+from vendamart.reconcile.layer import reconcile_for_storage
 from vendamart.runtime import run_together
 from vendamart.storage.logs import ProcessLog, describe
 from vendamart.storage.status import stamp_load_metadata
@@ -44,17 +43,21 @@ def load_with_retry(
     def load(name: str) -> None:
         table, raw = warehouse.table(RECONCILED[name]), sources[name]
 
-        def attempt(number: int, offered: DataFrame) -> None:
+        def first_free(rows: DataFrame) -> DataFrame:
+            firsts = dedupe_keep_first(rows.where(has_key(name)), table.spec.key)
+            return table.unseen(firsts, origin=raw)
+
+        def attempt(number: int, offered: Callable[[DataFrame], DataFrame]) -> None:
             with log.step(load_step_name(name), attempt=number) as step:
-                enforce_key(table, offered)
-                rows = reconcile(ChainMap({name: offered}, sources))[name]
+                enforce_key(table, offered(raw))
+                rows = reconcile_for_storage(sources, offered)[name]
                 step.records_processed = table.append(stamp_load_metadata(rows, utc_now()))["rows"]
                 step.records_rejected = raw.count() - step.records_processed
 
         try:
-            attempt(1, raw)
+            attempt(1, lambda rows: rows)
         except KeyViolation:
-            attempt(2, table.unseen(dedupe_keep_first(raw.where(has_key(name)), table.spec.key)))
+            attempt(2, first_free)
 
     def loaded(name: str) -> bool:
         try:
@@ -72,10 +75,11 @@ def enforce_key(table: Table, offered: DataFrame) -> None:
     """Raise `KeyViolation` unless the table's key stays complete and unique with these rows."""
     key = table.spec.key
     complete = has_key(table.spec.name)
+    keys = offered.select(*key)
+    if table.version().writes:
+        keys = keys.unionByName(table.lookup(offered).select(*key).where(complete))
     incomplete, repeated = (
-        offered.select(*key)
-        .unionByName(table.lookup(offered).select(*key).where(complete))
-        .groupBy(*key)
+        keys.groupBy(*key)
         .count()
         .agg(F.sum(F.when(~complete, F.col("count"))), F.sum(F.when(complete, F.col("count") - 1)))
         .first()
