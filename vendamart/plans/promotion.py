@@ -12,7 +12,7 @@ import logging
 from collections import ChainMap
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vendamart.model.raw import ORDER_CHILDREN
@@ -97,15 +97,8 @@ def promote_orders(warehouse: Warehouse) -> Promoted:
     # Trying every order shows all that is missing, so the wait list can shed its settled entries.
     note = warehouse.table(WAIT_LIST).append if seen else warehouse.table(WAIT_LIST).replace
     note(of_due(missing))
-
-    def mark(name: str) -> dict[str, int]:
-        """Mark the sold orders, or the items, payments or reviews that are not needed again."""
-        done, undone = (sold(), unsold) if name == "orders" else (sold().union(never_sold), hopeful)
-        # Rows that another load has stored meanwhile were not counted among the unsold.
-        undone = undone if tables[name].last_write() == opened[name] else None
-        return tables[name].mark_keys(done, "order_id", is_due, undone, seen=versions)
-
-    return Promoted(**run_together(warehouse.spark, mark, tables)["orders"], rows_added=added)
+    marked = _mark_orders(warehouse, sold(), never_sold, unsold, opened, is_due, versions)
+    return Promoted(**marked, rows_added=added)
 
 
 def untried_orders(warehouse: Warehouse) -> DataFrame:
@@ -138,6 +131,28 @@ def _unsold_orders(layer: Tables, sold: DataFrame, never_sold: DataFrame) -> Dat
     return stacked(mentions).groupBy("order_id").agg(*verdicts).where("NOT sold").drop("sold")
 
 
+def _mark_orders(
+    warehouse: Warehouse,
+    sold: DataFrame,
+    never_sold: DataFrame,
+    unsold: DataFrame,
+    opened: dict[str, int],
+    is_due: Column | None,
+    seen: dict[str, int],
+) -> dict[str, int]:
+    """Mark the sold orders, and the items, payments and reviews that no promotion needs again."""
+
+    def mark(name: str) -> dict[str, int]:
+        table, done, undone = warehouse.reconciled_table(name), sold, unsold
+        if name != "orders":
+            done, undone = sold.union(never_sold), unsold.where("NOT never_sold")
+        # Rows that were stored after the table was `opened` are not counted among the unsold.
+        undone = undone if table.last_write() == opened[name] else None
+        return table.mark_keys(done, "order_id", is_due, undone, seen=seen)
+
+    return run_together(warehouse.spark, mark, opened)["orders"]
+
+
 def settle_stragglers(warehouse: Warehouse) -> dict[str, int]:
     """Mark the items, payments and reviews that came after their order was settled; count them.
 
