@@ -60,5 +60,6 @@ def merge_rows(
     elif found["updated"]:
         table.exchange_rows(old, new)
     elif found["rows"]:
-        table.append(new.hint("rebalance", *layout))
+        is_sorted_anyway = table.spec.clustered_by and not partition
+        table.append(new if is_sorted_anyway else new.hint("rebalance", *layout))
     return Merged(found["rows"] - found["updated"], found["updated"])
