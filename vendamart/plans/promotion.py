@@ -72,21 +72,19 @@ def promote_orders(warehouse: Warehouse) -> Promoted:
     versions = {spec.name: warehouse.table(spec).last_write() for spec in watched}
     tables = {name: warehouse.reconciled_table(name) for name in ("orders", *ORDER_CHILDREN)}
     opened = {name: table.last_write() for name, table in tables.items()}
-    due = materialize(_due_orders(warehouse, seen)) if seen else None
+    due = _due_orders(warehouse, seen) if seen else None
+    # With too many to list, all waiting orders are tried. That costs less than picking them out.
     is_due = key_filter(due, "order_id") if seen else None
     layer = {name: table.waiting_rows(is_due) for name, table in tables.items()}
     dims = dimensions_for(warehouse, layer) if seen else warehouse.star()
 
-    def of_due(rows: DataFrame) -> DataFrame:
-        return present_in(rows, due, "order_id") if seen else rows
-
     def sold() -> DataFrame:
         # Only a write that no marking has seen can hold sales of an order that is still new.
         return fact.written_after(seen.get(FACT_SALES.name, 0)).select("order_id")
 
     orders = layer["orders"].where(is_sale())
     tried = {name: sifted(layer[name], orders, "order_id") for name in ORDER_CHILDREN}
-    tried["orders"] = orphans(of_due(orders), sold().distinct(), "order_id")
+    tried["orders"] = orphans(orders, sold().distinct(), "order_id")
     added = store_sales(fact, keyed_sales(tried, dims))
     versions[FACT_SALES.name] = fact.last_write()
 
@@ -94,9 +92,12 @@ def promote_orders(warehouse: Warehouse) -> Promoted:
     unsold = materialize(_unsold_orders(layer, sold(), never_sold))
     hopeful = unsold.where("NOT never_sold").select("order_id")
     missing = missing_rows({name: sifted(layer[name], hopeful, "order_id") for name in layer}, dims)
-    # Trying every order shows all that is missing, so the wait list can shed its settled entries.
-    note = warehouse.table(WAIT_LIST).append if seen else warehouse.table(WAIT_LIST).replace
-    note(of_due(missing))
+    if seen:
+        retried = sifted(due, hopeful, "order_id").distinct()
+        warehouse.table(WAIT_LIST).append(present_in(missing, retried, "order_id"))
+    else:
+        # Trying every order shows all that is missing, so the list can shed its settled entries.
+        warehouse.table(WAIT_LIST).replace(missing)
     marked = _mark_orders(warehouse, sold(), never_sold, unsold, opened, is_due, versions)
     return Promoted(**marked, rows_added=added)
 
@@ -113,11 +114,14 @@ def _last_seen(warehouse: Warehouse) -> dict[str, int]:
 
 
 def _due_orders(warehouse: Warehouse, seen: dict[str, int]) -> DataFrame:
-    """The orders with a row written since, and the waiting ones with a new dimension row."""
+    """The orders with a row written since, and the waiting ones with a new dimension row.
+
+    An order is named once for each such row, which spares a large batch the shuffle of its ids.
+    """
     own = (FACT_SALES, *(RECONCILED[name] for name in _COMPLETING))
     touched = [warehouse.table(spec).written_after(seen[spec.name]) for spec in own]
-    touched.append(woken_orders(warehouse, seen))
-    return stacked(rows.select("order_id") for rows in touched).dropna().distinct()
+    touched.append(materialize(woken_orders(warehouse, seen).distinct()))
+    return stacked(rows.select("order_id") for rows in touched).dropna()
 
 
 def _unsold_orders(layer: Tables, sold: DataFrame, never_sold: DataFrame) -> DataFrame:
