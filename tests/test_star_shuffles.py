@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import bytes_shuffled, one_shuffle_of, rows_of, shop
+from tests.support import assert_same_rows, bytes_shuffled, one_shuffle_of, rows_of, shop
 from tests.test_load_shuffles import SMALL_BROADCASTS, many
+from vendamart.model.raw import ORDER_CHILDREN
 from vendamart.plans import promotion
 from vendamart.plans.reconciled_load import load_delivery
 from vendamart.plans.validated_load import run_validated_load
 from vendamart.runtime import materialize, settings
+from vendamart.star.fact import keyed_sales
 from vendamart.storage.clustering import key_filter
+from vendamart.storage.warehouse import Warehouse
 
 ORDERS = 10_000
 
@@ -30,6 +34,13 @@ def sources(spark) -> dict:
     return sold(spark, 100, 100 + ORDERS)
 
 
+@pytest.fixture(scope="module")
+def stored(spark, sources) -> Warehouse:
+    warehouse = Warehouse.scratch(spark)
+    run_validated_load(warehouse, sources).raise_on_failure()
+    return warehouse
+
+
 @pytest.fixture(scope="module")
 def ids_shuffled(spark, sources):
     """What a job shuffles, as a multiple of one shuffle of the order ids."""
@@ -52,3 +63,23 @@ def test_a_large_batch_is_found_due_without_shuffling_its_ids(
     assert listing < 0.1
     assert promotion.promote_new_rows(warehouse)["orders"] == (ORDERS, 0, ORDERS)
     assert len(set(rows_of(warehouse.star()["fact_sales"], "order_id"))) == ORDERS + 1
+
+
+def test_orders_of_usual_size_meet_their_rows_in_one_shuffle(stored, ids_shuffled):
+    layer, dims, results = stored.reconciled(), stored.star(), []
+
+    def shuffled(**origin) -> float:
+        return ids_shuffled(lambda: results.append(materialize(keyed_sales(layer, dims, **origin))))
+
+    assert shuffled(origin=layer) < 0.7 * shuffled()
+    assert_same_rows(*(rows_of(result, *results[0].columns) for result in results))
+
+
+@pytest.mark.parametrize("name", ORDER_CHILDREN)
+def test_a_crowded_order_keeps_the_joins_that_can_be_split(spark, stored, name):
+    layer = dict(stored.reconciled())
+    layer[name] = materialize(layer[name].withColumn("order_id", F.lit("o1")))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        sales = keyed_sales(layer, stored.star(), origin=layer)
+        plan = sales._jdf.queryExecution().executedPlan().toString()
+    assert "Join [_route" in plan and "Join [order_id" not in plan

@@ -85,7 +85,7 @@ def promote_orders(warehouse: Warehouse) -> Promoted:
     orders = layer["orders"].where(is_sale())
     tried = {name: sifted(layer[name], orders, "order_id") for name in ORDER_CHILDREN}
     tried["orders"] = orphans(orders, sold().distinct(), "order_id")
-    added = store_sales(fact, keyed_sales(tried, dims))
+    added = store_sales(fact, keyed_sales(tried, dims, origin=layer))
     versions[FACT_SALES.name] = fact.last_write()
 
     never_sold = untried_orders(warehouse).where(~is_sale()).select("order_id")

@@ -5,7 +5,8 @@ table, then meet the order id in a single join, which also drops those of orders
 or that a report filters out. Only the rest go on to the product and seller joins.
 
 A stored fact takes nearly all items, so there they trade their product and seller ids for keys
-first, and the columns of their orders pass through neither join.
+first, and the columns of their orders pass through neither join. Where no order is crowded, the
+joins on the order id need no splitting, and so share one shuffle of each table.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from vendamart.model.raw import ORDER_CHILDREN, business_columns
 from vendamart.model.spec import TableSpec
 from vendamart.model.star import DIMENSIONS, FACT_SALES, FACT_SALES_ITEMS
 from vendamart.operators.dedupe import dedupe_keep_first, dedupe_keep_last
-from vendamart.operators.joins import present_in, skew_join, skew_left_join
+from vendamart.operators.joins import present_in, skew_join, skew_left_join, stacked
 from vendamart.operators.sieve import sifted
 from vendamart.reconcile.orders import delivered_orders
 from vendamart.tables import LazyTables, Tables
@@ -30,6 +31,9 @@ FREIGHT_PERCENTAGE_CAP = 999.99
 _PAYMENT = business_columns("payments")
 _REVIEW = ("order_id", "review_id", "review_score")
 _COORDINATES = ("customer_lat", "customer_lng", "seller_lat", "seller_lng")
+# An order with about this many items, payments and reviews together is crowded.
+_MOST_ROWS_OF_AN_ORDER = 1000
+_SAMPLED_SHARE = 0.02
 
 
 def attributes(dimension: DataFrame) -> DataFrame:
@@ -51,11 +55,21 @@ def item_grain_rows(layer: Tables, dims: Tables) -> DataFrame:
     return order_lines(_item_grain_heads(layer, dims), layer, dims)
 
 
-def keyed_sales(layer: Tables, dims: Tables, fact: TableSpec = FACT_SALES) -> DataFrame:
-    """The rows of one of the two facts with all five dimension keys, as they are stored."""
-    heads = _item_grain_heads if fact is FACT_SALES_ITEMS else _sales_heads
-    keyed = resolve_surrogate_keys(heads(layer, dims), dims)
-    return sale_measures(skew_join(_with_goods(_items(layer), dims), keyed, "order_id"))
+def keyed_sales(
+    layer: Tables, dims: Tables, fact: TableSpec = FACT_SALES, origin: Tables | None = None
+) -> DataFrame:
+    """The rows of one of the two facts with all five dimension keys, as they are stored.
+
+    `origin` has at least the layer's rows, raw or stored, and is sampled for crowded orders. That
+    decides how the rows travel, never which there are. Without it, any order may be crowded.
+    """
+    is_crowded = origin is None or _has_crowded_order(origin)
+    if fact is FACT_SALES_ITEMS:
+        heads = _item_grain_heads(layer, dims)
+    else:
+        heads = _sales_heads(layer, dims, is_crowded)
+    keyed = resolve_surrogate_keys(heads, dims)
+    return sale_measures(_by_order(_with_goods(_items(layer), dims), keyed, is_crowded))
 
 
 def sold_items(layer: Tables, dims: Tables) -> DataFrame:
@@ -121,10 +135,23 @@ def _with_goods(items: DataFrame, dims: Tables) -> DataFrame:
     return skew_join(lines, _party(dims, "seller"), "seller_id")
 
 
-def _sales_heads(layer: Tables, dims: Tables) -> DataFrame:
-    orders = _with_customer(_orders(layer), dims)
-    reviewed = skew_left_join(orders, layer["reviews"].selectExpr(*_REVIEW), "order_id")
-    return skew_join(reviewed, _typed_payments(layer).selectExpr(*_PAYMENT), "order_id")
+def _has_crowded_order(tables: Tables) -> bool:
+    named = stacked(tables[name].select("order_id") for name in ORDER_CHILDREN).dropna()
+    counts = named.sample(_SAMPLED_SHARE, seed=0).groupBy("order_id").count()
+    return not counts.where(F.col("count") > _MOST_ROWS_OF_AN_ORDER * _SAMPLED_SHARE).isEmpty()
+
+
+def _by_order(left: DataFrame, right: DataFrame, is_crowded: bool) -> DataFrame:
+    return skew_join(left, right, "order_id") if is_crowded else left.join(right, "order_id")
+
+
+def _sales_heads(layer: Tables, dims: Tables, is_crowded: bool = True) -> DataFrame:
+    orders, reviews = _with_customer(_orders(layer), dims), layer["reviews"].selectExpr(*_REVIEW)
+    if is_crowded:
+        reviewed = skew_left_join(orders, reviews, "order_id")
+    else:
+        reviewed = orders.join(reviews, "order_id", "left")
+    return _by_order(reviewed, _typed_payments(layer).selectExpr(*_PAYMENT), is_crowded)
 
 
 def _item_grain_heads(layer: Tables, dims: Tables) -> DataFrame:
