@@ -10,6 +10,7 @@ from tests.test_load_shuffles import SMALL_BROADCASTS, many
 from vendamart.model.raw import ORDER_CHILDREN
 from vendamart.plans import promotion
 from vendamart.plans.reconciled_load import load_delivery
+from vendamart.plans.star_refresh import refresh_star
 from vendamart.plans.validated_load import run_validated_load
 from vendamart.runtime import materialize, settings
 from vendamart.star.fact import keyed_sales
@@ -83,3 +84,11 @@ def test_a_crowded_order_keeps_the_joins_that_can_be_split(spark, stored, name):
         sales = keyed_sales(layer, stored.star(), origin=layer)
         plan = sales._jdf.queryExecution().executedPlan().toString()
     assert "Join [_route" in plan and "Join [order_id" not in plan
+
+
+def test_a_restart_does_not_join_the_rows_of_sold_orders_again(warehouse, sources, ids_shuffled):
+    load_delivery(warehouse, sources)
+    refresh_star(warehouse)
+    promoted = []
+    assert ids_shuffled(lambda: promoted.append(promotion.promote_orders(warehouse))) < 10
+    assert promoted == [(ORDERS, 0, 0)]

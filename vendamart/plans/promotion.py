@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 from vendamart.model.raw import ORDER_CHILDREN
 from vendamart.model.reconciled import PROCESSED, RECONCILED, STATUS
 from vendamart.model.star import DIMENSIONS, FACT_SALES
-from vendamart.operators.joins import orphans, present_in, stacked
+from vendamart.operators.joins import present_in, stacked
 from vendamart.operators.sieve import sifted
 from vendamart.plans.wait_list import WAIT_LIST, missing_rows, woken_orders
 from vendamart.reconcile.layer import lookup_rows
 from vendamart.reconcile.orders import is_sale
 from vendamart.runtime import materialize, run_together
 from vendamart.star.dimensions import USED_BY, dim_geography
-from vendamart.star.fact import keyed_sales
+from vendamart.star.fact import keyed_sales, of_orders
 from vendamart.star.store import dimensions_for, extend_dimensions, store_sales
 from vendamart.storage.clustering import key_filter
 from vendamart.storage.warehouse import Warehouse
@@ -83,8 +83,13 @@ def promote_orders(warehouse: Warehouse) -> Promoted:
         return fact.written_after(seen.get(FACT_SALES.name, 0)).select("order_id")
 
     orders = layer["orders"].where(is_sale())
-    tried = {name: sifted(layer[name], orders, "order_id") for name in ORDER_CHILDREN}
-    tried["orders"] = orphans(orders, sold().distinct(), "order_id")
+    if any(write.last > seen.get(FACT_SALES.name, 0) for write in fact.version().writes):
+        # After a stop most orders are sold already, and their rows stay out of the joins.
+        left_over = orders.select("order_id").join(sold().distinct(), "order_id", "left_anti")
+        tried = of_orders(layer, materialize(left_over))
+    else:
+        tried = {name: sifted(layer[name], orders, "order_id") for name in ORDER_CHILDREN}
+        tried["orders"] = orders
     added = store_sales(fact, keyed_sales(tried, dims, origin=layer))
     versions[FACT_SALES.name] = fact.last_write()
 
