@@ -5,13 +5,21 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, bytes_shuffled, one_shuffle_of, rows_of, shop
+from tests.support import (
+    assert_same_rows,
+    bytes_shuffled,
+    executed_plan,
+    one_shuffle_of,
+    rows_of,
+    shop,
+)
 from tests.test_load_shuffles import SMALL_BROADCASTS, many
 from vendamart.model.raw import ORDER_CHILDREN
 from vendamart.plans import promotion
 from vendamart.plans.reconciled_load import load_delivery
 from vendamart.plans.star_refresh import refresh_star
 from vendamart.plans.validated_load import run_validated_load
+from vendamart.quality.constraints import verify_star
 from vendamart.runtime import materialize, settings
 from vendamart.star.fact import keyed_sales
 from vendamart.storage.clustering import key_filter
@@ -92,3 +100,22 @@ def test_a_restart_does_not_join_the_rows_of_sold_orders_again(warehouse, source
     promoted = []
     assert ids_shuffled(lambda: promoted.append(promotion.promote_orders(warehouse))) < 10
     assert promoted == [(ORDERS, 0, 0)]
+
+
+def test_a_refresh_shuffles_the_rows_of_an_order_once(stored, ids_shuffled):
+    assert ids_shuffled(lambda: refresh_star(stored)) < 14
+    assert stored.star()["fact_sales"].count() == ORDERS
+
+
+def test_a_sound_star_is_verified_without_joining_its_rows(stored):
+    verified = verify_star(stored.star())
+    assert "Join" not in executed_plan(verified)
+    assert ("fact_sales", ORDERS, ORDERS, 0) in rows_of(verified)
+
+
+def test_a_row_with_two_dangling_keys_counts_once(stored):
+    star = dict(stored.star())
+    star["dim_customer"] = star["dim_customer"].where("customer_key >= 110")
+    lost = F.expr("if(customer_key BETWEEN 105 AND 114, -1, seller_key)")
+    star["fact_sales"] = star["fact_sales"].withColumn("seller_key", lost)
+    assert ("fact_sales", ORDERS, ORDERS, 15) in rows_of(verify_star(star))

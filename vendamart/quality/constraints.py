@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vendamart.model.raw import BUSINESS_TABLES, SOURCES
-from vendamart.model.star import DIMENSIONS, STAR, surrogate_key
+from vendamart.model.star import DIMENSIONS, FACT_SALES, STAR, surrogate_key
 from vendamart.operators.joins import flag_present, stacked
 from vendamart.reconcile.keys import has_key
+from vendamart.runtime import run_together
 from vendamart.tables import Tables
 
 # The most code points that each text column may hold; other text is unlimited.
@@ -76,14 +77,30 @@ def _violations(sources: Tables, table: str) -> DataFrame:
 def verify_star(star: Tables) -> DataFrame:
     """Per star table: its rows, its distinct surrogate keys and its rows with a dangling key.
 
-    In a sound star the first two are equal and the last is 0.
+    In a sound star the first two are equal and the last is 0. Each reference is checked on its
+    distinct keys first, and whole rows are joined only to a dimension that lacks one of them.
     """
+    star = {table: star[table] for table in STAR}
+
+    def dangles(reference: tuple[str, str]) -> bool:
+        table, dimension = reference
+        key = surrogate_key(dimension)
+        used = star[table].select(key).dropna().distinct()
+        return not used.join(star[dimension].select(key).distinct(), key, "left_anti").isEmpty()
+
+    references = [
+        (table, dimension)
+        for table in STAR
+        for dimension in DIMENSIONS
+        if dimension != table and surrogate_key(dimension) in STAR[table].columns
+    ]
+    is_broken = run_together(star[FACT_SALES.name].sparkSession, dangles, references)
 
     def verified(table: str) -> DataFrame:
         parents = {
             surrogate_key(dimension): star[dimension]
             for dimension in DIMENSIONS
-            if dimension != table and surrogate_key(dimension) in STAR[table].columns
+            if is_broken.get((table, dimension))
         }
         return _flag_dangling(star[table], parents).agg(
             F.lit(table).alias("table_name"),

@@ -82,7 +82,7 @@ def olap_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a star, save all thirteen reports on it and give each one's rows and revenue."""
     warehouse = Warehouse.scratch(spark)
     sources = read_exports(spark, data_dir, "category_translation")
-    rebuild_star(warehouse, reconcile_for_storage(sources))
+    rebuild_star(warehouse, reconcile_for_storage(sources), origin=sources)
     return report_totals(run_reports(warehouse))
 
 
