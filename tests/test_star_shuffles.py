@@ -19,6 +19,7 @@ from vendamart.plans import promotion
 from vendamart.plans.reconciled_load import load_delivery
 from vendamart.plans.star_refresh import refresh_star
 from vendamart.plans.validated_load import run_validated_load
+from vendamart.plans.wait_list import missing_rows
 from vendamart.quality.constraints import verify_star
 from vendamart.runtime import materialize, settings
 from vendamart.star.fact import keyed_sales
@@ -119,3 +120,11 @@ def test_a_row_with_two_dangling_keys_counts_once(stored):
     lost = F.expr("if(customer_key BETWEEN 105 AND 114, -1, seller_key)")
     star["fact_sales"] = star["fact_sales"].withColumn("seller_key", lost)
     assert ("fact_sales", ORDERS, ORDERS, 15) in rows_of(verify_star(star))
+
+
+def test_waiting_orders_are_checked_without_shuffling_all_customers(spark, stored, ids_shuffled):
+    (known,) = stored.star()["dim_customer"].select("customer_id").first()
+    orders = [{"order_id": "o1", "customer_id": known}, {"order_id": "o2", "customer_id": "late"}]
+    waiting, found = shop(spark, orders=orders), []
+    assert ids_shuffled(lambda: found.extend(missing_rows(waiting, stored.star()).collect())) < 0.2
+    assert [entry.order_id for entry in found] == ["o2"]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from vendamart.model.spec import Field, TableSpec
 from vendamart.model.star import DIMENSIONS
 from vendamart.operators.joins import not_matching, present_in, stacked
+from vendamart.operators.sieve import sifted
 from vendamart.star.dimensions import USED_BY
 from vendamart.storage.warehouse import Warehouse
 from vendamart.tables import Tables
@@ -37,7 +38,11 @@ def missing_rows(layer: Tables, dims: Tables) -> DataFrame:
     def missing_from(name: str) -> DataFrame:
         key = DIMENSIONS[name].key
         named = layer[USED_BY[name]].select("order_id", *key).where("order_id IS NOT NULL")
-        return not_matching(named, dims[name].select(*key)).select("order_id", _awaited(name))
+        known = dims[name].select(*key)
+        if column := DIMENSIONS[name].clustered_by:
+            # Few orders wait, so most of a large dimension need not be shuffled to meet them.
+            known = sifted(known, named, column)
+        return not_matching(named, known).select("order_id", _awaited(name))
 
     return stacked(map(missing_from, USED_BY)).distinct()
 
