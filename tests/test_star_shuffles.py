@@ -128,3 +128,10 @@ def test_waiting_orders_are_checked_without_shuffling_all_customers(spark, store
     waiting, found = shop(spark, orders=orders), []
     assert ids_shuffled(lambda: found.extend(missing_rows(waiting, stored.star()).collect())) < 0.2
     assert [entry.order_id for entry in found] == ["o2"]
+
+
+def test_a_load_into_declared_layers_shuffles_few_copies_of_an_id(warehouse, sources, ids_shuffled):
+    warehouse.create_layers()
+    shuffled = ids_shuffled(lambda: run_validated_load(warehouse, sources).raise_on_failure())
+    assert shuffled < 27
+    assert warehouse.star()["fact_sales"].count() == ORDERS
