@@ -16,6 +16,7 @@ from tests.support import (
 from tests.test_load_shuffles import SMALL_BROADCASTS, many
 from vendamart.model.raw import ORDER_CHILDREN
 from vendamart.plans import promotion
+from vendamart.plans.enrichment import enrich_layer
 from vendamart.plans.reconciled_load import load_delivery
 from vendamart.plans.star_refresh import refresh_star
 from vendamart.plans.validated_load import run_validated_load
@@ -135,3 +136,19 @@ def test_a_load_into_declared_layers_shuffles_few_copies_of_an_id(warehouse, sou
     shuffled = ids_shuffled(lambda: run_validated_load(warehouse, sources).raise_on_failure())
     assert shuffled < 27
     assert warehouse.star()["fact_sales"].count() == ORDERS
+
+
+def test_enrichment_shuffles_the_texts_of_reviews_once(spark, warehouse):
+    # Made-up titles of 640 hexadecimal digits each, and a comment on every second review.
+    title = F.expr("array_join(transform(sequence(1, 20), n -> md5(review_id || n)), '')")
+    message = F.expr("if(source_row % 2 = 0, 'chegou no prazo', NULL)")
+    texts = {"review_comment_title": title, "review_comment_message": message}
+    load_delivery(warehouse, {"reviews": many(spark, "reviews", 0, 4000).withColumns(texts)})
+    before = warehouse.reconciled()["reviews"].drop("rdl_sentiment_score", "rdl_review_category")
+    with settings(spark, SMALL_BROADCASTS):
+        shuffled = bytes_shuffled(spark, lambda: enrich_layer(warehouse, ["reviews"]))
+    assert shuffled < 1.5 * one_shuffle_of(before)
+    after = warehouse.reconciled()["reviews"]
+    assert sorted(rows_of(after, *before.columns)) == sorted(rows_of(before))
+    topics = set(rows_of(after, F.expr("source_row % 2"), "rdl_review_category"))
+    assert topics == {(0, "delivery"), (1, None)}

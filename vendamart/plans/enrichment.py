@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from vendamart.analytics.catalogue import category_hierarchy, item_profit_estimate
 from vendamart.analytics.sellers import seller_activity, seller_metrics
@@ -42,17 +43,39 @@ def enrich_layer(
     layer = dict(warehouse.reconciled(), **extras)
 
     def enrich(name: str) -> list[str]:
-        rows, filled = layer[name], []
+        rows, whole_key, filled, per_row = layer[name], RECONCILED[name].key, [], []
         with log.step(f"Enrich rdl.{name}", "transform") as step:
             for analysis in ENRICHMENTS[name]:
                 result = analysis(layer)
-                key = [column for column in RECONCILED[name].key if column in result.columns]
+                key = [column for column in whole_key if column in result.columns]
                 values = [column for column in result.columns if column.startswith("rdl_")]
-                rows = skew_join(rows.drop(*values), result.select(*key, *values), key, "left")
+                rows, result = rows.drop(*values), result.select(*key, *values)
+                if len(key) == len(whole_key):
+                    per_row.append(result)
+                else:
+                    rows = skew_join(rows, result, key, "left")
                 filled += values
+            rows = _joined_in_key_ranges(rows, per_row, whole_key)
             step.records_processed = warehouse.table(RECONCILED[name]).replace(rows)["rows"]
         return filled
 
     with ProcessLog(warehouse) as log:
         columns = run_together(warehouse.spark, enrich, tables)
     return column_completeness(warehouse.reconciled(), columns)
+
+
+def _joined_in_key_ranges(
+    rows: DataFrame, results: Sequence[DataFrame], key: Sequence[str]
+) -> DataFrame:
+    """Left joins to `results` that hold each key once, in the one shuffle that storing takes.
+
+    A join would deal the whole rows by hash for each result, and then again by range.
+    """
+    if not results:
+        return rows
+    together = rows.withColumn("_is_row", F.lit(True))
+    for result in results:
+        together = together.unionByName(result.dropna(subset=list(key)), allowMissingColumns=True)
+    values = [column for result in results for column in result.columns if column not in key]
+    shared = {column: F.max(column).over(Window.partitionBy(*key)) for column in values}
+    return together.repartitionByRange(*key).withColumns(shared).where("_is_row").drop("_is_row")
