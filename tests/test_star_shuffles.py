@@ -22,6 +22,7 @@ from vendamart.plans.star_refresh import refresh_star
 from vendamart.plans.validated_load import run_validated_load
 from vendamart.plans.wait_list import missing_rows
 from vendamart.quality.constraints import verify_star
+from vendamart.quality.key_audit import audit_natural_keys
 from vendamart.runtime import materialize, settings
 from vendamart.star.fact import keyed_sales
 from vendamart.storage.clustering import key_filter
@@ -152,3 +153,9 @@ def test_enrichment_shuffles_the_texts_of_reviews_once(spark, warehouse):
     assert sorted(rows_of(after, *before.columns)) == sorted(rows_of(before))
     topics = set(rows_of(after, F.expr("source_row % 2"), "rdl_review_category"))
     assert topics == {(0, "delivery"), (1, None)}
+
+
+def test_an_audit_shuffles_no_whole_key_of_a_sound_star(stored, ids_shuffled):
+    verdicts = []
+    assert ids_shuffled(lambda: verdicts.extend(audit_natural_keys(stored).collect())) < 1.5
+    assert [verdict.passed for verdict in verdicts] == [True] * 7
