@@ -25,6 +25,7 @@ from vendamart.quality.constraints import verify_star
 from vendamart.quality.key_audit import audit_natural_keys
 from vendamart.runtime import materialize, settings
 from vendamart.star.fact import keyed_sales
+from vendamart.star.queries import fact_sales_item_grain
 from vendamart.storage.clustering import key_filter
 from vendamart.storage.warehouse import Warehouse
 
@@ -159,3 +160,14 @@ def test_an_audit_shuffles_no_whole_key_of_a_sound_star(stored, ids_shuffled):
     verdicts = []
     assert ids_shuffled(lambda: verdicts.extend(audit_natural_keys(stored).collect())) < 1.5
     assert [verdict.passed for verdict in verdicts] == [True] * 7
+
+
+def test_the_item_fact_shuffles_an_order_once_for_all_its_rows(
+    spark, sources, ids_shuffled, tmp_path
+):
+    for name, rows in sources.items():
+        rows.write.parquet(str(tmp_path / f"raw_{name}.parquet"))
+    facts = []
+    shuffled = ids_shuffled(lambda: facts.append(fact_sales_item_grain(spark, str(tmp_path))))
+    assert shuffled < 21.2
+    assert facts[0].count() == ORDERS

@@ -112,8 +112,9 @@ def _stored_dimension(star: DerivedStar, subject: str) -> DataFrame:
 
 def _stored_fact(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
-    layer = reconcile_for_storage(read_exports(spark, data_dir))
+    sources = read_exports(spark, data_dir)
+    layer = reconcile_for_storage(sources)
     replace_dimensions(warehouse, layer)
-    replace_fact(warehouse, layer, spec)
+    replace_fact(warehouse, layer, spec, origin=sources)
     fact = warehouse.table(spec).read()
     return star_join(fact, warehouse.star(), "customer", "product", "seller", "time", "payment")
