@@ -49,7 +49,8 @@ class Promoted(NamedTuple):
 
 def promote_new_rows(warehouse: Warehouse) -> dict[str, Promoted]:
     """Add the missing dimension rows, then the sales of new orders, and mark what was loaded."""
-    added = extend_dimensions(warehouse, ChainMap(dict(warehouse.lookups()), warehouse.pending()))
+    layer = ChainMap(dict(warehouse.lookups()), warehouse.pending())
+    added = extend_dimensions(warehouse, layer, is_stored=True)
 
     def finish(name: str) -> Promoted | None:
         table = warehouse.reconciled_table(name)

@@ -27,6 +27,9 @@ from vendamart.storage.table import Table
 from vendamart.storage.warehouse import Warehouse
 from vendamart.tables import Tables
 
+# Room for every five-digit prefix. What a party takes from each has a fixed, small width.
+MOST_BROADCAST_ZIPS = 100_000
+
 
 def rebuild_star(
     warehouse: Warehouse, layer: Tables, origin: Tables | None = None
@@ -80,9 +83,19 @@ def replace_dimensions(warehouse: Warehouse, layer: Tables) -> dict[str, int]:
     return _write_dimensions(warehouse, layer, Table.replace)
 
 
-def extend_dimensions(warehouse: Warehouse, layer: Tables) -> dict[str, int]:
-    """Add the rows that the dimensions lack, keeping stored rows and keys; return how many."""
-    return _write_dimensions(warehouse, layer, Table.insert_if_absent)
+def extend_dimensions(
+    warehouse: Warehouse, layer: Tables, is_stored: bool = False
+) -> dict[str, int]:
+    """Add the rows that the dimensions lack, keeping stored rows and keys; return how many.
+
+    A layer that `is_stored` is read in ranges of its ids, which its dimensions can take over.
+    """
+
+    def extend(table: Table, rows: DataFrame) -> dict:
+        is_dealt_by_zip = "geography_key" in table.spec.columns and not _has_few_zips(warehouse)
+        return table.insert_if_absent(rows, in_ranges=is_stored and not is_dealt_by_zip)
+
+    return _write_dimensions(warehouse, layer, extend)
 
 
 def merge_dimensions(warehouse: Warehouse, changed: Tables) -> None:
@@ -105,6 +118,11 @@ def merge_dimensions(warehouse: Warehouse, changed: Tables) -> None:
     _write_dimensions(warehouse, changed, merge)
 
 
+def _has_few_zips(warehouse: Warehouse) -> bool:
+    writes = warehouse.table(DIMENSIONS["dim_geography"]).version().writes
+    return sum(write.rows for write in writes) <= MOST_BROADCAST_ZIPS
+
+
 def _write_dimensions(
     warehouse: Warehouse, layer: Tables, write: Callable[[Table, DataFrame], dict]
 ) -> dict[str, int]:
@@ -122,8 +140,10 @@ def _write_dimensions(
             has_points = ZIP_POINTS.name in layer
             points = layer[ZIP_POINTS.name] if has_points else zip_points(layer["geolocation"])
             written = store({"dim_geography": dim_geography(points)}, "dim_geography")
-        parties = dimensions(layer, geography.read() if geography.is_written() else None)
-        return written | store(parties, "dim_customer", "dim_seller")
+        places = geography.read() if geography.is_written() else None
+        if places is not None and _has_few_zips(warehouse):
+            places = F.broadcast(places)
+        return written | store(dimensions(layer, places), "dim_customer", "dim_seller")
 
     placed, others = side_by_side(
         warehouse.spark,

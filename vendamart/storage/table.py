@@ -173,8 +173,13 @@ class Table:
             return self.written_after(0).where(near)
         return self._sharing_digests(rows, keys)
 
-    def insert_if_absent(self, rows: DataFrame) -> dict[str, Any]:
-        """Append those of `rows`, one per key, whose key is not stored; a retry adds nothing."""
+    def insert_if_absent(self, rows: DataFrame, in_ranges: bool = False) -> dict[str, Any]:
+        """Append those of `rows`, one per key, whose key is not stored; a retry adds nothing.
+
+        Rows that come `in_ranges` of the clustering column fill an empty table without a shuffle.
+        """
+        if in_ranges and not self.version().writes:
+            return self._stage(rows, lambda writes: writes, {}, in_ranges=True).publish()
         return self.append(self.unseen(rows))
 
     def merge_small_writes(self) -> None:
@@ -274,18 +279,25 @@ class Table:
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
     def _stage(
-        self, rows: DataFrame, kept: _Kept, metrics: dict[str, Any], change: str = "rewritten"
+        self,
+        rows: DataFrame,
+        kept: _Kept,
+        metrics: dict[str, Any],
+        change: str = "rewritten",
+        in_ranges: bool = False,
     ) -> Staged:
         """`change` is the field of `Version` that notes it if any stored row does not stay."""
-        write, measured = self._write(rows, metrics)
+        write, measured = self._write(rows, metrics, in_ranges)
         return Staged(write, measured, lambda: self._publish(write, kept, measured, change))
 
-    def _write(self, rows: DataFrame, metrics: dict[str, Any]) -> tuple[Write, dict[str, Any]]:
+    def _write(
+        self, rows: DataFrame, metrics: dict[str, Any], in_ranges: bool = False
+    ) -> tuple[Write, dict[str, Any]]:
         # The suffix keeps a retry clear of the folder that a failed attempt left behind.
         spec, name = self.spec, f"{self.last_write() + 1:09d}-{uuid.uuid4().hex[:8]}"
         position = F.col("source_row") if "source_row" in spec.columns else F.lit(0)
         measured = metrics | write_measured(
-            clustered(conform_to_schema(rows, spec), spec).to(spec.schema),
+            clustered(conform_to_schema(rows, spec), spec, in_ranges).to(spec.schema),
             self._folder(name),
             spec.partition,
             write_options(spec),
