@@ -32,15 +32,20 @@ def load_step_name(table: str) -> str:
 
 
 def load_reconciled(
-    warehouse: Warehouse, name: str, rows: DataFrame, raw: DataFrame | None = None
+    warehouse: Warehouse,
+    name: str,
+    rows: DataFrame,
+    raw: DataFrame | None = None,
+    rebuild: Callable[[DataFrame], DataFrame] | None = None,
 ) -> dict[str, int]:
     """Stamp and append the reconciled rows whose key is not stored; count `rows` and `valid`.
 
     Given the `raw` rows that they come from, they are not reconciled again just for their keys.
+    `rebuild` reconciles raw rows as these were, which saves shuffles; see `Table.unseen`.
     """
     table = warehouse.table(RECONCILED[name])
     origin = None if raw is None else keyed_rows(name, raw)
-    fresh = stamp_load_metadata(table.unseen(rows, identity(name), origin), utc_now())
+    fresh = stamp_load_metadata(table.unseen(rows, identity(name), origin, rebuild), utc_now())
     staged = table.stage_append(fresh, valid=F.count_if("rdl_is_valid"))
     if name in KEYED_BY_POSITION:
         refuse_reused_positions(table, table.rows_of([staged.write]), staged.write.positions)
@@ -73,9 +78,11 @@ def load_delivery(
     entries = []
 
     def load(given: Tables, name: str) -> None:
+        def build(raw: DataFrame) -> DataFrame:
+            return reconcile_for_storage(ChainMap({name: raw}, given))[name]
+
         with log.step(load_step_name(name), **details) as step:
-            rows = reconcile_for_storage(given)[name]
-            written = load_reconciled(warehouse, name, rows, sources[name])
+            written = load_reconciled(warehouse, name, build(sources[name]), sources[name], build)
             # Parquet answers a count from its footers.
             received, appended, valid = sources[name].count(), written["rows"], written["valid"]
             step.records_processed, step.records_rejected = appended, received - appended

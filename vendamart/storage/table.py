@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from vendamart.model.spec import TableSpec, conform_to_schema
-from vendamart.operators.joins import absent_from, matching, not_matching, without_keys
-from vendamart.runtime import materialize, write_measured
+from vendamart.operators.joins import absent_from, flag_keys, matching, not_matching, without_keys
+from vendamart.operators.sieve import sifted, sifted_out
+from vendamart.runtime import materialize, materialize_measured, write_measured
 from vendamart.storage.clustering import (
     allow_key_filters,
     clustered,
@@ -32,7 +33,12 @@ from vendamart.storage.versions import Version, VersionLog, Write
 from vendamart.tables import records_frame
 
 WRITE = "write"
+# So few keys are sent to every task whatever the session's threshold; more go through a sieve.
+MOST_BROADCAST_KEYS = 8192
+
 _FILE = "_metadata.file_name"
+_DIGEST = "_digest"
+_IS_STORED = "_is_stored"
 _LEAST_MERGED = 8
 
 # Given the live writes, those that stay live beside a new one.
@@ -150,28 +156,38 @@ class Table:
         return self._stage_exchange(old, new).publish()
 
     def unseen(
-        self, rows: DataFrame, keys: Sequence[str | Column] = (), origin: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        keys: Sequence[str | Column] = (),
+        origin: DataFrame | None = None,
+        rebuild: Callable[[DataFrame], DataFrame] | None = None,
     ) -> DataFrame:
         """The rows whose key, by default the declared one, is not stored yet.
 
         The key must include the clustering column, by which a small batch reads just its pages.
-        `origin` has at least the keys of `rows`, and is read for them in their place.
+        `origin` has at least the keys of `rows`, and is read for them in their place. `rebuild`
+        makes `rows` of `origin` and keeps added columns. With it, a batch that repeats many stored
+        keys is checked before its own shuffle, and only the repeats are shuffled for the check.
         """
         if not self.version().writes:
             return rows
         keys, column = keys or self.spec.key, self.spec.clustered_by
         origin = rows if origin is None else origin
         near = listed_keys(origin, column) if column else F.lit(True)
-        if near is None:
-            return without_keys(rows, self._sharing_digests(origin, keys), keys)
-        return absent_from(rows, self.written_after(0).where(near), keys)
+        if near is not None:
+            return absent_from(rows, self.written_after(0).where(near), keys)
+        rivals, are_few = self._sharing_digests(origin, keys)
+        if are_few or rebuild is None:
+            return without_keys(rows, F.broadcast(rivals) if are_few else rivals, keys)
+        flagged = rebuild(self._flag_stored(origin, rivals, keys))
+        return flagged.where(~F.col(_IS_STORED)).drop(_IS_STORED)
 
     def rivals(self, rows: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
         """The key, position and partition of at least the stored rows with a key of `rows`."""
         column = self.spec.clustered_by
         if column and (near := listed_keys(rows, column)) is not None:
             return self.written_after(0).where(near)
-        return self._sharing_digests(rows, keys)
+        return self._sharing_digests(rows, keys)[0]
 
     def insert_if_absent(self, rows: DataFrame, in_ranges: bool = False) -> dict[str, Any]:
         """Append those of `rows`, one per key, whose key is not stored; a retry adds nothing.
@@ -210,18 +226,40 @@ class Table:
         column = self.spec.clustered_by
         return key_filter(wanted, column) if column else F.lit(True)
 
-    def _sharing_digests(self, rows: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
-        """`rivals` of a large batch. Only 64-bit digests of both sides' keys are shuffled."""
-        stored = self.written_after(0)
+    def _digest(self, keys: Sequence[str | Column]) -> Column:
         values = [F.col(key) if isinstance(key, str) else key for key in keys]
-        kinds = [field.dataType for field in stored.select(*values).schema]
-        digest = F.xxhash64(*(value.cast(kind) for value, kind in zip(values, kinds, strict=True)))
-        ours, theirs = (side.select(digest.alias("_digest")) for side in (stored, rows))
-        shared = materialize(ours.join(theirs.distinct(), "_digest", "left_semi"))
+        kinds = [field.dataType for field in self.rows_of([]).select(*values).schema]
+        return F.xxhash64(*(value.cast(kind) for value, kind in zip(values, kinds, strict=True)))
+
+    def _sharing_digests(
+        self, rows: DataFrame, keys: Sequence[str | Column]
+    ) -> tuple[DataFrame, bool]:
+        """`rivals` of a large batch, and whether they are few enough to broadcast.
+
+        Of the keys that only one side has, just 64-bit digests are shuffled.
+        """
+        digest = self._digest(keys)
+        stored = self.written_after(0).withColumn(_DIGEST, digest)
+        ours, theirs = stored.select(_DIGEST), rows.select(digest.alias(_DIGEST)).distinct()
+        shared, measured = materialize_measured(ours.join(theirs, _DIGEST, "left_semi"))
+        if are_few := measured["rows"] <= MOST_BROADCAST_KEYS:
+            found = stored.join(F.broadcast(shared), _DIGEST, "left_semi")
+        else:
+            found = sifted(stored, shared, _DIGEST).join(shared, _DIGEST, "left_semi")
         named = {*self.spec.key, self.spec.partition, "source_row"}
         named.update(key for key in keys if isinstance(key, str))
-        found = stored.join(shared, digest == F.col("_digest"), "left_semi")
-        return materialize(found.select(*(name for name in stored.columns if name in named)))
+        columns = [name for name in stored.columns if name in named]
+        return materialize(found.select(*columns)), are_few
+
+    def _flag_stored(
+        self, rows: DataFrame, rivals: DataFrame, keys: Sequence[str | Column]
+    ) -> DataFrame:
+        """Digests only pick the rows to compare; whole keys decide."""
+        digest = self._digest(keys)
+        rows, rivals = (side.withColumn(_DIGEST, digest) for side in (rows, rivals))
+        compared = flag_keys(sifted(rows, rivals, _DIGEST), rivals, keys, _IS_STORED)
+        others = sifted_out(rows, rivals, _DIGEST).withColumn(_IS_STORED, F.lit(False))
+        return compared.unionByName(others).drop(_DIGEST)
 
     def _stage_exchange(self, old: DataFrame, new: DataFrame) -> Staged:
         self.merge_small_writes()
